@@ -13,7 +13,7 @@ from cardsieve.functions.metrics import DEFAULT_LIMITS
 from cardsieve.models.examples import weighted_examples
 from cardsieve.models.features import FEATURES, with_feature_vector
 from cardsieve.operators.decisions import sum_label_weights
-from cardsieve.operators.thresholds import choose_threshold
+from cardsieve.operators.thresholds import best_whole_percent
 from cardsieve.sources.scratch import materialize, scratch_scope
 
 # Each kind of classifier, with its MLlib learner and the class that loads what it has learned.
@@ -56,6 +56,10 @@ class FraudClassifier:
         """Add ``score`` and ``blocked`` to rows that have the feature levels."""
         if self.model is None:
             scored = rows.withColumn("score", F.lit(self.fraud_share))
+        elif isinstance(self.model, classification.LogisticRegressionModel):
+            # A plain expression is faster than transform(), which would also ship the training summary.
+            terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, self.model.coefficients)]
+            scored = rows.withColumn("score", 1 / (1 + F.exp(-sum(terms, self.model.intercept))))
         else:
             predicted = self.model.transform(with_feature_vector(rows), {self.model.predictionCol: ""})
             scored = predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
@@ -83,5 +87,4 @@ def train(labelled: DataFrame, recipe: Recipe = DEFAULT_RECIPE, within_limits: C
         classifier = replace(classifier, model=learner.fit(weighted_examples(with_feature_vector(cells))))
         if within_limits is None:
             within_limits = DEFAULT_LIMITS.false_blocks_ok()
-        best = choose_threshold(classifier.decide(cells), [], within_limits).first()
-        return replace(classifier, threshold=best.threshold)
+        return replace(classifier, threshold=best_whole_percent(classifier.decide(cells), within_limits))

@@ -37,9 +37,9 @@ TERMINAL_FEATURES = ("terminal_fraud_level", "terminal_victims_level", "label_ag
 FEATURES = (*BEHAVIOUR_FEATURES, *TERMINAL_FEATURES)
 
 
-def _level(value: Column, lowest: int, highest: int) -> Column:
-    """``value`` rounded down into a range; 0 where it is unknown."""
-    return F.least(F.greatest(F.coalesce(F.floor(value), F.lit(0)), F.lit(lowest)), F.lit(highest)).cast("int")
+def _level(value: Column, highest: int) -> Column:
+    """``value`` rounded down into the range from 0 to ``highest``; 0 where it is unknown."""
+    return F.least(F.greatest(F.floor(value), F.lit(0)), F.lit(highest)).cast("int")
 
 
 def with_behaviour_features(payments: DataFrame) -> DataFrame:
@@ -50,13 +50,13 @@ def with_behaviour_features(payments: DataFrame) -> DataFrame:
     spent, spent_recently = (F.zeroifnull(F.col(f"mean_{days}d") * F.col(f"n_{days}d")) for days in (HISTORY_DAYS, 1))
     log_usual = F.log2(F.try_divide(spent - spent_recently, n_usual))
     levels = {
-        "amount_level": _level(2 * F.log2(amount), 0, 63),
+        "amount_level": _level(2 * F.log2(amount), 63),
         "night_level": is_night("tx_datetime").cast("int"),
-        "over_usual_level": _level(2 * (F.log2(amount) - log_usual), -1, 10),
-        "recent_over_usual_level": _level(F.log2("mean_1d") - log_usual, 0, 3),
-        "haste_level": _level(F.log(5.0, 15_000 / F.col("seconds_since_previous")), 0, 4),
-        "recent_rows_level": _level(F.log2(1 + n_recent), 0, 4),
-        "usual_rows_level": _level(F.log2(1 + n_usual), 0, 7),
+        "over_usual_level": _level(2 * (F.log2(amount) - log_usual), 10),
+        "recent_over_usual_level": _level(F.log2("mean_1d") - log_usual, 3),
+        "haste_level": _level(F.log(5.0, 15_000 / F.col("seconds_since_previous")), 4),
+        "recent_rows_level": _level(F.log2(1 + n_recent), 4),
+        "usual_rows_level": _level(F.log2(1 + n_usual), 7),
     }
     return with_customer_history(payments, (1, HISTORY_DAYS)).withColumns(levels).select(*payments.columns, *levels)
 
@@ -70,14 +70,14 @@ def with_terminal_features(payments: DataFrame, confirmed: DataFrame) -> DataFra
         confirmed.where(is_labelled() & closing_days)
         .groupBy("terminal_id", F.add_months(month_of("tx_datetime"), 1).alias("rated_month"))
         .agg(
-            _level(4 * share_if(is_fraud()), 0, 4).alias("terminal_fraud_level"),
+            _level(4 * share_if(is_fraud()), 4).alias("terminal_fraud_level"),
             (F.min(victim) != F.max(victim)).cast("int").alias("terminal_victims_level"),
         )
         .where(F.col("terminal_fraud_level") > 0),
         "terminal-ratings",
     )
     dated = payments.withColumn("rated_month", month_of("tx_datetime"))
-    label_age = F.when(F.col("terminal_fraud_level") > 0, _level(F.dayofmonth(day_of("tx_datetime")) / 6, 0, 4))
+    label_age = F.when(F.col("terminal_fraud_level") > 0, _level(F.dayofmonth(day_of("tx_datetime")) / 6, 4))
     return (
         HotKeys.of(dated, keys)
         .join(dated, ratings, spread_by="tx_id", how="left")

@@ -31,4 +31,5 @@ def predict_scenarios(transactions: DataFrame, cutoff: dt.date) -> DataFrame:
     learner = RandomForestClassifier(weightCol="count", **forest(trees=20, depth=6).settings)
     model = learner.fit(with_feature_vector(cells).select("features", label, "count"))
     predicted = F.get(F.lit(known), F.col("prediction").cast("int")).cast("tinyint")
-    return model.transform(with_feature_vector(cases)).select("tx_id", predicted.alias("predicted_scenario"))
+    sorted_cases = model.transform(with_feature_vector(cases), {model.probabilityCol: ""})
+    return sorted_cases.select("tx_id", predicted.alias("predicted_scenario"))

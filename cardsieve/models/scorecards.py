@@ -15,7 +15,7 @@ from cardsieve.functions.metrics import DEFAULT_LIMITS, OUTCOMES, Limits, f_scor
 from cardsieve.functions.times import is_night, is_weekend, month_of
 from cardsieve.models.examples import weighted_examples
 from cardsieve.operators.decisions import count_outcomes, sum_label_weights, with_label_weights
-from cardsieve.operators.thresholds import sweep_thresholds
+from cardsieve.operators.thresholds import best_whole_percent
 from cardsieve.schema import SCORECARD_SCHEMA
 from cardsieve.sources.filesystem import Folder
 from cardsieve.sources.scratch import materialize, scratch_scope
@@ -141,13 +141,11 @@ def fit_weights(payments: DataFrame) -> ScorecardFit:
         coefficients = dict(zip(COEFFICIENTS, [model.intercept, *model.coefficients.toArray().tolist()]))
 
         scored = cells.withColumns({name: F.lit(value) for name, value in coefficients.items()})
-        sweep = sweep_thresholds(scored.withColumn("score", _score()), by=[])
-        best = sweep.orderBy(F.desc("f1"), F.desc("threshold_percent")).first()
         return ScorecardFit(
             n_rows=n_fraud + n_legitimate,
             n_fraud=n_fraud,
             loss=model.summary.objectiveHistory[-1],
-            threshold=best.threshold_percent / 100,
+            threshold=best_whole_percent(scored.withColumn("score", _score()), DEFAULT_LIMITS.false_blocks_ok()),
             **coefficients,
         )
 

@@ -31,7 +31,8 @@ class HotKeys:
             .limit(MAX_HOT_KEYS)
             .select(*keys, F.ceil(F.col(size) / ROWS_PER_PIECE).cast("int").alias("n_pieces"))
         )
-        return cls(tuple(keys), None if largest.isEmpty() else largest)
+        found = largest.toArrow()
+        return cls(tuple(keys), sizes.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None)
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":

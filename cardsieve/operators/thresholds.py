@@ -36,6 +36,12 @@ def sweep_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def best_whole_percent(scored: DataFrame, within_limits: Column) -> float:
+    """The threshold of the sweep with the best F1, if possible among those that satisfy ``within_limits``."""
+    merit = F.struct(within_limits, "f1", "threshold_percent")
+    return sweep_thresholds(scored, by=[]).orderBy(merit.desc()).first().threshold_percent / 100
+
+
 def choose_threshold(scored: DataFrame, by: Sequence[str], within_limits: Column) -> DataFrame:
     """For each group, the score with the best F1 among those whose outcomes satisfy ``within_limits``.
 

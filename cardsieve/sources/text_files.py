@@ -49,6 +49,17 @@ class TextFolder:
         pattern = f"{escape_glob(self.folder.path)}/[!_.]*{INPUT_SUFFIX}"
         return self._named(arrivals(self.spark, files_per_batch).text(pattern))
 
+    def batches_are_whole_files(self, files_per_batch: int | None) -> bool:
+        """Whether a batch of :meth:`arriving_lines` is sure to hold each line of its files exactly once.
+
+        A limit on files can tear a folder of parts in two. And when a path in a batch contains a glob
+        character, Spark 4.1 reads the other files of that batch more than once.
+        """
+        inputs = [entry for entry in self.folder.entries() if is_input_name(entry.name)]
+        paths = [self.folder.path_of(entry.name) for entry in inputs]
+        may_be_torn = files_per_batch and any(entry.is_folder for entry in inputs)
+        return not may_be_torn and all(path == escape_glob(path) for path in paths)
+
     def _named(self, text: DataFrame) -> DataFrame:
         depth = self.folder.path.count("/") + 2
         name = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)

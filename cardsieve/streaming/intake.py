@@ -25,14 +25,13 @@ def watch_folder(
     """Clean each text file that arrives in ``input_folder`` into the cleaned store at ``output_root``.
 
     A file must arrive whole. One whose output is complete is not written again, so a batch that is run
-    twice, or a lost checkpoint, repeats nothing. ``files_per_batch`` could tear a folder of parts in two
-    and is therefore for plain files only.
+    twice, or a lost checkpoint, repeats nothing.
     """
     source, store = TextFolder(spark, input_folder), CleanedStore(spark, output_root)
 
     def clean_batch(lines: DataFrame, batch_id: int) -> None:
-        if files_per_batch and any(entry.is_folder for entry in source.inputs()):
-            raise ValueError("files_per_batch cannot be used with inputs that are folders of parts")
+        if not source.batches_are_whole_files(files_per_batch):
+            lines = source.lines(row.source_file for row in lines.select("source_file").distinct().collect())
         clean_lines(lines, store)
 
     return start_job(source.arriving_lines(files_per_batch), clean_batch, output_root, every)
