@@ -17,7 +17,8 @@ _CLOCK = r"\d\d:\d\d:\d\d"
 _TIME = rf"{_DATE}(?: {_CLOCK}|T{_CLOCK}Z)"
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)|NaN"
-_PLAIN_LINE = rf"\d++,{_DATE} {_CLOCK}" + r",[\d.]++" * (FIELD_COUNT - 2)
+# The range from "+" to "9" holds the signs, the comma, the point and the digits, and nothing that a cast forgives.
+_PLAIN_LINE = rf"\d+,{_DATE} {_CLOCK},[+-9]+"
 
 
 def _matches(text: Column, pattern: str) -> Column:

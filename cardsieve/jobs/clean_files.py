@@ -9,6 +9,7 @@ import logging
 import posixpath
 import time
 from collections.abc import Collection, Iterable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from cardsieve.operators import audit
 from cardsieve.operators.deliveries import CLEAN_FOLDER, RAW_FOLDER, listed_inputs
 from cardsieve.operators.parsing import parse_lines
 from cardsieve.schema import pick
+from cardsieve.session import run_concurrently
 from cardsieve.sources.cleaned_store import COUNTERS, MANIFEST_SCHEMA, CleanedStore
 from cardsieve.sources.filesystem import Entry
 from cardsieve.sources.scratch import cached
@@ -25,33 +27,81 @@ from cardsieve.sources.text_files import TextFolder, is_input_name
 
 log = logging.getLogger(__name__)
 
-# A folder is cleaned in waves of about this much text. It bounds the work that a stop can undo.
-WAVE_BYTES = 1 << 40
+# Smaller files share a Spark job, in waves of about this much text; a file of this size has a job to itself.
+WAVE_BYTES = 2 << 30
 
 # The stage counts of each file that a run has cleaned, by file name.
 Funnels = dict[str, dict[str, int]]
 
 
+@dataclass(frozen=True)
+class FileCleaner:
+    """Cleans whole files of ``source`` into ``store``, in one Spark job per call.
+
+    Attributes:
+        replace: Also clean files whose output is complete, because they were delivered again.
+        delivery: A number to store with every row, telling which delivery it came from.
+    """
+
+    source: TextFolder
+    store: CleanedStore
+    replace: bool = False
+    delivery: int | None = None
+
+    def is_pending(self, name: str) -> bool:
+        """Whether the file has to be cleaned."""
+        return self.replace or not self.store.is_complete(name)
+
+    def clean_one(self, name: str) -> Funnels:
+        """Clean one file with one scan and one shuffle. Its rows are counted on their way to the output."""
+        started, counts = time.monotonic(), Observation()
+        tally = audit.tally_lines(self.source.lines([name])).observe(counts, *audit.funnel_counts())
+        self.store.write_file(name, self._kept_rows(tally).drop("source_file"))
+        return self._complete({name: counts.get}, started)
+
+    def clean_together(self, lines: DataFrame, expected: Iterable[str] = ()) -> Funnels:
+        """Clean the pending ones of the files that ``lines`` holds.
+
+        A file among ``expected`` that has no line at all gets an empty output like any other without rows.
+        """
+        started = time.monotonic()
+        funnels = {name: dict.fromkeys(COUNTERS, 0) for name in expected}
+        with cached(audit.tally_lines(lines)) as tally:
+            for row in audit.funnel(tally).collect():
+                funnels[row.source_file] = {counter: row[counter] for counter in COUNTERS}
+            funnels = {name: counts for name, counts in funnels.items() if self.is_pending(name)}
+            if not funnels:
+                return {}
+            self.store.write_files(list(funnels), self._kept_rows(tally).where(F.col("source_file").isin(*funnels)))
+        return self._complete(funnels, started)
+
+    def _kept_rows(self, tally: DataFrame) -> DataFrame:
+        kept = audit.kept_rows(tally)
+        return kept if self.delivery is None else kept.withColumn("delivery", F.lit(self.delivery).cast("int"))
+
+    def _complete(self, funnels: Funnels, started: float) -> Funnels:
+        seconds = time.monotonic() - started
+        figures = {name: {**counts, "text_bytes": self.source.folder.size_of(name)} for name, counts in funnels.items()}
+        self.store.mark_complete(figures, seconds)
+        log.info("cleaned %d file(s) from %s on in %.2f s", len(funnels), min(funnels), seconds)
+        return funnels
+
+
 def read_transaction_folder(spark: SparkSession, input_folder: str) -> DataFrame:
     """The typed, uncleaned rows of all inputs in a folder, each with its ``source_file``."""
     return parse_lines(TextFolder(spark, input_folder).lines()).drop("line_text")
 
 
 def clean_file(spark: SparkSession, input_file: str, output_root: str) -> Funnels:
-    """Clean one file, unless its output is complete. The write itself yields the stage counts."""
+    """Clean one file, unless its output is complete."""
     parent, name = posixpath.split(input_file.rstrip("/"))
     if not is_input_name(name):
         raise ValueError(f"not the name of a transaction file: {name}")
-    store = CleanedStore(spark, output_root)
-    if store.is_complete(name):
+    cleaner = FileCleaner(TextFolder(spark, parent or "."), CleanedStore(spark, output_root))
+    if not cleaner.is_pending(name):
         log.info("%s is already clean", name)
         return {}
-
-    started = time.monotonic()
-    counts = Observation()
-    tally = audit.tally_lines(TextFolder(spark, parent or ".").lines([name]))
-    store.write_file(name, audit.kept_rows(tally.observe(counts, *audit.funnel_counts())).drop("source_file"))
-    return _complete(store, {name: counts.get}, started)
+    return cleaner.clean_one(name)
 
 
 def clean_folder(
@@ -63,56 +113,38 @@ def clean_folder(
     replace: bool = False,
     delivery: int | None = None,
     wave_bytes: int = WAVE_BYTES,
+    waves_at_once: int | None = None,
 ) -> Funnels:
     """Clean the inputs of a folder that have no complete output yet. The others are not opened.
 
+    No row is ever compared with one of another file, so the folder is cleaned in independent waves that
+    run side by side. However large it is, no shuffle holds more than one wave, and neither a stop nor a lost
+    executor undoes more than the waves under way.
+
     Args:
         only: Look at these inputs alone. All of them must exist.
         replace: Also clean inputs whose output is complete, because they were delivered again. Outputs
             of files that are not in the folder stay as they are.
         delivery: A number to store with every row, telling which delivery it came from.
-        wave_bytes: How much text to clean in one Spark job.
+        wave_bytes: How much text of small files to clean in one Spark job.
+        waves_at_once: How many jobs to run side by side; by default enough to fill the cluster.
     """
-    source, store = TextFolder(spark, input_folder), CleanedStore(spark, output_root)
-    inputs = {entry.name: entry for entry in source.inputs()}
+    cleaner = FileCleaner(TextFolder(spark, input_folder), CleanedStore(spark, output_root), replace, delivery)
+    inputs = {entry.name: entry for entry in cleaner.source.inputs()}
     if missing := set(only or ()) - inputs.keys():
         raise FileNotFoundError(f"not in {input_folder}: {', '.join(sorted(missing))}")
     wanted = sorted(inputs if only is None else only)
-    pending = [inputs[name] for name in wanted if replace or not store.is_complete(name)]
+    pending = [inputs[name] for name in wanted if cleaner.is_pending(name)]
     log.info("%d of %d files to clean", len(pending), len(wanted))
 
-    funnels: Funnels = {}
-    for wave in _waves(pending, wave_bytes):
-        funnels |= clean_lines(source.lines(wave), store, expected=wave, replace=replace, delivery=delivery)
-    return funnels
+    def clean_wave(wave: list[str]) -> Funnels:
+        if len(wave) == 1:
+            return cleaner.clean_one(wave[0])
+        return cleaner.clean_together(cleaner.source.lines(wave), expected=wave)
 
-
-def clean_lines(
-    lines: DataFrame,
-    store: CleanedStore,
-    *,
-    expected: Iterable[str] = (),
-    replace: bool = False,
-    delivery: int | None = None,
-) -> Funnels:
-    """Clean the lines of whole files into ``store``, as :func:`clean_folder` describes.
-
-    A file among ``expected`` that has no line at all gets an empty output like any other without rows.
-    """
-    started = time.monotonic()
-    funnels = {name: dict.fromkeys(COUNTERS, 0) for name in expected}
-    with cached(audit.tally_lines(lines)) as tally:
-        for row in audit.funnel(tally).collect():
-            funnels[row.source_file] = {counter: row[counter] for counter in COUNTERS}
-        finished = set() if replace else set(filter(store.is_complete, funnels))
-        funnels = {name: counts for name, counts in funnels.items() if name not in finished}
-        if not funnels:
-            return {}
-        kept = audit.kept_rows(tally).where(~F.col("source_file").isin(*finished))
-        if delivery is not None:
-            kept = kept.withColumn("delivery", F.lit(delivery).cast("int"))
-        store.write_files(list(funnels), kept)
-    return _complete(store, funnels, started)
+    at_once = waves_at_once or max(2, spark.sparkContext.defaultParallelism // 8)
+    cleaned = run_concurrently(spark, clean_wave, _waves(pending, wave_bytes), at_once)
+    return {name: counts for funnels in cleaned for name, counts in funnels.items()}
 
 
 def resume_from_listing(spark: SparkSession, listing: DataFrame, store_root: str) -> DataFrame:
@@ -149,10 +181,3 @@ def _waves(inputs: Iterable[Entry], wave_bytes: int) -> Iterator[list[str]]:
         size += entry.size_bytes
     if wave:
         yield wave
-
-
-def _complete(store: CleanedStore, funnels: Funnels, started: float) -> Funnels:
-    seconds = time.monotonic() - started
-    store.mark_complete(funnels, seconds)
-    log.info("cleaned %d file(s) in %.2f s", len(funnels), seconds)
-    return funnels

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions import rules
 from cardsieve.functions.aggregates import share_of_all
 from cardsieve.functions.times import day_of, seconds_between
+from cardsieve.operators.joins import prefilter
 from cardsieve.operators.ordering import with_running_totals
 from cardsieve.sources.scratch import materialize
 
@@ -96,11 +97,12 @@ def next_payment_after_zero(rows: DataFrame) -> DataFrame:
     """
     time, is_attempt = F.col("tx_datetime"), F.col("tx_amount") == 0
     usable = rows.where(F.col("tx_id").isNotNull() & time.isNotNull() & rules.has_trusted_customer())
-    attempts = usable.where(is_attempt).select("tx_id", "customer_id", "tx_datetime").distinct()
+    attempts = materialize(usable.where(is_attempt).select("tx_id", "customer_id", time).distinct(), "attempts")
 
     payment = F.when(rules.is_payment(), F.struct("tx_datetime", "tx_id", "tx_amount"))
     instants = (
-        usable.groupBy("customer_id", "tx_datetime")
+        prefilter(usable, attempts.select("customer_id"), attempts.count())
+        .groupBy("customer_id", "tx_datetime")
         .agg(F.min(payment).alias("payment"), F.bool_or(is_attempt).alias("has_attempt"))
         .withColumn("tx_day", day_of("tx_datetime"))
     )

@@ -16,6 +16,8 @@ from cardsieve.functions.rules import is_fraud, is_labelled
 from cardsieve.functions.times import day_of, month_of
 from cardsieve.operators.ordering import days_back, fill_calendar
 
+LABEL_WEIGHTS = ("n_fraud", "n_legitimate", "fraud_amount")
+
 
 def latest_verdicts(verdicts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` of each payment's latest verdict, which is the one with the greatest ``verdict_id``."""
@@ -26,26 +28,30 @@ def latest_verdicts(verdicts: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def label_weights() -> dict[str, Column]:
+    """A payment's label as figures that can be summed: whether it is fraud, whether legitimate, the money at risk."""
+    at_risk = F.when(is_fraud(), F.col("tx_amount").cast("double")).otherwise(0.0)
+    return dict(zip(LABEL_WEIGHTS, [is_fraud().cast("long"), (~is_fraud()).cast("long"), at_risk]))
+
+
 def with_label_weights(payments: DataFrame) -> DataFrame:
-    """The labelled payments with ``n_fraud``, ``n_legitimate`` and ``fraud_amount``, which can be summed."""
-    return payments.where(is_labelled()).withColumns(
-        {
-            "n_fraud": is_fraud().cast("long"),
-            "n_legitimate": (~is_fraud()).cast("long"),
-            "fraud_amount": F.when(is_fraud(), F.col("tx_amount").cast("double")).otherwise(0.0),
-        }
-    )
+    """The labelled payments, each with its :func:`label_weights`."""
+    return payments.where(is_labelled()).withColumns(label_weights())
 
 
 def sum_label_weights(rows: DataFrame, *by: Column | str) -> DataFrame:
     """One row per group that stands for all its labelled payments."""
-    return rows.groupBy(*by).agg(*[F.sum(name).alias(name) for name in ("n_fraud", "n_legitimate", "fraud_amount")])
+    return rows.groupBy(*by).agg(*[F.sum(name).alias(name) for name in LABEL_WEIGHTS])
 
 
 def decided_payments(settled: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Labelled payments with their latest verdict. One that timed out let the payment pass."""
+    """Labelled payments with their latest verdict. One that timed out let the payment pass.
+
+    Ids rise with time, so the log's range of ids, pushed into the scan, skips the history from before the log.
+    """
+    first_id, last_id = verdicts.agg(F.min("tx_id"), F.max("tx_id")).first()
     latest = latest_verdicts(verdicts, ["model_version", "score", "blocked"]).fillna({"blocked": False})
-    return with_label_weights(settled).join(latest, "tx_id")
+    return with_label_weights(settled).where(F.col("tx_id").between(first_id, last_id)).join(latest, "tx_id")
 
 
 def count_outcomes(decided: DataFrame, *by: Column | str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Customers and terminals as a graph: connected fraud cases, and risk that spreads to neighbours."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +11,10 @@ from cardsieve.functions.rules import has_real_terminal, is_fraud, is_labelled
 from cardsieve.operators.joins import HotKeys
 from cardsieve.sources.scratch import materialize
 
+# Contraction hands over to a single task once no more than this many edges, 3 MB, are left.
+MAX_EDGES_IN_ONE_TASK = 200_000
+STEPS_PER_CHECKPOINT = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected ``edges`` of ``node`` and ``other``, a ``component`` label for each node that has an edge.
@@ -18,14 +26,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps: list[DataFrame] = []
     edges = materialize(_simple_graph(edges), "edges")
-    while not edges.isEmpty():
+    while edges.count() > MAX_EDGES_IN_ONE_TASK:
         leaders = materialize(_choose_leaders(edges, seed=len(steps)), "leaders")
         edges = materialize(_contract(edges, leaders), "edges")
         steps.append(leaders)
-    if not steps:
-        return edges.select("node", F.col("other").alias("component"))
 
-    labels = steps.pop().select("node", F.col("leader").alias("component"))
+    labels = _label_remainder(edges)
     for leaders in reversed(steps):
         # Only its neighbours can follow a node, so the popular leaders are among the hubs.
         hubs = HotKeys.from_sizes(leaders, ["node"], "degree").renamed("leader")
@@ -61,6 +67,22 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _simple_graph(relabel_and_turn(relabel_and_turn(edges.withColumn("edge", F.hash("node", "other")))))
 
 
+def _label_remainder(edges: DataFrame) -> DataFrame:
+    """Label a graph whose size has been checked. In Spark, its many last steps would be nothing but overhead."""
+
+    def hook_and_jump(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.concatenate([np.empty((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])
+        nodes = np.unique(pairs)
+        ends, root = np.searchsorted(nodes, pairs), np.arange(len(nodes))
+        while np.diff(roots := np.sort(root[ends])).any():
+            np.minimum.at(root, roots[:, 1], roots[:, 0])
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+    return edges.coalesce(1).mapInArrow(hook_and_jump, "node long, component long")
+
+
 def find_rings(rows: DataFrame) -> DataFrame:
     """Each customer with a fraud at a real terminal, and the ring that shared terminals connect them to.
 
@@ -112,7 +134,9 @@ def spread_risk(rows: DataFrame, steps: int = 10, own_weight: float = 0.5) -> Da
     own_rate = F.sum("n_fraud") / F.sum("n_rows")
     neighbours_risk = F.sum(F.col("risk") * F.col("n_rows")) / F.sum("n_rows")
     nodes = edges.groupBy(*node).agg(own_rate.alias("own_rate"), own_rate.alias("risk"))
-    for _ in range(steps):
+    for step in range(steps):
+        if step and step % STEPS_PER_CHECKPOINT == 0:
+            nodes = materialize(nodes, "risks")
         nodes = (
             hubs.join(edges, nodes.drop("own_rate"), spread_by="neighbour_id")
             .groupBy((~F.col("is_customer")).alias("is_customer"), F.col("neighbour_id").alias("node_id"))

@@ -91,22 +91,25 @@ def _totals_day_by_day(timed: DataFrame, look_backs: Sequence[int]) -> DataFrame
     def from_days_ago(days: int, measure: str, frame: WindowSpec) -> Column:
         return F.coalesce(F.sum(F.when(F.col("age") == days, F.col(measure))).over(frame), F.lit(0))
 
-    totals = {
-        f"{measure}_{days}d": from_days_ago(days, measure, not_earlier)
-        + F.col(f"whole_{measure}_{days}d")
-        + from_days_ago(0, measure, earlier)
-        for measure in measures
-        for days in look_backs
+    sums = {f"{measure}_{days}d": (measure, days) for measure in measures for days in look_backs}
+    ends = {
+        name: from_days_ago(days, measure, not_earlier) + from_days_ago(0, measure, earlier)
+        for name, (measure, days) in sums.items()
     }
-    totals["previous"] = F.coalesce(F.max(F.when(F.col("age") == 0, F.col("micros"))).over(earlier), "last_close")
+    ends["previous"] = F.max(F.when(F.col("age") == 0, F.col("micros"))).over(earlier)
     per_instant = (
         instants.withColumn("age", F.explode(F.lit([0, *look_backs])))
         .withColumns({"day": F.date_add("day", F.col("age")), "time_of_day": time_of_day})
-        .join(whole_days, day_key)
-        .withColumns(totals)
+        .withColumns(ends)
         .where(F.col("age") == 0)
+        .join(whole_days, day_key)
+        .select(
+            *instant_key,
+            F.coalesce("previous", "last_close").alias("previous"),
+            *[(F.col(name) + F.col(f"whole_{name}")).alias(name) for name in sums],
+        )
     )
-    return timed.join(per_instant.select(*instant_key, *totals), instant_key)
+    return timed.join(per_instant, instant_key)
 
 
 def _whole_days_since(measure: str, days: int) -> Column:

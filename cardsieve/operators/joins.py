@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 ROWS_PER_PIECE = 500_000
 MAX_HOT_KEYS = 10_000
 MAX_LISTED_VALUES = 10_000
+MAX_BROADCAST_FINGERPRINTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -70,3 +71,15 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     if len(listed) <= MAX_LISTED_VALUES:
         return rows.where(F.col(column).isin([row[column] for row in listed]))
     return rows.join(values, column, "left_semi")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, max_wanted: int) -> DataFrame:
+    """At least those ``rows`` that equal a row of ``wanted`` in its columns, to keep the others out of a shuffle.
+
+    ``wanted`` is known to have at most ``max_wanted`` rows. If those are few enough, an 8-byte fingerprint of
+    each is broadcast; otherwise all rows pass. Either way nothing is shuffled here, so no key can be hot.
+    """
+    if max_wanted > MAX_BROADCAST_FINGERPRINTS:
+        return rows
+    fingerprint = F.xxhash64(*wanted.columns)
+    return rows.join(F.broadcast(wanted.select(fingerprint.alias("wanted"))), fingerprint == F.col("wanted"), "left_semi")

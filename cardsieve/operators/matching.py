@@ -1,68 +1,46 @@
 """Count the pairs of a payment and a timely verdict on it, without ever forming them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.metrics import decision_count
-from cardsieve.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, day_of, epoch_micros
-from cardsieve.operators.decisions import sum_label_weights, with_label_weights
+from cardsieve.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, SECONDS_PER_HOUR, epoch_micros
+from cardsieve.operators.decisions import LABEL_WEIGHTS, count_outcomes, label_weights
 
-# A verdict belongs to a payment if the service received the request within this time after it.
+# A verdict belongs to a payment if the service received the request within this time after it. It divides a day.
 MATCH_SECONDS = SECONDS_PER_HOUR
 _SLOT_MICROS = MATCH_SECONDS * MICROS_PER_SECOND
 
 
-def _with_slot(rows: DataFrame, time: str) -> DataFrame:
-    micros, offset = F.col("micros"), F.pmod("micros", F.lit(_SLOT_MICROS))
-    timed = rows.where(F.col("tx_id").isNotNull() & F.col(time).isNotNull())
-    return timed.withColumn("micros", epoch_micros(F.col(time))).withColumns({"slot": micros - offset, "offset": offset})
-
+def count_new_pairs(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per payment day and model version, the outcomes and the loss over the pairs with a side that ``is_new``.
 
-def count_timely_pairs(payments: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Per payment day and model version, the outcomes and the loss over all pairs.
+    An event is a labelled payment or a decided verdict, with the other's columns null. A pair agrees in
+    ``keys``, and its verdict was received between the payment and ``MATCH_SECONDS`` later, both included.
 
-    A pair is a labelled payment and a decided verdict of its ``tx_id`` that was received between the
-    payment and ``MATCH_SECONDS`` later, both included. Every pair counts, so a join would be quadratic
-    for an id that repeats on both sides. Instead, time is cut into slots of that length: a payment's
-    partners are the verdicts from its offset on in its own slot, and up to its offset in the next one.
-    Both numbers are running sums.
+    Every pair counts, so a join would be quadratic for an id that repeats on both sides. Instead, time is
+    cut into slots of that length: a verdict's partners are the payments up to its offset in its own slot,
+    and those from its offset on in the slot before. Both are running sums.
     """
-    keys = ["tx_id", "slot"]
-    sightings = (
-        _with_slot(verdicts.where(F.col("blocked").isNotNull()), "received_at")
-        .withColumn("from_next", F.explode(F.lit([False, True])))
-        .withColumn("slot", F.col("slot") - F.col("from_next").cast("long") * _SLOT_MICROS)
-        .groupBy(*keys, "model_version", "offset", "from_next", "blocked")
-        .agg(F.count("*").alias("n_verdicts"))
+    micros, is_new, slots_apart = F.col("micros"), F.col("is_new"), F.col("slots_apart")
+    is_verdict, offset = F.col("blocked").isNotNull(), F.pmod(micros, F.lit(_SLOT_MICROS))
+    instants = (
+        events.withColumn("micros", epoch_micros(F.coalesce("tx_datetime", "received_at")))
+        .groupBy(*keys, micros, is_new, "model_version", "blocked")
+        .agg(F.count("*").alias("n_events"), *[F.sum(weight).alias(name) for name, weight in label_weights().items()])
+        .withColumn("slots_apart", F.explode(F.lit([0, 1])))
+        .withColumn("payment_slot", micros - offset - F.when(is_verdict, slots_apart * _SLOT_MICROS).otherwise(0))
     )
-    paid = _with_slot(with_label_weights(payments), "tx_datetime")
-    probes = sum_label_weights(paid, *keys, "offset", day_of("tx_datetime").alias("tx_day")).join(
-        sightings.select(*keys, "model_version").distinct(), keys
+    in_reach = Window.partitionBy(*keys, "payment_slot", slots_apart).orderBy(
+        F.when(slots_apart == 0, offset).otherwise(-offset)
     )
 
-    slot = Window.partitionBy(*keys, "model_version")
-    up_to_offset, from_offset_on = slot.orderBy("offset"), slot.orderBy(F.desc("offset"))
-
-    def partners(decision: Column) -> Column:
-        def running(side: Column) -> Column:
-            return F.sum(F.when(decision & side, F.col("n_verdicts")).otherwise(0))
+    def over_pairs(weight: str) -> Column:
+        of_all, of_new = F.sum(weight).over(in_reach), F.sum(F.when(is_new, F.col(weight))).over(in_reach)
+        return F.col("n_events") * F.when(is_new, of_all).otherwise(of_new)
 
-        return running(~F.col("from_next")).over(from_offset_on) + running(F.col("from_next")).over(up_to_offset)
-
-    def pairs(weight: str, verdict_count: str) -> Column:
-        return F.sum(F.col(weight) * F.col(verdict_count))
-
-    return (
-        probes.unionByName(sightings, allowMissingColumns=True)
-        .withColumns({"n_blocked": partners(F.col("blocked")), "n_passed": partners(~F.col("blocked"))})
-        .where(F.col("tx_day").isNotNull())
-        .groupBy("tx_day", "model_version")
-        .agg(
-            pairs("n_fraud", "n_blocked").alias("tp"),
-            pairs("n_legitimate", "n_blocked").alias("fp"),
-            pairs("n_fraud", "n_passed").alias("fn"),
-            pairs("n_legitimate", "n_passed").alias("tn"),
-            pairs("fraud_amount", "n_passed").alias("missed_amount"),
-        )
-        .where(decision_count() > 0)
-    )
+    paired = instants.withColumns({name: over_pairs(name) for name in LABEL_WEIGHTS}).where(is_verdict)
+    tx_day = F.date_from_unix_date(F.floor(F.col("payment_slot") / MICROS_PER_DAY).cast("int"))
+    return count_outcomes(paired, tx_day.alias("tx_day"), "model_version").where(decision_count() > 0)

@@ -7,13 +7,15 @@ a field that is missing, empty or unreadable becomes null, and its row stays.
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions import fields
 from cardsieve.functions.rules import is_valid
 from cardsieve.schema import FILE_SCHEMA, TRANSACTION_COLUMNS
 
+LINES_PER_BLOCK = 1 << 16
+
 
 def parse_all_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_data``, ``raw_fields`` and the nine typed columns to every line.
@@ -96,12 +98,27 @@ def unreadable_values(lines: DataFrame) -> DataFrame:
 
 
 def sample_outer_files(lines: DataFrame, rows_per_file: int) -> DataFrame:
-    """The opening data lines, by ``line_no``, of the first and the last file, parsed but not cleaned."""
-    outer = lines.select("source_file").distinct().agg(F.min("source_file"), F.max("source_file")).first()
-    data_lines = lines.where(fields.is_data(F.col("line_text")))
-    openings = [
-        data_lines.where(F.col("source_file") == name).orderBy("line_no").limit(rows_per_file)
-        for name in dict.fromkeys(outer)
-    ]
-    sample = parse_all_lines(reduce(DataFrame.unionByName, openings))
-    return sample.select("source_file", "line_no", *TRANSACTION_COLUMNS)
+    """The opening data lines, by ``line_no``, of the first and the last file, parsed but not cleaned.
+
+    Lines are counted in blocks to find where each sample ends. Only the lines up to there are ranked, so
+    neither file is ever sorted.
+    """
+    source_file, line_no = F.col("source_file"), F.col("line_no")
+    in_order = Window.partitionBy(source_file).orderBy(line_no)
+    outer = lines.agg(F.min(source_file), F.max(source_file)).first()
+    data_lines = lines.where(source_file.isin(*outer) & fields.is_data(F.col("line_text")))
+    ends = (
+        data_lines.groupBy(source_file, F.floor(line_no / LINES_PER_BLOCK))
+        .agg(F.count("*").alias("n_lines"), F.max(line_no).alias("line_no"))
+        .withColumn("lines_before", F.sum("n_lines").over(in_order) - F.col("n_lines"))
+        .where(F.col("lines_before") < rows_per_file)
+        .groupBy(source_file)
+        .agg(F.max(line_no))
+    )
+    openings = [(source_file == name) & (line_no <= end) for name, end in ends.collect()]
+    sample = (
+        data_lines.where(reduce(operator.or_, openings, F.lit(False)))
+        .withColumn("place", F.row_number().over(in_order))
+        .where(F.col("place") <= rows_per_file)
+    )
+    return parse_all_lines(sample).select("source_file", "line_no", *TRANSACTION_COLUMNS)

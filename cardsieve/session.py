@@ -50,10 +50,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
-    """Map ``work`` over ``items`` in threads, so that their Spark jobs fill the cluster together."""
-    with ThreadPoolExecutor(at_once) as pool:
+    """Map ``work`` over ``items`` in threads, so that their Spark jobs fill the cluster together.
+
+    After a failure or an interrupt, items that have not been started are left alone.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        # Wrapping anew for each item gives each thread its own copy of the job properties.
         futures = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(work), item)
-            for item in items
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
         ]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -4,7 +4,7 @@ Layout below the root::
 
     STEM.parquet/part-*.parquet   the kept rows of STEM.txt
     STEM.parquet/_SUCCESS         written last; without it the output does not count
-    _manifest/*.json              stage counts and time taken, a line per cleaned file
+    _manifest/*.json              stage counts, sizes and time taken, a line per cleaned file
 """
 
 import datetime as dt
@@ -30,6 +30,8 @@ MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
         *[T.StructField(counter, T.LongType()) for counter in COUNTERS],
+        T.StructField("text_bytes", T.LongType()),
+        T.StructField("parquet_bytes", T.LongType()),
         T.StructField("completed_at", T.TimestampType()),
         T.StructField("run_seconds", T.DoubleType()),
     ]
@@ -74,7 +76,7 @@ class CleanedStore:
         )
 
     def manifest(self) -> DataFrame:
-        """For each file, the stage counts of the run that cleaned it last, and how long that run took."""
+        """For each file, the stage counts and sizes from the job that cleaned it last, and how long that took."""
         notes = [entry.name for entry in self._manifest.entries() if entry.name.endswith(".json")]
         paths = [escape_glob(self._manifest.path_of(note)) for note in notes]
         records = self.spark.read.schema(MANIFEST_SCHEMA).json(paths)
@@ -92,7 +94,7 @@ class CleanedStore:
         """
         schema = rows.drop("source_file").schema
         with TemporaryFolder(self.spark, self.root.path, "_staging") as staging:
-            clustered(rows, "source_file").write.partitionBy("source_file").parquet(staging.path)
+            clustered(rows, "source_file", len(source_files)).write.partitionBy("source_file").parquet(staging.path)
             staged = {
                 unquote(entry.name.removeprefix("source_file=")): entry.name
                 for entry in staging.entries()
@@ -109,12 +111,16 @@ class CleanedStore:
 
             run_concurrently(self.spark, put_in_place, source_files)
 
-    def mark_complete(self, funnels: Mapping[str, Mapping[str, int]], run_seconds: float) -> None:
-        """Record the stage counts of written files, and only then leave their markers."""
+    def mark_complete(self, figures: Mapping[str, Mapping[str, int]], run_seconds: float) -> None:
+        """Record the stage counts and text sizes of written files, and only then leave their markers."""
         run = {"completed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "run_seconds": run_seconds}
-        records = [json.dumps({"source_file": name, **counts, **run}) for name, counts in funnels.items()]
-        self._manifest.write_note(f"{uuid.uuid4().hex}.json", "\n".join(records))
-        markers = [f"{names.output_name(name)}/{names.SUCCESS_MARKER}" for name in funnels]
+
+        def record(name: str) -> str:
+            parquet_bytes = self.root.size_of(names.output_name(name))
+            return json.dumps({"source_file": name, **figures[name], "parquet_bytes": parquet_bytes, **run})
+
+        self._manifest.write_note(f"{uuid.uuid4().hex}.json", "\n".join(run_concurrently(self.spark, record, figures)))
+        markers = [f"{names.output_name(name)}/{names.SUCCESS_MARKER}" for name in figures]
         run_concurrently(self.spark, self.root.touch, markers)
 
     def _output_path(self, source_file: str) -> str:

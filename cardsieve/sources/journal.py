@@ -8,26 +8,31 @@ The layout is plain ``slice=.../batch=.../``, so any Parquet reader can use the
 again after a stop overwrites its own folders and nothing else.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardsieve.operators.joins import prefilter
 from cardsieve.schema import pick
 from cardsieve.sources.filesystem import Folder, escape_glob
-from cardsieve.sources.tables import replace_partitions
-
-# Up to this many 8-byte fingerprints are broadcast to keep unrelated stored rows out of the shuffle.
-MAX_BROADCAST_FINGERPRINTS = 1_000_000
+from cardsieve.sources.tables import local_table, replace_partitions
 
 
 @dataclass(frozen=True)
 class Appended:
-    """What one batch added to a journal: the slices that it fell into, and a scan of the written rows."""
+    """What one batch added to a journal.
+
+    Attributes:
+        slices: The slices that the batch fell into.
+        n_offered: The rows that it had, copies included.
+        rows: A scan of the rows that were written.
+    """
 
     slices: frozenset[str]
+    n_offered: int
     rows: DataFrame
 
 
@@ -45,9 +50,9 @@ class Journal:
         stored = [entry.name for entry in self.folder.entries() if entry.name.startswith("slice=")]
         chosen = [name for name in stored if slices is None or name.removeprefix("slice=") in slices]
         layout = pick(self.schema, self.schema.names).add("slice", T.StringType()).add("batch", T.LongType())
-        reader = self.spark.read.schema(layout)
-        if chosen:
-            reader = reader.option("basePath", self.folder.path)
+        if not chosen:
+            return local_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(layout).option("basePath", self.folder.path)
         rows = reader.parquet(*[escape_glob(self.folder.path_of(name)) for name in chosen])
         return (rows if batches is None else rows.where(batches)).select(self.schema.names)
 
@@ -63,11 +68,8 @@ class Journal:
         Rows are compared on the columns that they have; ``enrich`` adds the rest to those that are new.
         """
         sizes = self._count_by_slice(rows)
-        earlier = self.read(sizes, F.col("batch") < batch_id).select(rows.columns)
-        if sum(sizes.values()) <= MAX_BROADCAST_FINGERPRINTS:
-            fingerprint = F.xxhash64(*rows.columns)
-            arrived = F.broadcast(rows.select(fingerprint.alias("arrived")))
-            earlier = earlier.join(arrived, fingerprint == F.col("arrived"), "left_semi")
+        stored = self.read(sizes, F.col("batch") < batch_id).select(rows.columns)
+        earlier = prefilter(stored, rows, sum(sizes.values()))
         unseen = (
             earlier.withColumn("is_new", F.lit(False))
             .unionByName(rows.withColumn("is_new", F.lit(True)))
@@ -80,8 +82,8 @@ class Journal:
     def _count_by_slice(self, rows: DataFrame) -> dict[str, int]:
         return dict(rows.groupBy(self.slice_by).count().collect())
 
-    def _write(self, rows: DataFrame, batch_id: int, slices: Collection[str]) -> Appended:
-        if slices:
+    def _write(self, rows: DataFrame, batch_id: int, sizes: Mapping[str, int]) -> Appended:
+        if sizes:
             placed = rows.select(*self.schema.names, self.slice_by.alias("slice"), F.lit(batch_id).alias("batch"))
-            replace_partitions(placed, self.folder.path, "slice", "batch")
-        return Appended(frozenset(slices), self.read(slices, F.col("batch") == batch_id))
+            replace_partitions(placed, self.folder.path, "slice", "batch", n_partitions=len(sizes))
+        return Appended(frozenset(sizes), sum(sizes.values()), self.read(sizes, F.col("batch") == batch_id))

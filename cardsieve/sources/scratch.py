@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,11 +9,19 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.session import session_settings
 from cardsieve.sources.filesystem import TemporaryFolder
-from cardsieve.sources.tables import save_table
+from cardsieve.sources.tables import write_table
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
+# For rows that are read twice, compressing costs more than it saves. Adaptive execution sizes their partitions.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+_cache_settings_lock = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -39,7 +48,7 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     """
     spark, scope = rows.sparkSession, _scope.get()
     path = scope.path_of(f"{label}-{uuid.uuid4().hex}") if scope else new_path(spark, label)
-    return save_table(rows, path, partition_by)
+    return write_table(rows, path, partition_by)
 
 
 @contextmanager
@@ -60,7 +69,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk inside the block; a lost part is computed again."""
+    with _cache_settings_lock, session_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -53,9 +53,19 @@ class SnapshotTable:
         ]
         return read_parquet(self.spark, self.schema, *paths)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
-        """Rewrite the slices that ``rows`` fall into as ``combine`` of their stored and their new rows."""
-        slices = {name for (name,) in rows.select(self.slice_by).distinct().collect()}
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+        slices: Collection[str] | None = None,
+    ) -> None:
+        """Rewrite the slices that ``rows`` fall into as ``combine`` of their stored and their new rows.
+
+        Naming those ``slices``, if they are known, spares a pass over ``rows``.
+        """
+        if slices is None:
+            slices = {name for (name,) in rows.select(self.slice_by).distinct().collect()}
         self.replace(slices, combine(self.read(slices).unionByName(rows)), batch_id)
 
     def replace(self, slices: Collection[str], rows: DataFrame, batch_id: int | None = None) -> None:
@@ -65,7 +75,7 @@ class SnapshotTable:
             return
         update = f"update-{uuid.uuid4().hex}"
         placed = rows.select(*self.schema.names, self.slice_by.alias("slice"))
-        clustered(placed, "slice").write.partitionBy("slice").parquet(self.folder.path_of(update))
+        clustered(placed, "slice", len(slices)).write.partitionBy("slice").parquet(self.folder.path_of(update))
 
         written = {e.name.removeprefix("slice=") for e in self.folder.child(update).entries() if e.is_folder}
         if stray := written - set(slices):

@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from cardsieve.functions.names import INPUT_SUFFIX
 from cardsieve.schema import LINE_SCHEMA, LISTING_SCHEMA, LOADED_SCHEMA, SCORECARD_SCHEMA, VERDICT_SCHEMA
-from cardsieve.sources.filesystem import escape_glob
+from cardsieve.sources.filesystem import Folder, escape_glob
+
+MAX_FILES_PER_TASK = 4
 
 
 def local_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: StructType) -> DataFrame:
@@ -49,22 +51,36 @@ def read_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, SCORECARD_SCHEMA, f"{data_dir}/stored_models.parquet")
 
 
-def clustered(rows: DataFrame, by: str) -> DataFrame:
-    """Arrange rows for a write partitioned by ``by``: few files per value, and large values in many tasks."""
+def clustered(rows: DataFrame, by: str, n_values: int | None = None) -> DataFrame:
+    """Arrange rows for a write partitioned by ``by``: few files per value, and large values in many tasks.
+
+    If the column is known to have only a few values, every task can write them all and no row needs to move.
+    """
+    if n_values is not None and n_values <= MAX_FILES_PER_TASK:
+        return rows
     return rows.hint("rebalance", by)
 
 
-def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``rows`` as the whole content of a Parquet table and return a scan of it."""
-    if partition_by:
-        writer = clustered(rows, partition_by).write.partitionBy(partition_by)
-    else:
-        writer = rows.write
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "error") -> DataFrame:
+    """Write ``rows`` as a Parquet table and return a scan of it."""
+    writer = clustered(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode=mode)
     return read_parquet(rows.sparkSession, rows.schema, path).select(rows.columns)
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Like :func:`write_table`, in place of the table of an earlier run.
+
+    A path that holds anything else is refused, so that a mistyped argument cannot wipe other data.
+    """
+    own_prefixes = ("_SUCCESS", "_temporary", ".", f"{partition_by}=" if partition_by else "part-")
+    for entry in Folder(rows.sparkSession, path).entries():
+        if not entry.name.startswith(own_prefixes):
+            raise FileExistsError(f"{path} holds {entry.name}, which is no part of an earlier output")
+    return write_table(rows, path, partition_by, mode="overwrite")
+
+
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str, n_partitions: int | None = None) -> None:
     """Replace those partitions of a Parquet table that ``rows`` has rows for, and leave the others."""
-    writer = clustered(rows, partition_by[0]).write.partitionBy(*partition_by)
+    writer = clustered(rows, partition_by[0], n_partitions).write.partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")

@@ -9,7 +9,8 @@ from cardsieve.functions.metrics import OUTCOMES
 from cardsieve.functions.rules import is_labelled, is_scorable
 from cardsieve.functions.slices import time_slice
 from cardsieve.functions.times import seconds
-from cardsieve.operators.matching import MATCH_SECONDS, count_timely_pairs
+from cardsieve.operators.joins import prefilter
+from cardsieve.operators.matching import MATCH_SECONDS, count_new_pairs
 from cardsieve.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, VERDICT_SCHEMA, pick
 from cardsieve.sources.journal import Journal
 from cardsieve.sources.snapshots import SnapshotTable
@@ -24,42 +25,46 @@ DAILY_SCHEMA = T.StructType(
     ]
 )
 
-_VERDICT = ("verdict_id", "tx_id", "model_version", "blocked", "received_at")
-_FILED_VERDICT_SCHEMA = pick(VERDICT_SCHEMA, _VERDICT).add("payment_period", T.StringType())
+_VERDICT = ("verdict_id", "model_version", "blocked", "received_at")
+# A payment or a verdict, with the other's columns null, and the period that it is filed under.
+_EVENT_SCHEMA = T.StructType([*TRANSACTION_SCHEMA, *pick(VERDICT_SCHEMA, _VERDICT)]).add("period", T.StringType())
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    keys, figures = DAILY_SCHEMA.names[:2], DAILY_SCHEMA.names[2:]
+    return counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in figures])
 
 
 def monitor_decisions(
     transactions: DataFrame, verdicts: DataFrame, root: str, *, every: str | None = None, period: str = "day"
 ) -> StreamingQuery:
-    """Keep the result of :func:`~cardsieve.operators.matching.count_timely_pairs` up to date.
+    """Keep the daily outcomes of all pairs of a payment and a verdict that came within an hour after it.
 
     Either side may come first by any margin, so a stream-stream join could never let go of a row. Both
-    feeds go to journals instead, and the periods that a batch touches are counted anew from there. A
-    verdict is filed under each period in which its payment could lie.
+    feeds go to one journal instead, where a verdict is filed under each period in which its payment could
+    lie. A batch looks up its ids in its own periods, and the pairs that it completes are added to the counts.
     """
     spark = transactions.sparkSession
-    payment_log = Journal(spark, f"{root}/payments", TRANSACTION_SCHEMA, time_slice(F.col("tx_datetime"), period))
-    verdict_log = Journal(spark, f"{root}/verdicts", _FILED_VERDICT_SCHEMA, F.col("payment_period"))
+    journal = Journal(spark, f"{root}/events", _EVENT_SCHEMA, F.col("period"))
     daily = SnapshotTable(spark, f"{root}/daily", DAILY_SCHEMA, time_slice(F.col("tx_day"), period))
 
-    def count_touched_periods(batch: DataFrame, batch_id: int) -> None:
-        def side(name: str) -> DataFrame:
-            return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-
-        touched = payment_log.append(side("payment"), batch_id).slices | verdict_log.append(side("verdict"), batch_id).slices
-        payments, answers = payment_log.read(touched), verdict_log.read(touched).select(*_VERDICT)
-        daily.replace(touched, count_timely_pairs(payments.distinct(), answers.distinct()), batch_id)
+    def count_completed_pairs(batch: DataFrame, batch_id: int) -> None:
+        unseen = journal.append_unseen(batch, batch_id)
+        stored = journal.read(unseen.slices, F.col("batch") < batch_id)
+        earlier = prefilter(stored, unseen.rows.select("tx_id"), unseen.n_offered)
+        events = earlier.withColumn("is_new", F.lit(False)).unionByName(unseen.rows.withColumn("is_new", F.lit(True)))
+        daily.merge(count_new_pairs(events, ["tx_id", "period"]), _add_up, batch_id, unseen.slices)
 
     received = F.col("received_at")
     periods = F.array(time_slice(received - seconds(MATCH_SECONDS), period), time_slice(received, period))
-    filed_verdicts = (
-        verdicts.where(F.col("tx_id").isNotNull() & F.col("blocked").isNotNull())
-        .withColumn("payment_period", F.explode(F.array_distinct(periods)))
-        .select(F.struct(*_FILED_VERDICT_SCHEMA.names).alias("verdict"))
+    decided = verdicts.dropna(subset=["tx_id", "blocked", "received_at"]).select(
+        "tx_id", *_VERDICT, F.explode(F.array_distinct(periods)).alias("period")
+    )
+    labelled = transactions.where(is_scorable() & is_labelled()).select(
+        *TRANSACTION_COLUMNS, time_slice(F.col("tx_datetime"), period).alias("period")
     )
-    labelled = transactions.where(is_scorable() & is_labelled()).select(F.struct(*TRANSACTION_COLUMNS).alias("payment"))
-    both = labelled.unionByName(filed_verdicts, allowMissingColumns=True)
-    return start_job(both, count_touched_periods, root, every, fixed_settings={"period": period})
+    both = labelled.unionByName(decided, allowMissingColumns=True)
+    return start_job(both, count_completed_pairs, root, every, fixed_settings={"period": period})
 
 
 def read_daily_outcomes(spark: SparkSession, root: str) -> DataFrame:

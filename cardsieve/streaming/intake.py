@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.rules import is_valid
 from cardsieve.functions.slices import time_slice
-from cardsieve.jobs.clean_files import clean_lines
+from cardsieve.jobs.clean_files import FileCleaner
 from cardsieve.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from cardsieve.sources.cleaned_store import CleanedStore
 from cardsieve.sources.journal import Journal
@@ -27,12 +27,13 @@ def watch_folder(
     A file must arrive whole. One whose output is complete is not written again, so a batch that is run
     twice, or a lost checkpoint, repeats nothing.
     """
-    source, store = TextFolder(spark, input_folder), CleanedStore(spark, output_root)
+    source = TextFolder(spark, input_folder)
+    cleaner = FileCleaner(source, CleanedStore(spark, output_root))
 
     def clean_batch(lines: DataFrame, batch_id: int) -> None:
         if not source.batches_are_whole_files(files_per_batch):
             lines = source.lines(row.source_file for row in lines.select("source_file").distinct().collect())
-        clean_lines(lines, store)
+        cleaner.clean_together(lines)
 
     return start_job(source.arriving_lines(files_per_batch), clean_batch, output_root, every)
 

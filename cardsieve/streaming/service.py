@@ -16,7 +16,7 @@ from cardsieve.functions.rules import is_scorable
 from cardsieve.functions.slices import time_slice
 from cardsieve.models.features import HISTORY_DAYS, with_behaviour_features, with_terminal_features
 from cardsieve.models.registry import ModelRegistry
-from cardsieve.operators.joins import restrict_to
+from cardsieve.operators.joins import prefilter
 from cardsieve.operators.periods import periods_in_reach
 from cardsieve.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, pick
 from cardsieve.sources.filesystem import Folder
@@ -99,6 +99,7 @@ class AntifraudService:
         periods = periods_in_reach(payments, self.period, before=dt.timedelta(days=HISTORY_DAYS))
         earlier = self.transactions.read(periods, F.col("batch") < batch_id).where(is_scorable())
         rated = with_terminal_features(payments, confirmed=earlier.unionByName(payments))
-        history = restrict_to(earlier, payments, "customer_id")
+        customers = payments.select("customer_id").distinct()
+        history = prefilter(earlier, customers, customers.count())
         known = rated.withColumn("is_new", F.lit(True)).unionByName(history, allowMissingColumns=True)
         return with_behaviour_features(materialize(known, "recent-history")).where("is_new")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cardsieve.operators import history, joins
+from cardsieve.operators import graph, history, joins, parsing
 from cardsieve.session import build_session, session_settings
 from tests.awkward_data import write_awkward_tables, write_empty_tables
 
@@ -54,6 +54,8 @@ def as_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 4)
     monkeypatch.setattr(joins, "MAX_LISTED_VALUES", 1)
     monkeypatch.setattr(history, "BUSY_CUSTOMER_ROWS", 25)
+    monkeypatch.setattr(graph, "MAX_EDGES_IN_ONE_TASK", 0)
+    monkeypatch.setattr(parsing, "LINES_PER_BLOCK", 25)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

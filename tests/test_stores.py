@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from cardsieve.functions.slices import IDS_PER_SLICE
 from cardsieve.jobs.transaction_store import TransactionStore
+from cardsieve.operators import joins
 from cardsieve.session import run_concurrently, session_settings
-from cardsieve.sources import journal
 from cardsieve.sources.filesystem import Folder
 from cardsieve.sources.journal import Journal
 from cardsieve.sources.scratch import materialize, scratch_scope, shared_root
@@ -67,7 +67,7 @@ def test_a_snapshot_table_takes_a_batch_once_and_can_empty_a_slice(spark, tmp_pa
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_a_journal_recognises_copies_and_survives_a_repeated_batch(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(journal, "MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
     log = Journal(spark, str(tmp_path), SCHEMA, F.col("key"))
     log.append_unseen(table_of(spark, ("a", None), ("a", NAN), ("a", NAN), ("a", 0.0)), 0)
     for _ in range(2):
