@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.slices import PERIODS
-from cardsieve.jobs import clean_files, quality_study, training
+from cardsieve.jobs import clean_files, import_files, quality_study, training
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.operators import audit
+from cardsieve.operators.parsing import count_line_kinds
 from cardsieve.plans import cleaning, context, estimates, files, models, quality, service
 from cardsieve.session import build_session
 from cardsieve.sources.cleaned_store import CleanedStore
 from cardsieve.sources.feeds import transaction_feed, verdict_feed
 from cardsieve.sources.scratch import scratch_scope
-from cardsieve.sources.tables import read_listing
+from cardsieve.sources.tables import read_listing, save_table, write_table
 from cardsieve.streaming import burst_alerts, decision_monitor, intake, load_monitor, publishing, scoring
 from cardsieve.streaming.service import AntifraudService
 
@@ -57,6 +58,30 @@ def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
     return audit.grand_totals(funnels) if args.totals else _in_stage_order(funnels)
 
 
+def _report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show each cleaned file's counts, sizes and time, and check that its output is intact."""
+    store = CleanedStore(spark, args.output_root)
+    return audit.run_report(store.manifest(), store.read()).orderBy("source_file")
+
+
+def _preview(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show parsed, uncleaned rows of the text files in a folder."""
+    return import_files.read_transaction_folder(spark, args.input_folder, args.only)
+
+
+def _import(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Turn the text files of a folder into the tables of a data folder, for the plans to run on."""
+    if args.resent:
+        return count_line_kinds(import_files.archive_lines(spark, args.input_folder, args.data_dir, "resent_lines"))
+    import_files.load_transactions(spark, args.input_folder, args.data_dir)
+    return count_line_kinds(import_files.archive_lines(spark, args.input_folder, args.data_dir))
+
+
+def _research_copy(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy the transactions to another data folder, with stand-ins for the customers."""
+    return save_table(cleaning.research_copy(spark, args.data_dir, args.vault), f"{args.research_dir}/card_tx.parquet")
+
+
 def _study(spark: SparkSession, args: Arguments) -> DataFrame:
     """Profile the text files of a folder and try the cleaning rules on them."""
     return quality_study.run_quality_study(spark, args.input_folder, args.report_root)
@@ -68,10 +93,7 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     if "output" in inspect.signature(plan).parameters:
         return plan(spark, args.data_dir, output=args.output)
     result = plan(spark, args.data_dir)
-    if not args.output:
-        return result
-    result.write.parquet(args.output)
-    return spark.read.parquet(args.output)
+    return write_table(result, args.output) if args.output else result
 
 
 def _watch(spark: SparkSession, args: Arguments) -> StreamingQuery:
@@ -127,6 +149,15 @@ def _retrain(spark: SparkSession, args: Arguments) -> str:
     return training.retrain_and_release(stored, args.cutoff, registry)
 
 
+def _release(spark: SparkSession, args: Arguments) -> str:
+    """List the stored classifiers; with a version, first make that the one in service."""
+    registry = ModelRegistry(spark, args.registry)
+    if args.version:
+        registry.release(args.version)
+    released = registry.released_version()
+    return "\n".join(f"{version} (released)" if version == released else version for version in registry.versions())
+
+
 def _transactions(spark: SparkSession, args: Arguments) -> DataFrame:
     return transaction_feed(spark, args.transaction_feed, args.files_per_batch)
 
@@ -165,7 +196,12 @@ def build_parser() -> argparse.ArgumentParser:
     folder.add_argument("--delivery", type=int, help="a number to store with every row")
     batch("resume", _resume, "data_dir", "store_root")
     batch("audit", _audit, "output_root").add_argument("--totals", action="store_true", help="one row for all files")
+    batch("report", _report, "output_root")
+    batch("preview", _preview, "input_folder").add_argument("--only", nargs="+", metavar="NAME", help="which files")
     batch("study", _study, "input_folder", "report_root")
+    importing = batch("import", _import, "input_folder", "data_dir")
+    importing.add_argument("--resent", action="store_true", help="archive the files as a later delivery")
+    batch("research-copy", _research_copy, "data_dir", "vault", "research_dir")
 
     catalogue = "plans:\n" + "\n".join(f"  {name}\n      {_summary(plan)}" for name, plan in PLANS.items())
     run = batch("run", _run, epilog=catalogue, formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -182,6 +218,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream("publish-verdicts", _publish_verdicts, "verdict_feed", "root", sliced_by_time=False)
     stream("serve", _serve, "transaction_feed", "registry", "root")
     batch("retrain", _retrain, "root", "registry").add_argument("cutoff", type=dt.date.fromisoformat)
+    batch("release", _release, "registry").add_argument("version", nargs="?")
     return parser
 
 

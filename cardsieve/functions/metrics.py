@@ -62,6 +62,12 @@ def decision_count() -> Column:
     return F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
 
 
+def stability_index(shares: Column | str, baseline: Column | str) -> Column:
+    """The population stability index of two arrays of positive shares; above 0.25 usually counts as a shift."""
+    terms = F.zip_with(shares, baseline, lambda now, then: (now - then) * F.ln(now / then))
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+
 @dataclass(frozen=True)
 class Limits:
     """What the business accepts. Reaching a limit exactly is fine.

@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = dt.date(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -42,7 +43,12 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """A reading as microseconds since 1970, for range frames."""
-    return micros_between(midnight(dt.date(1970, 1, 1)), time)
+    return micros_between(midnight(EPOCH), time)
+
+
+def utc_reading(instant: Column) -> Column:
+    """What a clock set to UTC reads at a ``timestamp``, in whole seconds."""
+    return midnight(EPOCH) + seconds(F.unix_seconds(instant))
 
 
 def floor_time(time: Column, length: str) -> Column:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators import audit
 from cardsieve.operators.deliveries import CLEAN_FOLDER, RAW_FOLDER, listed_inputs
-from cardsieve.operators.parsing import parse_lines
 from cardsieve.schema import pick
 from cardsieve.session import run_concurrently
 from cardsieve.sources.cleaned_store import COUNTERS, MANIFEST_SCHEMA, CleanedStore
@@ -87,11 +86,6 @@ class FileCleaner:
         return funnels
 
 
-def read_transaction_folder(spark: SparkSession, input_folder: str) -> DataFrame:
-    """The typed, uncleaned rows of all inputs in a folder, each with its ``source_file``."""
-    return parse_lines(TextFolder(spark, input_folder).lines()).drop("line_text")
-
-
 def clean_file(spark: SparkSession, input_file: str, output_root: str) -> Funnels:
     """Clean one file, unless its output is complete."""
     parent, name = posixpath.split(input_file.rstrip("/"))

@@ -17,7 +17,8 @@ def with_anomaly_score(features: DataFrame) -> DataFrame:
     short histogram per signal, learned in a single pass.
     """
     histograms: dict[str, dict[int, int]] = defaultdict(dict)
-    for signal, level, count in features.unpivot([], list(SIGNALS), "signal", "level").groupBy("signal", "level").count().collect():
+    levels = features.unpivot([], list(SIGNALS), "signal", "level")
+    for signal, level, count in levels.groupBy("signal", "level").count().collect():
         histograms[signal][level] = count
     score = F.lit(0.0)
     for signal, histogram in sorted(histograms.items()):

@@ -15,11 +15,12 @@ from cardsieve.functions.metrics import DEFAULT_LIMITS, OUTCOMES, Limits, f_scor
 from cardsieve.functions.times import is_night, is_weekend, month_of
 from cardsieve.models.examples import weighted_examples
 from cardsieve.operators.decisions import count_outcomes, sum_label_weights, with_label_weights
+from cardsieve.operators.joins import broadcast_if_small
 from cardsieve.operators.thresholds import best_whole_percent
 from cardsieve.schema import SCORECARD_SCHEMA
 from cardsieve.sources.filesystem import Folder
 from cardsieve.sources.scratch import materialize, scratch_scope
-from cardsieve.sources.tables import local_table, read_parquet
+from cardsieve.sources.tables import local_table, read_if_present
 
 # Each weight of a scorecard, with the input that it multiplies.
 INPUTS = {"w_amount": "log_amount", "w_night": "night", "w_weekend": "weekend"}
@@ -54,14 +55,12 @@ def decide_with_scorecards(payments: DataFrame, scorecards: DataFrame) -> DataFr
     passes. Each scorecard is listed under the months in which it was in force, which makes this as-of
     join an equi-join; the last one is listed once and found by all later payments.
     """
+    released = scorecards.where(F.col("released_at").isNotNull())
+    n_released, last_month = released.agg(F.count("*"), F.max(month_of("released_at"))).first()
     replaced_at = F.lead("released_at").over(Window.orderBy("released_at", "model_id"))
-    months = F.sequence(month_of("released_at"), F.coalesce(month_of("replaced_at"), month_of("released_at")), F.expr("INTERVAL 1 MONTH"))
-    in_force = (
-        scorecards.where(F.col("released_at").isNotNull())
-        .withColumn("replaced_at", replaced_at)
-        .withColumn("model_month", F.explode(months))
-    )
-    last_month = scorecards.agg(F.max(month_of("released_at"))).scalar()
+    first_month = month_of("released_at")
+    months = F.sequence(first_month, F.coalesce(month_of("replaced_at"), first_month), F.expr("INTERVAL 1 MONTH"))
+    in_force = released.withColumn("replaced_at", replaced_at).withColumn("model_month", F.explode(months))
     time = F.col("tx_datetime")
     applies = (
         (F.col("lookup_month") == F.col("model_month"))
@@ -69,8 +68,8 @@ def decide_with_scorecards(payments: DataFrame, scorecards: DataFrame) -> DataFr
         & (F.col("replaced_at").isNull() | (time < F.col("replaced_at")))
     )
     return (
-        payments.withColumn("lookup_month", F.least(month_of("tx_datetime"), last_month))
-        .join(in_force, applies, "left")
+        payments.withColumn("lookup_month", F.least(month_of("tx_datetime"), F.lit(last_month)))
+        .join(broadcast_if_small(in_force, n_released), applies, "left")
         .withColumns(_inputs())
         .withColumn("score", _score())
         .select(*payments.columns, "model_id", "score", _is_blocked().alias("blocked"))
@@ -152,8 +151,7 @@ def fit_weights(payments: DataFrame) -> ScorecardFit:
 
 def add_draft(store: Folder, fit: ScorecardFit) -> int:
     """Append fitted weights to a folder of scorecards as an unreleased model, and return its id."""
-    existing = read_parquet(store.spark, SCORECARD_SCHEMA, *([store.path] if store.exists() else []))
-    model_id = existing.agg(F.coalesce(F.max("model_id"), F.lit(0)) + 1).first()[0]
+    model_id = read_if_present(store, SCORECARD_SCHEMA).agg(F.zeroifnull(F.max("model_id")) + 1).first()[0]
     draft = {"model_id": model_id, **{name: getattr(fit, name) for name in (*COEFFICIENTS, "threshold")}}
     local_table(store.spark, [draft], SCORECARD_SCHEMA).write.parquet(store.path, mode="append")
     return model_id

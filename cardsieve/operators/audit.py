@@ -168,3 +168,18 @@ def stored_totals(funnels: DataFrame, stored: DataFrame) -> DataFrame:
     )
     came_in = funnels.where(F.col("rows_in") > 0).select("source_file", "rows_in")
     return came_in.join(in_store, "source_file", "left").fillna(0)
+
+
+def run_report(manifest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each cleaned file's stage counts, sizes and time, and whether its output still holds what was written."""
+    in_store = stored.groupBy("source_file").agg(F.count("*").alias("rows_stored"))
+    return (
+        manifest.join(in_store, "source_file", "left")
+        .fillna(0, ["rows_stored"])
+        .withColumns(
+            {
+                "is_intact": F.col("rows_stored") == F.col(RULES[-1].counter),
+                "compression_ratio": F.try_divide("text_bytes", "parquet_bytes"),
+            }
+        )
+    )

@@ -109,7 +109,7 @@ def _totals_day_by_day(timed: DataFrame, look_backs: Sequence[int]) -> DataFrame
             *[(F.col(name) + F.col(f"whole_{name}")).alias(name) for name in sums],
         )
     )
-    return timed.join(per_instant, instant_key)
+    return HotKeys.of(timed, instant_key).join(timed, per_instant, spread_by="tx_id")
 
 
 def _whole_days_since(measure: str, days: int) -> Column:
@@ -122,7 +122,7 @@ def with_terminal_history(payments: DataFrame, look_backs: Sequence[int] = (7, 3
     """Add ``n_{d}d`` and ``fraud_rate_{d}d``: the terminal's labelled payments on the d days before this one.
 
     The windows run over one row per terminal and day, and payments join them by terminal and day, which
-    spreads even the placeholder terminal. ``payments`` is read twice: pass a stored table.
+    spreads even the placeholder terminal. ``payments`` is read more than once: pass a stored table.
     """
     keys = ["terminal_id", "tx_day"]
     dated = payments.withColumn("tx_day", day_of("tx_datetime"))
@@ -134,7 +134,8 @@ def with_terminal_history(payments: DataFrame, look_backs: Sequence[int] = (7, 3
         for days, frame in frames.items()
     }
     return (
-        dated.join(daily.withColumns(counts | rates), keys, "left")
+        HotKeys.of(dated, keys)
+        .join(dated, daily.withColumns(counts | rates), spread_by="tx_id", how="left")
         .select(*payments.columns, *counts, *rates)
         .fillna(0, list(counts))
     )

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 ROWS_PER_PIECE = 500_000
 MAX_HOT_KEYS = 10_000
-MAX_LISTED_VALUES = 10_000
+MAX_LISTED_VALUES = 1_000
+MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_FINGERPRINTS = 1_000_000
 
+# Sizes of keys are estimated from about this many rows of each piece.
+_ROWS_COUNTED_PER_PIECE = 500
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -37,8 +41,10 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find them by counting ``rows``."""
-        return cls.from_sizes(rows.groupBy(*keys).count(), keys, "count")
+        """Find them in ``rows``. Estimated sizes do, since they decide the balance of a join and not its result."""
+        fraction = min(1.0, _ROWS_COUNTED_PER_PIECE / ROWS_PER_PIECE)
+        sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("size"))
+        return cls.from_sizes(sizes, keys, "size")
 
     def renamed(self, *keys: str) -> "HotKeys":
         """The same hot keys under other column names."""
@@ -58,7 +64,14 @@ class HotKeys:
         return dealt.drop("n_pieces").join(copied.drop("n_pieces"), [*self.keys, "piece"], how).drop("piece")
 
     def _with_piece_count(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.table), list(self.keys), "left")
+        hot_names = [f"hot_{key}" for key in self.keys]
+        is_hot = [F.col(key).eqNullSafe(F.col(hot)) for key, hot in zip(self.keys, hot_names)]
+        return rows.join(F.broadcast(self.table.toDF(*hot_names, "n_pieces")), is_hot, "left").drop(*hot_names)
+
+
+def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow table of ``n_rows`` for broadcast if those are few; a larger one is joined by a shuffle."""
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
 
 
 def restrict_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -82,4 +95,5 @@ def prefilter(rows: DataFrame, wanted: DataFrame, max_wanted: int) -> DataFrame:
     if max_wanted > MAX_BROADCAST_FINGERPRINTS:
         return rows
     fingerprint = F.xxhash64(*wanted.columns)
-    return rows.join(F.broadcast(wanted.select(fingerprint.alias("wanted"))), fingerprint == F.col("wanted"), "left_semi")
+    fingerprints = F.broadcast(wanted.select(fingerprint.alias("wanted")))
+    return rows.join(fingerprints, fingerprint == F.col("wanted"), "left_semi")

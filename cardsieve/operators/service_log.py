@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.functions.metrics import stability_index
 from cardsieve.functions.times import day_of, millis_between
 
 SCORE_BINS = 10
@@ -93,6 +94,5 @@ def weekly_score_drift(verdicts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_scores"), F.avg(score).alias("mean_score"), F.array(*shares).alias("shares"))
         .withColumn("first_shares", F.first("shares").over(Window.partitionBy("model_version").orderBy("week_start")))
     )
-    terms = F.zip_with("shares", "first_shares", lambda now, first: (now - first) * F.ln(now / first))
-    psi = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+    psi = stability_index("shares", "first_shares")
     return weeks.select("model_version", "week_start", "n_scores", "mean_score", psi.alias("psi"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.aggregates import share_if, total, total_if
+from cardsieve.functions.aggregates import share_if, total_if
 from cardsieve.functions.metrics import PLANNED_MEAN_RATE, PLANNED_PEAK_RATE
 from cardsieve.functions.names import date_in_name
 from cardsieve.functions.rules import PLACEHOLDER_TERMINAL, finite_amount, is_fraud
@@ -48,6 +48,21 @@ def file_periods(rows: DataFrame, days: int = DAYS_PER_FILE) -> DataFrame:
     )
 
 
+def _implied_origin() -> Column:
+    return (F.col("tx_datetime") - seconds(F.col("tx_time_in_seconds"))).alias("implied")
+
+
+def _elected_origin(votes: DataFrame) -> Column:
+    """The moment that most rows imply, the earliest on ties."""
+    return (
+        votes.where(F.col("implied").isNotNull())
+        .groupBy("implied")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .agg(F.min_by("implied", F.struct(-F.col("n_rows"), "implied")))
+        .scalar()
+    )
+
+
 def counter_consistency(rows: DataFrame) -> DataFrame:
     """Per file, the rows whose second or day counter is wrong, and lost times that the counter could restore.
 
@@ -55,21 +70,15 @@ def counter_consistency(rows: DataFrame) -> DataFrame:
     """
     time, counter, implied = F.col("tx_datetime"), F.col("tx_time_in_seconds"), F.col("implied")
     votes = materialize(
-        rows.groupBy("source_file", (time - seconds(counter)).alias("implied")).agg(
+        rows.groupBy("source_file", _implied_origin()).agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("tx_time_in_days") != F.floor(counter / SECONDS_PER_DAY)).alias("n_days_wrong"),
             F.count_if(time.isNull() & counter.isNotNull()).alias("n_restorable"),
         ),
         "implied-origins",
     )
-    origin = (
-        votes.where(implied.isNotNull())
-        .groupBy("implied")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .agg(F.min_by("implied", F.struct(-F.col("n_rows"), "implied")))
-    )
     return (
-        votes.withColumn("origin", origin.scalar())
+        votes.withColumn("origin", _elected_origin(votes))
         .groupBy("source_file", "origin")
         .agg(
             total_if(implied.isNotNull(), "n_rows").alias("n_checked"),
@@ -80,6 +89,17 @@ def counter_consistency(rows: DataFrame) -> DataFrame:
     )
 
 
+def restore_times(rows: DataFrame) -> DataFrame:
+    """Fill in lost times from the second counter and the exporter's starting moment, and mark them ``is_restored``."""
+    origin = _elected_origin(rows.select(_implied_origin(), F.lit(1).alias("n_rows")))
+    time, restored = F.col("tx_datetime"), F.col("restored")
+    return (
+        rows.withColumn("restored", F.when(time.isNull(), origin + seconds(F.col("tx_time_in_seconds"))))
+        .withColumns({"tx_datetime": F.coalesce(time, restored), "is_restored": restored.isNotNull()})
+        .drop("restored")
+    )
+
+
 def volume_by_day(rows: DataFrame) -> DataFrame:
     """Rows, customers, money, fraud rate and the placeholder terminal's share for every day, empty or not."""
     daily = (

@@ -1,7 +1,8 @@
-"""Cleaning of transactions that are already loaded: stage by stage, as a whole, and into a keyed store."""
+"""Preparing transactions that are already loaded: cleaning, a keyed store, and a copy for development."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.jobs.research_copy import Vault
 from cardsieve.jobs.transaction_store import TransactionStore, split_into_loads
 from cardsieve.operators import audit, cleaning
 from cardsieve.sources.scratch import new_path
@@ -52,3 +53,8 @@ def upsert_transaction_store(
     for rows in split_into_loads(read_transactions(spark, data_dir), loads):
         store.load(rows)
     return store.read()
+
+
+def research_copy(spark: SparkSession, data_dir: str, vault: str | None = None) -> DataFrame:
+    """All raw rows with stand-ins for the customers, so that models can be developed without their real ids."""
+    return Vault(spark, vault or new_path(spark, "vault")).pseudonymize(read_transactions(spark, data_dir))

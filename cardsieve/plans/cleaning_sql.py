@@ -40,3 +40,11 @@ SELECT *, min(source_file) OVER (PARTITION BY tx_id) AS first_file FROM clean WH
 QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY source_file DESC,
     {", ".join(f"{name} DESC NULLS LAST" for name in TRANSACTION_COLUMNS[1:])}) = 1
 """
+
+RESEARCH_COPY = """
+WITH vault AS (
+    SELECT customer_id, row_number() OVER (ORDER BY min(tx_id) NULLS FIRST, customer_id) AS stand_in
+    FROM card_tx WHERE customer_id >= 0 GROUP BY customer_id)
+SELECT t.* REPLACE (if(t.customer_id < 0, -1, stand_in) AS customer_id)
+FROM card_tx t LEFT JOIN vault v ON v.customer_id = t.customer_id
+"""

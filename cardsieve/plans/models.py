@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from cardsieve.jobs import training
 from cardsieve.models import scorecards
 from cardsieve.models.anomalies import with_anomaly_score
-from cardsieve.models.features import with_behaviour_features
+from cardsieve.models.drift import monthly_feature_drift
+from cardsieve.models.features import feature_table, with_behaviour_features
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.models.scenarios import predict_scenarios
 from cardsieve.operators.cleaning import settle
@@ -22,7 +23,9 @@ from cardsieve.sources.tables import local_table, read_scorecards, read_transact
 TRAINING_CUTOFF = dt.date(2023, 11, 1)
 BACKTEST_START = dt.date(2023, 9, 1)
 
-_FIT_COLUMNS = "n_rows long, n_fraud long, intercept double, w_amount double, w_night double, w_weekend double, loss double"
+_FIT_COLUMNS = (
+    "n_rows long, n_fraud long, intercept double, w_amount double, w_night double, w_weekend double, loss double"
+)
 
 
 def _workplace(spark: SparkSession, output: str | None, label: str) -> tuple[ModelRegistry, str]:
@@ -32,7 +35,8 @@ def _workplace(spark: SparkSession, output: str | None, label: str) -> tuple[Mod
 
 def score_with_stored_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a decision for every payment, made with the scorecard that was in force at its time."""
-    decided = scorecards.decide_with_scorecards(settle(read_transactions(spark, data_dir)), read_scorecards(spark, data_dir))
+    payments = settle(read_transactions(spark, data_dir))
+    decided = scorecards.decide_with_scorecards(payments, read_scorecards(spark, data_dir))
     return save_table(decided.select("tx_id", "model_id", "score", "blocked"), output or new_path(spark, "decisions"))
 
 
@@ -49,6 +53,16 @@ def fit_scorecard(spark: SparkSession, data_dir: str, output: str | None = None)
     return local_table(spark, [asdict(fit)], StructType.fromDDL(_FIT_COLUMNS))
 
 
+def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every settled payment with the features that the classifiers see, for trying out models elsewhere."""
+    return feature_table(read_transactions(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str, cutoff: dt.date = TRAINING_CUTOFF) -> DataFrame:
+    """How far each feature has moved from the training period, month by month, as a sign that retraining is due."""
+    return monthly_feature_drift(payment_features(spark, data_dir), cutoff)
+
+
 def train_fraud_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: dt.date = TRAINING_CUTOFF
 ) -> DataFrame:

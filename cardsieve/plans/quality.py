@@ -52,6 +52,11 @@ def time_field_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.counter_consistency(read_transactions(spark, data_dir))
 
 
+def restore_lost_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw rows, with unreadable times restored from the second counter so that those payments can be scored."""
+    return timeline.restore_times(read_transactions(spark, data_dir))
+
+
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean volume, customers and fraud rate for every calendar day, so that an empty day stands out."""
     return timeline.volume_by_day(_clean_rows(spark, data_dir))

@@ -57,13 +57,23 @@ FROM (
 GROUP BY source_file, period_start
 """
 
-TIME_FIELD_CONSISTENCY = """
-WITH implied AS (SELECT *, tx_datetime - to_seconds(tx_time_in_seconds) AS moment FROM card_tx),
+_WITH_ORIGIN = """implied AS (SELECT *, tx_datetime - to_seconds(tx_time_in_seconds) AS moment FROM card_tx),
 voted AS (
     SELECT *, (
         SELECT moment FROM implied WHERE moment IS NOT NULL
         GROUP BY moment ORDER BY count(*) DESC, moment LIMIT 1) AS origin
-    FROM implied)
+    FROM implied)"""
+
+RESTORE_LOST_TIMES = f"""
+WITH {_WITH_ORIGIN}
+SELECT * EXCLUDE (moment, origin)
+        REPLACE (coalesce(tx_datetime, origin + to_seconds(tx_time_in_seconds)) AS tx_datetime),
+    tx_datetime IS NULL AND tx_time_in_seconds IS NOT NULL AND origin IS NOT NULL AS is_restored
+FROM voted
+"""
+
+TIME_FIELD_CONSISTENCY = f"""
+WITH {_WITH_ORIGIN}
 SELECT source_file, origin, count(moment) AS n_checked, count(*) FILTER (moment <> origin) AS n_seconds_wrong,
     count(*) FILTER (tx_time_in_days <> floor(tx_time_in_seconds / 86400)) AS n_days_wrong,
     count(tx_time_in_seconds) FILTER (tx_datetime IS NULL) AS n_restorable

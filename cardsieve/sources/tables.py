@@ -25,6 +25,11 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).parquet(*map(escape_glob, paths))
 
 
+def read_if_present(folder: Folder, schema: StructType) -> DataFrame:
+    """The Parquet table in ``folder``, which is empty until something is written there."""
+    return read_parquet(folder.spark, schema, *([folder.path] if folder.exists() else []))
+
+
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded payments: typed but not cleaned, each with the name of the file that brought it."""
     return read_parquet(spark, LOADED_SCHEMA, f"{data_dir}/card_tx.parquet")

@@ -8,12 +8,14 @@ folder of parts as Spark and Hadoop write a large text. As everywhere in Spark,
 from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.names import INPUT_SUFFIX, decode_path_segment
+from cardsieve.operators.joins import broadcast_if_small
 from cardsieve.sources.feeds import arrivals
 from cardsieve.sources.filesystem import Entry, Folder, escape_glob
+from cardsieve.sources.scratch import materialize
 
 
 def is_input_name(name: str) -> bool:
@@ -40,9 +42,31 @@ class TextFolder:
 
     def lines(self, names: Iterable[str] | None = None) -> DataFrame:
         """The lines of the named inputs, or of all. No other file is opened."""
-        if names is None:
-            names = [entry.name for entry in self.inputs()]
-        return self._named(self.spark.read.text([escape_glob(self.folder.path_of(name)) for name in names]))
+        return self._named(self._scan(names))
+
+    def numbered_lines(self) -> DataFrame:
+        """The lines of all inputs, each with the ``line_no``, from 1, that an editor would show.
+
+        Each task numbers the blocks of text that it reads. The lines before a block follow from a table
+        with one row per block, so no file is sorted or read by a single task.
+        """
+        block = ["part", "block_start"]
+        position = [
+            F.col("_metadata.file_path").alias("part"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("serial"),
+        ]
+        lines = materialize(self._named(self._scan(), *position), "lines")
+        lines_before = F.sum("n_lines").over(Window.partitionBy("source_file").orderBy(*block)) - F.col("n_lines")
+        shifts = materialize(
+            lines.groupBy("source_file", *block)
+            .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
+            .select(*block, (lines_before + 1 - F.col("first_serial")).alias("shift")),
+            "blocks",
+        )
+        return lines.join(broadcast_if_small(shifts, shifts.count()), block).select(
+            "source_file", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+        )
 
     def arriving_lines(self, files_per_batch: int | None = None) -> DataFrame:
         """The lines of the inputs as a stream, in which each file appears once."""
@@ -60,8 +84,13 @@ class TextFolder:
         may_be_torn = files_per_batch and any(entry.is_folder for entry in inputs)
         return not may_be_torn and all(path == escape_glob(path) for path in paths)
 
-    def _named(self, text: DataFrame) -> DataFrame:
+    def _scan(self, names: Iterable[str] | None = None) -> DataFrame:
+        if names is None:
+            names = [entry.name for entry in self.inputs()]
+        return self.spark.read.text([escape_glob(self.folder.path_of(name)) for name in names])
+
+    def _named(self, text: DataFrame, *others: Column) -> DataFrame:
         depth = self.folder.path.count("/") + 2
         name = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
-        encoded = text.select(name.alias("source_file"), F.col("value").alias("line_text"))
+        encoded = text.select(name.alias("source_file"), F.col("value").alias("line_text"), *others)
         return encoded.withColumn("source_file", decode_path_segment(F.col("source_file")))

@@ -1,4 +1,4 @@
-"""Tables in which boundary cases are the rule. All content is made up for the tests, much of it corrupted on purpose."""
+"""Tables in which boundary cases are the rule. All content is made up for the tests, much of it corrupted."""
 
 import datetime as dt
 import random

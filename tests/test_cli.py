@@ -3,6 +3,8 @@
 import pytest
 
 from cardsieve.cli import main
+from cardsieve.models.classifier import UNTRAINED
+from cardsieve.models.registry import ModelRegistry
 from cardsieve.schema import TRANSACTION_SCHEMA, VERDICT_SCHEMA
 from tests.builders import payment, verdict, write_parquet, write_text_files
 from tests.sample_file import SAMPLE_LINES
@@ -24,6 +26,23 @@ def test_cleaning_prints_the_stage_counts_and_keeps_them(run, tmp_path):
     assert "|a.txt|2|negative_customer|15|11|4|" in run("clean-file", f"{raw}/a.txt", clean)
     assert "a.txt" not in run("clean-folder", raw, clean)
     assert "|2|34|4|8|8|20|14|" in run("audit", clean, "--totals")
+    assert run("report", clean).count("|7|true|") == 2
+
+
+def test_text_files_can_be_previewed_imported_and_reported_on(run, tmp_path):
+    raw, tables = write_text_files(tmp_path / "raw", {"a.txt": SAMPLE_LINES, "b.txt": ["7"]}), tmp_path / "tables"
+    assert "a.txt" not in run("preview", raw, "--only", "b.txt")
+    assert "|a.txt|2|1|17|" in run("import", raw, tables)
+    run("import", write_text_files(tmp_path / "resent", {"a.txt": SAMPLE_LINES[:2]}), tables, "--resent")
+    assert "|a.txt|false|1|0|6|0|" in run("run", "resent_file_changes", tables)
+    run("research-copy", tables, tmp_path / "vault", tmp_path / "research")
+    assert "|a.txt|3|nonpositive_amount|11|7|4|" in run("run", "loaded_cleaning_audit", tmp_path / "research")
+
+
+def test_a_stored_classifier_can_be_released(spark, run, tmp_path):
+    version = ModelRegistry(spark, str(tmp_path)).save(UNTRAINED, "model")
+    assert run("release", tmp_path) == f"{version}\n"
+    assert run("release", tmp_path, version) == f"{version}(released)\n"
 
 
 def test_a_report_is_written_but_never_over_existing_data(spark, run, awkward_dir, tmp_path):

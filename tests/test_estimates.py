@@ -46,7 +46,8 @@ def test_active_customers(spark, data_dir, exact):
         )
     )
     rows = rows_of(estimates.approx_active_customers(spark, data_dir))
-    assert len({day for day, _, _ in rows}) == len(rows) == ((max(customers) - min(customers)).days + 1 if customers else 0)
+    n_days = (max(customers) - min(customers)).days + 1 if customers else 0
+    assert len({day for day, _, _ in rows}) == len(rows) == n_days
     for day, on_the_day, in_30_days in rows:
         assert_close_count(on_the_day, len(customers.get(day, [])))
         trailing = [ids for other, ids in customers.items() if 0 <= (day - other).days < 30]

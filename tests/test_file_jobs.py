@@ -6,6 +6,7 @@ import pytest
 
 from cardsieve.jobs.clean_files import clean_file, clean_folder, resume_from_listing
 from cardsieve.jobs.quality_study import run_quality_study
+from cardsieve.operators.audit import run_report
 from cardsieve.schema import FILE_SCHEMA, LISTING_SCHEMA
 from cardsieve.sources.cleaned_store import CleanedStore
 from cardsieve.sources.tables import local_table
@@ -80,6 +81,32 @@ def test_a_folder_is_cleaned_as_its_files_would_be_alone(spark, raw, clean, wave
     assert not list(clean.glob("_staging*"))
 
 
+def test_the_report_has_sizes_and_notices_a_lost_part(spark, raw, clean):
+    write_text_files(raw, {"a.txt": SAMPLE_LINES, "b.txt": ONE_ROW, "header.txt": [HEADER]})
+    clean_folder(spark, str(raw), str(clean))
+    store = CleanedStore(spark, str(clean))
+
+    def sizes(stem):
+        parts = (clean / f"{stem}.parquet").glob("part-*")
+        return (raw / f"{stem}.txt").stat().st_size, sum(part.stat().st_size for part in parts)
+
+    report = run_report(store.manifest(), store.read(["a.txt", "header.txt"]))
+    assert_same_rows(
+        report.select("source_file", "text_bytes", "parquet_bytes", "rows_stored", "is_intact"),
+        [("a.txt", *sizes("a"), 7, True), ("b.txt", *sizes("b"), 0, False), ("header.txt", *sizes("header"), 0, True)],
+    )
+
+
+def test_a_stop_keeps_the_waves_that_were_finished(spark, raw, clean):
+    write_text_files(raw, {f"{number}.txt": SAMPLE_LINES for number in range(5)})
+    with interrupted(CleanedStore, "mark_complete", after_it=True):
+        clean_folder(spark, str(raw), str(clean), wave_bytes=1, waves_at_once=1)
+    finished = stored_ids(spark, clean).keys()
+    assert "0.txt" in finished and "4.txt" not in finished
+    assert not clean_folder(spark, str(raw), str(clean), wave_bytes=1, waves_at_once=4).keys() & finished
+    assert list(stored_ids(spark, clean).values()) == [SAMPLE_KEPT_IDS] * 5
+
+
 def test_a_run_that_stops_before_its_markers_counts_for_nothing(spark, raw, clean):
     write_text_files(raw, {"a.txt": SAMPLE_LINES})
     with interrupted(CleanedStore, "mark_complete"):
@@ -101,7 +128,10 @@ def test_resuming_leaves_finished_outputs_and_replaces_half_written_ones(spark,
 
     assert_same_rows(
         resume_from_listing(spark, listing, str(tmp_path)),
-        [("done.txt", "clean/done.parquet", "skipped", None, None), ("half.txt", "clean/half.parquet", "cleaned", 17, 7)],
+        [
+            ("done.txt", "clean/done.parquet", "skipped", None, None),
+            ("half.txt", "clean/half.parquet", "cleaned", 17, 7),
+        ],
     )
     assert change_times(clean / "done.parquet") == finished
     assert spark.read.parquet(str(clean / "half.parquet")).count() == 7

@@ -23,7 +23,7 @@ def outcomes(spark, *counts):
     ids=["ordinary", "billions of rows", "no positives", "nothing blocked"],
 )
 def test_measures(spark, counts, expected):
-    measures = metrics.precision(), metrics.recall(), metrics.f_score(), metrics.f_score(2), metrics.matthews_correlation()
+    measures = metrics.precision(), metrics.recall(), *map(metrics.f_score, (1, 2)), metrics.matthews_correlation()
     assert_same_rows(outcomes(spark, *counts).select(*measures), [expected])
 
 

@@ -77,7 +77,8 @@ def test_the_backtest_trains_each_month_on_all_before_it(spark, sample_dir, sett
 def test_tuning_records_every_trial_and_releases_the_best(spark, sample_dir, tmp_path):
     recipes = [Recipe("tree", {"maxDepth": 0}), Recipe("logistic", {"maxIter": 15}), Recipe("boosting", {"maxIter": 2})]
     registry = ModelRegistry(spark, str(tmp_path / "models"))
-    trials = training.tune(read_transactions(spark, sample_dir), TRAINING_CUTOFF, registry, str(tmp_path), recipes).collect()
+    history = read_transactions(spark, sample_dir)
+    trials = training.tune(history, TRAINING_CUTOFF, registry, str(tmp_path), recipes).collect()
 
     assert sorted(trial.kind for trial in trials) == ["boosting", "logistic", "tree"]
     (winner,) = [trial for trial in trials if trial.released]

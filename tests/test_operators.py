@@ -4,11 +4,13 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsieve.operators import amounts, graph, history, identifiers, ordering
+from cardsieve.operators import amounts, graph, history, identifiers, joins, ordering
 from cardsieve.operators.joins import HotKeys
+from cardsieve.session import session_settings
 from cardsieve.sources.tables import local_table
 from tests.builders import at, payment, transactions
 from tests.compare import assert_same_rows, rows_of
@@ -26,6 +28,16 @@ def test_a_join_in_pieces_loses_and_repeats_nothing(spark, how):
     assert_same_rows(hot.join(rows, lookup, "id", how), rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_many_tasks(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 1_000)
+    rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "30"}):
+        joined = HotKeys.of(rows, ["key"]).join(rows, spark.range(100).toDF("key"), "id", "left")
+        per_task = [n_rows for _, n_rows in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 90_000 and max(per_task) < 9_000
+
+
 def test_running_totals_carry_over_blocks(spark):
     rows = spark.range(200).withColumn("key", (F.col("id") > 180).cast("int"))
     order = [F.desc("id")]
@@ -48,7 +60,9 @@ def test_the_top_percent_is_exact_despite_ties(spark, n_rows, n_scores):
 def test_both_ways_to_a_customers_history_agree_with_brute_force(spark, monkeypatch, busy_from):
     monkeypatch.setattr(history, "BUSY_CUSTOMER_ROWS", busy_from)
     rng = random.Random(1)
-    times = [at(days=rng.randrange(45), hours=rng.choice([0, 2.5]), microseconds=rng.choice([-1, 0, 1])) for _ in range(150)]
+    times = [
+        at(days=rng.randrange(45), hours=rng.choice([0, 2.5]), microseconds=rng.choice([-1, 0, 1])) for _ in range(150)
+    ]
     rows = [payment(n, tx_datetime=time, tx_amount=rng.randrange(1, 99) / 4) for n, time in enumerate(times)]
     rows += [payment(-1, tx_datetime=at(days=-1), tx_amount=2.0**120), payment(-2, tx_datetime=at(days=-30_000))]
 
@@ -68,13 +82,32 @@ def test_a_long_chain_is_one_component_after_few_steps(spark, monkeypatch):
     monkeypatch.setattr(graph, "materialize", lambda rows, label: labels.append(label) or store(rows, label))
     chain, star = [(n, n + 1) for n in range(400)], [(1000, n) for n in range(1001, 1040)]
     schema = StructType().add("node", "long").add("other", "long")
-    edges = local_table(spark, [{"node": a, "other": b} for a, b in [*chain, *star, (2001, 2000), (3000, 3000)]], schema)
+    pairs = [*chain, *star, (2001, 2000), (3000, 3000)]
+    edges = local_table(spark, [{"node": a, "other": b} for a, b in pairs], schema)
 
     components = graph.connected_components(edges).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_same_rows(components.drop("component"), [(0, 400, 401), (1000, 1039, 40), (2000, 2001, 2)])
     assert labels.count("edges") <= 2 * math.log2(len(chain))
 
 
+@pytest.mark.parametrize("handover", [150, 10_000], ids=["after contraction", "at once"])
+def test_components_agree_with_brute_force_wherever_one_task_takes_over(spark, monkeypatch, handover):
+    monkeypatch.setattr(graph, "MAX_EDGES_IN_ONE_TASK", handover)
+    rng = random.Random(3)
+    nodes = [rng.randrange(-(2**63), 2**63) for _ in range(900)]
+    pairs = [*zip(nodes[:200], nodes[1:201]), *(rng.sample(nodes[201:], 2) for _ in range(330))]
+    members = {node: {node} for pair in pairs for node in pair}
+    for a, b in pairs:
+        united = members[a] | members[b]
+        members.update(dict.fromkeys(united, united))
+
+    schema = StructType().add("node", "long").add("other", "long")
+    edges = local_table(spark, [{"node": a, "other": b} for a, b in pairs], schema)
+    smallest = F.min("node").over(Window.partitionBy("component"))
+    found = graph.connected_components(edges).select("node", smallest)
+    assert_same_rows(found, [(node, min(group)) for node, group in members.items()])
+
+
 def test_missing_ids_are_found_across_every_kind_of_boundary(spark):
     edges = [0, 2**6, 2**26, 2**46, 2**62, -(2**6), -(2**26), -(2**62)]
     ids = sorted({edge + offset for n, edge in enumerate(edges) for offset in [(-1, 0), (-2, 0), (-1, 1, 3)][n % 3]})

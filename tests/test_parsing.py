@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.jobs.clean_files import read_transaction_folder
+from cardsieve.jobs.import_files import read_transaction_folder
 from cardsieve.operators import parsing
 from cardsieve.schema import FILE_SCHEMA, TRANSACTION_COLUMNS
 from cardsieve.session import session_settings

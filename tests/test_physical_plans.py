@@ -59,6 +59,16 @@ def test_unused_columns_are_not_read(spark, sample_dir):
         assert "error_text" not in plan_of(PLANS[name](spark, sample_dir))
 
 
+def test_a_sample_reads_only_the_openings_and_sorts_no_file(spark, sample_dir):
+    plan = plan_of(PLANS["sample_first_and_last_file"](spark, sample_dir, rows_per_file=10))
+    assert re.search(r"line_no#\d+L <= 24\b", plan)
+    assert "rangepartitioning" not in plan and "SinglePartition" not in plan
+
+
+def test_payments_from_before_the_verdict_log_are_skipped_in_the_scan(spark, sample_dir):
+    assert "GreaterThanOrEqual(tx_id," in plan_of(PLANS["decision_scores"](spark, sample_dir))
+
+
 def test_top_values_are_limited_before_they_are_shuffled(spark, sample_dir):
     assert "WindowGroupLimit Exchange" in " ".join(operators_of(PLANS["frequent_and_rare_values"](spark, sample_dir)))
 

@@ -15,7 +15,7 @@ from cardsieve.sources.filesystem import Folder
 from cardsieve.sources.journal import Journal
 from cardsieve.sources.scratch import materialize, scratch_scope, shared_root
 from cardsieve.sources.snapshots import SnapshotTable
-from cardsieve.sources.tables import local_table
+from cardsieve.sources.tables import local_table, save_table
 from tests.builders import NAN, payment, transactions
 from tests.compare import assert_same_rows
 from tests.interruptions import interrupted
@@ -77,6 +77,17 @@ def test_a_journal_recognises_copies_and_survives_a_repeated_batch(spark, tmp_pa
     assert all("slice=b" in path for path in log.read({"b"}).inputFiles())
 
 
+def test_a_table_replaces_an_earlier_run_but_no_other_data(spark, tmp_path):
+    for value in (1.0, 2.0):
+        saved = save_table(table_of(spark, ("a", value)), str(tmp_path / "table"))
+    assert_same_rows(saved, [("a", 2.0)])
+    (tmp_path / "notes.md").write_text("keep")
+    for mistyped in (tmp_path, tmp_path / "notes.md"):
+        with pytest.raises(FileExistsError):
+            save_table(table_of(spark), str(mistyped))
+    assert (tmp_path / "notes.md").read_text() == "keep"
+
+
 def test_a_scope_removes_its_own_intermediate_tables_and_nothing_else(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

@@ -87,7 +87,9 @@ def test_a_running_job_picks_up_a_released_scorecard(spark, tmp_path, payments,
     try:
         job.processAllAvailable()
         store.deliver(scorecard(2, at(days=50), 0.6))
-        payments.deliver(payment(2, terminal_id=9), payment(3, tx_datetime=at(days=49)), payment(4, tx_datetime=at(days=900)))
+        payments.deliver(
+            payment(2, terminal_id=9), payment(3, tx_datetime=at(days=49)), payment(4, tx_datetime=at(days=900))
+        )
         job.processAllAvailable()
     finally:
         job.stop()
@@ -104,8 +106,8 @@ def test_an_older_verdict_never_replaces_a_newer_one(spark, verdicts, verdict_st
     verdicts.deliver(verdict(5, 1, blocked=True), verdict(4, 1), verdict(8, 2, blocked=None, score=None))
     publishing.publish_verdicts(verdict_stream, root).awaitTermination()
 
-    published = publishing.read_published_verdicts(spark, root)
-    assert_same_rows(published.select("tx_id", "verdict_id", "blocked", "n_verdicts"), [(1, 5, True, 2), (2, 8, None, 2)])
+    published = publishing.read_published_verdicts(spark, root).select("tx_id", "verdict_id", "blocked", "n_verdicts")
+    assert_same_rows(published, [(1, 5, True, 2), (2, 8, None, 2)])
 
 
 def test_a_peak_second_adds_up_over_batches(spark, payments, payment_stream, root):
@@ -124,7 +126,7 @@ def test_a_peak_second_adds_up_over_batches(spark, payments, payment_stream, roo
     )
 
 
-def test_payments_and_verdicts_meet_whichever_comes_first(spark, payments, verdicts, payment_stream, verdict_stream, root):
+def test_payments_and_verdicts_meet_in_either_order(spark, payments, verdicts, payment_stream, verdict_stream, root):
     def catch_up():
         decision_monitor.monitor_decisions(payment_stream, verdict_stream, root).awaitTermination()
 
