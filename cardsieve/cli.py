@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cardsieve.functions.slices import PERIODS
 from cardsieve.jobs import clean_files, import_files, quality_study, training
@@ -19,6 +20,7 @@ from cardsieve.session import build_session
 from cardsieve.sources.cleaned_store import CleanedStore
 from cardsieve.sources.feeds import transaction_feed, verdict_feed
 from cardsieve.sources.scratch import scratch_scope
+from cardsieve.sources.snapshots import SnapshotTable
 from cardsieve.sources.tables import read_listing, save_table, write_table
 from cardsieve.streaming import burst_alerts, decision_monitor, intake, load_monitor, publishing, scoring
 from cardsieve.streaming.service import AntifraudService
@@ -32,6 +34,8 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_OPTION_READERS = {int: int, float: float, dt.date: dt.date.fromisoformat}
+
 
 def _clean_file(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean one text file into Parquet, unless its output is complete."""
@@ -90,9 +94,10 @@ def _study(spark: SparkSession, args: Arguments) -> DataFrame:
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named report or job on the Parquet tables of a data folder."""
     plan = PLANS[args.plan]
+    options = dict(_plan_option(plan, setting) for setting in args.set)
     if "output" in inspect.signature(plan).parameters:
-        return plan(spark, args.data_dir, output=args.output)
-    result = plan(spark, args.data_dir)
+        return plan(spark, args.data_dir, output=args.output, **options)
+    result = plan(spark, args.data_dir, **options)
     return write_table(result, args.output) if args.output else result
 
 
@@ -158,6 +163,32 @@ def _release(spark: SparkSession, args: Arguments) -> str:
     return "\n".join(f"{version} (released)" if version == released else version for version in registry.versions())
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> str:
+    """List the folders of an updated table that its current version no longer uses."""
+    return "\n".join(SnapshotTable(spark, args.table, StructType()).superseded_paths())
+
+
+def _plan_option(plan: Callable, setting: str) -> tuple[str, object]:
+    name, _, text = setting.partition("=")
+    options = _options_of(plan)
+    if name not in options:
+        raise SystemExit(f"{plan.__name__} has no option {name}; it has: {', '.join(options) or 'none'}")
+    return name, _OPTION_READERS[type(options[name])](text)
+
+
+def _options_of(plan: Callable) -> dict[str, object]:
+    defaults = {name: parameter.default for name, parameter in inspect.signature(plan).parameters.items()}
+    return {name: default for name, default in defaults.items() if type(default) in _OPTION_READERS}
+
+
+def _catalogue() -> str:
+    lines = ["plans and their options:"]
+    for name, plan in PLANS.items():
+        options = "".join(f" [{option}={default}]" for option, default in _options_of(plan).items())
+        lines += [f"  {name}{options}", f"      {_summary(plan)}"]
+    return "\n".join(lines)
+
+
 def _transactions(spark: SparkSession, args: Arguments) -> DataFrame:
     return transaction_feed(spark, args.transaction_feed, args.files_per_batch)
 
@@ -203,11 +234,11 @@ def build_parser() -> argparse.ArgumentParser:
     importing.add_argument("--resent", action="store_true", help="archive the files as a later delivery")
     batch("research-copy", _research_copy, "data_dir", "vault", "research_dir")
 
-    catalogue = "plans:\n" + "\n".join(f"  {name}\n      {_summary(plan)}" for name, plan in PLANS.items())
-    run = batch("run", _run, epilog=catalogue, formatter_class=argparse.RawDescriptionHelpFormatter)
+    run = batch("run", _run, epilog=_catalogue(), formatter_class=argparse.RawDescriptionHelpFormatter)
     run.add_argument("plan", choices=PLANS, metavar="plan")
     run.add_argument("data_dir")
     run.add_argument("--output", help="where to write the result")
+    run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="change an option of the plan")
 
     stream("watch", _watch, "input_folder", "output_root", sliced_by_time=False)
     stream("clean-feed", _clean_feed, "transaction_feed", "root")
@@ -219,6 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream("serve", _serve, "transaction_feed", "registry", "root")
     batch("retrain", _retrain, "root", "registry").add_argument("cutoff", type=dt.date.fromisoformat)
     batch("release", _release, "registry").add_argument("version", nargs="?")
+    batch("superseded", _superseded, "table")
     return parser
 
 

@@ -54,7 +54,7 @@ class FileCleaner:
     def clean_one(self, name: str) -> Funnels:
         """Clean one file with one scan and one shuffle. Its rows are counted on their way to the output."""
         started, counts = time.monotonic(), Observation()
-        tally = audit.tally_lines(self.source.lines([name])).observe(counts, *audit.funnel_counts())
+        tally = audit.tally_lines(self.source.lines_of(name)).observe(counts, *audit.funnel_counts())
         self.store.write_file(name, self._kept_rows(tally).drop("source_file"))
         return self._complete({name: counts.get}, started)
 
@@ -128,7 +128,8 @@ def clean_folder(
     if missing := set(only or ()) - inputs.keys():
         raise FileNotFoundError(f"not in {input_folder}: {', '.join(sorted(missing))}")
     wanted = sorted(inputs if only is None else only)
-    pending = [inputs[name] for name in wanted if cleaner.is_pending(name)]
+    finished = set() if replace else set(cleaner.store.completed_files())
+    pending = [inputs[name] for name in wanted if name not in finished]
     log.info("%d of %d files to clean", len(pending), len(wanted))
 
     def clean_wave(wave: list[str]) -> Funnels:

@@ -8,6 +8,7 @@ Layout below the root::
 """
 
 import datetime as dt
+import itertools
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -56,7 +57,8 @@ class CleanedStore:
     def completed_files(self) -> list[str]:
         """The names of the inputs whose outputs are complete."""
         outputs = [entry.name for entry in self.root.entries() if entry.name.endswith(names.OUTPUT_SUFFIX)]
-        return [name for name in map(names.input_name, outputs) if self.is_complete(name)]
+        started = [names.input_name(output) for output in outputs]
+        return list(itertools.compress(started, run_concurrently(self.spark, self.is_complete, started)))
 
     def read(self, source_files: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named files, or of all complete ones.

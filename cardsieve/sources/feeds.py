@@ -9,11 +9,14 @@ from cardsieve.schema import TRANSACTION_SCHEMA, VERDICT_SCHEMA
 # By default Spark overlooks a file that is a week older than the newest one. None may be lost for that.
 _NEVER_TOO_OLD = "36500d"
 
+# A backlog is worked off in batches of about this size, which bounds the work that a stop can undo.
+BATCH_BYTES = 256 << 30
+
 
 def arrivals(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes each new file once, however late, and at most ``files_per_batch`` at a time."""
-    reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    """A reader that takes each new file once, however late: ``files_per_batch`` or ``BATCH_BYTES`` at a time."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.options(maxFileAge=_NEVER_TOO_OLD, **limit)
 
 
 def _feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None) -> DataFrame:

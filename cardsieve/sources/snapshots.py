@@ -4,7 +4,7 @@ Overwriting partitions in place would destroy the very rows that an interrupted
 So an update writes the slices that it changes to a new folder, and then publishes a small note that
 says where each slice of the new version lies::
 
-    update-ID/slice=NAME/part-*.parquet
+    update-N-ID/slice=NAME/part-*.parquet
     _versions/N.json
 """
 
@@ -73,7 +73,7 @@ class SnapshotTable:
         current = self.version()
         if not slices or (batch_id is not None and batch_id <= current.last_batch):
             return
-        update = f"update-{uuid.uuid4().hex}"
+        update = f"update-{current.number + 1}-{uuid.uuid4().hex}"
         placed = rows.select(*self.schema.names, self.slice_by.alias("slice"))
         clustered(placed, "slice", len(slices)).write.partitionBy("slice").parquet(self.folder.path_of(update))
 
@@ -89,12 +89,12 @@ class SnapshotTable:
         self._notes.write_note(f"{following.number}.json", json.dumps(asdict(following)))
 
     def superseded_paths(self) -> list[str]:
-        """The slice folders that the current version does not use, for a retention job to expire."""
-        folders = self.version().folders
+        """The slice folders that a retention job may expire. An update that is under way is not among them."""
+        current = self.version()
         return [
             self.folder.path_of(f"{update.name}/{part.name}")
             for update in self.folder.entries()
-            if update.name.startswith("update-")
+            if update.name.startswith("update-") and int(update.name.split("-")[1]) <= current.number
             for part in self.folder.child(update.name).entries()
-            if part.is_folder and folders.get(part.name.removeprefix("slice=")) != update.name
+            if part.is_folder and current.folders.get(part.name.removeprefix("slice=")) != update.name
         ]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.names import INPUT_SUFFIX, decode_path_segment
 from cardsieve.operators.joins import broadcast_if_small
-from cardsieve.sources.feeds import arrivals
+from cardsieve.sources.feeds import BATCH_BYTES, arrivals
 from cardsieve.sources.filesystem import Entry, Folder, escape_glob
 from cardsieve.sources.scratch import materialize
 
@@ -44,6 +44,10 @@ class TextFolder:
         """The lines of the named inputs, or of all. No other file is opened."""
         return self._named(self._scan(names))
 
+    def lines_of(self, name: str) -> DataFrame:
+        """The lines of one input, without the cost of telling from each line's path where it belongs."""
+        return self._scan([name]).select(F.lit(name).alias("source_file"), F.col("value").alias("line_text"))
+
     def numbered_lines(self) -> DataFrame:
         """The lines of all inputs, each with the ``line_no``, from 1, that an editor would show.
 
@@ -76,12 +80,13 @@ class TextFolder:
     def batches_are_whole_files(self, files_per_batch: int | None) -> bool:
         """Whether a batch of :meth:`arriving_lines` is sure to hold each line of its files exactly once.
 
-        A limit on files can tear a folder of parts in two. And when a path in a batch contains a glob
+        A batch limit can tear a folder of parts in two. And when a path in a batch contains a glob
         character, Spark 4.1 reads the other files of that batch more than once.
         """
         inputs = [entry for entry in self.folder.entries() if is_input_name(entry.name)]
         paths = [self.folder.path_of(entry.name) for entry in inputs]
-        may_be_torn = files_per_batch and any(entry.is_folder for entry in inputs)
+        has_parts = any(entry.is_folder for entry in inputs)
+        may_be_torn = has_parts and (files_per_batch or self.folder.size_of("") > BATCH_BYTES)
         return not may_be_torn and all(path == escape_glob(path) for path in paths)
 
     def _scan(self, names: Iterable[str] | None = None) -> DataFrame:

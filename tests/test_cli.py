@@ -39,6 +39,14 @@ def test_text_files_can_be_previewed_imported_and_reported_on(run, tmp_path):
     assert "|a.txt|3|nonpositive_amount|11|7|4|" in run("run", "loaded_cleaning_audit", tmp_path / "research")
 
 
+def test_a_plan_takes_options_and_an_updated_table_names_its_leftovers(run, awkward_dir, tmp_path):
+    run("run", "upsert_transaction_store", awkward_dir, "--output", tmp_path, "--set", "loads=3")
+    leftovers = run("superseded", tmp_path)
+    assert "/update-2-" in leftovers and "/update-3-" not in leftovers
+    with pytest.raises(SystemExit, match="it has: loads"):
+        run("run", "upsert_transaction_store", awkward_dir, "--set", "load=3")
+
+
 def test_a_stored_classifier_can_be_released(spark, run, tmp_path):
     version = ModelRegistry(spark, str(tmp_path)).save(UNTRAINED, "model")
     assert run("release", tmp_path) == f"{version}\n"

@@ -48,6 +48,7 @@ def test_a_load_rewrites_only_its_slices_and_a_stopped_one_changes_nothing(spark
     with interrupted(Folder, "write_note"):
         store.load(correction)
     assert_same_rows(store.read().select("tx_amount"), [(10.0,), (10.0,)])
+    assert not store.table.superseded_paths()
 
     store.load(correction)
     assert_same_rows(store.read().select("tx_amount"), [(20.0,), (10.0,)])
