@@ -30,6 +30,11 @@ def has_positive_amount() -> Column:
     return (F.col("tx_amount") > 0) | F.isnan("tx_amount")
 
 
+def has_zero_amount() -> Column:
+    """Whether the amount is 0. A bare comparison, pushed into the scan, could overlook -0.0."""
+    return F.abs("tx_amount") == 0
+
+
 def is_valid() -> Column:
     """Whether a row passes every cleaning rule."""
     return has_trusted_customer() & has_positive_amount()

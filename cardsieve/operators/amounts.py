@@ -95,7 +95,7 @@ def next_payment_after_zero(rows: DataFrame) -> DataFrame:
     within each day; only a day's first payment is carried to earlier days. Even a customer with a third
     of all rows is thus spread over as many tasks as there are days.
     """
-    time, is_attempt = F.col("tx_datetime"), F.col("tx_amount") == 0
+    time, is_attempt = F.col("tx_datetime"), rules.has_zero_amount()
     usable = rows.where(F.col("tx_id").isNotNull() & time.isNotNull() & rules.has_trusted_customer())
     attempts = materialize(usable.where(is_attempt).select("tx_id", "customer_id", time).distinct(), "attempts")
 

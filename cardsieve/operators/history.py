@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.rules import is_fraud, is_labelled
 from cardsieve.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, day_of, epoch_micros
-from cardsieve.operators.joins import HotKeys
+from cardsieve.operators.joins import HotKeys, estimate_sizes
 from cardsieve.operators.ordering import days_back
 from cardsieve.sources.scratch import materialize
 
@@ -27,11 +27,10 @@ def with_customer_history(payments: DataFrame, look_backs: Sequence[int] = (1, 7
     timed = payments.withColumn("micros", epoch_micros(F.col("tx_datetime")))
     stretch = F.floor(F.unix_date(day_of("tx_datetime")) / max(look_backs))
     busy = materialize(
-        payments.groupBy("customer_id", stretch)
-        .count()
-        .where(F.col("count") > BUSY_CUSTOMER_ROWS)
+        estimate_sizes(payments, ["customer_id", stretch], BUSY_CUSTOMER_ROWS)
+        .where(F.col("size") > BUSY_CUSTOMER_ROWS)
         .groupBy("customer_id")
-        .agg(F.sum("count").alias("busy_rows")),
+        .agg(F.sum("size").alias("busy_rows")),
         "busy-customers",
     )
     if busy.isEmpty():

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_PIECE = 500_000
@@ -12,8 +12,17 @@ MAX_LISTED_VALUES = 1_000
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_FINGERPRINTS = 1_000_000
 
-# Sizes of keys are estimated from about this many rows of each piece.
-_ROWS_COUNTED_PER_PIECE = 500
+# A group's size is estimated from about this many of its rows, or more.
+_ROWS_PER_ESTIMATE = 100
+
+
+def estimate_sizes(rows: DataFrame, keys: Sequence[Column | str], from_size: int) -> DataFrame:
+    """The rough ``size`` of the groups with about ``from_size`` rows or more; smaller ones may be missing.
+
+    This is for choosing how to spread work over tasks. No result may depend on it.
+    """
+    fraction = min(1.0, _ROWS_PER_ESTIMATE / max(from_size, 1))
+    return rows.sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("size"))
 
 
 @dataclass(frozen=True)
@@ -41,10 +50,8 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find them in ``rows``. Estimated sizes do, since they decide the balance of a join and not its result."""
-        fraction = min(1.0, _ROWS_COUNTED_PER_PIECE / ROWS_PER_PIECE)
-        sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("size"))
-        return cls.from_sizes(sizes, keys, "size")
+        """Find them in ``rows``."""
+        return cls.from_sizes(estimate_sizes(rows, keys, ROWS_PER_PIECE), keys, "size")
 
     def renamed(self, *keys: str) -> "HotKeys":
         """The same hot keys under other column names."""

@@ -69,7 +69,10 @@ class SnapshotTable:
         self.replace(slices, combine(self.read(slices).unionByName(rows)), batch_id)
 
     def replace(self, slices: Collection[str], rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole content of ``slices``, unless stream batch ``batch_id`` is already in."""
+        """Put ``rows`` in the place of ``slices``, unless stream batch ``batch_id`` is already in.
+
+        The rows may also open new slices, but must not fall into any other that exists.
+        """
         current = self.version()
         if not slices or (batch_id is not None and batch_id <= current.last_batch):
             return
@@ -78,9 +81,9 @@ class SnapshotTable:
         clustered(placed, "slice", len(slices)).write.partitionBy("slice").parquet(self.folder.path_of(update))
 
         written = {e.name.removeprefix("slice=") for e in self.folder.child(update).entries() if e.is_folder}
-        if stray := written - set(slices):
-            raise ValueError(f"rows fall outside the slices that they are to replace: {sorted(stray)}")
         untouched = {name: folder for name, folder in current.folders.items() if name not in slices}
+        if stray := written & untouched.keys():
+            raise ValueError(f"rows fall outside the slices that they are to replace: {sorted(stray)}")
         following = Version(
             number=current.number + 1,
             last_batch=current.last_batch if batch_id is None else batch_id,

@@ -25,8 +25,11 @@ RUN_SCHEMA = (
     .add("total_amount", T.DoubleType())
 )
 
-# The slice of the few runs that cross from one period into another.
-_SPANNING = "spanning"
+
+def _slices_over(periods: set[str], table: SnapshotTable) -> set[str]:
+    """The periods' own slices, and those named ``FIRST_LAST`` whose runs stretch over any of them."""
+    spans = {name: name.split("_") for name in table.version().folders}
+    return periods | {name for name, ends in spans.items() if any(ends[0] <= period <= ends[-1] for period in periods)}
 
 
 def alert_on_bursts(
@@ -41,13 +44,13 @@ def alert_on_bursts(
     """Keep a table of the maximal runs of at least ``min_rows`` payments that lie ``gap_seconds`` apart at most.
 
     Shorter runs are stored too, because a late row may extend one or unite two. A batch is merged with
-    the runs of the periods within its reach and with those that span periods. The alerts of the same
-    slices are then replaced, so a superseded run does not remain.
+    the runs that touch a period within its reach. The alerts of the same periods are then replaced, so a
+    superseded run does not remain.
     """
     spark = transactions.sparkSession
     time, gap = F.col("tx_datetime"), dt.timedelta(seconds=gap_seconds)
     opens, closes = time_slice(F.col("first_time"), period), time_slice(F.col("last_time"), period)
-    run_slice = F.when(opens == closes, opens).otherwise(_SPANNING)
+    run_slice = F.when(opens == closes, opens).otherwise(F.concat_ws("_", opens, closes))
     seen = Journal(spark, f"{root}/payments", TRANSACTION_SCHEMA, time_slice(time, period))
     runs = SnapshotTable(spark, f"{root}/runs", RUN_SCHEMA, run_slice)
     alerts = SnapshotTable(spark, f"{root}/alerts", RUN_SCHEMA, run_slice)
@@ -55,10 +58,11 @@ def alert_on_bursts(
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
         unseen = seen.append_unseen(batch, batch_id).rows
         if periods := periods_in_reach(unseen, period, before=gap, after=gap):
-            slices = periods | {_SPANNING}
-            pieces = runs.read(slices).unionByName(run_fragments(unseen, gap_seconds))
-            runs.replace(slices, merge_runs(pieces, gap_seconds), batch_id)
-            alerts.replace(slices, runs.read(slices).where(F.col("n_rows") >= min_rows), batch_id)
+            affected = _slices_over(periods, runs)
+            pieces = runs.read(affected).unionByName(run_fragments(unseen, gap_seconds))
+            runs.replace(affected, merge_runs(pieces, gap_seconds), batch_id)
+            long_runs = runs.read(_slices_over(periods, runs)).where(F.col("n_rows") >= min_rows)
+            alerts.replace(_slices_over(periods, alerts), long_runs, batch_id)
 
     payments = transactions.where(time.isNotNull() & is_payment()).select(*TRANSACTION_COLUMNS)
     settings = {"period": period, "gap_seconds": gap_seconds, "min_rows": min_rows}

@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from cardsieve.operators import amounts, graph, history, identifiers, joins, ordering
 from cardsieve.operators.joins import HotKeys
+from cardsieve.schema import LOADED_SCHEMA
 from cardsieve.session import session_settings
-from cardsieve.sources.tables import local_table
-from tests.builders import at, payment, transactions
+from cardsieve.sources.tables import local_table, read_transactions
+from tests.builders import at, payment, transactions, write_parquet
 from tests.compare import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -121,3 +122,10 @@ def test_every_power_of_two_opens_its_own_bin(spark):
     just_below = [payment(n, tx_amount=2.0**n * (2 - 2**-23)) for n in range(-126, 128)]
     bins = amounts.doubling_histogram(transactions(spark, powers + just_below))
     assert_same_rows(bins.select("bin_no", "n_rows"), [(n, 1 if n < -126 else 2) for n in range(-149, 128)])
+
+
+def test_a_negative_zero_is_an_attempt_also_in_a_row_group_without_a_plain_zero(spark, tmp_path):
+    rows = [payment(1, tx_amount=-0.0), payment(2, tx_datetime=at(seconds=3))]
+    write_parquet(tmp_path / "card_tx.parquet", rows, LOADED_SCHEMA)
+    retries = amounts.next_payment_after_zero(read_transactions(spark, str(tmp_path)))
+    assert_same_rows(retries.select("tx_id", "next_tx_id", "gap_seconds"), [(1, 2, 3.0)])

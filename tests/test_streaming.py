@@ -146,6 +146,22 @@ def test_payments_and_verdicts_meet_in_either_order(spark, payments, verdicts, p
     )
 
 
+def test_a_run_of_several_days_grows_in_its_middle_and_other_days_are_not_rewritten(
+    spark, payments, payment_stream, root
+):
+    def deliver(*minutes):
+        payments.deliver(*[payment(None, tx_datetime=at(minutes=minute)) for minute in minutes])
+        burst_alerts.alert_on_bursts(payment_stream, root).awaitTermination()
+        return burst_alerts.read_burst_alerts(spark, root)
+
+    day = 1440
+    before = deliver(*range(0, 3 * day, 10), 9 * day - 1, 9 * day, 9 * day + 1)
+    after = deliver(1.5 * day + 1)
+    assert_same_rows(after.select("n_rows"), [(433,), (3,)])
+    (untouched,) = set(before.inputFiles()) & set(after.inputFiles())
+    assert "slice=2023-03-09_2023-03-10" in untouched
+
+
 def test_a_late_row_unites_two_bursts_across_midnight(spark, payments, payment_stream, root):
     def at_minutes(*minutes):
         return [payment(None, tx_datetime=at(minutes=minute)) for minute in minutes]
