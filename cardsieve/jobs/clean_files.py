@@ -26,8 +26,9 @@ from cardsieve.sources.text_files import TextFolder, is_input_name
 
 log = logging.getLogger(__name__)
 
-# Smaller files share a Spark job, in waves of about this much text; a file of this size has a job to itself.
-WAVE_BYTES = 2 << 30
+# Small files share a Spark job. A folder is cut into about this many such waves, within these bounds on their size.
+WAVES = 64
+MIN_WAVE_BYTES, MAX_WAVE_BYTES = 16 << 20, 2 << 30
 
 # The stage counts of each file that a run has cleaned, by file name.
 Funnels = dict[str, dict[str, int]]
@@ -106,7 +107,7 @@ def clean_folder(
     only: Collection[str] | None = None,
     replace: bool = False,
     delivery: int | None = None,
-    wave_bytes: int = WAVE_BYTES,
+    wave_bytes: int | None = None,
     waves_at_once: int | None = None,
 ) -> Funnels:
     """Clean the inputs of a folder that have no complete output yet. The others are not opened.
@@ -120,7 +121,7 @@ def clean_folder(
         replace: Also clean inputs whose output is complete, because they were delivered again. Outputs
             of files that are not in the folder stay as they are.
         delivery: A number to store with every row, telling which delivery it came from.
-        wave_bytes: How much text of small files to clean in one Spark job.
+        wave_bytes: How much text to clean in one Spark job. A larger file has a job to itself.
         waves_at_once: How many jobs to run side by side; by default enough to fill the cluster.
     """
     cleaner = FileCleaner(TextFolder(spark, input_folder), CleanedStore(spark, output_root), replace, delivery)
@@ -137,7 +138,7 @@ def clean_folder(
             return cleaner.clean_one(wave[0])
         return cleaner.clean_together(cleaner.source.lines(wave), expected=wave)
 
-    at_once = waves_at_once or max(2, spark.sparkContext.defaultParallelism // 8)
+    at_once = waves_at_once or max(8, spark.sparkContext.defaultParallelism // 8)
     cleaned = run_concurrently(spark, clean_wave, _waves(pending, wave_bytes), at_once)
     return {name: counts for funnels in cleaned for name, counts in funnels.items()}
 
@@ -166,7 +167,9 @@ def funnel_table(spark: SparkSession, funnels: Funnels) -> DataFrame:
     return local_table(spark, records, pick(MANIFEST_SCHEMA, ["source_file", *COUNTERS]))
 
 
-def _waves(inputs: Iterable[Entry], wave_bytes: int) -> Iterator[list[str]]:
+def _waves(inputs: Collection[Entry], wave_bytes: int | None) -> Iterator[list[str]]:
+    if wave_bytes is None:
+        wave_bytes = min(max(sum(entry.size_bytes for entry in inputs) // WAVES, MIN_WAVE_BYTES), MAX_WAVE_BYTES)
     wave, size = [], 0
     for entry in inputs:
         if wave and size + entry.size_bytes > wave_bytes:

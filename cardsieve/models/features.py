@@ -61,29 +61,32 @@ def with_behaviour_features(payments: DataFrame) -> DataFrame:
     return with_customer_history(payments, (1, HISTORY_DAYS)).withColumns(levels).select(*payments.columns, *levels)
 
 
-def with_terminal_features(payments: DataFrame, confirmed: DataFrame) -> DataFrame:
-    """Add what the labels of ``confirmed`` payments told about the terminal when the payment's month began."""
-    keys = ["terminal_id", "rated_month"]
+def _terminal_ratings(confirmed: DataFrame) -> DataFrame:
+    """For the terminals whose labels pointed to fraud when a month began: how much, and with several victims?"""
     closing_days = F.datediff(F.last_day(day_of("tx_datetime")), day_of("tx_datetime")) < TERMINAL_DAYS
     victim = F.when(is_fraud(), F.col("customer_id"))
-    ratings = materialize(
+    return (
         confirmed.where(is_labelled() & closing_days)
         .groupBy("terminal_id", F.add_months(month_of("tx_datetime"), 1).alias("rated_month"))
         .agg(
             _level(4 * share_if(is_fraud()), 4).alias("terminal_fraud_level"),
             (F.min(victim) != F.max(victim)).cast("int").alias("terminal_victims_level"),
         )
-        .where(F.col("terminal_fraud_level") > 0),
-        "terminal-ratings",
+        .where(F.col("terminal_fraud_level") > 0)
     )
+
+
+def with_features(payments: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """Add all features to a stored table of payments. Only the labels of ``confirmed`` payments are used."""
+    ratings = materialize(_terminal_ratings(confirmed), "terminal-ratings")
     dated = payments.withColumn("rated_month", month_of("tx_datetime"))
     label_age = F.when(F.col("terminal_fraud_level") > 0, _level(F.dayofmonth(day_of("tx_datetime")) / 6, 4))
     return (
-        HotKeys.of(dated, keys)
-        .join(dated, ratings, spread_by="tx_id", how="left")
+        HotKeys.of(dated, ["terminal_id", "rated_month"])
+        .join(with_behaviour_features(dated), ratings, spread_by="tx_id", how="left")
         .withColumn("label_age_level", label_age)
         .fillna(0, list(TERMINAL_FEATURES))
-        .select(*payments.columns, *TERMINAL_FEATURES)
+        .select(*payments.columns, *FEATURES)
     )
 
 
@@ -91,7 +94,7 @@ def feature_table(transactions: DataFrame, labels_before: dt.date | None = None)
     """The settled payments with all features, stored. No feature uses a label from ``labels_before`` on."""
     settled = materialize(settle(transactions).drop("tx_time_in_seconds", "tx_time_in_days"), "settled")
     confirmed = settled.where(F.col("tx_datetime") < midnight(labels_before)) if labels_before else settled
-    return materialize(with_behaviour_features(with_terminal_features(settled, confirmed)), "features")
+    return materialize(with_features(settled, confirmed), "features")
 
 
 def with_feature_vector(rows: DataFrame) -> DataFrame:

@@ -37,10 +37,9 @@ def with_customer_history(payments: DataFrame, look_backs: Sequence[int] = (1, 7
         totals = _totals_by_sliding_window(timed, look_backs)
     else:
         routed = HotKeys.from_sizes(busy, ["customer_id"], "busy_rows").join(timed, busy, "tx_id", "left")
-        is_busy = F.col("busy_rows").isNotNull()
-        totals = _totals_by_sliding_window(routed.where(~is_busy).select(timed.columns), look_backs).unionByName(
-            _totals_day_by_day(routed.where(is_busy).select(timed.columns), look_backs)
-        )
+        ordinary = routed.where(F.col("busy_rows").isNull()).select(timed.columns)
+        of_busy = materialize(routed.where(F.col("busy_rows").isNotNull()).select(timed.columns), "busy-payments")
+        totals = _totals_by_sliding_window(ordinary, look_backs).unionByName(_totals_day_by_day(of_busy, look_backs))
     return totals.select(
         *payments.columns,
         *[f"n_{days}d" for days in look_backs],

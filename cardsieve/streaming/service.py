@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve.functions.metrics import PLANNED_PEAK_RATE
 from cardsieve.functions.rules import is_scorable
 from cardsieve.functions.slices import time_slice
-from cardsieve.models.features import HISTORY_DAYS, with_behaviour_features, with_terminal_features
+from cardsieve.models.features import HISTORY_DAYS, with_features
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.operators.joins import prefilter
 from cardsieve.operators.periods import periods_in_reach
@@ -98,8 +98,8 @@ class AntifraudService:
         """Only the periods that the features can see are read, and of those only the batch's customers."""
         periods = periods_in_reach(payments, self.period, before=dt.timedelta(days=HISTORY_DAYS))
         earlier = self.transactions.read(periods, F.col("batch") < batch_id).where(is_scorable())
-        rated = with_terminal_features(payments, confirmed=earlier.unionByName(payments))
         customers = payments.select("customer_id").distinct()
         history = prefilter(earlier, customers, customers.count())
-        known = rated.withColumn("is_new", F.lit(True)).unionByName(history, allowMissingColumns=True)
-        return with_behaviour_features(materialize(known, "recent-history")).where("is_new")
+        known = payments.withColumn("is_new", F.lit(True)).unionByName(history, allowMissingColumns=True)
+        stored = materialize(known.select(*_REQUEST, "is_new"), "recent-history")
+        return with_features(stored, confirmed=earlier.unionByName(payments)).where("is_new")
