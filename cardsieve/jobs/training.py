@@ -4,20 +4,20 @@ import datetime as dt
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardsieve.functions.aggregates import total
-from cardsieve.functions.metrics import DEFAULT_LIMITS, OUTCOMES, Limits, f_score
+from cardsieve.functions.metrics import DEFAULT_LIMITS, OUTCOMES, Limits
 from cardsieve.functions.times import midnight, month_of
-from cardsieve.models.classifier import DEFAULT_RECIPE, UNTRAINED, Recipe, forest, train
+from cardsieve.models.classifier import DEFAULT_RECIPE, UNTRAINED, FraudClassifier, Recipe, fit, forest, train
 from cardsieve.models.features import FEATURES, feature_table
 from cardsieve.models.registry import ModelRegistry
-from cardsieve.operators.decisions import count_outcomes, monthly_quality, sum_label_weights, with_label_weights
+from cardsieve.operators.decisions import monthly_quality, sum_label_weights, with_label_weights
+from cardsieve.operators.thresholds import MERITS, best_operating_point
 from cardsieve.session import run_concurrently
 from cardsieve.sources.scratch import materialize, scratch_scope
 from cardsieve.sources.tables import local_table, save_table
@@ -34,7 +34,6 @@ SEARCH_SPACE = (
     Recipe("boosting", {"maxIter": 10, "maxDepth": 4, "stepSize": 0.3, "maxBins": 512, "seed": 1}),
 )
 
-_LIMIT_CHECKS = ("fp_ok", "fn_ok", "loss_ok")
 TRIAL_SCHEMA = T.StructType(
     [
         T.StructField("trial_no", T.IntegerType()),
@@ -45,7 +44,7 @@ TRIAL_SCHEMA = T.StructType(
         *[T.StructField(outcome, T.LongType()) for outcome in OUTCOMES],
         T.StructField("worst_monthly_loss", T.DoubleType()),
         T.StructField("f1", T.DoubleType()),
-        *[T.StructField(check, T.BooleanType()) for check in (*_LIMIT_CHECKS, "accepted", "released")],
+        *[T.StructField(check, T.BooleanType()) for check in ("fp_ok", "fn_ok", "loss_ok", "accepted", "released")],
     ]
 )
 
@@ -79,11 +78,18 @@ def train_and_decide(
 def retrain_and_release(
     transactions: DataFrame, cutoff: dt.date, registry: ModelRegistry, recipe: Recipe = DEFAULT_RECIPE
 ) -> str:
-    """Train a proven recipe on all payments before ``cutoff`` and hand it to the service. Returns the version."""
+    """Train a proven recipe on all payments before ``cutoff`` and hand it to the service. Returns the version.
+
+    A history without both labels teaches nothing; the service then keeps the model that it has.
+    """
     with scratch_scope(transactions.sparkSession):
         features = feature_table(transactions).where(F.col("tx_datetime") < midnight(cutoff))
-        version = registry.save(train(with_label_weights(features), recipe), f"until-{cutoff}")
-    registry.release(version)
+        classifier = train(with_label_weights(features), recipe)
+    version = registry.save(classifier, f"until-{cutoff}")
+    if classifier.model is None:
+        log.warning("%s is not released: its history lacks frauds or legitimate payments", version)
+    else:
+        registry.release(version)
     return version
 
 
@@ -131,11 +137,11 @@ def tune(
     recipes: Sequence[Recipe] = SEARCH_SPACE,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Train every recipe before ``cutoff``, measure it from then on, and store and release the winner.
+    """Train every recipe before ``cutoff``, try it from then on at every threshold, and release the winner.
 
-    The winner has the highest F1 among the trials that keep all three limits. If none does, it comes from
-    those that keep the most, and ``accepted`` shows that. A trial that caught no fraud is never released.
-    Returns the table ``trials``, which is written below ``output``.
+    The winner has the highest F1 among the trials that keep all three limits. If none does, the limits are
+    given up one by one, first that on losses and last that on false blocks, and ``accepted`` shows it. A
+    trial that caught no fraud is never released. Returns the table ``trials``, written below ``output``.
     """
     spark = transactions.sparkSession
     with scratch_scope(spark):
@@ -144,32 +150,20 @@ def tune(
         cells = materialize(sum_label_weights(labelled, held_out_month.alias("tx_month"), *FEATURES), "cells")
         is_held_out = F.col("tx_month").isNotNull()
 
-        def run_trial(recipe: Recipe):
-            classifier = train(cells.where(~is_held_out), recipe, limits.errors_ok())
-            described = {
-                "kind": recipe.kind,
-                "settings": json.dumps(recipe.settings),
-                "n_training": classifier.n_training,
-                "threshold": classifier.threshold,
-            }
-            return classifier, described | _overall_quality(classifier.decide(cells.where(is_held_out)), limits)
+        def run_trial(recipe: Recipe) -> tuple[FraudClassifier, dict[str, object]]:
+            fitted = fit(cells.where(~is_held_out), recipe)
+            described = {"kind": recipe.kind, "settings": json.dumps(recipe.settings), "n_training": fitted.n_training}
+            return fitted, described | best_operating_point(fitted.decide(cells.where(is_held_out)), limits)
 
         classifiers, trials = zip(*run_concurrently(spark, run_trial, recipes))
 
-    def merit(number: int) -> tuple[int, float]:
-        return sum(trials[number][check] for check in _LIMIT_CHECKS), trials[number]["f1"]
-
-    winner = max((number for number, trial in enumerate(trials) if trial["tp"]), key=merit, default=None)
+    useful = [number for number, trial in enumerate(trials) if trial.get("tp")]
+    winner = max(useful, key=lambda number: [trials[number][name] for name in MERITS], default=None)
     records = [{"trial_no": n + 1, **trial, "released": n == winner} for n, trial in enumerate(trials)]
     recorded = save_table(local_table(spark, records, TRIAL_SCHEMA), f"{output}/trials")
     if winner is not None:
-        registry.release(registry.save(classifiers[winner], f"tuned-until-{cutoff}"))
+        tuned = replace(classifiers[winner], threshold=trials[winner]["threshold"])
+        registry.release(registry.save(tuned, f"tuned-until-{cutoff}"))
         if not trials[winner]["accepted"]:
             log.warning("no trial keeps all limits; released trial %d, which comes closest", winner + 1)
     return recorded
-
-
-def _overall_quality(decided: DataFrame, limits: Limits) -> dict[str, object]:
-    worst_loss = F.coalesce(F.max("missed_amount"), F.lit(0.0)).alias("worst_monthly_loss")
-    overall = count_outcomes(decided, "tx_month").agg(*[total(name).alias(name) for name in OUTCOMES], worst_loss)
-    return overall.withColumns({"f1": f_score(), **limits.checks("worst_monthly_loss")}).first().asDict()

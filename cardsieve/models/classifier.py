@@ -5,7 +5,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Model, classification
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.aggregates import total
@@ -69,22 +69,24 @@ class FraudClassifier:
 UNTRAINED = FraudClassifier(DEFAULT_RECIPE, model=None, threshold=0.5, n_training=0, fraud_share=0.0)
 
 
-def train(labelled: DataFrame, recipe: Recipe = DEFAULT_RECIPE, within_limits: Column | None = None) -> FraudClassifier:
+def fit(cells: DataFrame, recipe: Recipe) -> FraudClassifier:
+    """Learn scores from a stored table of cells with label weights. The threshold is still to be chosen."""
+    n_fraud, n_legitimate = cells.agg(total("n_fraud"), total("n_legitimate")).first()
+    n_training, model = n_fraud + n_legitimate, None
+    if n_fraud and n_legitimate:
+        learner = KINDS[recipe.kind][0](weightCol="weight", **recipe.settings)
+        model = learner.fit(weighted_examples(with_feature_vector(cells)))
+    return FraudClassifier(recipe, model, UNTRAINED.threshold, n_training, n_fraud / max(n_training, 1))
+
+
+def train(labelled: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> FraudClassifier:
     """Learn from payments or cells that have feature levels and label weights.
 
-    The threshold is the one with the best F1 on the same rows among those ``within_limits``, which by
-    default is the limit on false blocks.
+    The threshold is the one with the best F1 on the same rows within the limit on false blocks.
     """
     with scratch_scope(labelled.sparkSession):
         cells = materialize(sum_label_weights(labelled, *FEATURES), "training-cells")
-        n_fraud, n_legitimate = cells.agg(total("n_fraud"), total("n_legitimate")).first()
-        n_training = n_fraud + n_legitimate
-        classifier = replace(UNTRAINED, recipe=recipe, n_training=n_training, fraud_share=n_fraud / max(n_training, 1))
-        if not (n_fraud and n_legitimate):
-            return classifier
-
-        learner = KINDS[recipe.kind][0](weightCol="weight", **recipe.settings)
-        classifier = replace(classifier, model=learner.fit(weighted_examples(with_feature_vector(cells))))
-        if within_limits is None:
-            within_limits = DEFAULT_LIMITS.false_blocks_ok()
-        return replace(classifier, threshold=best_whole_percent(classifier.decide(cells), within_limits))
+        fitted = fit(cells, recipe)
+        if fitted.model is None:
+            return fitted
+        return replace(fitted, threshold=best_whole_percent(fitted.decide(cells), DEFAULT_LIMITS.false_blocks_ok()))

@@ -27,6 +27,18 @@ def run_fragments(payments: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def extend_runs(runs: DataFrame, earlier: DataFrame, new: DataFrame, gap_seconds: int) -> DataFrame:
+    """The runs that result when ``new`` payments join ``earlier`` ones, some of which ``runs`` already sums up."""
+    pieces = (
+        runs.withColumn("covers_until", F.col("last_time"))
+        .unionByName(run_fragments(earlier, gap_seconds).withColumn("is_old", F.lit(True)), allowMissingColumns=True)
+        .unionByName(run_fragments(new, gap_seconds), allowMissingColumns=True)
+    )
+    covered_until = F.max("covers_until").over(Window.partitionBy("customer_id").orderBy("first_time"))
+    is_counted = (F.col("is_old") & (F.col("last_time") <= covered_until)).eqNullSafe(True)
+    return merge_runs(pieces.withColumn("is_counted", is_counted).where(~F.col("is_counted")), gap_seconds)
+
+
 def merge_runs(runs: DataFrame, gap_seconds: int) -> DataFrame:
     """Unite the runs or fragments of a customer that overlap or lie at most ``gap_seconds`` apart."""
     in_order = Window.partitionBy("customer_id").orderBy("first_time")

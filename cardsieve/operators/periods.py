@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.slices import time_slice
 
-_NO_TIME = dt.timedelta(0)
 
-
-def periods_in_reach(
-    rows: DataFrame, period: str, before: dt.timedelta = _NO_TIME, after: dt.timedelta = _NO_TIME
-) -> set[str]:
-    """The names of the periods that overlap the time from ``before`` some row until ``after`` it."""
+def by_period_in_reach(rows: DataFrame, period: str, before: dt.timedelta, after: dt.timedelta) -> DataFrame:
+    """Each row, in place of its ``tx_datetime``, with every ``slice`` from ``before`` that time until ``after`` it."""
     time = F.col("tx_datetime")
-    spans = rows.select((time - before).cast("date").alias("first"), (time + after).cast("date").alias("last"))
-    days = spans.distinct().select(F.explode(F.sequence("first", "last")).alias("day"))
-    return {name for (name,) in days.select(time_slice(F.col("day"), period)).distinct().collect()}
+    days = F.sequence(F.unix_date((time - before).cast("date")), F.unix_date((time + after).cast("date")))
+    return (
+        rows.withColumn("slice", F.explode(days))
+        .withColumn("slice", time_slice(F.date_from_unix_date("slice"), period))
+        .drop("tx_datetime")
+    )

@@ -9,10 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.metrics import OUTCOMES, f_score
+from cardsieve.functions.metrics import OUTCOMES, Limits, f_score
 from cardsieve.operators.decisions import count_outcomes, sum_label_weights
 from cardsieve.operators.ordering import with_range_blocks, with_running_totals
 
+# What makes one operating point better than another, most important first.
+MERITS = ("fp_ok", "fn_ok", "loss_ok", "f1")
+
 
 def _with_usable_score(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("score").between(0, 1))
@@ -42,6 +45,21 @@ def best_whole_percent(scored: DataFrame, within_limits: Column) -> float:
     return sweep_thresholds(scored, by=[]).orderBy(merit.desc()).first().threshold_percent / 100
 
 
+def best_operating_point(scored: DataFrame, limits: Limits) -> dict[str, object]:
+    """The whole-percent ``threshold`` with the best ``MERITS``, and its figures; nothing if there are no rows.
+
+    The limit on losses has to hold in each ``tx_month``, the other two over all rows.
+    """
+    points = (
+        sweep_thresholds(scored, by=["tx_month"])
+        .groupBy((F.col("threshold_percent") / 100).alias("threshold"))
+        .agg(*[F.sum(name).alias(name) for name in OUTCOMES], F.max("missed_amount").alias("worst_monthly_loss"))
+        .withColumns({"f1": f_score(), **limits.checks("worst_monthly_loss")})
+    )
+    best = points.orderBy(*map(F.desc, (*MERITS, "threshold"))).first()
+    return best.asDict() if best else {}
+
+
 def choose_threshold(scored: DataFrame, by: Sequence[str], within_limits: Column) -> DataFrame:
     """For each group, the score with the best F1 among those whose outcomes satisfy ``within_limits``.
 

@@ -8,6 +8,7 @@ The layout is plain ``slice=.../batch=.../``, so any Parquet reader can use the
 again after a stop overwrites its own folders and nothing else.
 """
 
+import itertools
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardsieve.operators.joins import prefilter
+from cardsieve.operators import joins
 from cardsieve.schema import pick
 from cardsieve.sources.filesystem import Folder, escape_glob
 from cardsieve.sources.tables import local_table, replace_partitions
@@ -23,16 +24,9 @@ from cardsieve.sources.tables import local_table, replace_partitions
 
 @dataclass(frozen=True)
 class Appended:
-    """What one batch added to a journal.
+    """The slices that a batch added to, each with a bound on how many rows, and a scan of those rows."""
 
-    Attributes:
-        slices: The slices that the batch fell into.
-        n_offered: The rows that it had, copies included.
-        rows: A scan of the rows that were written.
-    """
-
-    slices: frozenset[str]
-    n_offered: int
+    sizes: Mapping[str, int]
     rows: DataFrame
 
 
@@ -49,13 +43,27 @@ class Journal:
         """The rows of the given slices, or of all; ``batches`` is a condition on the column ``batch``."""
         stored = [entry.name for entry in self.folder.entries() if entry.name.startswith("slice=")]
         chosen = [name for name in stored if slices is None or name.removeprefix("slice=") in slices]
-        layout = pick(self.schema, self.schema.names).add("slice", T.StringType()).add("batch", T.LongType())
         if not chosen:
             return local_table(self.spark, [], self.schema)
+        layout = pick(self.schema, self.schema.names).add("slice", T.StringType()).add("batch", T.LongType())
         reader = self.spark.read.schema(layout).option("basePath", self.folder.path)
         rows = reader.parquet(*[escape_glob(self.folder.path_of(name)) for name in chosen])
         return (rows if batches is None else rows.where(batches)).select(self.schema.names)
 
+    def look_up(self, wanted: DataFrame, sizes: Mapping[str, int], batch_id: int) -> DataFrame:
+        """At least those rows of earlier batches that equal a row of ``wanted`` in its columns.
+
+        ``wanted`` also names the ``slice`` to look in, and has at most ``sizes`` rows for each. The slices with
+        the fewest are filtered in the scan, so late rows do not pull whole old slices into a shuffle.
+        """
+        ascending = sorted(sizes, key=sizes.get)
+        rows_so_far = itertools.accumulate(map(sizes.get, ascending))
+        sparse = [name for name, n_rows in zip(ascending, rows_so_far) if n_rows <= joins.MAX_BROADCAST_FINGERPRINTS]
+        dense, is_earlier = ascending[len(sparse) :], F.col("batch") < batch_id
+        few = wanted.where(~F.col("slice").isin(dense)).drop("slice")
+        found = joins.prefilter(self.read(sparse, is_earlier), few, sum(map(sizes.get, sparse)))
+        return found.unionByName(self.read(dense, is_earlier)) if dense else found
+
     def append(self, rows: DataFrame, batch_id: int) -> Appended:
         """Store the rows of a batch as they are."""
         return self._write(rows, batch_id, self._count_by_slice(rows))
@@ -68,8 +76,7 @@ class Journal:
         Rows are compared on the columns that they have; ``enrich`` adds the rest to those that are new.
         """
         sizes = self._count_by_slice(rows)
-        stored = self.read(sizes, F.col("batch") < batch_id).select(rows.columns)
-        earlier = prefilter(stored, rows, sum(sizes.values()))
+        earlier = self.look_up(rows.withColumn("slice", self.slice_by), sizes, batch_id).select(rows.columns)
         unseen = (
             earlier.withColumn("is_new", F.lit(False))
             .unionByName(rows.withColumn("is_new", F.lit(True)))
@@ -86,4 +93,5 @@ class Journal:
         if sizes:
             placed = rows.select(*self.schema.names, self.slice_by.alias("slice"), F.lit(batch_id).alias("batch"))
             replace_partitions(placed, self.folder.path, "slice", "batch", n_partitions=len(sizes))
-        return Appended(frozenset(sizes), sum(sizes.values()), self.read(sizes, F.col("batch") == batch_id))
+        grown = {name: size for name, size in sizes.items() if self.folder.exists(f"slice={name}/batch={batch_id}")}
+        return Appended(grown, self.read(grown, F.col("batch") == batch_id))

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.rules import is_payment
 from cardsieve.functions.slices import time_slice
-from cardsieve.operators.bursts import merge_runs, run_fragments
-from cardsieve.operators.periods import periods_in_reach
+from cardsieve.operators.bursts import extend_runs
+from cardsieve.operators.periods import by_period_in_reach
 from cardsieve.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from cardsieve.sources.journal import Journal
 from cardsieve.sources.snapshots import SnapshotTable
@@ -43,26 +43,24 @@ def alert_on_bursts(
 ) -> StreamingQuery:
     """Keep a table of the maximal runs of at least ``min_rows`` payments that lie ``gap_seconds`` apart at most.
 
-    Shorter runs are stored too, because a late row may extend one or unite two. A batch is merged with
-    the runs that touch a period within its reach. The alerts of the same periods are then replaced, so a
-    superseded run does not remain.
+    A late row may extend a run or unite two. So a batch is merged with the alerts of the periods within its
+    reach, and with its customers' earlier payments there, which stand in for the runs too short for an alert.
+    The alerts of those periods are then replaced, and a superseded run does not remain.
     """
     spark = transactions.sparkSession
-    time, gap = F.col("tx_datetime"), dt.timedelta(seconds=gap_seconds)
+    time, reach = F.col("tx_datetime"), dt.timedelta(seconds=gap_seconds * max(min_rows - 1, 1))
     opens, closes = time_slice(F.col("first_time"), period), time_slice(F.col("last_time"), period)
     run_slice = F.when(opens == closes, opens).otherwise(F.concat_ws("_", opens, closes))
     seen = Journal(spark, f"{root}/payments", TRANSACTION_SCHEMA, time_slice(time, period))
-    runs = SnapshotTable(spark, f"{root}/runs", RUN_SCHEMA, run_slice)
     alerts = SnapshotTable(spark, f"{root}/alerts", RUN_SCHEMA, run_slice)
 
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
         unseen = seen.append_unseen(batch, batch_id).rows
-        if periods := periods_in_reach(unseen, period, before=gap, after=gap):
-            affected = _slices_over(periods, runs)
-            pieces = runs.read(affected).unionByName(run_fragments(unseen, gap_seconds))
-            runs.replace(affected, merge_runs(pieces, gap_seconds), batch_id)
-            long_runs = runs.read(_slices_over(periods, runs)).where(F.col("n_rows") >= min_rows)
-            alerts.replace(_slices_over(periods, alerts), long_runs, batch_id)
+        wanted = by_period_in_reach(unseen.select("customer_id", time), period, before=reach, after=reach)
+        sizes = dict(wanted.groupBy("slice").count().collect())
+        affected = _slices_over(set(sizes), alerts)
+        runs = extend_runs(alerts.read(affected), seen.look_up(wanted, sizes, batch_id), unseen, gap_seconds)
+        alerts.replace(affected, runs.where(F.col("n_rows") >= min_rows), batch_id)
 
     payments = transactions.where(time.isNotNull() & is_payment()).select(*TRANSACTION_COLUMNS)
     settings = {"period": period, "gap_seconds": gap_seconds, "min_rows": min_rows}

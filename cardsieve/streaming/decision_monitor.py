@@ -9,7 +9,6 @@ from cardsieve.functions.metrics import OUTCOMES
 from cardsieve.functions.rules import is_labelled, is_scorable
 from cardsieve.functions.slices import time_slice
 from cardsieve.functions.times import seconds
-from cardsieve.operators.joins import prefilter
 from cardsieve.operators.matching import MATCH_SECONDS, count_new_pairs
 from cardsieve.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, VERDICT_SCHEMA, pick
 from cardsieve.sources.journal import Journal
@@ -50,10 +49,9 @@ def monitor_decisions(
 
     def count_completed_pairs(batch: DataFrame, batch_id: int) -> None:
         unseen = journal.append_unseen(batch, batch_id)
-        stored = journal.read(unseen.slices, F.col("batch") < batch_id)
-        earlier = prefilter(stored, unseen.rows.select("tx_id"), unseen.n_offered)
+        earlier = journal.look_up(unseen.rows.select("tx_id", F.col("period").alias("slice")), unseen.sizes, batch_id)
         events = earlier.withColumn("is_new", F.lit(False)).unionByName(unseen.rows.withColumn("is_new", F.lit(True)))
-        daily.merge(count_new_pairs(events, ["tx_id", "period"]), _add_up, batch_id, unseen.slices)
+        daily.merge(count_new_pairs(events, ["tx_id", "period"]), _add_up, batch_id, slices=unseen.sizes)
 
     received = F.col("received_at")
     periods = F.array(time_slice(received - seconds(MATCH_SECONDS), period), time_slice(received, period))

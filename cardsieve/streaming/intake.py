@@ -35,7 +35,7 @@ def watch_folder(
             lines = source.lines(row.source_file for row in lines.select("source_file").distinct().collect())
         cleaner.clean_together(lines)
 
-    return start_job(source.arriving_lines(files_per_batch), clean_batch, output_root, every)
+    return start_job(source.arriving_lines(files_per_batch), clean_batch, output_root, every, adopts_tables=True)
 
 
 def clean_feed(transactions: DataFrame, root: str, *, every: str | None = None, period: str = "day") -> StreamingQuery:

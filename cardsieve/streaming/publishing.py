@@ -37,7 +37,7 @@ def publish_verdicts(verdicts: DataFrame, root: str, *, every: str | None = None
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         unseen = received.append_unseen(batch, batch_id)
-        published.merge(unseen.rows.withColumn("n_verdicts", F.lit(1)), _keep_latest, batch_id, unseen.slices)
+        published.merge(unseen.rows.withColumn("n_verdicts", F.lit(1)), _keep_latest, batch_id, slices=unseen.sizes)
 
     return start_job(verdicts.where(F.col("tx_id").isNotNull()).select(_RECEIVED_SCHEMA.names), publish, root, every)
 

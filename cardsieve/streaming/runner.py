@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.sources.filesystem import Folder
 
+_CHECKPOINT = "_checkpoint"
 _SETTINGS_NOTE = "_settings.json"
 
 
@@ -19,6 +20,7 @@ def start_job(
     *,
     fixed_settings: Mapping[str, object] | None = None,
     output_mode: str = "append",
+    adopts_tables: bool = False,
 ) -> StreamingQuery:
     """Pass each batch of ``stream`` to ``handle_batch``, resuming where the last run on ``root`` stopped.
 
@@ -27,15 +29,20 @@ def start_job(
         every: The time between batches, such as ``"10 seconds"``. Without it the job works off what has
             arrived and then ends.
         fixed_settings: Settings that shape the stored tables. A restart with other values is refused.
+        adopts_tables: Whether the job may start afresh on existing tables. Most must not, because their
+            tables go by batch numbers, and those would begin again at 0.
     """
     folder = Folder(stream.sparkSession, root)
+    found = {entry.name for entry in folder.entries()}
+    if not adopts_tables and _CHECKPOINT not in found and any(not name.startswith("_") for name in found):
+        raise FileExistsError(f"{folder.path} holds data but no checkpoint; give the job a new root")
     if fixed_settings:
         _hold_to(folder, dict(fixed_settings))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handle_batch)
-        .option("checkpointLocation", folder.path_of("_checkpoint"))
+        .option("checkpointLocation", folder.path_of(_CHECKPOINT))
         .trigger(**trigger)
         .start()
     )

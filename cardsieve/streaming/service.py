@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve.functions.metrics import PLANNED_PEAK_RATE
 from cardsieve.functions.rules import is_scorable
 from cardsieve.functions.slices import time_slice
+from cardsieve.functions.times import floor_time
 from cardsieve.models.features import HISTORY_DAYS, with_features
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.operators.joins import prefilter
-from cardsieve.operators.periods import periods_in_reach
+from cardsieve.operators.periods import by_period_in_reach
 from cardsieve.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, pick
 from cardsieve.sources.filesystem import Folder
 from cardsieve.sources.journal import Journal
@@ -96,7 +97,9 @@ class AntifraudService:
 
     def _with_features(self, payments: DataFrame, batch_id: int) -> DataFrame:
         """Only the periods that the features can see are read, and of those only the batch's customers."""
-        periods = periods_in_reach(payments, self.period, before=dt.timedelta(days=HISTORY_DAYS))
+        days = payments.select(floor_time(F.col("tx_datetime"), "1 day").alias("tx_datetime")).distinct()
+        in_reach = by_period_in_reach(days, self.period, before=dt.timedelta(HISTORY_DAYS), after=dt.timedelta(0))
+        periods = {row.slice for row in in_reach.distinct().collect()}
         earlier = self.transactions.read(periods, F.col("batch") < batch_id).where(is_scorable())
         customers = payments.select("customer_id").distinct()
         history = prefilter(earlier, customers, customers.count())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions import metrics
 from cardsieve.functions.metrics import DEFAULT_LIMITS, OUTCOMES
+from cardsieve.operators.thresholds import best_operating_point
 from tests.compare import assert_same_rows
 
 
@@ -39,3 +40,17 @@ def test_measures(spark, counts, expected):
 def test_a_limit_may_be_reached_but_not_passed(spark, counts, loss, expected):
     month = outcomes(spark, *counts).withColumn("loss", F.lit(loss))
     assert_same_rows(month.select(*DEFAULT_LIMITS.checks("loss").values()), [expected])
+
+
+@pytest.mark.parametrize(
+    ("monthly_loss", "threshold", "accepted"), [(1_000, 0.9, True), (500, 0.3, True), (10, 0.9, False)]
+)
+def test_the_operating_point_gives_up_f1_for_the_loss_limit_but_never_blocks_too_many(
+    spark, monthly_loss, threshold, accepted
+):
+    cells = spark.sql(
+        """FROM VALUES (1, 0.9D, 20, 0, 50D), (1, 0.3D, 1, 30, 600D), (2, 0.3D, 1, 0, 600D), (2, 0.1D, 1, 970, 100D)
+        AS cells(tx_month, score, n_fraud, n_legitimate, fraud_amount)"""
+    )
+    point = best_operating_point(cells, metrics.Limits(monthly_loss=monthly_loss))
+    assert (point["threshold"], point["accepted"]) == (threshold, accepted)

@@ -148,6 +148,9 @@ def test_a_history_without_fraud_yields_harmless_models(spark, tmp_path):
     rows = transactions(spark, [payment(1), payment(2, tx_datetime=at(days=300), tx_is_fraud=1, tx_amount=3e38)])
     run = training.train_and_decide(rows, TRAINING_CUTOFF, ModelRegistry(spark, str(tmp_path)), str(tmp_path / "run"))
     assert_same_rows(run.decisions.select("tx_id", "score", "blocked"), [(2, 0.0, False)])
+    registry = ModelRegistry(spark, str(tmp_path))
+    training.retrain_and_release(rows, TRAINING_CUTOFF, registry)
+    assert registry.released_version() is None
     assert_same_rows(predict_scenarios(rows, TRAINING_CUTOFF), [(2, None)])
     assert scorecards.fit_weights(rows.where("tx_id = 1")) == scorecards.ScorecardFit(n_rows=1, n_fraud=0)
 

@@ -78,6 +78,14 @@ def test_a_journal_recognises_copies_and_survives_a_repeated_batch(spark, tmp_pa
     assert all("slice=b" in path for path in log.read({"b"}).inputFiles())
 
 
+def test_a_late_row_in_a_large_batch_leaves_the_rest_of_its_slice_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FINGERPRINTS", 2)
+    log = Journal(spark, str(tmp_path), SCHEMA, F.col("key"))
+    log.append(table_of(spark, ("old", 1.0), ("old", 2.0), ("new", 1.0), ("new", 2.0)), 0)
+    batch = table_of(spark, ("old", 1.0), ("new", 1.0), ("new", 3.0)).withColumn("slice", F.col("key"))
+    assert_same_rows(log.look_up(batch, {"old": 1, "new": 2}, 1), [("old", 1.0), ("new", 1.0), ("new", 2.0)])
+
+
 def test_a_table_replaces_an_earlier_run_but_no_other_data(spark, tmp_path):
     for value in (1.0, 2.0):
         saved = save_table(table_of(spark, ("a", value)), str(tmp_path / "table"))

@@ -2,10 +2,12 @@
 
 import datetime as dt
 import os
+import random
 from pathlib import Path
 
 import pytest
 
+from cardsieve.operators import joins
 from cardsieve.schema import SCORECARD_SCHEMA, TRANSACTION_SCHEMA, VERDICT_SCHEMA
 from cardsieve.sources.feeds import transaction_feed, verdict_feed
 from cardsieve.sources.journal import Journal
@@ -76,6 +78,12 @@ def test_a_job_cannot_go_on_with_another_slicing(payment_stream, root):
         intake.clean_feed(payment_stream, root, period="month")
 
 
+def test_a_job_does_not_start_afresh_on_existing_tables(payment_stream, root):
+    write_parquet(Path(root, "slice=2023-03-01/batch=0/part-0.parquet"), [payment(1)], TRANSACTION_SCHEMA)
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        intake.clean_feed(payment_stream, root)
+
+
 def test_a_running_job_picks_up_a_released_scorecard(spark, tmp_path, payments, payment_stream, root):
     def scorecard(model_id, released_at, threshold):
         return dict(zip(SCORECARD_SCHEMA.names, (model_id, released_at, 0.0, 0.0, 0.0, 0.0, threshold)))
@@ -179,3 +187,24 @@ def test_a_late_row_unites_two_bursts_across_midnight(spark, payments, payment_s
     assert_same_rows(alerts(), [(1, at(minutes=-12), at(minutes=12), 7, 70.0)])
     payments.deliver(*at_minutes(15))
     assert_same_rows(alerts(), [(1, at(minutes=-12), at(minutes=22.001), 9, 90.0)])
+
+
+@pytest.mark.parametrize(("min_rows", "broadcast_limit"), [(1, 0), (3, 25), (5, 1_000)])
+def test_bursts_equal_brute_force_in_any_order_of_arrival(
+    spark, payments, payment_stream, root, monkeypatch, min_rows, broadcast_limit
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
+    rng = random.Random(min_rows)
+    made = [(rng.randrange(4), at(days=rng.randrange(3), minutes=5 * rng.randrange(-14, 14))) for _ in range(160)]
+    rows = [payment(n, customer_id=customer, tx_datetime=time) for n, (customer, time) in enumerate(made)]
+    for delivery in (rows[:80], rows[70:150], rows[150:158], rows[158:]):
+        payments.deliver(*delivery)
+    burst_alerts.alert_on_bursts(payment_stream, root, min_rows=min_rows).awaitTermination()
+
+    runs = []
+    for customer, time in sorted(made):
+        if not runs or runs[-1][0] != customer or time - runs[-1][1][-1] > dt.timedelta(minutes=10):
+            runs.append((customer, []))
+        runs[-1][1].append(time)
+    expected = [(who, run[0], run[-1], len(run), 10.0 * len(run)) for who, run in runs if len(run) >= min_rows]
+    assert_same_rows(burst_alerts.read_burst_alerts(spark, root), expected)
