@@ -52,7 +52,7 @@ class CleanedStore:
 
     def is_complete(self, source_file: str) -> bool:
         """Whether the file's output carries the completion marker."""
-        return self.root.exists(f"{names.output_name(source_file)}/{names.SUCCESS_MARKER}")
+        return self.root.has_file(f"{names.output_name(source_file)}/{names.SUCCESS_MARKER}")
 
     def completed_files(self) -> list[str]:
         """The names of the inputs whose outputs are complete."""

@@ -47,6 +47,10 @@ class Folder:
         """Whether ``name`` exists; without a name, whether this folder does."""
         return self._fs.exists(self._locate(name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether ``name`` exists and is no folder."""
+        return self._fs.isFile(self._locate(name))
+
     def entries(self) -> list[Entry]:
         """What lies directly in the folder, in order of name."""
         if not self.exists():

@@ -8,7 +8,6 @@ The layout is plain ``slice=.../batch=.../``, so any Parquet reader can use the
 again after a stop overwrites its own folders and nothing else.
 """
 
-import itertools
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
@@ -21,6 +20,9 @@ from cardsieve.schema import pick
 from cardsieve.sources.filesystem import Folder, escape_glob
 from cardsieve.sources.tables import local_table, replace_partitions
 
+# Broadcasting a fingerprint costs about as much as shuffling the rows in this many stored bytes.
+_BYTES_WORTH_A_FINGERPRINT = 200
+
 
 @dataclass(frozen=True)
 class Appended:
@@ -41,28 +43,32 @@ class Journal:
 
     def read(self, slices: Collection[str] | None = None, batches: Column | None = None) -> DataFrame:
         """The rows of the given slices, or of all; ``batches`` is a condition on the column ``batch``."""
-        stored = [entry.name for entry in self.folder.entries() if entry.name.startswith("slice=")]
-        chosen = [name for name in stored if slices is None or name.removeprefix("slice=") in slices]
+        chosen = self._existing(slices)
         if not chosen:
             return local_table(self.spark, [], self.schema)
         layout = pick(self.schema, self.schema.names).add("slice", T.StringType()).add("batch", T.LongType())
         reader = self.spark.read.schema(layout).option("basePath", self.folder.path)
-        rows = reader.parquet(*[escape_glob(self.folder.path_of(name)) for name in chosen])
+        rows = reader.parquet(*[escape_glob(self.folder.path_of(f"slice={name}")) for name in chosen])
         return (rows if batches is None else rows.where(batches)).select(self.schema.names)
 
     def look_up(self, wanted: DataFrame, sizes: Mapping[str, int], batch_id: int) -> DataFrame:
         """At least those rows of earlier batches that equal a row of ``wanted`` in its columns.
 
-        ``wanted`` also names the ``slice`` to look in, and has at most ``sizes`` rows for each. The slices with
-        the fewest are filtered in the scan, so late rows do not pull whole old slices into a shuffle.
+        ``wanted`` also names the ``slice`` to look in, and has at most ``sizes`` rows for each. Where those are
+        few, the slice is filtered in the scan, so late rows do not pull whole old slices into a shuffle.
         """
-        ascending = sorted(sizes, key=sizes.get)
-        rows_so_far = itertools.accumulate(map(sizes.get, ascending))
-        sparse = [name for name, n_rows in zip(ascending, rows_so_far) if n_rows <= joins.MAX_BROADCAST_FINGERPRINTS]
-        dense, is_earlier = ascending[len(sparse) :], F.col("batch") < batch_id
-        few = wanted.where(~F.col("slice").isin(dense)).drop("slice")
-        found = joins.prefilter(self.read(sparse, is_earlier), few, sum(map(sizes.get, sparse)))
-        return found.unionByName(self.read(dense, is_earlier)) if dense else found
+        slices, is_earlier = self._existing(sizes), F.col("batch") < batch_id
+        sparse, n_wanted = [], 0
+        for name in sorted(slices, key=sizes.get):
+            pays = self.folder.size_of(f"slice={name}") > sizes[name] * _BYTES_WORTH_A_FINGERPRINT
+            if pays and n_wanted + sizes[name] <= joins.MAX_BROADCAST_FINGERPRINTS:
+                sparse.append(name)
+                n_wanted += sizes[name]
+        unfiltered = self.read(set(slices) - set(sparse), is_earlier)
+        if not sparse:
+            return unfiltered
+        few = wanted.where(F.col("slice").isin(sparse)).drop("slice")
+        return joins.prefilter(self.read(sparse, is_earlier), few, n_wanted).unionByName(unfiltered)
 
     def append(self, rows: DataFrame, batch_id: int) -> Appended:
         """Store the rows of a batch as they are."""
@@ -86,6 +92,10 @@ class Journal:
         )
         return self._write(enrich(unseen.drop("is_new")), batch_id, sizes)
 
+    def _existing(self, slices: Collection[str] | None) -> list[str]:
+        stored = [e.name.removeprefix("slice=") for e in self.folder.entries() if e.name.startswith("slice=")]
+        return [name for name in stored if slices is None or name in slices]
+
     def _count_by_slice(self, rows: DataFrame) -> dict[str, int]:
         return dict(rows.groupBy(self.slice_by).count().collect())
 

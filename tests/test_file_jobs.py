@@ -51,6 +51,13 @@ def test_a_file_is_cleaned_once_into_an_output_of_its_name(spark, raw, clean):
     assert change_times(clean) == before
 
 
+def test_a_folder_that_is_named_like_the_marker_proves_nothing(spark, raw, clean):
+    write_text_files(raw, {"a.txt": ONE_ROW})
+    write_text_files(clean, {"a.parquet/_SUCCESS/leftover": []})
+    clean_file(spark, str(raw / "a.txt"), str(clean))
+    assert stored_ids(spark, clean) == {"a.txt": [42]}
+
+
 @pytest.mark.parametrize("lines", [[], [HEADER]])
 def test_a_file_without_data_is_complete_with_zero_counts(spark, raw, clean, lines):
     write_text_files(raw, {"a.txt": lines})
