@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps: list[DataFrame] = []
     edges = materialize(_simple_graph(edges), "edges")
-    while edges.count() > MAX_EDGES_IN_ONE_TASK:
+    while not steps or edges.count() > MAX_EDGES_IN_ONE_TASK:
         leaders = materialize(_choose_leaders(edges, seed=len(steps)), "leaders")
         edges = materialize(_contract(edges, leaders), "edges")
         steps.append(leaders)
@@ -68,7 +68,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label a graph whose size has been checked. In Spark, its many last steps would be nothing but overhead."""
+    """Label what contraction has left, whose size is checked. More steps would be nothing but overhead."""
 
     def hook_and_jump(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.concatenate([np.empty((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])

@@ -81,9 +81,9 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 def most_and_least_frequent(counts: DataFrame, top: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``top`` values on both ends of :func:`value_counts`, numbered by ``place``; ties go to the smaller.
 
-    Spark applies a limit on ``row_number`` in each task before it shuffles, so no window sees more than
-    ``top`` rows per task and group. Of equally frequent values only the smallest can be listed on either
-    side; choosing them first shrinks the table before it is ranked twice.
+    Spark applies a limit of up to 1,000 on ``row_number`` in each task before it shuffles, so no window sees
+    more than ``top`` rows per task and group. Of equally frequent values only the smallest can be listed on
+    either side; choosing them first shrinks the table before it is ranked twice.
     """
     value = ["int_value", "amount_value"]
     equally_frequent = Window.partitionBy("n_rows", "column_name", *by).orderBy(*value)
