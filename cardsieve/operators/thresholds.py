@@ -6,10 +6,10 @@ Rows whose score does not lie in [0, 1] are skipped.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.metrics import OUTCOMES, Limits, f_score
+from cardsieve.functions.metrics import OUTCOMES, Limits, f_score, precision
 from cardsieve.operators.decisions import count_outcomes, sum_label_weights
 from cardsieve.operators.ordering import with_range_blocks, with_running_totals
 
@@ -60,25 +60,55 @@ def best_operating_point(scored: DataFrame, limits: Limits) -> dict[str, object]
     return best.asDict() if best else {}
 
 
-def choose_threshold(scored: DataFrame, by: Sequence[str], within_limits: Column) -> DataFrame:
-    """For each group, the score with the best F1 among those whose outcomes satisfy ``within_limits``.
+def cheapest_whole_percent(scored: DataFrame, by: Sequence[str], false_block_cost: float, limits: Limits) -> DataFrame:
+    """For each group, the threshold of the sweep at which false blocks and missed frauds cost the least money.
 
-    Every distinct score is tried. If none is within the limits, the best of all is returned and marked
-    so. Ties go to the higher threshold, which blocks less.
+    It keeps the limit on false blocks if any does. Ties go to the higher threshold.
     """
-    descending = F.desc("score")
-    per_score = sum_label_weights(_with_usable_score(scored), *by, "score").drop("fraud_amount")
-    totals = with_running_totals(
-        with_range_blocks(per_score, *by, descending), by, [descending], ["n_fraud", "n_legitimate"]
+    points = sweep_thresholds(scored, by).withColumns(
+        {"cost": F.col("missed_amount") + false_block_cost * F.col("fp"), "fp_ok": limits.false_blocks_ok()}
     )
-    candidates = totals.select(
+    ranking = Window.partitionBy(*by).orderBy(F.desc("fp_ok"), "cost", F.desc("threshold_percent"))
+    return points.withColumn("place", F.row_number().over(ranking)).where(F.col("place") == 1).drop("place")
+
+
+def _outcomes_at_each_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each distinct score as a ``threshold``, with its outcomes and the payments that have exactly that score."""
+    descending, counts = F.desc("score"), ["n_fraud", "n_legitimate"]
+    per_score = sum_label_weights(_with_usable_score(scored), *by, "score").drop("fraud_amount")
+    return with_running_totals(with_range_blocks(per_score, *by, descending), by, [descending], counts).select(
         *by,
+        *counts,
         F.col("score").alias("threshold"),
         F.col("running_n_fraud").alias("tp"),
         F.col("running_n_legitimate").alias("fp"),
         (F.col("total_n_fraud") - F.col("running_n_fraud")).alias("fn"),
         (F.col("total_n_legitimate") - F.col("running_n_legitimate")).alias("tn"),
     )
+
+
+def choose_threshold(scored: DataFrame, by: Sequence[str], within_limits: Column) -> DataFrame:
+    """For each group, the score with the best F1 among those whose outcomes satisfy ``within_limits``.
+
+    Every distinct score is tried. If none is within the limits, the best of all is returned and marked
+    so. Ties go to the higher threshold, which blocks less.
+    """
     merit = F.struct(within_limits.alias("within_limits"), f_score().alias("f1"), "threshold", *OUTCOMES)
-    best = candidates.groupBy(*by).agg(F.max(merit).alias("best")).select(*by, "best.*")
+    best = _outcomes_at_each_score(scored, by).groupBy(*by).agg(F.max(merit).alias("best")).select(*by, "best.*")
     return best.select(*by, "threshold", *OUTCOMES, "f1", "within_limits")
+
+
+def ranking_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's exact ROC-AUC, in which a tie counts half, and its precision averaged over the frauds."""
+    frauds, legitimate = F.col("n_fraud"), F.col("n_legitimate")
+    pairs_in_order = F.sum(frauds * (F.col("tn") + legitimate / 2))
+    return (
+        _outcomes_at_each_score(scored, by)
+        .groupBy(*by)
+        .agg(
+            F.sum(frauds).alias("n_fraud"),
+            F.sum(legitimate).alias("n_legitimate"),
+            F.try_divide(pairs_in_order, F.sum(frauds).cast("double") * F.sum(legitimate)).alias("roc_auc"),
+            F.try_divide(F.sum(frauds * precision()), F.sum(frauds)).alias("average_precision"),
+        )
+    )

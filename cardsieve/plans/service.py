@@ -63,6 +63,18 @@ def best_threshold(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_
     return thresholds.choose_threshold(_decided(spark, data_dir), ["model_version"], limits.errors_ok())
 
 
+def cheapest_threshold(
+    spark: SparkSession, data_dir: str, false_block_cost: float = 1_000.0, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """For each model version, the threshold that loses the least money, given what one false block costs."""
+    return thresholds.cheapest_whole_percent(_decided(spark, data_dir), ["model_version"], false_block_cost, limits)
+
+
+def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model version's scores put frauds first, which is what counts for the duty staff's queue."""
+    return thresholds.ranking_scores(_decided(spark, data_dir), ["model_version"])
+
+
 def verdict_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and peak time to a verdict and to the customer's success message, per day and model version."""
     return service_log.daily_latency(read_verdicts(spark, data_dir))

@@ -106,6 +106,24 @@ SELECT *, {F1} AS f1, {WITHIN_LIMITS} AS within_limits FROM candidates
 QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY within_limits DESC, f1 DESC, threshold DESC) = 1
 """
 
+CHEAPEST_THRESHOLD = f"""
+SELECT *, missed_amount + 1000 * fp AS cost, 20 * fp <= fp + tn AS fp_ok FROM ({THRESHOLD_SWEEP})
+QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY fp_ok DESC, cost, threshold_percent DESC) = 1
+"""
+
+RANKING_QUALITY = f"""
+WITH {_DECIDED},
+scored AS (FROM decided WHERE score BETWEEN 0 AND 1),
+frauds AS (
+    SELECT f.tx_id,
+        avg((1 + sign(f.score - other.score)) / 2) FILTER (other.tx_is_fraud = 0) AS share_beaten,
+        avg(other.tx_is_fraud) FILTER (other.score >= f.score) AS precision_so_far
+    FROM scored f JOIN scored other USING (model_version) WHERE f.tx_is_fraud = 1 GROUP BY f.tx_id)
+SELECT model_version, count(*) FILTER (tx_is_fraud = 1) AS n_fraud, count(*) FILTER (tx_is_fraud = 0) AS n_legitimate,
+    avg(share_beaten) AS roc_auc, avg(precision_so_far) AS average_precision
+FROM scored LEFT JOIN frauds USING (tx_id) GROUP BY model_version
+"""
+
 VERDICT_LATENCY = """
 SELECT received_at::DATE AS received_day, model_version, count(*) AS n_verdicts,
     count(*) - count(decided_at) AS n_undecided,
