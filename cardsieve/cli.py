@@ -45,9 +45,8 @@ def _clean_file(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _clean_folder(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean each text file of a folder whose output is not complete."""
-    funnels = clean_files.clean_folder(
-        spark, args.input_folder, args.output_root, replace=args.replace, delivery=args.delivery
-    )
+    options = {"replace": args.replace, "delivery": args.delivery, "waves_at_once": args.jobs}
+    funnels = clean_files.clean_folder(spark, args.input_folder, args.output_root, **options)
     return _in_stage_order(clean_files.funnel_table(spark, funnels))
 
 
@@ -225,6 +224,7 @@ def build_parser() -> argparse.ArgumentParser:
     folder = batch("clean-folder", _clean_folder, "input_folder", "output_root")
     folder.add_argument("--replace", action="store_true", help="the files were delivered again: replace outputs")
     folder.add_argument("--delivery", type=int, help="a number to store with every row")
+    folder.add_argument("--jobs", type=int, help="Spark jobs to run side by side; default: by the cluster's cores")
     batch("resume", _resume, "data_dir", "store_root")
     batch("audit", _audit, "output_root").add_argument("--totals", action="store_true", help="one row for all files")
     batch("report", _report, "output_root")
