@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.rules import has_real_terminal, is_fraud, is_labelled
-from cardsieve.operators.joins import HotKeys
+from cardsieve.operators.joins import HotKeys, broadcast_if_small
 from cardsieve.sources.scratch import materialize
 
 # Contraction hands over to a single task once no more than this many edges, 3 MB, are left.
@@ -16,26 +16,32 @@ MAX_EDGES_IN_ONE_TASK = 200_000
 STEPS_PER_CHECKPOINT = 5
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, contract_fully: bool = False) -> DataFrame:
     """For undirected ``edges`` of ``node`` and ``other``, a ``component`` label for each node that has an edge.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020):
     every node joins whichever of itself and its neighbours has the least hash, and the step is repeated on
     the smaller graph with another hash. The graph never grows, and the expected number of steps is
     logarithmic even for one long chain. Each step is stored, so a lost executor costs at most one.
+
+    The label is one of the component's nodes. With ``contract_fully`` the steps go on until no edge is left,
+    so that nothing but joins and aggregations runs.
     """
-    steps: list[DataFrame] = []
+    steps: list[tuple[DataFrame, HotKeys, int]] = []
     edges = materialize(_simple_graph(edges), "edges")
-    while not steps or edges.count() > MAX_EDGES_IN_ONE_TASK:
+    n_edges = edges.count()
+    while n_edges > (MAX_EDGES_IN_ONE_TASK if steps and not contract_fully else 0):
         leaders = materialize(_choose_leaders(edges, seed=len(steps)), "leaders")
-        edges = materialize(_contract(edges, leaders), "edges")
-        steps.append(leaders)
-
-    labels = _label_remainder(edges)
-    for leaders in reversed(steps):
+        hubs = HotKeys.from_sizes(leaders, ["node"], "degree", n_rows=n_edges)
+        edges = materialize(_contract(edges, broadcast_if_small(leaders, 2 * n_edges), hubs), "edges")
+        n_edges = edges.count()
+        steps.append((leaders, hubs, n_edges))
+
+    labels = _label_remainder(edges) if n_edges else edges.toDF("node", "component")
+    for leaders, hubs, edges_left in reversed(steps):
+        known = broadcast_if_small(labels.withColumnRenamed("node", "leader"), 2 * edges_left)
         # Only its neighbours can follow a node, so the popular leaders are among the hubs.
-        hubs = HotKeys.from_sizes(leaders, ["node"], "degree").renamed("leader")
-        labelled = hubs.join(leaders, labels.withColumnRenamed("node", "leader"), spread_by="node", how="left")
+        labelled = hubs.renamed("leader").join(leaders, known, spread_by="node", how="left")
         labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
@@ -57,9 +63,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return neighbours.select("node", leader.alias("leader"), "degree")
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    hubs = HotKeys.from_sizes(leaders, ["node"], "degree")
-
+def _contract(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     def relabel_and_turn(pairs: DataFrame) -> DataFrame:
         joined = hubs.join(pairs, leaders.select("node", "leader"), spread_by="edge")
         return joined.select(F.col("other").alias("node"), F.col("leader").alias("other"), "edge")

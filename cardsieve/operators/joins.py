@@ -37,8 +37,13 @@ class HotKeys:
     table: DataFrame | None
 
     @classmethod
-    def from_sizes(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
-        """Find them in a table with one row per key, whose column ``size`` counts the key's rows."""
+    def from_sizes(cls, sizes: DataFrame, keys: Sequence[str], size: str, n_rows: int | None = None) -> "HotKeys":
+        """Find them in a table with one row per key, whose column ``size`` counts the key's rows.
+
+        The search is spared if all keys together are known to have only a few rows, ``n_rows``.
+        """
+        if n_rows is not None and n_rows <= ROWS_PER_PIECE:
+            return cls(tuple(keys), None)
         largest = (
             sizes.where(F.col(size) > ROWS_PER_PIECE)
             .orderBy(F.desc(size), *keys)

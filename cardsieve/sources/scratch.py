@@ -40,15 +40,19 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder that goes when the enclosing :func:`scratch_scope` ends, if there is one."""
+    scope = _scope.get()
+    return scope.path_of(f"{label}-{uuid.uuid4().hex}") if scope else new_path(spark, label)
+
+
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table, and return a scan of it.
 
     This cuts the lineage as ``checkpoint()`` does. Later steps also read only the columns that they
     need, and Spark knows the true size when it decides whether a join side is small enough to broadcast.
     """
-    spark, scope = rows.sparkSession, _scope.get()
-    path = scope.path_of(f"{label}-{uuid.uuid4().hex}") if scope else new_path(spark, label)
-    return write_table(rows, path, partition_by)
+    return write_table(rows, scratch_path(rows.sparkSession, label), partition_by)
 
 
 @contextmanager

@@ -70,7 +70,8 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None, mod
     """Write ``rows`` as a Parquet table and return a scan of it."""
     writer = clustered(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
     writer.option("partitionOverwriteMode", "static").parquet(path, mode=mode)
-    return read_parquet(rows.sparkSession, rows.schema, path).select(rows.columns)
+    stored = read_parquet(rows.sparkSession, rows.schema, path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 TABLES = ("card_tx", "tx_lines", "resent_lines", "verdicts", "store_listing", "stored_models")
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str, tables: Iterable[str] = TABLES) -> duckdb.DuckDBPyConnection:
     """An in-process database that holds the tables of ``data_dir`` under their names."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in tables:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
             connection.read_parquet(str(path)).to_table(table)
@@ -55,9 +55,9 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -
     assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, tables: Iterable[str] = TABLES) -> None:
     """The result has the columns and the rows of ``statement`` over the tables of ``data_dir``."""
-    with connect(data_dir) as connection:
+    with connect(data_dir, tables) as connection:
         expected = connection.sql(statement)
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
