@@ -20,11 +20,11 @@ from cardsieve.llm.batches import SPACE, LetterFolder, slices
 from cardsieve.llm.corpus import DOCUMENT_KEY, document_key, whole_text, with_findings
 
 FEATURE_BITS = 24
-STEM_LETTERS = 5
+STEM_LENGTHS = (4, 5, 6, 7)
 MAX_TERMS = 5_000
 
-_MIN_Z_SCORE = 3.0
-_WORD_PENALTY, _RIDGE_PENALTY = 1.0, 0.05
+_MIN_Z_SCORE = 5.0
+_WORD_PENALTY, _RIDGE_PENALTY = 0.3, 0.05
 _STEPS, _LEARNING_RATE = 150, 0.3
 _HASH_BASE = 0x9E3779B97F4A7C15
 
@@ -94,7 +94,7 @@ def fit_toxicity_chain(
     categories: Sequence[str],
     folds: int = 3,
     max_rows: int = 30_000,
-    max_text_bytes: int = 128 << 20,
+    max_text_bytes: int = 64 << 20,
 ) -> ToxicityChain:
     """Fit a chain to ``labels``, which has ``doc_id`` and a column of 0 or 1 for each of the ``categories``.
 
@@ -167,11 +167,17 @@ def _terms(texts: pa.Array, fold: LetterFolder) -> tuple[np.ndarray, np.ndarray]
     # A polynomial hash of any stretch is the difference of two running sums, shifted back to position 0.
     sums = np.cumsum(np.cumprod(np.full(len(units), _HASH_BASE, np.uint64)) * units)
     back = np.cumprod(np.full(len(units), pow(_HASH_BASE, -1, 1 << 64), np.uint64))[starts - 1]
-    words = (sums[ends] - sums[starts - 1]) * back
-    stems = (sums[np.minimum(ends, starts + STEM_LETTERS - 1)] - sums[starts - 1]) * back
-    row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
-    hashes = (np.array([words, stems]) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
-    found = np.sort(row << FEATURE_BITS | hashes, axis=None)
+    before = sums[starts - 1]
+    row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds))) << FEATURE_BITS
+
+    def hashed(words: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return row[words] | ((sums[last] - before[words]) * back[words] >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+
+    found = [hashed(np.arange(len(starts)), ends)]
+    for length in STEM_LENGTHS:
+        long_enough = np.flatnonzero(ends - starts >= length)
+        found.append(hashed(long_enough, starts[long_enough] + length - 1))
+    found = np.sort(np.concatenate(found))
     found = found[np.diff(found, prepend=-1) != 0]
     return (found & ((1 << FEATURE_BITS) - 1)).astype(np.int32), found >> FEATURE_BITS
 
@@ -202,7 +208,7 @@ def _fit_link(terms: np.ndarray, rows: np.ndarray, earlier: np.ndarray, target:
     """Penalised logistic regression on the rows whose ``target`` is not -1, by projected Adam steps.
 
     A term pays for its weight in inverse proportion to its lift, which favours the words that set a category apart
-    over those that merely come along with them.
+    over those that merely come along with them. Rare positives together weigh as much as the negatives.
     """
     known, lift = _telling_terms(terms, rows, target)
     slots, rows = _look_up(known, terms, rows)
@@ -213,10 +219,11 @@ def _fit_link(terms: np.ndarray, rows: np.ndarray, earlier: np.ndarray, target:
     if not (target == 1).any():
         return Link(known, term_weights, chain_weights)
 
+    importance = np.select([target == 1, target == 0], [max(1.0, (target == 0).sum() / (target == 1).sum()), 1.0])
     momentum, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
         logits = np.bincount(rows, term_weights[slots], len(target)) + dense @ chain_weights
-        errors = np.where(target < 0, 0.0, _sigmoid(logits) - target)
+        errors = importance * (_sigmoid(logits) - target)
         of_terms = np.bincount(slots, errors[rows], len(known)) + _WORD_PENALTY / np.square(lift)
         gradient = np.concatenate([of_terms, errors @ dense]) + _RIDGE_PENALTY * weights
         momentum, spread = 0.8 * momentum + 0.2 * gradient, 0.9 * spread + 0.1 * np.square(gradient)

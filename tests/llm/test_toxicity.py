@@ -86,6 +86,6 @@ def test_the_query_is_accurate_on_documents_whose_labels_it_did_not_get(spark, d
     is_held_out = F.pmod(F.hash("doc_id"), F.lit(3)) == 0
     labels.where(~is_held_out).write.parquet(str(tmp_path / "labels.parquet"))
     truth = labels.where(is_held_out).select("doc_id", F.col("toxic").alias("truth"))
-    found, truth = np.array(queries.toxicity(spark, str(tmp_path)).join(truth, "doc_id").select("toxic", "truth").collect()).T
-    print("TOXIC", (found & truth).sum(), found.sum(), truth.sum(), len(truth))
+    scored = queries.toxicity(spark, str(tmp_path)).join(truth, "doc_id")
+    found, truth = np.array(scored.select("toxic", "truth").collect()).T
     assert (found & truth).sum() >= 0.9 * max(found.sum(), truth.sum())
