@@ -8,12 +8,13 @@ in any partition whose items could fit into it, and so grows with its length.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardsieve.llm.corpus import DOCUMENT_KEY, broadcast_if_light, document_key, with_findings
-from cardsieve.llm.words import once, plain_words, shingles
+from cardsieve.llm.words import once, plain_words, shingle_at, shingles
 from cardsieve.sources.scratch import materialize
 
 ITEMS_PER_VERIFICATION = 1_000
@@ -99,23 +100,29 @@ def _sketch_items(benchmark: DataFrame, shingle_words: int, min_containment: flo
 
 
 def _sketch_documents(docs: DataFrame, partitions: list[Row], widths: list[int]) -> DataFrame:
-    """One row for each value in each document's sketch."""
+    """One row for each occurrence of a value in each document's sketch.
+
+    The value is exploded from an array of one, or the filter and the join would each compute it anew.
+    """
     words = F.col("words")
 
     def ceiling(width: int) -> Column:
         own = [partition for partition in partitions if partition.width == width]
         fitting = [F.when(F.size(words) - width + 1 >= partition.needed, partition.ceiling) for partition in own]
-        return F.array_max(F.array(*fitting).cast("array<long>"))
+        return F.greatest(*fitting, *[F.lit(None).cast("long")] * 2)
 
-    def sketch(width: int) -> Column:
-        return F.filter(shingles(words, width, F.xxhash64), lambda value: value <= F.col(f"ceiling_{width}"))
+    def sketch(width: int) -> DataFrame:
+        starts = F.explode(F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width)))
+        value = F.explode(F.array(F.xxhash64(shingle_at(words, F.col("start"), width)))).alias("value")
+        return (
+            docs.select(*document_key(), plain_words(F.col("text")).alias("words"))
+            .withColumns({"n_words": F.size(words), "ceiling": ceiling(width)})
+            .withColumn("start", starts)
+            .select(*DOCUMENT_KEY, "n_words", "ceiling", value)
+            .where(F.col("value") <= F.col("ceiling"))
+        )
 
-    values = F.explode(F.array_distinct(F.concat(*map(sketch, widths)))).alias("value")
-    return (
-        docs.select(*document_key(), plain_words(F.col("text")).alias("words"))
-        .withColumns({"n_words": F.size(words), **{f"ceiling_{width}": ceiling(width) for width in widths}})
-        .select(*DOCUMENT_KEY, "n_words", values)
-    )
+    return reduce(DataFrame.unionByName, map(sketch, widths))
 
 
 def _candidates(sketches: DataFrame, items: DataFrame) -> DataFrame:
@@ -127,8 +134,13 @@ def _candidates(sketches: DataFrame, items: DataFrame) -> DataFrame:
         copies = index.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(INDEX_COPIES - 1))))
         dealt = sketches.withColumn("copy", F.pmod(F.hash(*DOCUMENT_KEY), F.lit(INDEX_COPIES)))
         hits = dealt.join(copies, ["value", "copy"])
-    counted = hits.where(F.col("n_words") >= F.col("needed")).groupBy(*DOCUMENT_KEY, "item", "min_hits").count()
-    return counted.where(F.col("count") >= F.col("min_hits")).select(*DOCUMENT_KEY, "item")
+    return (
+        hits.where(F.col("n_words") >= F.col("needed"))
+        .groupBy(*DOCUMENT_KEY, "item", "min_hits")
+        .agg(F.count_distinct("value").alias("n_hits"))
+        .where(F.col("n_hits") >= F.col("min_hits"))
+        .select(*DOCUMENT_KEY, "item")
+    )
 
 
 def _verify(candidates: DataFrame, docs: DataFrame, items: DataFrame, widths: list[int], n_batches: int) -> DataFrame:

@@ -99,13 +99,14 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     """One narrow row for each line that has words: where it stands, its length, its exact hash and its SimHash."""
     lines = F.posexplode(F.transform(F.split("text", "\n"), plain_words)).alias("line_no", "words")
     votes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
-    return (
+    hashed = (
         docs.select(*document_key(), "text")
         .select(*DOCUMENT_KEY, lines)
         .where(F.size("words") > 0)
         .withColumns({"n_words": F.size("words"), "words_hash": F.xxhash64("words"), "votes": votes})
-        .select(*DOCUMENT_KEY, "line_no", "n_words", "words_hash", simhash(F.col("votes")).alias("fingerprint"))
     )
+    keys = [*DOCUMENT_KEY, "line_no", "n_words", "words_hash"]
+    return simhash(hashed, keys, F.size("votes"), lambda place: F.get("votes", place)).drop("n_copies")
 
 
 def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:

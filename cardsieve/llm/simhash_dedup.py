@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardsieve.llm.batches import starts_of
 from cardsieve.llm.corpus import DOCUMENT_KEY, document_key, with_findings
 from cardsieve.llm.tiles import Forest, tiled
-from cardsieve.llm.words import bit_mask, bit_ranges, shingles, simhash
+from cardsieve.llm.words import bit_mask, bit_ranges, shingle_at, simhash
 from cardsieve.operators.graph import connected_components
 from cardsieve.operators.joins import HotKeys
 from cardsieve.sources.scratch import materialize
@@ -39,15 +39,10 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     text, words = F.coalesce("text", F.lit("")), F.col("words")
     is_ascii = F.octet_length(text) == F.length(text)
     lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
-    is_short = F.size(words).between(1, shingle_words - 1)
-    hashes = F.when(is_short, F.array(F.xxhash64(F.array_join(words, " ")))).otherwise(
-        shingles(words, shingle_words, F.xxhash64)
-    )
-    return (
-        docs.select(*document_key(), F.array_remove(F.split(lowered, _WHITE_SPACE), "").alias("words"))
-        .select(*DOCUMENT_KEY, hashes.alias("hashes"))
-        .select(*DOCUMENT_KEY, simhash(F.col("hashes")).alias("fingerprint"))
-    )
+    split = docs.select(*document_key(), F.array_remove(F.split(lowered, _WHITE_SPACE), "").alias("words"))
+    n_shingles = F.greatest(F.size(words) - shingle_words + 1, F.least(F.size(words), F.lit(1)))
+    found = simhash(split, DOCUMENT_KEY, n_shingles, lambda start: F.xxhash64(shingle_at(words, start, shingle_words)))
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies"))).select(*DOCUMENT_KEY, "fingerprint")
 
 
 def link_fingerprints(nodes: DataFrame, max_distance: int, segments: int | None = None) -> DataFrame:

@@ -3,13 +3,16 @@
 Pass arrays as plain columns: an expression would be computed again for every element that is looked at.
 """
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 _FIRST_SYMBOL, _N_SYMBOLS = 0x10000, 0x100000
+_RUN, _GUARD = 7, 1 << 31
 
 
 def plain_words(text: Column) -> Column:
@@ -17,45 +20,54 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), _BETWEEN_WORDS), "")
 
 
-def shingles(words: Column, width: int, form: Callable[[Column], Column] = lambda shingle: shingle) -> Column:
-    """The ``form`` of each run of ``width`` words, joined by spaces; none if there are fewer words."""
+def shingle_at(words: Column, start: Column, width: int) -> Column:
+    """The ``width`` words from ``start`` on, or as many as are left, joined by spaces."""
+    return F.concat_ws(" ", *[F.get(words, start + step if step else start) for step in range(width)])
 
-    def starting_at(start: Column) -> Column:
-        return form(F.concat_ws(" ", *[F.get(words, start + step if step else start) for step in range(width)]))
 
-    starts = F.sequence(F.lit(0), F.size(words) - width)
-    return F.when(F.size(words) >= width, F.transform(starts, starting_at)).otherwise(F.array())
+def shingles(words: Column, width: int) -> Column:
+    """Each run of ``width`` words; none if there are fewer words."""
+    runs = F.transform(F.sequence(F.lit(0), F.size(words) - width), lambda start: shingle_at(words, start, width))
+    return F.when(F.size(words) >= width, runs).otherwise(F.array())
 
 
-def simhash(hashes: Column) -> Column:
-    """The 64 bits that are each set in over half of ``hashes``; 0 if there are none."""
-    n_hashes = F.size(hashes)
-    return (
-        F.when(n_hashes < 1 << 8, _majority(hashes, 8))
-        .when(n_hashes < 1 << 16, _majority(hashes, 16))
-        .otherwise(_majority(hashes, 32))
-    )
-
+def simhash(rows: DataFrame, keys: Sequence[str], n_votes: Column, vote: Callable[[Column], Column]) -> DataFrame:
+    """For each of ``keys``, the ``fingerprint`` of the bits that are set in over half of its row's hashes.
 
-def _majority(hashes: Column, lane_bits: int) -> Column:
-    """Take the vote in ``lane_bits`` passes instead of 64, with several counters side by side in one long.
+    A row has ``n_votes`` hashes, and ``vote`` gives the one at a position. Rows with equal keys must have equal
+    hashes; ``n_copies`` counts them.
 
-    A counter starts at half the number of hashes, below a guard bit, and counts down. It borrows from the guard
-    exactly if over half the hashes have its bit. The sign stands in for the guard of the highest counter.
+    Spark interprets loops over arrays, but compiles aggregations. So a row is exploded into runs of seven hashes,
+    which are counted in sixteen four-bit counters per long, and those are summed in two counters per long. Both
+    steps run before the shuffle, which carries one record per row.
     """
-    ones = sum(1 << bit for bit in range(0, 64, lane_bits))
-    guards = F.lit((ones << (lane_bits - 1)) - (1 << 63))
-    start = (F.shiftright(F.size(hashes), 1) * F.lit(ones)).bitwiseOR(guards)
-
-    def with_votes(found: Column, shift: Column) -> Column:
-        def count_down(counters: Column, value: Column) -> Column:
-            return counters - F.call_function("shiftrightunsigned", value, shift).bitwiseAND(ones)
+    first, zero = F.col("first"), F.lit(0)
+    small_ones, ones = sum(1 << bit for bit in range(0, 64, 4)), 1 | 1 << 32
+    places = {f"hash_{step}": first + step for step in range(_RUN)}
+    hashes = [F.coalesce(F.when(place < n_votes, vote(place)), zero).alias(name) for name, place in places.items()]
+    counters = [
+        reduce(operator.add, [F.shiftrightunsigned(name, shift).bitwiseAND(small_ones) for name in places])
+        for shift in range(4)
+    ]
+    runs = (
+        rows.withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(n_votes - 1, F.lit(0)), F.lit(_RUN))))
+        .select(*keys, F.when(first == 0, n_votes).alias("n_votes"), *hashes)
+        .select(*keys, "n_votes", *[counter.alias(f"counters_{shift}") for shift, counter in enumerate(counters)])
+    )
+    sums = [F.sum(F.shiftrightunsigned(f"counters_{bit % 4}", bit & ~3).bitwiseAND(15 * ones)) for bit in range(32)]
+    summed = runs.groupBy(*keys).agg(
+        F.count("n_votes").alias("n_copies"),
+        F.coalesce(F.shiftright(F.sum("n_votes"), 1) * ones + _GUARD, zero).alias("halves"),
+        *[F.coalesce(total, zero).alias(f"counts_{bit}") for bit, total in enumerate(sums)],
+    )
 
-        borrowed = F.aggregate(hashes, start, count_down).bitwiseXOR(guards)
-        won = F.shiftrightunsigned(borrowed, lane_bits - 1).bitwiseAND(ones)
-        return found.bitwiseOR(F.call_function("shiftleft", won, shift))
+    def bits_won(bit: int) -> Column:
+        """Taken from half the votes, a greater count borrows from the guard bit, or from the sign."""
+        margins = (F.col("halves") - F.col(f"counts_{bit}")).bitwiseXOR(_GUARD)
+        return F.shiftrightunsigned(margins.bitwiseAND(bit_mask([31, 63])), 31 - bit)
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(lane_bits - 1)), F.lit(0).cast("long"), with_votes)
+    fingerprint = reduce(lambda found, more: found.bitwiseOR(more), map(bits_won, range(32)))
+    return summed.select(*keys, "n_copies", fingerprint.alias("fingerprint"))
 
 
 def bit_ranges(n_ranges: int) -> list[range]:
@@ -71,13 +83,15 @@ def bit_mask(bits) -> int:
 def within_word_edits(words: Column, others: Column, max_edits: Column) -> Column:
     """Whether at most ``max_edits`` insertions, deletions and replacements turn ``words`` into ``others``.
 
-    The common beginning and end cost no edit and are cut off. Of the rest, each word is spelled as one
-    character, so that the built-in Levenshtein distance counts words.
+    Often replacements alone suffice. Otherwise the common beginning and end, which cost no edit, are cut off. Of
+    the rest, each word is spelled as one character, so that the built-in Levenshtein distance counts words.
     """
 
+    def alike(first: Column, second: Column) -> Column:
+        return F.zip_with(first, second, lambda one, other: one.eqNullSafe(other))
+
     def n_alike(first: Column, second: Column) -> Column:
-        alike = F.array_append(F.zip_with(first, second, lambda one, other: one.eqNullSafe(other)), False)
-        return (F.array_position(alike, False) - 1).cast("int")
+        return (F.array_position(F.array_append(alike(first, second), False), False) - 1).cast("int")
 
     def middles(ends: Column) -> Column:
         head, tail = ends[0], F.least(ends[1], F.size(words) - ends[0], F.size(others) - ends[0])
@@ -92,7 +106,8 @@ def within_word_edits(words: Column, others: Column, max_edits: Column) -> Colum
         return is_short | (F.call_function("levenshtein", *spelled, max_edits.cast("int")) >= 0)
 
     ends = F.array(n_alike(words, others), n_alike(F.reverse(words), F.reverse(others)))
-    return once(once(ends, middles), close_enough)
+    n_replaced = F.size(F.array_remove(alike(words, others), True))
+    return (n_replaced <= max_edits) | once(once(ends, middles), close_enough)
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:

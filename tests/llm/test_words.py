@@ -9,15 +9,16 @@ from tests.llm.test_line_dedup import word_edits
 
 def test_the_vote_is_exact_at_the_limits_of_each_counter_width(spark):
     chance = random.Random(1)
-    sizes = (0, 1, 2, 3, 127, 128, 254, 255, 256, 257, 1_000)
+    sizes = (0, 1, 2, 3, 6, 7, 8, 127, 128, 254, 255, 256, 257, 1_000)
     lists = [[chance.getrandbits(64) - (1 << 63) for _ in range(size)] for size in sizes]
     expected = [majority(hashes) for hashes in lists]
     for size in (254, 255, 256, 65_534, 65_535, 65_536):
         for n_set in (0, size // 2, size // 2 + 1, size):
             lists.append([-1] * n_set + [0] * (size - n_set))
             expected.append(2**64 - 1 if 2 * n_set > size else 0)
-    table = spark.createDataFrame([(hashes,) for hashes in lists], "hashes array<long>")
-    assert [value % 2**64 for (value,) in table.select(simhash(F.col("hashes"))).collect()] == expected
+    table = spark.createDataFrame(list(enumerate(lists)), "key int, hashes array<long>")
+    found = simhash(table, ["key"], F.size("hashes"), lambda place: F.get("hashes", place))
+    assert [row.fingerprint % 2**64 for row in sorted(found.collect())] == expected
 
 
 def test_shingles_ignore_case_spacing_and_punctuation(spark):
