@@ -13,6 +13,8 @@ from cardsieve.sources.scratch import materialize
 
 # Contraction hands over to a single task once no more than this many edges, 3 MB, are left.
 MAX_EDGES_IN_ONE_TASK = 200_000
+# Under one hash a star of any size is gone in two steps; a new hash for each step would only halve it.
+STEPS_PER_HASH = 4
 STEPS_PER_CHECKPOINT = 5
 
 
@@ -21,7 +23,7 @@ def connected_components(edges: DataFrame, contract_fully: bool = False) -> Data
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020):
     every node joins whichever of itself and its neighbours has the least hash, and the step is repeated on
-    the smaller graph with another hash. The graph never grows, and the expected number of steps is
+    the smaller graph, now and then with another hash. It never grows, and the expected number of steps is
     logarithmic even for one long chain. Each step is stored, so a lost executor costs at most one.
 
     The label is one of the component's nodes. With ``contract_fully`` the steps go on until no edge is left,
@@ -31,7 +33,7 @@ def connected_components(edges: DataFrame, contract_fully: bool = False) -> Data
     edges = materialize(_simple_graph(edges), "edges")
     n_edges = edges.count()
     while n_edges > (MAX_EDGES_IN_ONE_TASK if steps and not contract_fully else 0):
-        leaders = materialize(_choose_leaders(edges, seed=len(steps)), "leaders")
+        leaders = materialize(_choose_leaders(edges, seed=len(steps) // STEPS_PER_HASH), "leaders")
         hubs = HotKeys.from_sizes(leaders, ["node"], "degree", n_rows=n_edges)
         edges = materialize(_contract(edges, broadcast_if_small(leaders, 2 * n_edges), hubs), "edges")
         n_edges = edges.count()
