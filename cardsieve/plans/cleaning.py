@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.jobs.research_copy import Vault
 from cardsieve.jobs.transaction_store import TransactionStore, split_into_loads
 from cardsieve.operators import audit, cleaning
-from cardsieve.sources.scratch import new_path
-from cardsieve.sources.tables import read_transactions, save_table
+from cardsieve.sources.scratch import new_path, scratch_path, scratch_scope
+from cardsieve.sources.tables import read_transactions, save_table, write_table
 
 
 def drop_full_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +56,13 @@ def upsert_transaction_store(
 
 
 def research_copy(spark: SparkSession, data_dir: str, vault: str | None = None) -> DataFrame:
-    """All raw rows with stand-ins for the customers, so that models can be developed without their real ids."""
-    return Vault(spark, vault or new_path(spark, "vault")).pseudonymize(read_transactions(spark, data_dir))
+    """All raw rows with stand-ins for the customers, so that models can be developed without their real ids.
+
+    Without a ``vault`` to keep it in, the pairing of ids and stand-ins is destroyed as soon as the copy is made.
+    """
+    rows = read_transactions(spark, data_dir)
+    if vault:
+        return Vault(spark, vault).pseudonymize(rows)
+    copy = scratch_path(spark, "research-copy")
+    with scratch_scope(spark):
+        return write_table(Vault(spark, scratch_path(spark, "vault")).pseudonymize(rows), copy)

@@ -8,6 +8,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +40,10 @@ class Folder:
         """The full path of ``name``."""
         return f"{self.path}/{name}"
 
+    def uri_of(self, name: str) -> str:
+        """The full path of ``name`` with percent-encoding."""
+        return self._locate(name).toUri().toString()
+
     def child(self, name: str) -> "Folder":
         """The subfolder ``name``."""
         return Folder(self.spark, self.path_of(name))
@@ -51,6 +56,17 @@ class Folder:
         """Whether ``name`` exists and is no folder."""
         return self._fs.isFile(self._locate(name))
 
+    def can_open(self, name: str) -> bool:
+        """Whether Spark can read ``name``. Hadoop trips over a colon in a local file's name, or beside a glob sign."""
+        if ":" not in name:
+            return True
+        try:
+            if self.has_file(name):
+                self._fs.open(self._locate(name)).close()
+        except IllegalArgumentException:
+            return False
+        return self.path_of(name) == escape_glob(self.path_of(name))
+
     def entries(self) -> list[Entry]:
         """What lies directly in the folder, in order of name."""
         if not self.exists():
@@ -71,6 +87,7 @@ class Folder:
         """Give a file or folder a name that is not taken yet."""
         if self.exists(new_name):
             raise FileExistsError(self.path_of(new_name))
+        self._fs.mkdirs(self._locate(new_name).getParent())
         if not self._fs.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"could not rename {self.path_of(name)} to {new_name}")
 
@@ -117,6 +134,11 @@ class TemporaryFolder(Folder):
         """Delete the folder and what was written to it."""
         self._fs.delete(self._locate(""), True)
 
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it deleted when the Spark application ends."""
+        self._fs.mkdirs(self._locate(""))
+        self._fs.deleteOnExit(self._locate(""))
+
     def __enter__(self) -> "TemporaryFolder":
         return self
 

@@ -14,6 +14,7 @@ from cardsieve.sources.filesystem import TemporaryFolder
 from cardsieve.sources.tables import write_table
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[str, TemporaryFolder] = {}
 
 # For rows that are read twice, compressing costs more than it saves. Adaptive execution sizes their partitions.
 _CACHE_SETTINGS = {
@@ -36,8 +37,16 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there is removed when the application ends."""
+    return _application_folder(spark, shared_root(spark)).path_of(f"{label}-{uuid.uuid4().hex}")
+
+
+def _application_folder(spark: SparkSession, root: str) -> TemporaryFolder:
+    if root not in _application_folders:
+        folder = TemporaryFolder(spark, root, "application")
+        folder.remove_at_exit()
+        _application_folders[root] = folder
+    return _application_folders[root]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -60,7 +69,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends.
 
     Results that were built inside must be written or collected inside. Outside any scope the tables
-    stay, like Spark's own checkpoints, because a lazy result may still need them.
+    stay until the application ends, because a lazy result may still need them.
     """
     with TemporaryFolder(spark, shared_root(spark), "scratch") as folder:
         token = _scope.set(folder)

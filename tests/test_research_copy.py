@@ -1,8 +1,12 @@
 """Stand-ins for customers."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 from cardsieve.jobs.research_copy import Vault
 from cardsieve.models.features import feature_table
 from cardsieve.plans.cleaning import research_copy
+from cardsieve.sources.scratch import shared_root
 from cardsieve.sources.tables import read_transactions
 from tests.builders import payment, transactions
 from tests.compare import assert_same_rows
@@ -21,3 +25,8 @@ def test_a_model_sees_the_same_features_in_the_copy(spark, data_root):
     tables = str(data_root / "sf0.001")
     original, copy = feature_table(read_transactions(spark, tables)), feature_table(research_copy(spark, tables))
     assert_same_rows(copy.drop("customer_id"), original.drop("customer_id"))
+
+
+def test_no_vault_is_left_in_the_shared_folder(spark, awkward_dir):
+    assert research_copy(spark, awkward_dir).count() > 0
+    assert not list(Path(urlparse(shared_root(spark)).path).rglob("vault-*"))
