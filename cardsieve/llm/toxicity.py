@@ -4,8 +4,9 @@ Each category's logistic model sees the words of a text and the probabilities of
 Pfahringer, Holmes and Frank, "Classifier chains for multi-label classification", 2011). In training, those
 probabilities come from models that did not see the row, so a later model trusts them no more than they deserve.
 
-A word can only count towards a category, never against it. An offence is therefore not hidden by the harmless
-text around it.
+A word can only count towards a category, never against it. Long texts gather weak hints by chance, so length
+counts against them, but only up to the lengths that are common in training. An offence is therefore not hidden by
+any amount of harmless text around it.
 """
 
 from collections.abc import Sequence
@@ -24,6 +25,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 MAX_TERMS = 5_000
 
 _MIN_Z_SCORE = 5.0
+_SHORT_TEXT_TERMS = 50
 _WORD_PENALTY, _RIDGE_PENALTY = 0.3, 0.05
 _STEPS, _LEARNING_RATE = 150, 0.3
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -31,17 +33,18 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 
 @dataclass(frozen=True)
 class Link:
-    """One category's model: weights for a few hashed ``terms``, and for 1 and the earlier probabilities."""
+    """One category's model: weights for a few hashed ``terms``, and for 1, length and the earlier probabilities."""
 
     terms: np.ndarray
     term_weights: np.ndarray
     chain_weights: np.ndarray
+    common_lengths: np.ndarray
 
     def probabilities(self, terms: np.ndarray, rows: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """For texts given as ``terms`` with their ``rows``, and the [text, category] probabilities so far."""
+        dense = _dense_inputs(_lengths(rows, len(earlier)), self.common_lengths, earlier)
         slots, rows = _look_up(self.terms, terms, rows)
-        evidence = np.bincount(rows, self.term_weights[slots], len(earlier))
-        return _sigmoid(evidence + self.chain_weights[0] + earlier @ self.chain_weights[1:])
+        return _sigmoid(np.bincount(rows, self.term_weights[slots], len(earlier)) + dense @ self.chain_weights)
 
 
 @dataclass(frozen=True)
@@ -190,6 +193,16 @@ def _look_up(known: np.ndarray, terms: np.ndarray, rows: np.ndarray) -> tuple[np
     return np.searchsorted(known, terms[is_known]), rows[is_known].astype(np.intp)
 
 
+def _lengths(rows: np.ndarray, n_texts: int) -> np.ndarray:
+    """The number of each text's terms, on a log scale that does not spread out the very short ones."""
+    return np.log(np.diff(np.searchsorted(rows, np.arange(n_texts + 1, dtype=rows.dtype))) + _SHORT_TEXT_TERMS)
+
+
+def _dense_inputs(lengths: np.ndarray, common: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    shortest, middle, longest = common
+    return np.column_stack([np.ones(len(lengths)), np.clip(lengths, shortest, longest) - middle, earlier])
+
+
 def _telling_terms(terms: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The terms that are clearly more frequent in positive texts, and the log of how much more."""
     n_positive, n_negative = (target == 1).sum(), (target == 0).sum()
@@ -208,18 +221,21 @@ def _fit_link(terms: np.ndarray, rows: np.ndarray, earlier: np.ndarray, target:
     """Penalised logistic regression on the rows whose ``target`` is not -1, by projected Adam steps.
 
     A term pays for its weight in inverse proportion to its lift, which favours the words that set a category apart
-    over those that merely come along with them. Rare positives together weigh as much as the negatives.
+    over those that merely come along with them. The rarer positives are, the more each of them weighs.
     """
     known, lift = _telling_terms(terms, rows, target)
+    lengths = _lengths(rows, len(target))
+    common_lengths = np.quantile(lengths, [0.01, 0.5, 0.99]) if len(target) else np.zeros(3)
+    dense = _dense_inputs(lengths, common_lengths, earlier)
     slots, rows = _look_up(known, terms, rows)
-    dense = np.column_stack([np.ones(len(target)), earlier])
     weights = np.zeros(len(known) + dense.shape[1])
     term_weights, chain_weights = weights[: len(known)], weights[len(known) :]
     chain_weights[0] = np.log(((target == 1).sum() + 1e-6) / ((target == 0).sum() + 1))
     if not (target == 1).any():
-        return Link(known, term_weights, chain_weights)
+        return Link(known, term_weights, chain_weights, common_lengths)
 
-    importance = np.select([target == 1, target == 0], [max(1.0, (target == 0).sum() / (target == 1).sum()), 1.0])
+    rarity = max(1.0, (target == 0).sum() / (target == 1).sum())
+    importance = np.select([target == 1, target == 0], [np.sqrt(rarity), 1.0])
     momentum, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
         logits = np.bincount(rows, term_weights[slots], len(target)) + dense @ chain_weights
@@ -229,7 +245,7 @@ def _fit_link(terms: np.ndarray, rows: np.ndarray, earlier: np.ndarray, target:
         momentum, spread = 0.8 * momentum + 0.2 * gradient, 0.9 * spread + 0.1 * np.square(gradient)
         weights -= _LEARNING_RATE * (1 - step / _STEPS) * momentum / (np.sqrt(spread) + 1e-9)
         np.maximum(term_weights, 0, out=term_weights)
-    return Link(known[term_weights > 0], term_weights[term_weights > 0], chain_weights)
+    return Link(known[term_weights > 0], term_weights[term_weights > 0], chain_weights, common_lengths)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

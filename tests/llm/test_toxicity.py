@@ -45,7 +45,7 @@ def test_every_category_is_predicted_on_unseen_texts(spark, chain):
 
 
 def test_a_later_category_draws_on_the_earlier_ones(chain):
-    assert (chain.links[2].chain_weights[1:] > 2).all()
+    assert (chain.links[2].chain_weights[2:] > 2).all()
 
 
 def test_later_models_learn_from_out_of_fold_probabilities(spark, monkeypatch):
