@@ -67,7 +67,7 @@ class SegmentEncoder:
 
     ``may_cut`` gets the code points before and after each position, and tells where the tokens on either side
     cannot depend on the other. ``encode`` gives the ids of each segment as the bytes of ``id_type`` integers.
-    Remembered segments are forgotten when they outgrow :data:`MAX_REMEMBERED_BYTES`.
+    Beyond :data:`MAX_REMEMBERED_BYTES` the newest segments are forgotten, since frequent ones turn up early.
     """
 
     def __init__(
@@ -99,7 +99,8 @@ class SegmentEncoder:
 
     def _look_up(self, segments: list[str]) -> list[bytes]:
         if self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+            while self._known_bytes > MAX_REMEMBERED_BYTES * 3 // 4:
+                self._known_bytes -= _BYTES_PER_ENTRY + sum(map(len, self._known.popitem()))
         found = list(map(self._known.get, segments))
         missing = [place for place, ids in enumerate(found) if ids is None]
         for place, ids in zip(missing, self._encode([segments[place] for place in missing])):

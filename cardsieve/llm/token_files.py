@@ -14,7 +14,6 @@ lost executor leaves behind is never read.
 import math
 import os
 import re
-import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -40,7 +39,7 @@ TEXT_BYTES_PER_PART = 128 << 20
 TOKENS_PER_BATCH = 1 << 20
 
 _PART_SCHEMA = "part int, name string, id_bytes int, n_docs long, n_without_id long, n_tokens long"
-_SEGMENTS_AT_ONCE = 4_096
+_SEGMENTS_AT_ONCE = 256
 _PROBE_TEXT = "It's a test,  isn't it?\nYes. Café 12,5 -- e.g. <b> \n\n done.\n"
 
 
@@ -122,14 +121,28 @@ def _encoder(tokenizer: Tokenizer, id_type: np.dtype, by_word: bool) -> SegmentE
         after_letter = (before >= ord("a")) & (before <= ord("z"))
         return by_word & ((after == SPACE) & is_visible.take(before, mode="clip") | is_stop & after_letter)
 
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    vocabulary = tokenizer.get_vocab()
+    closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    closes_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, id_type) for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_run(segments: list[str]) -> list[bytes]:
+        """Where the tokens show the ends of words, plain words are encoded as one text, which is much cheaper."""
+        words = [segment for segment in segments if suffix and by_word and segment[0] == " " and segment[1:].isalpha()]
+        (ids,) = ids_of(["".join(words)])
+        ends, data = ((np.flatnonzero(closes_word[ids]) + 1) * ids.itemsize).tolist(), ids.tobytes()
+        spans = zip(words, [0, *ends], ends) if len(ends) == len(words) else ()
+        known = {word: data[start:end] for word, start, end in spans}
+        others = [segment for segment in segments if segment not in known]
+        known.update(zip(others, map(np.ndarray.tobytes, ids_of(others))))
+        return [known[segment] for segment in segments]
+
     def encode(segments: list[str]) -> list[bytes]:
-        return [
-            struct.pack(f"<{len(encoding)}{id_type.char}", *encoding.ids)
-            for start in range(0, len(segments), _SEGMENTS_AT_ONCE)
-            for encoding in tokenizer.encode_batch_fast(
-                segments[start : start + _SEGMENTS_AT_ONCE], add_special_tokens=False
-            )
-        ]
+        runs = (segments[start : start + _SEGMENTS_AT_ONCE] for start in range(0, len(segments), _SEGMENTS_AT_ONCE))
+        return list(chain.from_iterable(map(encode_run, runs)))
 
     return SegmentEncoder(ends_word, encode, id_type)
 
