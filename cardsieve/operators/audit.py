@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions import rules
 from cardsieve.functions.aggregates import share_of_all, total, total_if
 from cardsieve.functions.rules import DUPLICATE_STAGE, RULES, Rule
-from cardsieve.operators.joins import HotKeys
+from cardsieve.operators.joins import HotKeys, sieve
 from cardsieve.operators.parsing import parse_all_lines, parse_lines
 from cardsieve.schema import TRANSACTION_COLUMNS
 from cardsieve.sources.scratch import materialize
@@ -128,35 +128,35 @@ def removed_lines(lines: DataFrame) -> DataFrame:
     """Every numbered line that cleaning removes, with the stage and, for a copy, the line that it repeats.
 
     The first line of each repeated row is found by aggregation and joined back, because a window over
-    the copies would put them all in one task.
+    the copies would put them all in one task. All this is decided on the parsed rows alone. Only the
+    texts of removed lines are fetched, and a sieve keeps the others out of that join.
     """
-    parsed = parse_lines(lines).select(
-        "source_file",
-        "line_no",
-        "line_text",
-        F.struct(*TRANSACTION_COLUMNS).alias("row"),
-        rules.first_broken_rule().alias("broken_rule"),
-    )
-    keys = ["row", "source_file"]
+    place, keys = ["source_file", "line_no"], ["row", "source_file"]
+    row, broken_rule = F.struct(*TRANSACTION_COLUMNS).alias("row"), rules.first_broken_rule().alias("broken_rule")
+    parsed = materialize(parse_lines(lines).select(*place, row, broken_rule), "parsed-rows")
     repeated = materialize(
         parsed.groupBy(*keys)
         .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1),
         "repeated-rows",
     )
-    is_copy = F.col("line_no") > F.col("first_line_no")
-    return (
+    copies = (
         HotKeys.from_sizes(repeated, keys, "copies")
-        .join(parsed, repeated, spread_by="line_no", how="left")
-        .select(
-            "source_file",
-            "line_no",
-            "line_text",
-            F.when(is_copy, DUPLICATE_STAGE).otherwise(F.col("broken_rule")).alias("stage"),
-            F.when(is_copy, F.col("first_line_no")).alias("duplicate_of"),
-        )
-        .where(F.col("stage").isNotNull())
+        .join(sieve(parsed, repeated.select(keys)), repeated, spread_by="line_no")
+        .where(F.col("line_no") > F.col("first_line_no"))
+        .select(*place, "first_line_no")
+    )
+    duplicate_of = F.min("first_line_no")
+    stage = F.when(duplicate_of.isNotNull(), DUPLICATE_STAGE).otherwise(F.min("broken_rule"))
+    removed = materialize(
+        parsed.where(F.col("broken_rule").isNotNull())
+        .select(*place, "broken_rule")
+        .unionByName(copies, allowMissingColumns=True)
+        .groupBy(place)
+        .agg(stage.alias("stage"), duplicate_of.alias("duplicate_of")),
+        "removed-lines",
     )
+    return sieve(lines, removed.select(place)).join(removed, place).select(*place, "line_text", "stage", "duplicate_of")
 
 
 def stored_totals(funnels: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.aggregates import total, total_if
 from cardsieve.functions.rules import finite_amount
-from cardsieve.operators.audit import tally_rows
-from cardsieve.operators.joins import HotKeys
+from cardsieve.operators.joins import HotKeys, broadcast_if_small
 from cardsieve.schema import LABEL_COLUMNS, TRANSACTION_COLUMNS
 from cardsieve.sources.scratch import materialize
 
@@ -17,21 +16,34 @@ _GROUP_BITS = (26, 46)
 
 
 def id_uniqueness(rows: DataFrame) -> DataFrame:
-    """Per file, how many ids repeat before and after full duplicates are dropped."""
-    per_id = (
-        tally_rows(rows)
-        .groupBy("tx_id", "source_file")
-        .agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
+    """Per file, how many ids repeat before and after full duplicates are dropped.
+
+    Only ids go through the large shuffle. Whole rows are compared where an id repeats or is missing.
+    """
+    keys, copies, has_id = ["id", "source_file"], F.col("copies"), F.col("id.tx_id").isNotNull()
+    keyed = rows.withColumn("id", F.struct("tx_id"))
+    # The ids that occur once in a file are summed up in one row, whose id is null.
+    tallies = materialize(
+        rows.groupBy("tx_id", "source_file")
+        .agg(F.count("*").alias("copies"))
+        .groupBy(F.when((copies > 1) | F.col("tx_id").isNull(), F.struct("tx_id")).alias("id"), "source_file")
+        .agg(F.sum(copies).alias("copies"), F.count("tx_id").alias("n_ids")),
+        "id-tallies",
     )
-    has_id = F.col("tx_id").isNotNull()
+    doubtful = tallies.where(F.col("id").isNotNull())
+    wanted = broadcast_if_small(doubtful.select(keys), doubtful.count())
+    dealt = keyed.withColumn("task", F.spark_partition_id())
+    compared = HotKeys.from_sizes(doubtful, keys, "copies").join(dealt, wanted, spread_by="task").drop("task")
+    versions = compared.distinct().groupBy(keys).agg(F.count("*").alias("versions"))
     return (
-        per_id.groupBy("source_file")
+        tallies.unionByName(versions, allowMissingColumns=True)
+        .groupBy("source_file")
         .agg(
-            F.sum("copies").alias("n_rows"),
-            total_if(~has_id, "copies").alias("n_null_ids"),
-            F.count("tx_id").alias("n_ids"),
-            F.sum("versions").alias("n_distinct_rows"),
-            F.count_if(has_id & (F.col("copies") > 1)).alias("repeated_before"),
+            F.sum(copies).alias("n_rows"),
+            total_if(F.col("id").isNotNull() & ~has_id, "copies").alias("n_null_ids"),
+            F.sum("n_ids").alias("n_ids"),
+            (total_if(F.col("id").isNull(), "copies") + total("versions")).alias("n_distinct_rows"),
+            F.count_if(has_id & (copies > 1)).alias("repeated_before"),
             F.count_if(has_id & (F.col("versions") > 1)).alias("repeated_after"),
         )
         .withColumn("is_unique", F.col("repeated_after") == 0)
@@ -111,7 +123,8 @@ def shared_rows_between_files(rows: DataFrame) -> DataFrame:
     """The pairs of files that hold equal rows, with the number and the money of those rows.
 
     Rows are counted by the set of files that hold them. Only those few sets, never the rows, are taken
-    apart into pairs; pairing each file with itself as well gives its own row count along the way.
+    apart into pairs; pairing each file with itself as well gives its own row count along the way. A set
+    is dealt out by its files first, so no task forms all of its pairs.
     """
     file_sets = (
         rows.groupBy(*TRANSACTION_COLUMNS)
@@ -121,6 +134,7 @@ def shared_rows_between_files(rows: DataFrame) -> DataFrame:
     )
     pairs = (
         file_sets.select("*", F.posexplode("files").alias("place", "file_b"))
+        .repartition("file_b")
         .withColumn("file_a", F.explode(F.slice("files", 1, F.col("place") + 1)))
         .groupBy("file_a", "file_b")
         .agg(F.sum("n_rows").alias("n_shared"), F.sum("amount").alias("shared_amount"))

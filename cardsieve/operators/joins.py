@@ -11,6 +11,7 @@ MAX_HOT_KEYS = 10_000
 MAX_LISTED_VALUES = 1_000
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_FINGERPRINTS = 1_000_000
+SIEVE_WORDS = 1 << 22
 
 # A group's size is estimated from about this many of its rows, or more.
 _ROWS_PER_ESTIMATE = 100
@@ -54,9 +55,9 @@ class HotKeys:
         return cls(tuple(keys), sizes.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None)
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find them in ``rows``."""
-        return cls.from_sizes(estimate_sizes(rows, keys, ROWS_PER_PIECE), keys, "size")
+    def of(cls, rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> "HotKeys":
+        """Find them in ``rows``, unless those are known to be only a few, ``n_rows``."""
+        return cls.from_sizes(estimate_sizes(rows, keys, ROWS_PER_PIECE), keys, "size", n_rows)
 
     def renamed(self, *keys: str) -> "HotKeys":
         """The same hot keys under other column names."""
@@ -109,3 +110,18 @@ def prefilter(rows: DataFrame, wanted: DataFrame, max_wanted: int) -> DataFrame:
     fingerprint = F.xxhash64(*wanted.columns)
     fingerprints = F.broadcast(wanted.select(fingerprint.alias("wanted")))
     return rows.join(fingerprints, fingerprint == F.col("wanted"), "left_semi")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Like :func:`prefilter` for any number of ``wanted`` rows, with a Bloom filter of at most ``SIEVE_WORDS`` longs.
+
+    With ten million wanted rows, about one other row in a hundred passes.
+    """
+    fingerprint = F.xxhash64(*wanted.columns)
+    word = F.pmod(F.shiftright(fingerprint, 12), F.lit(SIEVE_WORDS))
+    places = [F.shiftright(fingerprint, shift).bitwiseAND(63).cast("int") for shift in (0, 6)]
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = one.bitwiseOR(other)
+    words = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")

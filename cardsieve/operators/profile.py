@@ -81,12 +81,16 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 def most_and_least_frequent(counts: DataFrame, top: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``top`` values on both ends of :func:`value_counts`, numbered by ``place``; ties go to the smaller.
 
-    Spark applies a limit of up to 1,000 on ``row_number`` in each task before it shuffles, so no window sees
-    more than ``top`` rows per task and group. Of equally frequent values only the smallest can be listed on
-    either side; choosing them first shrinks the table before it is ranked twice.
+    Of equally frequent values only the smallest can be listed on either side; choosing them first shrinks the
+    table before it is ranked twice. Spark applies a small limit on ``row_number`` in each task before it
+    shuffles. For a larger one the values are ranked inside hash buckets first, so either way no window sees
+    more than ``top`` rows per task and group.
     """
-    value = ["int_value", "amount_value"]
-    equally_frequent = Window.partitionBy("n_rows", "column_name", *by).orderBy(*value)
+    value, settings = ["int_value", "amount_value"], counts.sparkSession.conf
+    group = [F.col(name) for name in ("n_rows", "column_name", *by)]
+    if top > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        group.append(F.pmod(F.xxhash64(*value), F.lit(int(settings.get("spark.sql.shuffle.partitions")))))
+    equally_frequent = Window.partitionBy(*group).orderBy(*value)
     contenders = counts.withColumn("place", F.row_number().over(equally_frequent)).where(F.col("place") <= top)
     rarity = F.when(F.col("side") == "most", -F.col("n_rows")).otherwise(F.col("n_rows"))
     ranking = Window.partitionBy(*by, "column_name", "side").orderBy(rarity, *value)

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cardsieve.cli import PLANS
+from cardsieve.operators.audit import removed_lines
 from cardsieve.operators.cleaning import clean
-from cardsieve.sources.tables import read_transactions
+from cardsieve.sources.tables import read_lines, read_transactions
+from tests.compare import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -73,6 +75,18 @@ def test_top_values_are_limited_before_they_are_shuffled(spark, sample_dir):
     assert "WindowGroupLimit Exchange" in " ".join(operators_of(PLANS["frequent_and_rare_values"](spark, sample_dir)))
 
 
+def test_a_long_list_of_top_values_is_ranked_in_buckets_first(spark, sample_dir):
+    long_list = PLANS["frequent_and_rare_values"](spark, sample_dir, top=2_000)
+    assert re.search(r"hashpartitioning\(n_rows#\d+L, column_name#\d+, _w", plan_of(long_list))
+    assert_same_rows(long_list.where("place <= 10"), PLANS["frequent_and_rare_values"](spark, sample_dir))
+
+
+def test_the_texts_of_kept_lines_are_sieved_out_before_any_shuffle(spark, sample_dir):
+    operators = operators_of(removed_lines(read_lines(spark, sample_dir)))
+    assert "BroadcastExchange BroadcastHashJoin Exchange" in " ".join(operators)
+    assert operators[:3] == ["Scan", "Filter", "Scan"]
+
+
 @pytest.mark.parametrize(
     "name", ["compare_stored_models", "threshold_sweep", "cross_file_duplicates", "daily_volume", "zero_amount_retries"]
 )
