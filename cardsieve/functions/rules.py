@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Far busier than any other terminal; it probably stands for "terminal unknown".
 PLACEHOLDER_TERMINAL = 0
+# The value of tx_fraud_scenario for frauds that stem from a terminal.
+COMPROMISED_TERMINAL = 2
 
 
 def is_finite(value: Column) -> Column:

@@ -15,6 +15,7 @@ from cardsieve.functions.metrics import DEFAULT_LIMITS, OUTCOMES, Limits
 from cardsieve.functions.rules import is_fraud, is_labelled
 from cardsieve.functions.times import day_of, month_of
 from cardsieve.operators.ordering import days_back, fill_calendar
+from cardsieve.sources.scratch import materialize
 
 LABEL_WEIGHTS = ("n_fraud", "n_legitimate", "fraud_amount")
 
@@ -50,7 +51,7 @@ def decided_payments(settled: DataFrame, verdicts: DataFrame) -> DataFrame:
     Ids rise with time, so the log's range of ids, pushed into the scan, skips the history from before the log.
     """
     first_id, last_id = verdicts.agg(F.min("tx_id"), F.max("tx_id")).first()
-    latest = latest_verdicts(verdicts, ["model_version", "score", "blocked"]).fillna({"blocked": False})
+    latest = latest_verdicts(verdicts, ["model_version", "score", "blocked", "received_at"]).fillna({"blocked": False})
     return with_label_weights(settled).where(F.col("tx_id").between(first_id, last_id)).join(latest, "tx_id")
 
 
@@ -164,3 +165,41 @@ def churn_by_false_block(settled: DataFrame, verdicts: DataFrame) -> DataFrame:
         .select("tx_month", "falsely_blocked", "n_customers", "n_churned")
         .withColumn("churn_rate", F.col("n_churned") / F.col("n_customers"))
     )
+
+
+def compare_rollouts(decided: DataFrame, z_score: float = 1.96) -> DataFrame:
+    """For each two model versions that served side by side, their F1 on the shared days and who did better.
+
+    The old version is the one that served first. The ``outcome`` is 'unclear' unless the new one's F1 lies
+    more than ``z_score`` standard errors away. Versions are paired on their daily counts, never on payments.
+    """
+    days = count_outcomes(decided, "model_version", day_of("received_at").alias("day")).select(
+        "day",
+        F.struct(F.min("day").over(Window.partitionBy("model_version")).alias("since"), "model_version").alias("rank"),
+        metrics.decision_count().alias("n"),
+        "tp",
+        (F.col("fp") + F.col("fn")).alias("errors"),
+    )
+
+    def figures(side: str) -> list[Column]:
+        tp, errors = F.sum(f"{side}.tp").cast("double"), F.sum(f"{side}.errors").cast("double")
+        return [
+            F.sum(f"{side}.n").alias(f"n_{side}"),
+            F.try_divide(2 * tp, 2 * tp + errors).alias(f"f1_{side}"),
+            F.try_divide(4 * tp * errors * (tp + errors), (2 * tp + errors) ** 4).alias(f"variance_{side}"),
+        ]
+
+    days = materialize(days, "version-days")
+    names = [F.col(f"{side}.rank.model_version").alias(f"{side}_version") for side in ("old", "new")]
+    pairs = (
+        days.alias("old")
+        .join(days.alias("new"), "day")
+        .where(F.col("old.rank") < F.col("new.rank"))
+        .groupBy(names)
+        .agg(F.count("*").alias("n_days"), *figures("old"), *figures("new"))
+    )
+    error, gain = F.sqrt(F.col("variance_old") + F.col("variance_new")), F.col("f1_new") - F.col("f1_old")
+    is_clear = (F.col("variance_old") > 0) & (F.col("variance_new") > 0) & (F.abs(gain) > z_score * error)
+    outcome = F.when(is_clear & (gain > 0), "better").when(is_clear, "worse").otherwise("unclear")
+    counts = ["old_version", "new_version", "n_days", "n_old", "n_new", "f1_old", "f1_new"]
+    return pairs.select(*counts, error.alias("std_error"), outcome.alias("outcome"))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.aggregates import share_if
-from cardsieve.functions.rules import is_fraud
-from cardsieve.functions.times import day_of, seconds_between
+from cardsieve.functions.aggregates import share_if, total_if
+from cardsieve.functions.rules import COMPROMISED_TERMINAL, has_real_terminal, is_fraud
+from cardsieve.functions.times import SECONDS_PER_HOUR, day_of, floor_time, seconds_between
+from cardsieve.operators.joins import HotKeys
 from cardsieve.sources.scratch import materialize
 
 
@@ -86,3 +87,35 @@ def longest_silences(rows: DataFrame) -> DataFrame:
         silence.alias("silence_seconds"),
         (silence * F.col("n_gaps") / F.col("span_seconds")).alias("times_usual"),
     )
+
+
+def exposed_customers(payments: DataFrame, gap_hours: int) -> DataFrame:
+    """For each spell in which a real terminal was compromised, every customer who paid there meanwhile.
+
+    A hit is a fraud of that scenario, and a spell runs from hit to hit while they lie at most ``gap_hours``
+    apart. Time is cut into slots of that length. Each slot that a spell touches holds one of its hits, so hits
+    are ordered slot by slot, and a payment finds its spell by its slot. Pass a stored table: it is read twice.
+    """
+    is_hit = (is_fraud() & (F.col("tx_fraud_scenario") == COMPROMISED_TERMINAL)).eqNullSafe(True)
+    gap, time, keys = gap_hours * SECONDS_PER_HOUR, F.col("tx_datetime"), ["terminal_id", "slot"]
+    slotted = payments.where(has_real_terminal()).withColumn("slot", floor_time(time, f"{gap} seconds"))
+    in_order, in_spell = Window.partitionBy("terminal_id").orderBy("slot"), Window.partitionBy("terminal_id", "spell")
+    spells = (
+        slotted.where(is_hit)
+        .groupBy(keys)
+        .agg(F.min(time).alias("first_hit"), F.max(time).alias("last_hit"))
+        .withColumn("after_pause", seconds_between(F.lag("last_hit").over(in_order), F.col("first_hit")) > gap)
+        .withColumn("spell", F.count_if("after_pause").over(in_order))
+        .withColumns({"spell_start": F.min("first_hit").over(in_spell), "spell_end": F.max("last_hit").over(in_spell)})
+    )
+    return (
+        HotKeys.of(slotted, keys)
+        .join(slotted, spells, spread_by="tx_id")
+        .where(time.between(F.col("spell_start"), F.col("spell_end")))
+        .groupBy("terminal_id", "spell_start", "spell_end", "customer_id")
+        .agg(
+            F.count("*").alias("n_payments"),
+            F.count_if(is_hit).alias("n_hits"),
+            total_if(is_hit, "tx_amount").alias("hit_amount"),
+        )
+    )

@@ -1,13 +1,13 @@
 """Checks of the time columns, and volume and load over time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.aggregates import share_if, total_if
 from cardsieve.functions.metrics import PLANNED_MEAN_RATE, PLANNED_PEAK_RATE
 from cardsieve.functions.names import date_in_name
 from cardsieve.functions.rules import PLACEHOLDER_TERMINAL, finite_amount, is_fraud
-from cardsieve.functions.times import SECONDS_PER_DAY, day_of, floor_time, seconds
+from cardsieve.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, day_of, epoch_micros, floor_time, seconds
 from cardsieve.operators.ordering import fill_calendar
 from cardsieve.sources.scratch import materialize
 
@@ -116,17 +116,57 @@ def volume_by_day(rows: DataFrame) -> DataFrame:
     return fill_calendar(daily, "tx_day").fillna(0, ["n_rows", "n_customers", "total_amount"])
 
 
+def _rate_per_second(rows: DataFrame) -> DataFrame:
+    timed = rows.select(floor_time(F.col("tx_datetime"), "1 second").alias("second"))
+    return timed.groupBy("second").agg(F.count("*").alias("rate"))
+
+
 def load_by_day(rows: DataFrame, rates: tuple[int, ...] = (PLANNED_MEAN_RATE, PLANNED_PEAK_RATE)) -> DataFrame:
     """Each day's mean and peak rows per second, and how many of its seconds exceed each of ``rates``."""
-    per_second = (
-        rows.select(floor_time(F.col("tx_datetime"), "1 second").alias("second"))
-        .groupBy("second")
-        .agg(F.count("*").alias("rate"))
-    )
-    return per_second.groupBy(day_of("second").alias("tx_day")).agg(
+    return _rate_per_second(rows).groupBy(day_of("second").alias("tx_day")).agg(
         F.sum("rate").alias("n_rows"),
         (F.sum("rate") / SECONDS_PER_DAY).alias("mean_per_second"),
         F.max("rate").alias("peak_per_second"),
         F.min_by("second", F.struct(-F.col("rate"), "second")).alias("peak_at"),
         *[F.count_if(F.col("rate") > rate).alias(f"seconds_over_{rate}") for rate in rates],
     )
+
+
+def backlog_by_day(rows: DataFrame, capacities: tuple[int, ...] = (PLANNED_MEAN_RATE, PLANNED_PEAK_RATE)) -> DataFrame:
+    """Per day, how many rows would wait and how long, if the service handled each of ``capacities`` per second.
+
+    Call the rows so far minus the capacity so far the balance. The backlog is how far that has risen from its
+    lowest point. So no second has to wait for the one before: sums and minima run inside each day, and what
+    carries over midnight comes from a table with one row per day.
+    """
+    capacity, rate, backlog, keys = F.col("capacity"), F.col("rate"), F.col("backlog"), ["capacity", "tx_day"]
+    clock = F.round(epoch_micros(F.col("second")) / MICROS_PER_SECOND).cast("long")
+    in_day = Window.partitionBy(keys).orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    balances = materialize(
+        _rate_per_second(rows)
+        .withColumn("tx_day", day_of("second"))
+        .withColumn("capacity", F.explode(F.lit(list(capacities))))
+        .withColumn("balance", F.sum(rate).over(in_day) - capacity * clock)
+        .withColumn("lowest", F.min(F.col("balance") - rate + capacity).over(in_day)),
+        "balances",
+    )
+    earlier_days = Window.partitionBy("capacity").orderBy("tx_day").rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = F.zeroifnull(F.sum("n_rows").over(earlier_days))
+    carried = (
+        balances.groupBy(keys)
+        .agg(F.sum(rate).alias("n_rows"), F.min("lowest").alias("lowest"))
+        .withColumn("before", rows_before)
+        .select(*keys, (F.min(F.col("lowest") + F.col("before")).over(earlier_days) - F.col("before")).alias("carried"))
+    )
+    return (
+        balances.join(carried, keys)
+        .withColumn("backlog", F.greatest(F.col("balance") - F.least("lowest", "carried"), F.lit(0)))
+        .groupBy(keys)
+        .agg(
+            F.sum(rate).alias("n_rows"),
+            F.sum(F.least(rate, backlog)).alias("n_delayed"),
+            F.max(backlog).alias("max_backlog"),
+            F.when(F.max(backlog) > 0, F.min_by("second", F.struct(-backlog, "second"))).alias("peak_at"),
+        )
+        .withColumn("longest_wait_seconds", F.ceil(F.col("max_backlog") / capacity))
+    )

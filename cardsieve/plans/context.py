@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.rules import is_valid
-from cardsieve.operators import graph, history
+from cardsieve.operators import graph, history, terminals
 from cardsieve.operators.cleaning import clean, settle
+from cardsieve.schema import LABEL_COLUMNS
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import read_transactions
 
@@ -33,3 +34,9 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_fraud_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """A risk for each customer and terminal that blends its own fraud rate with the company that it keeps."""
     return graph.spread_risk(clean(read_transactions(spark, data_dir)))
+
+
+def exposed_customers(spark: SparkSession, data_dir: str, gap_hours: int = 168) -> DataFrame:
+    """The spells in which terminals were compromised, with each customer whose card was used there meanwhile."""
+    columns = ("tx_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount", *LABEL_COLUMNS)
+    return terminals.exposed_customers(_settled(spark, data_dir, *columns), gap_hours)

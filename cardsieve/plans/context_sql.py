@@ -71,3 +71,19 @@ step_0 AS (
 {_RISK_STEPS}
 SELECT * FROM step_10
 """
+
+EXPOSED_CUSTOMERS = f"""
+WITH {SETTLED},
+paid AS (SELECT *, tx_is_fraud = 1 AND tx_fraud_scenario = 2 AS is_hit FROM settled WHERE terminal_id <> 0),
+hits AS (
+    SELECT *, tx_datetime > lag(tx_datetime) OVER (PARTITION BY terminal_id ORDER BY tx_datetime) + INTERVAL 168 HOURS
+        AS after_pause
+    FROM paid WHERE is_hit),
+spells AS (
+    SELECT terminal_id, min(tx_datetime) AS spell_start, max(tx_datetime) AS spell_end
+    FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY terminal_id ORDER BY tx_datetime) AS n FROM hits)
+    GROUP BY terminal_id, n)
+SELECT terminal_id, spell_start, spell_end, customer_id, count(*) AS n_payments, count(*) FILTER (is_hit) AS n_hits,
+    coalesce(sum(tx_amount::DOUBLE) FILTER (is_hit), 0) AS hit_amount
+FROM spells JOIN paid USING (terminal_id) WHERE tx_datetime BETWEEN spell_start AND spell_end GROUP BY ALL
+"""

@@ -67,6 +67,11 @@ def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.load_by_day(read_transactions(spark, data_dir))
 
 
+def peak_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many transactions would wait each day, and how long, at the planned 50 and 400 per second."""
+    return timeline.backlog_by_day(read_transactions(spark, data_dir))
+
+
 def tx_id_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ids repeat in each raw file, and whether dropping full duplicates is enough to end that."""
     return identifiers.id_uniqueness(read_transactions(spark, data_dir))

@@ -212,3 +212,19 @@ FROM gaps WHERE silent_from IS NOT NULL
 WINDOW terminal AS (PARTITION BY terminal_id)
 QUALIFY row_number() OVER (PARTITION BY terminal_id ORDER BY silence_seconds DESC, silent_from) = 1
 """
+
+# The backlog after a second is the greatest excess of rows over capacity in any stretch that ends with it.
+PEAK_BACKLOG = """
+WITH seconds AS (
+    SELECT date_trunc('second', tx_datetime) AS start, count(*) AS n, sum(n) OVER (ORDER BY start)::BIGINT AS so_far
+    FROM card_tx WHERE tx_datetime IS NOT NULL GROUP BY start),
+balances AS (
+    SELECT *, so_far - capacity * epoch(start)::BIGINT AS balance FROM seconds, (VALUES (50), (400)) c(capacity)),
+backlogs AS (
+    SELECT *, greatest(balance - min(balance - n + capacity) OVER (PARTITION BY capacity ORDER BY start), 0) AS backlog
+    FROM balances)
+SELECT capacity, start::DATE AS tx_day, sum(n)::BIGINT AS n_rows, sum(least(n, backlog))::BIGINT AS n_delayed,
+    max(backlog) AS max_backlog, first(start ORDER BY backlog DESC, start) FILTER (backlog > 0) AS peak_at,
+    ceil(max(backlog) / capacity)::BIGINT AS longest_wait_seconds
+FROM backlogs GROUP BY capacity, tx_day
+"""

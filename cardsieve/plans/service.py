@@ -7,7 +7,7 @@ with its latest verdict.
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.metrics import DEFAULT_LIMITS, Limits
-from cardsieve.operators import decisions, service_log, thresholds
+from cardsieve.operators import calibration, decisions, service_log, thresholds
 from cardsieve.operators.cleaning import settle
 from cardsieve.sources.tables import read_transactions, read_verdicts
 
@@ -88,3 +88,13 @@ def verdict_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's weekly drift in scores, an early warning that needs no labels."""
     return service_log.weekly_score_drift(read_verdicts(spark, data_dir))
+
+
+def compare_rollout_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each new model version beat the old one in F1 on the days that both served, allowing for chance."""
+    return decisions.compare_rollouts(_decided(spark, data_dir))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud probability behind each score of each model version, so that risk means the same in all of them."""
+    return calibration.calibrate(_decided(spark, data_dir), ["model_version"])

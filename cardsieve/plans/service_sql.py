@@ -5,7 +5,7 @@ from cardsieve.plans.shared_sql import F1, MISSED_AMOUNT, OUTCOME_COUNTS, SETTLE
 _DECIDED = f"""{SETTLED},
 latest AS (FROM verdicts QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY verdict_id DESC) = 1),
 decided AS (
-    SELECT settled.*, model_version, score, coalesce(blocked, false) AS blocked,
+    SELECT settled.*, model_version, score, received_at, coalesce(blocked, false) AS blocked,
         date_trunc('month', tx_datetime)::DATE AS tx_month
     FROM settled JOIN latest USING (tx_id) WHERE tx_is_fraud IN (0, 1))"""
 
@@ -163,3 +163,43 @@ SELECT model_version, week_start, min(n) AS n_scores, min(mean) AS mean_score, s
 FROM (SELECT *, first(a) OVER (PARTITION BY model_version, bin_no ORDER BY week_start) AS b FROM shares)
 GROUP BY model_version, week_start
 """
+
+COMPARE_ROLLOUT_VERSIONS = f"""
+WITH {_DECIDED},
+days AS (
+    SELECT model_version, received_at::DATE AS day, count(*) AS n, count_if(tx_is_fraud = 1 AND blocked) AS tp,
+        count_if(blocked <> (tx_is_fraud = 1)) AS e
+    FROM decided GROUP BY ALL),
+ranked AS (SELECT *, min(day) OVER (PARTITION BY model_version) AS since FROM days),
+pairs AS (
+    SELECT a.model_version AS old_version, b.model_version AS new_version, count(*) AS n_days,
+        sum(a.n)::BIGINT AS n_old, sum(b.n)::BIGINT AS n_new,
+        sum(a.tp) AS tp_old, sum(a.e) AS e_old, sum(b.tp) AS tp_new, sum(b.e) AS e_new
+    FROM ranked a JOIN ranked b USING (day)
+    WHERE (a.since, a.model_version) < (b.since, b.model_version) GROUP BY ALL),
+rated AS (
+    SELECT *, 2 * tp_old / nullif(2 * tp_old + e_old, 0) AS f1_old,
+        2 * tp_new / nullif(2 * tp_new + e_new, 0) AS f1_new,
+        4 * tp_old * e_old * (tp_old + e_old) / nullif((2 * tp_old + e_old) ** 4, 0) AS variance_old,
+        4 * tp_new * e_new * (tp_new + e_new) / nullif((2 * tp_new + e_new) ** 4, 0) AS variance_new
+    FROM pairs)
+SELECT old_version, new_version, n_days, n_old, n_new, f1_old, f1_new, sqrt(variance_old + variance_new) AS std_error,
+    CASE WHEN variance_old > 0 AND variance_new > 0 AND abs(f1_new - f1_old) > 1.96 * std_error
+        THEN if(f1_new > f1_old, 'better', 'worse') ELSE 'unclear' END AS outcome
+FROM rated
+"""
+
+# The isotonic fit at a score is the greatest, over all starts up to it, of the least fraud rate of a range around it.
+CALIBRATE_SCORES = f"""
+WITH {_DECIDED},
+cells AS (
+    SELECT model_version, score, count(*) AS n_rows, count(*) FILTER (tx_is_fraud = 1) AS n_fraud
+    FROM decided WHERE score BETWEEN 0 AND 1 GROUP BY ALL),
+ranges AS (
+    SELECT b.*, a.score AS start, sum(b.n_fraud) OVER so_far / sum(b.n_rows) OVER so_far AS rate
+    FROM cells a JOIN cells b ON a.model_version = b.model_version AND a.score <= b.score
+    WINDOW so_far AS (PARTITION BY a.model_version, a.score ORDER BY b.score))
+SELECT model_version, score, n_rows, n_fraud, max(least_rate) AS fraud_probability
+FROM (SELECT *, min(rate) OVER (PARTITION BY model_version, start ORDER BY score DESC) AS least_rate FROM ranges)
+GROUP BY ALL
+"""
