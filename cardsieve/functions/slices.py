@@ -1,12 +1,14 @@
 """Ways to cut a growing table into slices, so that a load reads and writes only those that it touches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PERIODS = ("day", "week", "month")
 
 IDS_PER_SLICE = 1 << 22
-ID_SLICES = 1024
+PARTS_PER_MERGE = 8
 
 
 def time_slice(time: Column, period: str) -> Column:
@@ -18,8 +20,20 @@ def time_slice(time: Column, period: str) -> Column:
 
 
 def id_slice(tx_id: Column) -> Column:
-    """A slice for each stretch of consecutive ids, reused in turn so that their number is bounded.
+    """A slice for each stretch of consecutive ids.
 
     Ids rise with time, so one load falls into a few slices, where a hash would touch them all.
     """
-    return F.pmod(F.floor(tx_id / IDS_PER_SLICE), F.lit(ID_SLICES)).cast("string")
+    return F.floor(tx_id / IDS_PER_SLICE).cast("string")
+
+
+def parts_to_merge(levels: Sequence[int]) -> tuple[int, int]:
+    """How many of a slice's latest parts to merge with a new one, and the level of the result.
+
+    A new part has level 0, and ``PARTS_PER_MERGE`` parts of one level become one of the next. So both the number
+    of parts and the times that a row is rewritten grow only with the logarithm of the number of loads.
+    """
+    level, others = 0, PARTS_PER_MERGE - 1
+    while list(levels[: len(levels) - level * others][-others:]) == [level] * others:
+        level += 1
+    return level * others, level

@@ -18,7 +18,7 @@ from cardsieve.operators import audit
 from cardsieve.operators.deliveries import CLEAN_FOLDER, RAW_FOLDER, listed_inputs
 from cardsieve.schema import pick
 from cardsieve.session import run_concurrently
-from cardsieve.sources.cleaned_store import COUNTERS, MANIFEST_SCHEMA, CleanedStore
+from cardsieve.sources.cleaned_store import COUNTERS, MANIFEST_SCHEMA, CleanedStore, Draft
 from cardsieve.sources.filesystem import Entry
 from cardsieve.sources.scratch import cached
 from cardsieve.sources.tables import local_table
@@ -56,8 +56,9 @@ class FileCleaner:
         """Clean one file with one scan and one shuffle. Its rows are counted on their way to the output."""
         started, counts = time.monotonic(), Observation()
         tally = audit.tally_lines(self.source.lines_of(name)).observe(counts, *audit.funnel_counts())
-        self.store.write_file(name, self._kept_rows(tally).drop("source_file"))
-        return self._complete({name: counts.get}, started)
+        with self.store.draft(self.delivery) as draft:
+            draft.write_file(name, audit.kept_rows(tally).drop("source_file"))
+            return self._complete(draft, {name: counts.get}, started)
 
     def clean_together(self, lines: DataFrame, expected: Iterable[str] = ()) -> Funnels:
         """Clean the pending ones of the files that ``lines`` holds.
@@ -66,23 +67,19 @@ class FileCleaner:
         """
         started = time.monotonic()
         funnels = {name: dict.fromkeys(COUNTERS, 0) for name in expected}
-        with cached(audit.tally_lines(lines)) as tally:
+        with cached(audit.tally_lines(lines)) as tally, self.store.draft(self.delivery) as draft:
             for row in audit.funnel(tally).collect():
                 funnels[row.source_file] = {counter: row[counter] for counter in COUNTERS}
             funnels = {name: counts for name, counts in funnels.items() if self.is_pending(name)}
             if not funnels:
                 return {}
-            self.store.write_files(list(funnels), self._kept_rows(tally).where(F.col("source_file").isin(*funnels)))
-        return self._complete(funnels, started)
+            draft.write_files(list(funnels), audit.kept_rows(tally).where(F.col("source_file").isin(*funnels)))
+            return self._complete(draft, funnels, started)
 
-    def _kept_rows(self, tally: DataFrame) -> DataFrame:
-        kept = audit.kept_rows(tally)
-        return kept if self.delivery is None else kept.withColumn("delivery", F.lit(self.delivery).cast("int"))
-
-    def _complete(self, funnels: Funnels, started: float) -> Funnels:
+    def _complete(self, draft: Draft, funnels: Funnels, started: float) -> Funnels:
         seconds = time.monotonic() - started
         figures = {name: {**counts, "text_bytes": self.source.folder.size_of(name)} for name, counts in funnels.items()}
-        self.store.mark_complete(figures, seconds)
+        self.store.mark_complete(draft, figures, seconds)
         log.info("cleaned %d file(s) from %s on in %.2f s", len(funnels), min(funnels), seconds)
         return funnels
 

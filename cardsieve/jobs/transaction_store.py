@@ -17,12 +17,12 @@ STORE_SCHEMA = pick(LOADED_SCHEMA, LOADED_SCHEMA.names).add("first_file", T.Stri
 class TransactionStore:
     """Of an id's valid rows it keeps the one from the latest file by name, and the greatest within that file.
 
-    That choice is a maximum, so loads may come in any order, and more than once. A load rewrites only
-    the id ranges that it touches, and becomes visible all at once.
+    That choice is a maximum, so loads may come in any order, and more than once. A load writes little
+    more than its own rows, and becomes visible all at once.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = SnapshotTable(spark, path, STORE_SCHEMA, id_slice(F.col("tx_id")))
+        self.table = SnapshotTable(spark, path, STORE_SCHEMA, id_slice(F.col("tx_id")), _current_rows)
 
     def read(self) -> DataFrame:
         """The current rows, each with ``first_file``, the earliest file that had a valid row for the id."""
@@ -31,7 +31,7 @@ class TransactionStore:
     def load(self, rows: DataFrame) -> None:
         """Merge in loaded, uncleaned ``rows``. Those that cleaning would remove change nothing."""
         valid = rows.where(is_valid() & F.col("tx_id").isNotNull())
-        self.table.merge(valid.withColumn("first_file", F.col("source_file")), _current_rows)
+        self.table.merge(valid.withColumn("first_file", F.col("source_file")))
 
 
 def _current_rows(rows: DataFrame) -> DataFrame:

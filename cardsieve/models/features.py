@@ -11,18 +11,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.aggregates import share_if
-from cardsieve.functions.rules import is_fraud, is_labelled
-from cardsieve.functions.times import day_of, is_night, midnight, month_of
+from cardsieve.functions.times import day_of, is_night, midnight
+from cardsieve.models import totals
+from cardsieve.models.totals import CONFIRMED_LABELS, LAST_WEEK, USUAL_SPENDING, YESTERDAY
 from cardsieve.operators.cleaning import settle
 from cardsieve.operators.history import with_customer_history
 from cardsieve.operators.joins import HotKeys
 from cardsieve.sources.scratch import materialize
 
-# A customer's usual amount is taken over this many days.
-HISTORY_DAYS = 60
-# Labels are taken to be confirmed once a month. A terminal is rated by this many days before that.
-TERMINAL_DAYS = 10
+# No feature looks further back than this.
+HISTORY_DAYS = 7 * (totals.USUAL_WEEKS + 1) + 1
 
 BEHAVIOUR_FEATURES = (
     "amount_level",
@@ -33,7 +31,7 @@ BEHAVIOUR_FEATURES = (
     "recent_rows_level",
     "usual_rows_level",
 )
-TERMINAL_FEATURES = ("terminal_fraud_level", "terminal_victims_level", "label_age_level")
+TERMINAL_FEATURES = ("terminal_fraud_level", "terminal_victims_level", "label_age_level", "terminal_surge_level")
 FEATURES = (*BEHAVIOUR_FEATURES, *TERMINAL_FEATURES)
 
 
@@ -42,54 +40,78 @@ def _level(value: Column, highest: int) -> Column:
     return F.least(F.greatest(F.floor(value), F.lit(0)), F.lit(highest)).cast("int")
 
 
-def with_behaviour_features(payments: DataFrame) -> DataFrame:
-    """Add the features that need no label. ``payments`` is read more than once: pass a stored table."""
-    amount, n_recent = F.col("tx_amount").cast("double"), F.col("n_1d")
-    # The last day is left out of the usual amount, or a thief's first payments would excuse the next.
-    n_usual = F.col(f"n_{HISTORY_DAYS}d") - n_recent
-    spent, spent_recently = (F.zeroifnull(F.col(f"mean_{days}d") * F.col(f"n_{days}d")) for days in (HISTORY_DAYS, 1))
-    log_usual = F.log2(F.try_divide(spent - spent_recently, n_usual))
+def _of_kind(known: DataFrame, kind: str, party: str) -> DataFrame:
+    """The totals of one kind, by ``party`` and ``period``, with their figures in a struct named for the kind."""
+    figures = F.struct(*known.drop(*totals.TOTAL_KEYS).columns).alias(kind)
+    return known.where(F.col("kind") == kind).select(F.col("party").alias(party), "period", figures)
+
+
+def with_behaviour_features(
+    payments: DataFrame, known: DataFrame | None = None, n_rows: int | None = None
+) -> DataFrame:
+    """Add the features that need neither label nor terminal to a stored table of payments, ``n_rows`` if known.
+
+    What lies over a day back comes from the ``known`` totals, by default those of ``payments`` themselves.
+    """
+    known = totals.add_up(totals.customer_totals(payments)) if known is None else known
+    amount, usual = F.col("tx_amount").cast("double"), F.col(USUAL_SPENDING)
+    log_usual = F.log2(usual["amount"] / usual["n_rows"])
     levels = {
         "amount_level": _level(2 * F.log2(amount), 63),
         "night_level": is_night("tx_datetime").cast("int"),
         "over_usual_level": _level(2 * (F.log2(amount) - log_usual), 10),
         "recent_over_usual_level": _level(F.log2("mean_1d") - log_usual, 3),
         "haste_level": _level(F.log(5.0, 15_000 / F.col("seconds_since_previous")), 4),
-        "recent_rows_level": _level(F.log2(1 + n_recent), 4),
-        "usual_rows_level": _level(F.log2(1 + n_usual), 7),
+        "recent_rows_level": _level(F.log2(1 + F.col("n_1d")), 4),
+        "usual_rows_level": _level(F.log2(1 + usual["n_rows"]), 7),
     }
-    return with_customer_history(payments, (1, HISTORY_DAYS)).withColumns(levels).select(*payments.columns, *levels)
+    dated = payments.withColumn("period", totals.looked_up_periods(day_of("tx_datetime"))[USUAL_SPENDING])
+    return (
+        HotKeys.of(dated, ["customer_id", "period"], n_rows)
+        .join(with_customer_history(dated, (1,)), _of_kind(known, USUAL_SPENDING, "customer_id"), "tx_id", "left")
+        .withColumns(levels)
+        .select(*payments.columns, *levels)
+    )
 
 
-def _terminal_ratings(confirmed: DataFrame) -> DataFrame:
-    """For the terminals whose labels pointed to fraud when a month began: how much, and with several victims?"""
-    closing_days = F.datediff(F.last_day(day_of("tx_datetime")), day_of("tx_datetime")) < TERMINAL_DAYS
-    victim = F.when(is_fraud(), F.col("customer_id"))
-    return (
-        confirmed.where(is_labelled() & closing_days)
-        .groupBy("terminal_id", F.add_months(month_of("tx_datetime"), 1).alias("rated_month"))
-        .agg(
-            _level(4 * share_if(is_fraud()), 4).alias("terminal_fraud_level"),
-            (F.min(victim) != F.max(victim)).cast("int").alias("terminal_victims_level"),
-        )
-        .where(F.col("terminal_fraud_level") > 0)
+def _terminal_levels(days: DataFrame, known: DataFrame) -> DataFrame:
+    """For each terminal and ``day``: did labels point to fraud when the month began, and has its traffic leapt?"""
+    for kind in (CONFIRMED_LABELS, LAST_WEEK, YESTERDAY):
+        dated = days.withColumn("period", totals.looked_up_periods(F.col("day"))[kind])
+        days = dated.join(_of_kind(known, kind, "terminal_id"), ["terminal_id", "period"], "left")
+    labels = F.col(CONFIRMED_LABELS)
+    fraud_level = _level(4 * labels["n_fraud"] / labels["n_rows"], 4)
+    has_victims = (fraud_level > 0) & (labels["first_victim"] != labels["last_victim"])
+    yesterday, last_week = (F.zeroifnull(F.col(kind)["n_rows"]) for kind in (YESTERDAY, LAST_WEEK))
+    return days.select(
+        "terminal_id",
+        "day",
+        fraud_level.alias("terminal_fraud_level"),
+        has_victims.cast("int").alias("terminal_victims_level"),
+        F.when(fraud_level > 0, _level(F.dayofmonth("day") / 6, 4)).alias("label_age_level"),
+        _level(F.log2(yesterday / (last_week / 7 + 1)), 3).alias("terminal_surge_level"),
     )
 
 
-def with_features(payments: DataFrame, confirmed: DataFrame) -> DataFrame:
-    """Add all features to a stored table of payments. Only the labels of ``confirmed`` payments are used."""
-    ratings = materialize(_terminal_ratings(confirmed), "terminal-ratings")
-    dated = payments.withColumn("rated_month", month_of("tx_datetime"))
-    label_age = F.when(F.col("terminal_fraud_level") > 0, _level(F.dayofmonth(day_of("tx_datetime")) / 6, 4))
+def with_features_from(payments: DataFrame, known: DataFrame) -> DataFrame:
+    """Add all features to a stored table of payments, which need hold no more than the day before each."""
+    n_rows, keys = payments.count(), ["terminal_id", "day"]
+    dated = payments.withColumn("day", day_of("tx_datetime"))
+    terminals = _terminal_levels(dated.select(*keys).distinct(), known)
     return (
-        HotKeys.of(dated, ["terminal_id", "rated_month"])
-        .join(with_behaviour_features(dated), ratings, spread_by="tx_id", how="left")
-        .withColumn("label_age_level", label_age)
+        HotKeys.of(dated, keys, n_rows)
+        .join(with_behaviour_features(dated, known, n_rows), terminals, spread_by="tx_id", how="left")
         .fillna(0, list(TERMINAL_FEATURES))
         .select(*payments.columns, *FEATURES)
     )
 
 
+def with_features(payments: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """Add all features to a stored history of payments. Only the labels of ``confirmed`` payments are used."""
+    summed = totals.add_up(totals.customer_totals(payments).unionByName(totals.terminal_totals(payments, confirmed)))
+    return with_features_from(payments, materialize(summed, "totals"))
+
+
 def feature_table(transactions: DataFrame, labels_before: dt.date | None = None) -> DataFrame:
     """The settled payments with all features, stored. No feature uses a label from ``labels_before`` on."""
     settled = materialize(settle(transactions).drop("tx_time_in_seconds", "tx_time_in_days"), "settled")

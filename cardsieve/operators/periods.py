@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.slices import time_slice
+from cardsieve.functions.times import epoch_micros
 
 
 def by_period_in_reach(rows: DataFrame, period: str, before: dt.timedelta, after: dt.timedelta) -> DataFrame:
-    """Each row, in place of its ``tx_datetime``, with every ``slice`` from ``before`` that time until ``after`` it."""
+    """Each row, in place of its ``tx_datetime``, with every ``slice`` from ``before`` that time until ``after`` it.
+
+    Those two moments are added as ``low`` and ``high``, in microseconds.
+    """
     time = F.col("tx_datetime")
     days = F.sequence(F.unix_date((time - before).cast("date")), F.unix_date((time + after).cast("date")))
     return (
         rows.withColumn("slice", F.explode(days))
         .withColumn("slice", time_slice(F.date_from_unix_date("slice"), period))
+        .withColumns({"low": epoch_micros(time - before), "high": epoch_micros(time + after)})
         .drop("tx_datetime")
     )
+
+
+def slices_of(rows: DataFrame) -> set[str]:
+    """The values of the column ``slice``."""
+    return {name for (name,) in rows.select("slice").distinct().collect()}

@@ -4,7 +4,10 @@ Layout below the root::
 
     STEM.parquet/part-*.parquet   the kept rows of STEM.txt
     STEM.parquet/_SUCCESS         written last; without it the output does not count
-    _manifest/*.json              stage counts, sizes and time taken, a line per cleaned file
+    STEM.parquet/_JOB             the id of the job that wrote the output
+    _manifest/*.json              stage counts, sizes and the job with its time, a line per cleaned file
+    _superseded/JOB/STEM.parquet  an output that was replaced; it stays until your retention job expires it
+    _versions/N.json              a data version: the job behind each output at one moment
 """
 
 import datetime as dt
@@ -12,6 +15,7 @@ import itertools
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +38,24 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("text_bytes", T.LongType()),
         T.StructField("parquet_bytes", T.LongType()),
         T.StructField("completed_at", T.TimestampType()),
+        # Small files share a job, and each has that job's whole time. Add up the times once per job.
+        T.StructField("job_id", T.StringType()),
         T.StructField("run_seconds", T.DoubleType()),
     ]
 )
 
 _STORED_SCHEMA = pick(FILE_SCHEMA, TRANSACTION_COLUMNS).add("delivery", T.IntegerType())
 _WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_JOB_NOTE = "_JOB"
+
+
+@dataclass(frozen=True)
+class DataVersion:
+    """One state of the store at ``root``: for each file, the ``job_id`` and the ``delivery`` of its output."""
+
+    root: str
+    number: int
+    files: dict[str, dict]
 
 
 class CleanedStore:
@@ -67,7 +83,32 @@ class CleanedStore:
         ``source_file`` and ``output_name``.
         """
         chosen = self.completed_files() if source_files is None else source_files
-        rows = read_parquet(self.spark, _STORED_SCHEMA, *map(self._output_path, chosen))
+        return self._read_outputs(map(names.output_name, chosen))
+
+    def origins(self) -> dict[str, dict]:
+        """For each file with a complete output, the ``job_id`` and the ``delivery`` behind that."""
+        completed = self.completed_files()
+        return dict(zip(completed, run_concurrently(self.spark, self._origin, map(names.output_name, completed))))
+
+    def save_version(self) -> DataVersion:
+        """Record the complete outputs as the next data version. No row is copied."""
+        notes = self.root.child("_versions")
+        version = DataVersion(self.root.path, notes.last_numbered_note() + 1, self.origins())
+        notes.write_note(f"{version.number}.json", json.dumps(asdict(version)))
+        return version
+
+    def read_version(self, version: DataVersion) -> DataFrame:
+        """The rows that :meth:`read` gave when ``version`` was saved, whatever has been replaced since."""
+
+        def place_of(source_file: str) -> str:
+            output, origin = names.output_name(source_file), version.files[source_file]
+            is_current = self.root.exists(output) and self._origin(output) == origin
+            return output if is_current else f"_superseded/{origin['job_id']}/{output}"
+
+        return self._read_outputs(run_concurrently(self.spark, place_of, version.files))
+
+    def _read_outputs(self, outputs: Iterable[str]) -> DataFrame:
+        rows = read_parquet(self.spark, _STORED_SCHEMA, *map(self.root.path_of, outputs))
         parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         output = F.col("output_name")
         return (
@@ -85,45 +126,66 @@ class CleanedStore:
         latest = F.max_by(F.struct(*MANIFEST_SCHEMA.names), "completed_at")
         return records.groupBy("source_file").agg(latest.alias("latest")).select("latest.*")
 
+    def draft(self, delivery: int | None = None) -> "Draft":
+        """A place for one job to write outputs, which change nothing in the store until :meth:`mark_complete`."""
+        return Draft(self.root, delivery)
+
+    def mark_complete(self, draft: "Draft", figures: Mapping[str, Mapping[str, int]], run_seconds: float) -> None:
+        """Put a draft's outputs in place, record their stage counts and sizes, and only then leave their markers."""
+        origin = {"job_id": uuid.uuid4().hex, "delivery": draft.delivery}
+        run = {"completed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "run_seconds": run_seconds, **origin}
+
+        def put_in_place(name: str) -> str:
+            output = names.output_name(name)
+            parquet_bytes = draft.size_of(output)
+            draft.write_note(f"{output}/{_JOB_NOTE}", json.dumps(origin))
+            if self.root.exists(output):
+                earlier_job = uuid.uuid4().hex if self.root.has_file(output) else self._origin(output)["job_id"]
+                self.root.rename(output, f"_superseded/{earlier_job}/{output}")
+            self.root.rename(f"{draft.name}/{output}", output)
+            return json.dumps({"source_file": name, **figures[name], "parquet_bytes": parquet_bytes, **run})
+
+        records = run_concurrently(self.spark, put_in_place, figures)
+        self._manifest.write_note(f"{origin['job_id']}.json", "\n".join(records))
+        markers = [f"{names.output_name(name)}/{names.SUCCESS_MARKER}" for name in figures]
+        run_concurrently(self.spark, self.root.touch, markers)
+
+    def _origin(self, output: str) -> dict:
+        """The job and the delivery behind an output. One that another program wrote is given an id now."""
+        note = f"{output}/{_JOB_NOTE}"
+        if not self.root.exists(note):
+            self.root.write_note(note, json.dumps({"job_id": uuid.uuid4().hex, "delivery": None}))
+        return json.loads(self.root.read_note(note))
+
+
+class Draft(TemporaryFolder):
+    """The outputs that one job is writing."""
+
+    def __init__(self, root: Folder, delivery: int | None) -> None:
+        super().__init__(root.spark, root.path, "_staging")
+        self.delivery = delivery
+
     def write_file(self, source_file: str, rows: DataFrame) -> None:
-        """Make ``rows`` the output of one file, in place of any earlier one, but not yet complete."""
-        rows.write.options(**_WITHOUT_MARKER).parquet(self._output_path(source_file), mode="overwrite")
+        """Make ``rows`` the output of one file."""
+        self._numbered(rows).write.options(**_WITHOUT_MARKER).parquet(self.path_of(names.output_name(source_file)))
 
     def write_files(self, source_files: Sequence[str], rows: DataFrame) -> None:
         """Like :meth:`write_file` for many files in one Spark job; ``rows`` has a ``source_file`` column.
 
         A named file without rows gets an empty output, so that rows of an earlier delivery do not survive.
         """
-        schema = rows.drop("source_file").schema
-        with TemporaryFolder(self.spark, self.root.path, "_staging") as staging:
-            clustered(rows, "source_file", len(source_files)).write.partitionBy("source_file").parquet(staging.path)
-            staged = {
-                unquote(entry.name.removeprefix("source_file=")): entry.name
-                for entry in staging.entries()
-                if entry.is_folder
-            }
-
-            def put_in_place(source_file: str) -> None:
-                part, output = staged.get(source_file), names.output_name(source_file)
-                if part and not self.root.exists(output):
-                    self.root.rename(f"{staging.name}/{part}", output)
-                else:
-                    parts = [staging.path_of(part)] if part else []
-                    self.write_file(source_file, read_parquet(self.spark, schema, *parts))
-
-            run_concurrently(self.spark, put_in_place, source_files)
-
-    def mark_complete(self, figures: Mapping[str, Mapping[str, int]], run_seconds: float) -> None:
-        """Record the stage counts and text sizes of written files, and only then leave their markers."""
-        run = {"completed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "run_seconds": run_seconds}
-
-        def record(name: str) -> str:
-            parquet_bytes = self.root.size_of(names.output_name(name))
-            return json.dumps({"source_file": name, **figures[name], "parquet_bytes": parquet_bytes, **run})
+        parts = self.child("parts")
+        by_file = clustered(self._numbered(rows), "source_file", len(source_files))
+        by_file.write.partitionBy("source_file").parquet(parts.path)
+        written = {unquote(e.name.removeprefix("source_file=")): e.name for e in parts.entries() if e.is_folder}
 
-        self._manifest.write_note(f"{uuid.uuid4().hex}.json", "\n".join(run_concurrently(self.spark, record, figures)))
-        markers = [f"{names.output_name(name)}/{names.SUCCESS_MARKER}" for name in figures]
-        run_concurrently(self.spark, self.root.touch, markers)
+        def name_output(source_file: str) -> None:
+            if source_file in written:
+                self.rename(f"parts/{written[source_file]}", names.output_name(source_file))
+            else:
+                self.write_file(source_file, read_parquet(self.spark, rows.drop("source_file").schema))
+
+        run_concurrently(self.spark, name_output, source_files)
 
-    def _output_path(self, source_file: str) -> str:
-        return self.root.path_of(names.output_name(source_file))
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows if self.delivery is None else rows.withColumn("delivery", F.lit(self.delivery).cast("int"))

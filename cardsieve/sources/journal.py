@@ -2,77 +2,121 @@
 
 Copies must be recognised however late they come. In Spark's state store that would mean keeping every
 row for ever on the executors, and sending all copies of a row to one task. Here a batch is reduced to
-its distinct rows first and then compared with only those slices of the table that it falls into.
+its distinct rows first and then compared with only those parts of the table whose range it falls into::
 
-The layout is plain ``slice=.../batch=.../``, so any Parquet reader can use the table. A batch that is run
-again after a stop overwrites its own folders and nothing else.
+    slice=NAME/batch=N/      the rows of a batch; any Parquet reader can use these as one table
+    _merged/NAME/N/          a copy of several small parts in one, so that a look-up opens few files
+    _parts/NAME/K.json       the slice's parts with their ranges, after the K-th batch that added to it
+
+A batch that is run again after a stop overwrites its own folders and nothing else.
 """
 
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardsieve.functions.slices import parts_to_merge, time_slice
+from cardsieve.functions.times import epoch_micros
 from cardsieve.operators import joins
-from cardsieve.schema import pick
-from cardsieve.sources.filesystem import Folder, escape_glob
-from cardsieve.sources.tables import local_table, replace_partitions
+from cardsieve.session import run_concurrently
+from cardsieve.sources.filesystem import Folder
+from cardsieve.sources.tables import local_table, read_parquet, replace_partitions
+
+# Parts are not merged beyond this size, which bounds what one late row makes a batch read.
+MAX_MERGED_ROWS = 1_000_000
 
 # Broadcasting a fingerprint costs about as much as shuffling the rows in this many stored bytes.
 _BYTES_WORTH_A_FINGERPRINT = 200
+_NEVER_MERGED = -1
+_RANGE_SCHEMA = T.StructType().add("slice", "string").add("part", "string").add("least", "long").add("most", "long")
 
 
 @dataclass(frozen=True)
 class Appended:
-    """The slices that a batch added to, each with a bound on how many rows, and a scan of those rows."""
+    """The slices that a batch added to, and a scan of those rows."""
 
-    sizes: Mapping[str, int]
+    slices: Collection[str]
     rows: DataFrame
 
 
-class Journal:
-    """Rows of ``schema`` below ``path``, in the slices that the string expression ``slice_by`` names."""
+@dataclass(frozen=True)
+class _Part:
+    """A folder with at most ``n_rows``, whose positions lie from ``low`` to ``high``, or are all null."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, slice_by: Column | None = None) -> None:
+    path: str
+    last_batch: int
+    n_rows: int
+    low: int | None
+    high: int | None
+    level: int = 0
+
+
+class Journal:
+    """Rows of ``schema`` below ``path``, in the slices that the string expression ``slice_by`` names.
+
+    ``position`` is an integer that mostly rises as rows arrive. Within a slice it is null always or never.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        slice_by: Column | None = None,
+        position: Column | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.slice_by = slice_by
+        self.position = F.lit(position).cast("long")
 
-    def read(self, slices: Collection[str] | None = None, batches: Column | None = None) -> DataFrame:
-        """The rows of the given slices, or of all; ``batches`` is a condition on the column ``batch``."""
-        chosen = self._existing(slices)
-        if not chosen:
-            return local_table(self.spark, [], self.schema)
-        layout = pick(self.schema, self.schema.names).add("slice", T.StringType()).add("batch", T.LongType())
-        reader = self.spark.read.schema(layout).option("basePath", self.folder.path)
-        rows = reader.parquet(*[escape_glob(self.folder.path_of(f"slice={name}")) for name in chosen])
-        return (rows if batches is None else rows.where(batches)).select(self.schema.names)
+    @classmethod
+    def by_time(cls, spark: SparkSession, path: str, schema: T.StructType, period: str) -> "Journal":
+        """A journal that is sliced and ordered by ``tx_datetime``."""
+        return cls(spark, path, schema, time_slice(F.col("tx_datetime"), period), epoch_micros(F.col("tx_datetime")))
 
-    def look_up(self, wanted: DataFrame, sizes: Mapping[str, int], batch_id: int) -> DataFrame:
+    def read(self, slices: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given slices, or of all."""
+        names = [entry.name for entry in self.folder.child("_parts").entries()] if slices is None else slices
+        return self._scan([part.path for name in names for part in self._parts(name)])
+
+    def look_up(self, wanted: DataFrame, slices: Collection[str], batch_id: int) -> DataFrame:
         """At least those rows of earlier batches that equal a row of ``wanted`` in its columns.
 
-        ``wanted`` also names the ``slice`` to look in, and has at most ``sizes`` rows for each. Where those are
-        few, the slice is filtered in the scan, so late rows do not pull whole old slices into a shuffle.
+        ``wanted`` also names the ``slice`` to look in, one of ``slices``. It may give the ``low`` and ``high`` of
+        the positions to search; by default that is its own. Parts outside those ranges are not opened. One from
+        which few rows are wanted is filtered in the scan, so late rows do not pull old parts into a shuffle.
         """
-        slices, is_earlier = self._existing(sizes), F.col("batch") < batch_id
+        ranges = [
+            dict(zip(_RANGE_SCHEMA.names, (name, part.path, part.low, part.high)))
+            for name in slices
+            for part in self._parts(name, before=batch_id)
+        ]
+        if not ranges:
+            return self._scan([])
+        if "low" not in wanted.columns:
+            wanted = wanted.withColumns({"low": self.position, "high": self.position})
+        listed = joins.broadcast_if_small(local_table(self.spark, ranges, _RANGE_SCHEMA), len(ranges))
+        is_outside = (F.col("high") < F.col("least")) | (F.col("low") > F.col("most"))
+        hits = wanted.join(listed, "slice").where(~is_outside.eqNullSafe(True))
+        sizes = dict(hits.groupBy("part").count().collect())
+
         sparse, n_wanted = [], 0
-        for name in sorted(slices, key=sizes.get):
-            pays = self.folder.size_of(f"slice={name}") > sizes[name] * _BYTES_WORTH_A_FINGERPRINT
-            if pays and n_wanted + sizes[name] <= joins.MAX_BROADCAST_FINGERPRINTS:
-                sparse.append(name)
-                n_wanted += sizes[name]
-        unfiltered = self.read(set(slices) - set(sparse), is_earlier)
+        for part in sorted(sizes, key=sizes.get):
+            pays = self.folder.size_of(part) > sizes[part] * _BYTES_WORTH_A_FINGERPRINT
+            if pays and n_wanted + sizes[part] <= joins.MAX_BROADCAST_FINGERPRINTS:
+                sparse.append(part)
+                n_wanted += sizes[part]
+        unfiltered = self._scan(sizes.keys() - sparse)
         if not sparse:
             return unfiltered
-        few = wanted.where(F.col("slice").isin(sparse)).drop("slice")
-        return joins.prefilter(self.read(sparse, is_earlier), few, n_wanted).unionByName(unfiltered)
-
-    def append(self, rows: DataFrame, batch_id: int) -> Appended:
-        """Store the rows of a batch as they are."""
-        return self._write(rows, batch_id, self._count_by_slice(rows))
+        few = hits.where(F.col("part").isin(sparse)).drop(*_RANGE_SCHEMA.names, "low", "high")
+        return joins.prefilter(self._scan(sparse), few, n_wanted).unionByName(unfiltered)
 
     def append_unseen(
         self, rows: DataFrame, batch_id: int, enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -81,8 +125,9 @@ class Journal:
 
         Rows are compared on the columns that they have; ``enrich`` adds the rest to those that are new.
         """
-        sizes = self._count_by_slice(rows)
-        earlier = self.look_up(rows.withColumn("slice", self.slice_by), sizes, batch_id).select(rows.columns)
+        extents = rows.groupBy(self.slice_by).agg(F.count("*"), F.min(self.position), F.max(self.position)).collect()
+        parts = {name: _Part(f"slice={name}/batch={batch_id}", batch_id, *extent) for name, *extent in extents}
+        earlier = self.look_up(rows.withColumn("slice", self.slice_by), parts, batch_id).select(rows.columns)
         unseen = (
             earlier.withColumn("is_new", F.lit(False))
             .unionByName(rows.withColumn("is_new", F.lit(True)))
@@ -90,18 +135,45 @@ class Journal:
             .agg(F.bool_and("is_new").alias("is_new"))
             .where("is_new")
         )
-        return self._write(enrich(unseen.drop("is_new")), batch_id, sizes)
-
-    def _existing(self, slices: Collection[str] | None) -> list[str]:
-        stored = [e.name.removeprefix("slice=") for e in self.folder.entries() if e.name.startswith("slice=")]
-        return [name for name in stored if slices is None or name in slices]
-
-    def _count_by_slice(self, rows: DataFrame) -> dict[str, int]:
-        return dict(rows.groupBy(self.slice_by).count().collect())
-
-    def _write(self, rows: DataFrame, batch_id: int, sizes: Mapping[str, int]) -> Appended:
-        if sizes:
-            placed = rows.select(*self.schema.names, self.slice_by.alias("slice"), F.lit(batch_id).alias("batch"))
-            replace_partitions(placed, self.folder.path, "slice", "batch", n_partitions=len(sizes))
-        grown = {name: size for name, size in sizes.items() if self.folder.exists(f"slice={name}/batch={batch_id}")}
-        return Appended(grown, self.read(grown, F.col("batch") == batch_id))
+        if parts:
+            place = [self.slice_by.alias("slice"), F.lit(batch_id).alias("batch")]
+            placed = enrich(unseen.drop("is_new")).select(*self.schema.names, *place)
+            replace_partitions(placed, self.folder.path, "slice", "batch", n_partitions=len(parts))
+        grown = {name: part for name, part in parts.items() if self.folder.exists(part.path)}
+        run_concurrently(self.spark, lambda name: self._record(name, grown[name]), grown)
+        return Appended(list(grown), self._scan([part.path for part in grown.values()]))
+
+    def _scan(self, parts: Collection[str]) -> DataFrame:
+        if not parts:
+            return local_table(self.spark, [], self.schema)
+        return read_parquet(self.spark, self.schema, *map(self.folder.path_of, parts))
+
+    def _parts(self, name: str, before: int | None = None) -> list[_Part]:
+        notes = self.folder.child(f"_parts/{name}")
+        for number in range(notes.last_numbered_note(), 0, -1):
+            parts = [_Part(**part) for part in json.loads(notes.read_note(f"{number}.json"))]
+            if before is None or parts[-1].last_batch < before:
+                return parts
+        return []
+
+    def _record(self, name: str, new: _Part) -> None:
+        """Add a written part to its slice's list, merged with the latest ones if that is due."""
+        parts, notes = self._parts(name), self.folder.child(f"_parts/{name}")
+        if parts and parts[-1].last_batch == new.last_batch:
+            return
+        n_merged, level = parts_to_merge([part.level for part in parts])
+        parts.append(new)
+        if n_merged:
+            parts[-n_merged - 1 :] = self._merged(parts[-n_merged - 1 :], f"_merged/{name}/{new.last_batch}", level)
+        notes.write_note(f"{notes.last_numbered_note() + 1}.json", json.dumps(list(map(asdict, parts))))
+
+    def _merged(self, parts: list[_Part], path: str, level: int) -> list[_Part]:
+        full, small = [], list(parts)
+        while sum(part.n_rows for part in small) > MAX_MERGED_ROWS:
+            full.append(replace(small.pop(0), level=_NEVER_MERGED))
+        if len(small) < 2:
+            return full + small
+        self._scan([part.path for part in small]).coalesce(1).write.parquet(self.folder.path_of(path), mode="overwrite")
+        ends = [end for part in small for end in (part.low, part.high) if end is not None]
+        extent = sum(part.n_rows for part in small), min(ends, default=None), max(ends, default=None)
+        return [*full, _Part(path, small[-1].last_batch, *extent, _NEVER_MERGED if full else level)]

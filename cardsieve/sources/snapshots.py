@@ -1,8 +1,8 @@
 """A Parquet table whose rows can be updated, and which readers only ever see in a complete state.
 
 Overwriting partitions in place would destroy the very rows that an interrupted update has to read again.
-So an update writes the slices that it changes to a new folder, and then publishes a small note that
-says where each slice of the new version lies::
+So an update writes its rows to a new folder, and then publishes a small note that says where the parts
+of each slice of the new version lie::
 
     update-N-ID/slice=NAME/part-*.parquet
     _versions/N.json
@@ -10,33 +10,44 @@ says where each slice of the new version lies::
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cardsieve.functions.slices import parts_to_merge
 from cardsieve.sources.filesystem import Folder
 from cardsieve.sources.tables import clustered, read_parquet
 
+# The parts of each slice, oldest first: the update folder of each, with the number of merges behind it.
+Parts = Mapping[str, Mapping[str, int]]
+
 
 @dataclass(frozen=True)
 class Version:
-    """One complete state: the update folder of each slice, and the last stream batch that went into it."""
+    """One complete state, and the last stream batch that went into it."""
 
     number: int = 0
     last_batch: int = -1
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: Parts = field(default_factory=dict)
 
 
+@dataclass
 class SnapshotTable:
-    """Rows of ``schema`` below ``path``, sliced by the string expression ``slice_by``. One writer at a time."""
+    """Rows of ``schema`` below ``path``, sliced by the string expression ``slice_by``. One writer at a time.
+
+    ``combine`` reduces rows to one per key. It must give the same whether it is applied to parts first or not.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, slice_by: Column | None = None) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = schema
-        self.slice_by = slice_by
+    spark: SparkSession
+    path: str
+    schema: StructType
+    slice_by: Column | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
+
+    def __post_init__(self) -> None:
+        self.folder = Folder(self.spark, self.path)
         self._notes = self.folder.child("_versions")
 
     def version(self) -> Version:
@@ -44,29 +55,34 @@ class SnapshotTable:
         number = self._notes.last_numbered_note()
         return Version(**json.loads(self._notes.read_note(f"{number}.json"))) if number else Version()
 
-    def read(self, slices: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the given slices, or of all. Later updates do not disturb the scan."""
-        paths = [
-            self.folder.path_of(f"{update}/slice={name}")
-            for name, update in self.version().folders.items()
-            if slices is None or name in slices
-        ]
-        return read_parquet(self.spark, self.schema, *paths)
+    def read(
+        self, slices: Collection[str] | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows of the given slices, or of all. Later updates do not disturb the scan.
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-        slices: Collection[str] | None = None,
-    ) -> None:
-        """Rewrite the slices that ``rows`` fall into as ``combine`` of their stored and their new rows.
+        ``narrow`` may drop whole keys before the parts of a slice are combined.
+        """
+        chosen = {name: parts for name, parts in self.version().folders.items() if slices is None or name in slices}
+        in_parts = {name: parts for name, parts in chosen.items() if len(parts) > 1}
+        whole = narrow(self._scan({name: chosen[name] for name in chosen.keys() - in_parts.keys()}))
+        return whole.unionByName(self.combine(narrow(self._scan(in_parts)))) if in_parts else whole
+
+    def merge(self, rows: DataFrame, batch_id: int | None = None, slices: Collection[str] | None = None) -> None:
+        """Add ``rows`` as a new part of each slice that they fall into, unless stream batch ``batch_id`` is in.
 
-        Naming those ``slices``, if they are known, spares a pass over ``rows``.
+        Stored rows are rewritten only when enough parts have gathered. Naming the ``slices``, if they are
+        known, spares a pass over ``rows``.
         """
         if slices is None:
             slices = {name for (name,) in rows.select(self.slice_by).distinct().collect()}
-        self.replace(slices, combine(self.read(slices).unionByName(rows)), batch_id)
+        current, merged, levels = self.version(), {}, {}
+        kept = dict(current.folders)
+        for name in slices:
+            parts = list(kept.get(name, {}).items())
+            n_merged, levels[name] = parts_to_merge([level for _, level in parts])
+            if n_merged:
+                kept[name], merged[name] = dict(parts[:-n_merged]), dict(parts[-n_merged:])
+        self._publish(current, kept, self.combine(self._scan(merged).unionByName(rows)), levels, batch_id)
 
     def replace(self, slices: Collection[str], rows: DataFrame, batch_id: int | None = None) -> None:
         """Put ``rows`` in the place of ``slices``, unless stream batch ``batch_id`` is already in.
@@ -74,30 +90,39 @@ class SnapshotTable:
         The rows may also open new slices, but must not fall into any other that exists.
         """
         current = self.version()
-        if not slices or (batch_id is not None and batch_id <= current.last_batch):
+        kept = {name: parts for name, parts in current.folders.items() if name not in slices}
+        self._publish(current, kept, rows, dict.fromkeys(slices, 0), batch_id)
+
+    def superseded_paths(self) -> list[str]:
+        """The slice folders that a retention job may expire. An update that is under way is not among them."""
+        current = self.version()
+        return [
+            self.folder.path_of(f"{update.name}/{part.name}")
+            for update in self.folder.entries()
+            if update.name.startswith("update-") and int(update.name.split("-")[1]) <= current.number
+            for part in self.folder.child(update.name).entries()
+            if part.is_folder and update.name not in current.folders.get(part.name.removeprefix("slice="), {})
+        ]
+
+    def _scan(self, parts: Parts) -> DataFrame:
+        paths = [self.folder.path_of(f"{update}/slice={name}") for name in parts for update in parts[name]]
+        return read_parquet(self.spark, self.schema, *paths)
+
+    def _publish(
+        self, current: Version, kept: Parts, rows: DataFrame, levels: Mapping[str, int], batch_id: int | None
+    ) -> None:
+        if not levels or (batch_id is not None and batch_id <= current.last_batch):
             return
         update = f"update-{current.number + 1}-{uuid.uuid4().hex}"
         placed = rows.select(*self.schema.names, self.slice_by.alias("slice"))
-        clustered(placed, "slice", len(slices)).write.partitionBy("slice").parquet(self.folder.path_of(update))
+        clustered(placed, "slice", len(levels)).write.partitionBy("slice").parquet(self.folder.path_of(update))
 
         written = {e.name.removeprefix("slice=") for e in self.folder.child(update).entries() if e.is_folder}
-        untouched = {name: folder for name, folder in current.folders.items() if name not in slices}
-        if stray := written & untouched.keys():
+        if stray := written & kept.keys() - levels.keys():
             raise ValueError(f"rows fall outside the slices that they are to replace: {sorted(stray)}")
         following = Version(
             number=current.number + 1,
             last_batch=current.last_batch if batch_id is None else batch_id,
-            folders=untouched | dict.fromkeys(written, update),
+            folders={**kept, **{name: {**kept.get(name, {}), update: levels.get(name, 0)} for name in written}},
         )
         self._notes.write_note(f"{following.number}.json", json.dumps(asdict(following)))
-
-    def superseded_paths(self) -> list[str]:
-        """The slice folders that a retention job may expire. An update that is under way is not among them."""
-        current = self.version()
-        return [
-            self.folder.path_of(f"{update.name}/{part.name}")
-            for update in self.folder.entries()
-            if update.name.startswith("update-") and int(update.name.split("-")[1]) <= current.number
-            for part in self.folder.child(update.name).entries()
-            if part.is_folder and current.folders.get(part.name.removeprefix("slice=")) != update.name
-        ]

@@ -1,10 +1,11 @@
 """A folder of transaction text files, read as lines that know their file.
 
 An input is whatever lies directly in the folder under a name ending in ``.txt``: a plain file, or a
-folder of parts as Spark and Hadoop write a large text. As everywhere in Spark, a name that starts with
-``_`` or ``.`` is hidden; use such a name while a file is still being uploaded.
+folder of parts as Spark and Hadoop write a large text. Use another ending while a file is still being
+uploaded. A line ends at a line feed, which a carriage return may precede.
 """
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import replace
 
@@ -20,7 +21,12 @@ from cardsieve.sources.scratch import materialize
 
 def is_input_name(name: str) -> bool:
     """Whether a file of this name is an input. Case matters."""
-    return name.endswith(INPUT_SUFFIX) and not name.startswith(("_", "."))
+    return name.endswith(INPUT_SUFFIX)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's own listings pass over a file of this name."""
+    return name.startswith(("_", "."))
 
 
 class TextFolder:
@@ -42,11 +48,11 @@ class TextFolder:
 
     def lines(self, names: Iterable[str] | None = None) -> DataFrame:
         """The lines of the named inputs, or of all. No other file is opened."""
-        return self._named(self._scan(names))
+        return self._scan(names)
 
     def lines_of(self, name: str) -> DataFrame:
         """The lines of one input, without the cost of telling from each line's path where it belongs."""
-        return self._scan([name]).select(F.lit(name).alias("source_file"), F.col("value").alias("line_text"))
+        return self._scan([name]).withColumn("source_file", F.lit(name))
 
     def numbered_lines(self) -> DataFrame:
         """The lines of all inputs, each with the ``line_no``, from 1, that an editor would show.
@@ -60,7 +66,7 @@ class TextFolder:
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("serial"),
         ]
-        lines = materialize(self._named(self._scan(), *position), "lines")
+        lines = materialize(self._scan(None, *position), "lines")
         lines_before = F.sum("n_lines").over(Window.partitionBy("source_file").orderBy(*block)) - F.col("n_lines")
         shifts = materialize(
             lines.groupBy("source_file", *block)
@@ -73,9 +79,9 @@ class TextFolder:
         )
 
     def arriving_lines(self, files_per_batch: int | None = None) -> DataFrame:
-        """The lines of the inputs as a stream, in which each file appears once."""
+        """The lines of the inputs as a stream, in which each file appears once, unless it :func:`is_hidden`."""
         pattern = f"{escape_glob(self.folder.path)}/[!_.]*{INPUT_SUFFIX}"
-        return self._named(arrivals(self.spark, files_per_batch).text(pattern))
+        return self._named(arrivals(self.spark, files_per_batch).text(pattern, lineSep="\n"))
 
     def batches_are_whole_files(self, files_per_batch: int | None) -> bool:
         """Whether a batch of :meth:`arriving_lines` is sure to hold each line of its files exactly once.
@@ -89,13 +95,29 @@ class TextFolder:
         may_be_torn = has_parts and (files_per_batch or self.folder.size_of("") > BATCH_BYTES)
         return not may_be_torn and all(path == escape_glob(path) for path in paths)
 
-    def _scan(self, names: Iterable[str] | None = None) -> DataFrame:
-        if names is None:
-            names = [entry.name for entry in self.inputs()]
-        return self.spark.read.text([escape_glob(self.folder.path_of(name)) for name in names])
+    def _scan(self, names: Iterable[str] | None, *others: Column) -> DataFrame:
+        names = [entry.name for entry in self.inputs()] if names is None else list(names)
+        if unreadable := [name for name in names if not self.folder.can_open(name)]:
+            raise ValueError(f"this file system cannot open a name with a colon; rename {', '.join(unreadable)}")
+        hidden = {name for name in names if is_hidden(name) and self.folder.has_file(name)}
+        paths = [escape_glob(self.folder.path_of(name)) for name in names if name not in hidden]
+        lines = self._named(self.spark.read.text(paths, lineSep="\n"), *others)
+        return lines.unionByName(self._scan_hidden(hidden, *others)) if hidden else lines
+
+    def _scan_hidden(self, names: Iterable[str], *others: Column) -> DataFrame:
+        """Spark skips such files even if asked for them, so they are mounted under their names in hexadecimal."""
+        view, aliases = f"inputs{uuid.uuid4().hex}", {name.encode().hex(): name for name in names}
+        links = {f"fs.viewfs.mounttable.{view}.link./{alias}": self.folder.uri_of(n) for alias, n in aliases.items()}
+        text = self.spark.read.options(**links).text([f"viewfs://{view}/{alias}" for alias in aliases], lineSep="\n")
+        return text.select(F.unhex("_metadata.file_name").cast("string").alias("source_file"), _line_text(), *others)
 
     def _named(self, text: DataFrame, *others: Column) -> DataFrame:
         depth = self.folder.path.count("/") + 2
         name = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
-        encoded = text.select(name.alias("source_file"), F.col("value").alias("line_text"), *others)
+        encoded = text.select(name.alias("source_file"), _line_text(), *others)
         return encoded.withColumn("source_file", decode_path_segment(F.col("source_file")))
+
+
+def _line_text() -> Column:
+    line = F.col("value")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve.functions.rules import is_payment
 from cardsieve.functions.slices import time_slice
 from cardsieve.operators.bursts import extend_runs
-from cardsieve.operators.periods import by_period_in_reach
+from cardsieve.operators.periods import by_period_in_reach, slices_of
 from cardsieve.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from cardsieve.sources.journal import Journal
 from cardsieve.sources.snapshots import SnapshotTable
@@ -51,15 +51,15 @@ def alert_on_bursts(
     time, reach = F.col("tx_datetime"), dt.timedelta(seconds=gap_seconds * max(min_rows - 1, 1))
     opens, closes = time_slice(F.col("first_time"), period), time_slice(F.col("last_time"), period)
     run_slice = F.when(opens == closes, opens).otherwise(F.concat_ws("_", opens, closes))
-    seen = Journal(spark, f"{root}/payments", TRANSACTION_SCHEMA, time_slice(time, period))
+    seen = Journal.by_time(spark, f"{root}/payments", TRANSACTION_SCHEMA, period)
     alerts = SnapshotTable(spark, f"{root}/alerts", RUN_SCHEMA, run_slice)
 
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
         unseen = seen.append_unseen(batch, batch_id).rows
         wanted = by_period_in_reach(unseen.select("customer_id", time), period, before=reach, after=reach)
-        sizes = dict(wanted.groupBy("slice").count().collect())
-        affected = _slices_over(set(sizes), alerts)
-        runs = extend_runs(alerts.read(affected), seen.look_up(wanted, sizes, batch_id), unseen, gap_seconds)
+        periods = slices_of(wanted)
+        affected = _slices_over(periods, alerts)
+        runs = extend_runs(alerts.read(affected), seen.look_up(wanted, periods, batch_id), unseen, gap_seconds)
         alerts.replace(affected, runs.where(F.col("n_rows") >= min_rows), batch_id)
 
     payments = transactions.where(time.isNotNull() & is_payment()).select(*TRANSACTION_COLUMNS)

@@ -44,14 +44,14 @@ def monitor_decisions(
     lie. A batch looks up its ids in its own periods, and the pairs that it completes are added to the counts.
     """
     spark = transactions.sparkSession
-    journal = Journal(spark, f"{root}/events", _EVENT_SCHEMA, F.col("period"))
-    daily = SnapshotTable(spark, f"{root}/daily", DAILY_SCHEMA, time_slice(F.col("tx_day"), period))
+    journal = Journal(spark, f"{root}/events", _EVENT_SCHEMA, F.col("period"), F.col("tx_id"))
+    daily = SnapshotTable(spark, f"{root}/daily", DAILY_SCHEMA, time_slice(F.col("tx_day"), period), _add_up)
 
     def count_completed_pairs(batch: DataFrame, batch_id: int) -> None:
         unseen = journal.append_unseen(batch, batch_id)
-        earlier = journal.look_up(unseen.rows.select("tx_id", F.col("period").alias("slice")), unseen.sizes, batch_id)
+        earlier = journal.look_up(unseen.rows.select("tx_id", F.col("period").alias("slice")), unseen.slices, batch_id)
         events = earlier.withColumn("is_new", F.lit(False)).unionByName(unseen.rows.withColumn("is_new", F.lit(True)))
-        daily.merge(count_new_pairs(events, ["tx_id", "period"]), _add_up, batch_id, slices=unseen.sizes)
+        daily.merge(count_new_pairs(events, ["tx_id", "period"]), batch_id, unseen.slices)
 
     received = F.col("received_at")
     periods = F.array(time_slice(received - seconds(MATCH_SECONDS), period), time_slice(received, period))
@@ -67,4 +67,4 @@ def monitor_decisions(
 
 def read_daily_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """The daily counts that :func:`monitor_decisions` keeps."""
-    return SnapshotTable(spark, f"{root}/daily", DAILY_SCHEMA).read()
+    return SnapshotTable(spark, f"{root}/daily", DAILY_SCHEMA, combine=_add_up).read()

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.rules import is_valid
-from cardsieve.functions.slices import time_slice
-from cardsieve.jobs.clean_files import FileCleaner
+from cardsieve.jobs.clean_files import MAX_WAVE_BYTES, FileCleaner, clean_folder
 from cardsieve.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from cardsieve.sources.cleaned_store import CleanedStore
 from cardsieve.sources.journal import Journal
-from cardsieve.sources.text_files import TextFolder
+from cardsieve.sources.text_files import TextFolder, is_hidden
 from cardsieve.streaming.runner import start_job
 
 
@@ -25,25 +24,34 @@ def watch_folder(
     """Clean each text file that arrives in ``input_folder`` into the cleaned store at ``output_root``.
 
     A file must arrive whole. One whose output is complete is not written again, so a batch that is run
-    twice, or a lost checkpoint, repeats nothing.
+    twice, or a lost checkpoint, repeats nothing. A large backlog is cleaned in independent waves, and so are
+    the files that Spark's stream overlooks for their names.
     """
     source = TextFolder(spark, input_folder)
     cleaner = FileCleaner(source, CleanedStore(spark, output_root))
+    finished = set(cleaner.store.completed_files())
 
     def clean_batch(lines: DataFrame, batch_id: int) -> None:
-        if not source.batches_are_whole_files(files_per_batch):
-            lines = source.lines(row.source_file for row in lines.select("source_file").distinct().collect())
-        cleaner.clean_together(lines)
+        waiting = {entry.name: entry.size_bytes for entry in source.inputs() if entry.name not in finished}
+        if waiting and sum(waiting.values()) <= MAX_WAVE_BYTES and source.batches_are_whole_files(files_per_batch):
+            finished.update(cleaner.clean_together(lines.where(F.col("source_file").isNotNull())))
+            waiting = {name: size for name, size in waiting.items() if is_hidden(name) or not size}
+        if waiting:
+            clean_folder(spark, input_folder, output_root, only=waiting)
+            finished.update(waiting)
 
-    return start_job(source.arriving_lines(files_per_batch), clean_batch, output_root, every, adopts_tables=True)
+    # A tick starts a batch even if Spark has seen no new file.
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    stream = source.arriving_lines(files_per_batch).unionByName(ticks.select("value"), allowMissingColumns=True)
+    return start_job(stream, clean_batch, output_root, every, adopts_tables=True)
 
 
 def clean_feed(transactions: DataFrame, root: str, *, every: str | None = None, period: str = "day") -> StreamingQuery:
     """Append each distinct valid row of a feed to a table once, however late a row or its copy comes.
 
-    The table is sliced by ``period``. A batch is compared with the periods that its own rows fall into.
+    The table is sliced by ``period``. A batch is compared only with parts that cover the times of its own rows.
     """
-    journal = Journal(transactions.sparkSession, root, TRANSACTION_SCHEMA, time_slice(F.col("tx_datetime"), period))
+    journal = Journal.by_time(transactions.sparkSession, root, TRANSACTION_SCHEMA, period)
     valid = transactions.where(is_valid()).select(*TRANSACTION_COLUMNS)
     return start_job(valid, journal.append_unseen, root, every, fixed_settings={"period": period})
 

@@ -31,7 +31,7 @@ _STATE_ON_DISK = {
 
 
 def _hours(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root, HOUR_SCHEMA, time_slice(F.col("hour_start"), "month"))
+    return SnapshotTable(spark, root, HOUR_SCHEMA, time_slice(F.col("hour_start"), "month"), _highest_counts)
 
 
 def _highest_counts(counts: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def monitor_load(
 
     def update_hours(changed: DataFrame, batch_id: int) -> None:
         with cached(_highest_counts(changed)) as changed_hours:
-            hours.merge(changed_hours, _highest_counts)
+            hours.merge(changed_hours)
 
     with session_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_partitions)}):
         return start_job(counters, update_hours, root, every, output_mode="update")

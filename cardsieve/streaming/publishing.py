@@ -11,13 +11,13 @@ from cardsieve.sources.journal import Journal
 from cardsieve.sources.snapshots import SnapshotTable
 from cardsieve.streaming.runner import start_job
 
-_VERDICT = ("verdict_id", "model_version", "score", "blocked", "decided_at")
+_VERDICT = ("verdict_id", "model_version", "score", "blocked", "received_at", "decided_at")
 _RECEIVED_SCHEMA = pick(VERDICT_SCHEMA, ["tx_id", *_VERDICT])
 PUBLISHED_SCHEMA = pick(VERDICT_SCHEMA, ["tx_id", *_VERDICT]).add("n_verdicts", T.LongType())
 
 
 def _published(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{root}/published", PUBLISHED_SCHEMA, id_slice(F.col("tx_id")))
+    return SnapshotTable(spark, f"{root}/published", PUBLISHED_SCHEMA, id_slice(F.col("tx_id")), _keep_latest)
 
 
 def _keep_latest(rows: DataFrame) -> DataFrame:
@@ -32,12 +32,12 @@ def publish_verdicts(verdicts: DataFrame, root: str, *, every: str | None = None
     count, not the ids of all verdicts that it has seen.
     """
     spark = verdicts.sparkSession
-    received = Journal(spark, f"{root}/received", _RECEIVED_SCHEMA, id_slice(F.col("tx_id")))
+    received = Journal(spark, f"{root}/received", _RECEIVED_SCHEMA, id_slice(F.col("tx_id")), F.col("tx_id"))
     published = _published(spark, root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         unseen = received.append_unseen(batch, batch_id)
-        published.merge(unseen.rows.withColumn("n_verdicts", F.lit(1)), _keep_latest, batch_id, slices=unseen.sizes)
+        published.merge(unseen.rows.withColumn("n_verdicts", F.lit(1)), batch_id, unseen.slices)
 
     return start_job(verdicts.where(F.col("tx_id").isNotNull()).select(_RECEIVED_SCHEMA.names), publish, root, every)
 

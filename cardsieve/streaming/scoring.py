@@ -1,12 +1,10 @@
 """Decide on arriving transactions with the scorecard that was in force at their time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.rules import is_scorable
-from cardsieve.functions.slices import time_slice
 from cardsieve.models.scorecards import decide_with_scorecards
 from cardsieve.schema import SCORECARD_SCHEMA, TRANSACTION_SCHEMA, pick
 from cardsieve.sources.journal import Journal
@@ -30,7 +28,7 @@ def score_feed(
     The scorecard table at ``model_store`` is read for every batch, so a release needs no restart.
     """
     spark = transactions.sparkSession
-    decisions = Journal(spark, root, DECISION_SCHEMA, time_slice(F.col("tx_datetime"), period))
+    decisions = Journal.by_time(spark, root, DECISION_SCHEMA, period)
 
     def decide(requests: DataFrame, batch_id: int) -> None:
         scorecards = read_parquet(spark, SCORECARD_SCHEMA, model_store)

@@ -6,7 +6,7 @@ import json
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -14,45 +14,61 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve.functions.metrics import PLANNED_PEAK_RATE
 from cardsieve.functions.rules import is_scorable
 from cardsieve.functions.slices import time_slice
-from cardsieve.functions.times import floor_time
-from cardsieve.models.features import HISTORY_DAYS, with_features
+from cardsieve.functions.times import midnight
+from cardsieve.models import totals
+from cardsieve.models.features import with_features_from
 from cardsieve.models.registry import ModelRegistry
-from cardsieve.operators.joins import prefilter
-from cardsieve.operators.periods import by_period_in_reach
-from cardsieve.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, pick
-from cardsieve.sources.filesystem import Folder
+from cardsieve.operators.joins import broadcast_if_small, prefilter
+from cardsieve.operators.periods import by_period_in_reach, slices_of
+from cardsieve.operators.service_log import daily_latency
+from cardsieve.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, VERDICT_SCHEMA, pick
+from cardsieve.session import run_concurrently
+from cardsieve.sources.feeds import verdict_feed
+from cardsieve.sources.filesystem import Folder, TemporaryFolder, escape_glob
 from cardsieve.sources.journal import Journal
-from cardsieve.sources.scratch import materialize, scratch_scope
+from cardsieve.sources.scratch import cached, materialize, scratch_scope
+from cardsieve.sources.snapshots import SnapshotTable
+from cardsieve.sources.tables import save_table
+from cardsieve.streaming.publishing import publish_verdicts, read_published_verdicts
 from cardsieve.streaming.runner import start_job
 
 log = logging.getLogger(__name__)
 
-_REQUEST = ("tx_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount")
-ANSWER_SCHEMA = (
-    pick(TRANSACTION_SCHEMA, _REQUEST)
-    .add("status", T.StringType())
-    .add("model_version", T.StringType())
-    .add("score", T.DoubleType())
-    .add("blocked", T.BooleanType())
-)
+NO_MODEL = "none"
+REQUEST_COLUMNS = ("tx_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount")
+LOG_SCHEMA = T.StructType([*VERDICT_SCHEMA, *pick(TRANSACTION_SCHEMA, REQUEST_COLUMNS[2:])])
+
+# A verdict's id is its batch in the high bits, then its place in one of this many buckets of the batch.
+_IDS_PER_BATCH, _ID_BUCKETS = 1 << 36, 1 << 12
 
 
 class AntifraudService:
-    """Answers every distinct transaction of a feed once, and keeps both in tables below ``root``.
+    """Answers every request of a feed once, however late, repeated or relabelled, and keeps its tables below ``root``.
 
-    An answer's ``status`` is 'scored', 'invalid' for a row that lacks what a decision needs, or 'no_model'
-    before the first release. Only a scored payment can be blocked. A payment is scored on the history
-    that had arrived by then, with the same feature code as in training.
+    A request is a distinct combination of :data:`REQUEST_COLUMNS`. A valid one gets a verdict in the log
+    ``verdicts``, which the reports and jobs on verdicts can read. It is scored on the history that had arrived by
+    then, with the same feature code as in training. For that a batch reads its customers' last 24 hours and their
+    stored totals, and never the rest of the history. Labels count only before ``labels_before``, if that is given.
     """
 
-    def __init__(self, spark: SparkSession, root: str, registry: ModelRegistry, period: str = "day") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        registry: ModelRegistry,
+        period: str = "day",
+        labels_before: dt.date | None = None,
+    ) -> None:
         self.spark = spark
         self.root = root
         self.registry = registry
         self.period = period
-        by_period = time_slice(F.col("tx_datetime"), period)
-        self.transactions = Journal(spark, f"{root}/transactions", TRANSACTION_SCHEMA, by_period)
-        self.answers = Journal(spark, f"{root}/answers", ANSWER_SCHEMA, by_period)
+        self.labels_before = labels_before
+        self.transactions = Journal.by_time(spark, f"{root}/transactions", TRANSACTION_SCHEMA, period)
+        self.requests = Journal.by_time(spark, f"{root}/requests", pick(TRANSACTION_SCHEMA, REQUEST_COLUMNS), period)
+        by_period = time_slice(F.col("period"), period)
+        self.totals = SnapshotTable(spark, f"{root}/totals", totals.TOTAL_SCHEMA, by_period, totals.add_up)
+        self._log = Folder(spark, f"{root}/verdicts")
         self._throughput = Folder(spark, f"{root}/throughput")
         self._load_model = functools.lru_cache(maxsize=1)(registry.load)
 
@@ -61,48 +77,104 @@ class AntifraudService:
         rows = feed.select(*TRANSACTION_COLUMNS)
         return start_job(rows, self._serve, self.root, every, fixed_settings={"period": self.period})
 
+    def start_publishing(self, every: str | None = None) -> StreamingQuery:
+        """Keep :meth:`published` up to date from the log, as a job of its own."""
+        self._log.touch("_open")
+        return publish_verdicts(verdict_feed(self.spark, self._log.path), f"{self.root}/publishing", every=every)
+
+    def published(self) -> DataFrame:
+        """Each payment's latest verdict, for the payment system."""
+        return read_published_verdicts(self.spark, f"{self.root}/publishing")
+
+    def verdicts(self) -> DataFrame:
+        """The log. Before the first release, requests pass without a score, under the version 'none'."""
+        reader = self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True)
+        return reader.parquet(*([escape_glob(self._log.path)] if self._log.exists() else []))
+
+    def report_latency(self) -> DataFrame:
+        """Write the table ``latency``: the mean and peak time to a verdict, per day and model version."""
+        return save_table(daily_latency(self.verdicts()), f"{self.root}/latency")
+
+    def answers(self) -> DataFrame:
+        """Every request with its ``status``: 'scored', 'no_model', or 'invalid' if it lacks what a decision needs."""
+        has_model = F.col("model_version") != NO_MODEL
+        decided = self.verdicts().withColumnRenamed("sent_at", "tx_datetime").select(
+            *REQUEST_COLUMNS,
+            F.when(has_model, "scored").otherwise("no_model").alias("status"),
+            F.when(has_model, F.col("model_version")).alias("model_version"),
+            "score",
+            "blocked",
+        )
+        invalid = self.requests.read().where(~is_scorable().eqNullSafe(True))
+        refused = invalid.withColumns({"status": F.lit("invalid"), "blocked": F.lit(False)})
+        return decided.unionByName(refused, allowMissingColumns=True)
+
     def throughput(self) -> DataFrame:
-        """For each batch, the transactions answered, the time taken and whether that meets the planned peak."""
+        """For each batch, the requests answered, the time taken and whether that meets the planned peak."""
         schema = "batch_id long, n_answers long, seconds double"
         batches = self.spark.read.schema(schema).json(self._throughput.path)
         rate = F.col("n_answers") / F.col("seconds")
         return batches.withColumns({"per_second": rate, "meets_peak": rate >= PLANNED_PEAK_RATE})
 
     def _serve(self, batch: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
-        arrived = self.transactions.append_unseen(batch, batch_id).rows
-        with scratch_scope(self.spark):
-            answers = materialize(self._answer(arrived, batch_id), "answers")
-            n_answers = self.answers.append(answers, batch_id).rows.count()
-        record = {"batch_id": batch_id, "n_answers": n_answers, "seconds": time.monotonic() - started}
+        started, received_at = time.monotonic(), _now()
+        arrived, requests = run_concurrently(
+            self.spark,
+            lambda journal: journal.append_unseen(batch.select(journal.schema.names), batch_id).rows,
+            [self.transactions, self.requests],
+        )
+        # Once its verdicts can be read, a batch that is run again must leave them as they are.
+        if not self._log.exists(f"batch-{batch_id}"):
+            with scratch_scope(self.spark), TemporaryFolder(self.spark, self._log.path, "_draft") as draft:
+                decided = self._decide(requests.where(is_scorable()), arrived.where(is_scorable()), batch_id)
+                _as_verdicts(decided, batch_id, received_at).write.parquet(draft.path)
+                self._log.rename(draft.name, f"batch-{batch_id}")
+        record = {"batch_id": batch_id, "n_answers": requests.count(), "seconds": time.monotonic() - started}
         log.info("batch %(batch_id)d: %(n_answers)d answers in %(seconds).1f s", record)
         if not self._throughput.exists(f"{batch_id}.json"):
             self._throughput.write_note(f"{batch_id}.json", json.dumps(record))
 
-    def _answer(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        scorable = is_scorable().eqNullSafe(True)
+    def _decide(self, payments: DataFrame, labelled: DataFrame, batch_id: int) -> DataFrame:
+        if self.labels_before:
+            labelled = labelled.where(F.col("tx_datetime") < midnight(self.labels_before))
+        added = totals.customer_totals(payments).unionByName(totals.terminal_totals(payments, labelled))
+        with cached(added):
+            self.totals.merge(added, batch_id)
         version = self.registry.released_version()
-        unscored = (arrived.where(~scorable) if version else arrived).select(
-            *_REQUEST,
-            F.when(scorable, "no_model").otherwise("invalid").alias("status"),
-            F.lit(None).cast("string").alias("model_version"),
-            F.lit(None).cast("double").alias("score"),
-            F.lit(False).alias("blocked"),
-        )
         if not version:
-            return unscored
-        decided = self._load_model(version).decide(self._with_features(arrived.where(scorable), batch_id))
-        scored = decided.withColumns({"status": F.lit("scored"), "model_version": F.lit(version)})
-        return unscored.unionByName(scored.select(ANSWER_SCHEMA.names))
-
-    def _with_features(self, payments: DataFrame, batch_id: int) -> DataFrame:
-        """Only the periods that the features can see are read, and of those only the batch's customers."""
-        days = payments.select(floor_time(F.col("tx_datetime"), "1 day").alias("tx_datetime")).distinct()
-        in_reach = by_period_in_reach(days, self.period, before=dt.timedelta(HISTORY_DAYS), after=dt.timedelta(0))
-        periods = {row.slice for row in in_reach.distinct().collect()}
-        earlier = self.transactions.read(periods, F.col("batch") < batch_id).where(is_scorable())
-        customers = payments.select("customer_id").distinct()
-        history = prefilter(earlier, customers, customers.count())
-        known = payments.withColumn("is_new", F.lit(True)).unionByName(history, allowMissingColumns=True)
-        stored = materialize(known.select(*_REQUEST, "is_new"), "recent-history")
-        return with_features(stored, confirmed=earlier.unionByName(payments)).where("is_new")
+            return payments.withColumns({"model_version": F.lit(NO_MODEL), "blocked": F.lit(False)})
+
+        look_ups = [lambda: self._with_last_day(payments, batch_id), lambda: self._totals_for(payments)]
+        recent, known = run_concurrently(self.spark, lambda look_up: look_up(), look_ups)
+        decided = self._load_model(version).decide(with_features_from(recent, known).where("is_new"))
+        columns = [*REQUEST_COLUMNS, F.lit(version).alias("model_version"), "score", "blocked"]
+        return materialize(decided.select(columns), "decisions")
+
+    def _with_last_day(self, payments: DataFrame, batch_id: int) -> DataFrame:
+        customers = payments.select("customer_id", "tx_datetime")
+        wanted = by_period_in_reach(customers, self.period, before=dt.timedelta(days=1), after=dt.timedelta(0))
+        earlier = self.requests.look_up(wanted, slices_of(wanted), batch_id).where(is_scorable())
+        both = payments.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+        return materialize(both, "last-day")
+
+    def _totals_for(self, payments: DataFrame) -> DataFrame:
+        wanted = totals.looked_up_keys(payments)
+        sizes = dict(wanted.groupBy(self.totals.slice_by).count().collect())
+        known = self.totals.read(sizes, narrow=lambda stored: prefilter(stored, wanted, sum(sizes.values())))
+        return broadcast_if_small(materialize(known, "totals"), sum(sizes.values()))
+
+
+def _now() -> Column:
+    return F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
+def _as_verdicts(decided: DataFrame, batch_id: int, received_at: Column) -> DataFrame:
+    bucket = F.pmod(F.xxhash64(*REQUEST_COLUMNS), F.lit(_ID_BUCKETS))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy(*REQUEST_COLUMNS)).cast("long")
+    columns = {
+        "verdict_id": batch_id * _IDS_PER_BATCH + place * _ID_BUCKETS + bucket,
+        "sent_at": F.col("tx_datetime"),
+        "received_at": received_at,
+        "decided_at": F.greatest(_now(), received_at),
+    }
+    return decided.withColumns(columns).to(LOG_SCHEMA)

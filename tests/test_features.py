@@ -45,7 +45,11 @@ def levels_of(row: dict, history: list[dict]) -> list[int]:
     own = [other for other in history if other["customer_id"] == row["customer_id"] and other["tx_datetime"] < time]
     ages = [((time - other["tx_datetime"]).total_seconds(), other["tx_amount"]) for other in own]
     recent = [amount for age, amount in ages if age <= 86_400]
-    usual = [amount for age, amount in ages if 86_400 < age <= 60 * 86_400]
+    yesterday = time.date() - dt.timedelta(1)
+    monday = yesterday - dt.timedelta(yesterday.weekday())
+    usual = [other["tx_amount"] for other in own if 1 <= (monday - other["tx_datetime"].date()).days <= 56]
+    here = [other["tx_datetime"].date() for other in history if other["terminal_id"] == row["terminal_id"] is not None]
+    surge = here.count(yesterday) / (sum(1 <= (monday - day).days <= 7 for day in here) / 7 + 1)
 
     month_start = time.date().replace(day=1)
     rated = [
@@ -67,6 +71,7 @@ def levels_of(row: dict, history: list[dict]) -> list[int]:
         fraud_level,
         int(fraud_level > 0 and len(set(frauds)) > 1),
         level(time.day / 6, 4) if fraud_level else 0,
+        level(math.log2(surge), 3) if surge else 0,
     ]
 
 
@@ -74,6 +79,12 @@ def test_every_level_is_what_its_definition_says(history, features):
     assert_same_rows(features.select("tx_id", *FEATURES), [(row["tx_id"], *levels_of(row, history)) for row in history])
 
 
+def test_one_huge_recent_amount_does_not_blur_the_usual_one(spark):
+    rows = [payment(1), payment(2, tx_datetime=at(days=20), tx_amount=1e18)]
+    rows.append(payment(3, tx_datetime=at(days=20, hours=1), tx_amount=1_000.0))
+    assert feature_table(transactions(spark, rows)).where("tx_id = 3").first().over_usual_level == 10
+
+
 def test_drift_compares_each_month_with_the_training_period(history, features):
     def levels_in(month: int) -> dict[str, tuple[int, ...]]:
         rows = [levels_of(row, history) for row in history if row["tx_datetime"].month == month]

@@ -7,11 +7,12 @@ import pytest
 from cardsieve.jobs.clean_files import clean_file, clean_folder, resume_from_listing
 from cardsieve.jobs.quality_study import run_quality_study
 from cardsieve.operators.audit import run_report
-from cardsieve.schema import FILE_SCHEMA, LISTING_SCHEMA
-from cardsieve.sources.cleaned_store import CleanedStore
+from cardsieve.plans.files import cleaning_totals
+from cardsieve.schema import FILE_SCHEMA, LINE_SCHEMA, LISTING_SCHEMA
+from cardsieve.sources.cleaned_store import CleanedStore, Draft
 from cardsieve.sources.tables import local_table
 from cardsieve.streaming.intake import watch_folder
-from tests.builders import START, write_text_files
+from tests.builders import START, numbered_lines, write_parquet, write_text_files
 from tests.compare import assert_same_rows, rows_of
 from tests.interruptions import interrupted
 from tests.sample_file import EMPTY_FUNNEL, HEADER, SAMPLE_FUNNEL, SAMPLE_KEPT_IDS, SAMPLE_LINES
@@ -88,6 +89,39 @@ def test_a_folder_is_cleaned_as_its_files_would_be_alone(spark, raw, clean, wave
     assert not list(clean.glob("_staging*"))
 
 
+@pytest.mark.parametrize("job", ["file by file", "folder", "watch"])
+def test_every_row_that_the_audit_counts_is_stored_whatever_the_name(spark, tmp_path, raw, clean, job):
+    files = {"_a.txt": SAMPLE_LINES, ".a.txt": SAMPLE_LINES, "a.txt": ONE_ROW}
+    for name, lines in files.items():
+        write_text_files(raw, {name: lines})
+        if job == "file by file":
+            clean_file(spark, str(raw / name), str(clean))
+        elif job == "watch":
+            watch_folder(spark, str(raw), str(clean)).awaitTermination()
+    if job == "folder":
+        clean_folder(spark, str(raw), str(clean))
+
+    assert stored_ids(spark, clean) == {"_a.txt": SAMPLE_KEPT_IDS, ".a.txt": SAMPLE_KEPT_IDS, "a.txt": [42]}
+    write_parquet(tmp_path / "tx_lines.parquet", numbered_lines(files), LINE_SCHEMA)
+    assert cleaning_totals(spark, str(tmp_path)).first().rows_out == CleanedStore(spark, str(clean)).read().count()
+
+
+def test_a_failed_replacement_leaves_the_old_output_readable(spark, raw, clean):
+    clean_folder(spark, write_text_files(raw, {"a.txt": SAMPLE_LINES}), str(clean))
+    with interrupted(Draft, "write_file", after_it=True):
+        clean_folder(spark, write_text_files(raw, {"a.txt": ONE_ROW}), str(clean), replace=True)
+    assert stored_ids(spark, clean) == {"a.txt": SAMPLE_KEPT_IDS}
+
+
+def test_a_data_version_stays_as_it_was(spark, raw, clean):
+    store, versions = CleanedStore(spark, str(clean)), []
+    for files in ({"a.txt": SAMPLE_LINES, "_b.txt": ONE_ROW}, {"a.txt": ONE_ROW}, {"_b.txt": []}):
+        clean_folder(spark, write_text_files(raw, files), str(clean), only=files, replace=True)
+        versions.append(store.save_version())
+    counts = [dict(rows_of(store.read_version(version).groupBy("source_file").count())) for version in versions]
+    assert counts == [{"a.txt": 7, "_b.txt": 1}, {"a.txt": 1, "_b.txt": 1}, {"a.txt": 1}]
+
+
 def test_the_report_has_sizes_and_notices_a_lost_part(spark, raw, clean):
     write_text_files(raw, {"a.txt": SAMPLE_LINES, "b.txt": ONE_ROW, "header.txt": [HEADER]})
     clean_folder(spark, str(raw), str(clean))

@@ -20,6 +20,7 @@ def test_lines_keep_their_numbers_however_the_files_are_split(
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     texts = {"a.txt": [*SAMPLE_LINES, "é" * 900, "", "", *SAMPLE_LINES], "b 100%.txt": ["#"], "empty.txt": []}
+    texts["_late.txt"] = SAMPLE_LINES
     parts = {"c.txt/part-0": SAMPLE_LINES[:9], "c.txt/part-1": SAMPLE_LINES[9:]}
     raw = write_text_files(tmp_path / "raw", texts | parts | {"notes.md": ["junk"]})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"}):

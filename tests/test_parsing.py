@@ -68,12 +68,23 @@ def test_a_folder_reads_as_with_sparks_own_csv_reader(spark, tmp_path):
 
 def test_only_inputs_are_read_and_their_names_survive(spark, tmp_path):
     line = [",".join(GOOD_FIELDS)]
-    inputs = ["a.txt", "a.txt.b.txt", "50% + more [1] {x}#.txt", "a%20b.txt"]
-    others = ["a.TXT", "a.txt.bak", ".uploading.txt", "archive/old.txt"]
-    parts = ["large.txt/part-0", "large.txt/part-1"]
+    inputs = ["a.txt", "a.txt.b.txt", "50% + more [1] {x}#.txt", "a%20b.txt", "_a.txt", ".a.txt", "_É %20[1].txt"]
+    others = ["a.TXT", "a.txt.bak", "a.txt.uploading", "archive/old.txt"]
+    parts = ["large.txt/part-0", "large.txt/part-1", "_large.txt/part-0"]
     folder = write_text_files(tmp_path / "in [put]", dict.fromkeys(inputs + others + parts, line))
     counts = read_transaction_folder(spark, folder).groupBy("source_file").count()
-    assert dict(rows_of(counts)) == dict.fromkeys(inputs, 1) | {"large.txt": 2}
+    assert dict(rows_of(counts)) == dict.fromkeys(inputs, 1) | {"large.txt": 2, "_large.txt": 1}
+
+
+def test_a_file_that_cannot_be_opened_is_refused_by_name(spark, tmp_path):
+    assert read_transaction_folder(spark, write_text_files(tmp_path, {"09:00.txt/part-0": ["1"]})).count() == 1
+    with pytest.raises(ValueError, match="rename 2024-02-01T09:00.txt"):
+        read_transaction_folder(spark, write_text_files(tmp_path, {"2024-02-01T09:00.txt": ["1"]}))
+
+
+def test_a_lone_carriage_return_ends_no_line(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b"# comment\r1,,2,,3\n2,,2,,3\r3,,2,,3\n")
+    assert_same_rows(read_transaction_folder(spark, str(tmp_path)).select("tx_id"), [(2,)])
 
 
 def test_windows_line_breaks_and_broken_bytes_do_no_harm(spark, tmp_path):

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+from statistics import fmean
 
 import pytest
 
@@ -62,6 +63,23 @@ def test_the_classifier_blocks_the_planted_frauds_and_nothing_else(spark, tables
     assert_same_rows(decisions.select("tx_id", "blocked"), right_decisions(since(settled, models.TRAINING_CUTOFF)))
 
 
+def test_a_compromised_terminal_is_caught_by_its_traffic_months_after_the_last_label(spark, tmp_path):
+    rows = []
+    for day in range(FIRST_DAY, FIRST_DAY + DAYS + 30):
+        for terminal in range(1, 12):
+            is_compromised = day % 10 < 3 and terminal == 1 + day // 10 % 11
+            labels = {"tx_is_fraud": int(is_compromised), "tx_fraud_scenario": 2 * is_compromised}
+            for minute in range(20 if is_compromised else 1):
+                parties = {"customer_id": len(rows), "terminal_id": terminal}
+                rows.append(payment(len(rows), tx_datetime=at(days=day, hours=12, minutes=minute), **parties, **labels))
+    write_parquet(tmp_path / "card_tx.parquet", rows, LOADED_SCHEMA)
+
+    blocked = dict(rows_of(models.train_fraud_classifier(spark, str(tmp_path)).select("tx_id", "blocked")))
+    late = since(rows, dt.date(2023, 12, 1))
+    assert fmean(blocked[row["tx_id"]] for row in late if row["tx_is_fraud"]) >= 0.6
+    assert fmean(blocked[row["tx_id"]] for row in late if not row["tx_is_fraud"]) <= 0.02
+
+
 def test_the_backtest_passes_all_until_it_has_something_to_learn_from(spark, tables, settled):
     decisions = models.monthly_retrain_backtest(spark, tables, start=dt.date(2023, 1, 1))
     assert decisions.where("score BETWEEN 0 AND 1").count() == len(settled)

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsieve.functions import slices
 from cardsieve.functions.slices import IDS_PER_SLICE
 from cardsieve.jobs.transaction_store import TransactionStore
 from cardsieve.operators import joins
 from cardsieve.session import run_concurrently, session_settings
+from cardsieve.sources import journal
 from cardsieve.sources.filesystem import Folder
 from cardsieve.sources.journal import Journal
 from cardsieve.sources.scratch import materialize, scratch_scope, shared_root
@@ -19,6 +21,7 @@ from cardsieve.sources.tables import local_table, save_table
 from tests.builders import NAN, payment, transactions
 from tests.compare import assert_same_rows
 from tests.interruptions import interrupted
+from tests.traffic import RowsMoved, rows_moved
 
 SCHEMA = StructType().add("key", "string").add("value", "double")
 
@@ -40,20 +43,49 @@ def test_later_files_correct_earlier_ones_in_whatever_order_they_are_loaded(spar
         )
 
 
-def test_a_load_rewrites_only_its_slices_and_a_stopped_one_changes_nothing(spark, tmp_path):
+def test_a_load_writes_only_its_own_rows_and_a_stopped_one_changes_nothing(spark, tmp_path):
     store = TransactionStore(spark, str(tmp_path))
-    store.load(transactions(spark, [payment(1), payment(IDS_PER_SLICE)]))
-    before, correction = store.table.version(), transactions(spark, [payment(1, tx_amount=20.0)])
+    store.load(transactions(spark, map(payment, [1, 2, 1 + 1_024 * IDS_PER_SLICE])))
+    correction = transactions(spark, [payment(1, tx_amount=20.0)])
 
     with interrupted(Folder, "write_note"):
         store.load(correction)
-    assert_same_rows(store.read().select("tx_amount"), [(10.0,), (10.0,)])
+    assert_same_rows(store.read().select("tx_amount"), [(10.0,)] * 3)
     assert not store.table.superseded_paths()
 
-    store.load(correction)
-    assert_same_rows(store.read().select("tx_amount"), [(20.0,), (10.0,)])
-    assert store.table.version().folders["1"] == before.folders["1"]
-    assert [Path(path).name for path in store.table.superseded_paths()] == ["slice=0", "slice=0"]
+    assert rows_moved(spark, lambda: store.load(correction)) == RowsMoved(read=0, written=1)
+    assert_same_rows(store.read().select("tx_amount"), [(20.0,), (10.0,), (10.0,)])
+    assert store.table.version().folders.keys() == {"0", "1024"}
+
+
+def test_the_parts_of_a_slice_are_merged_now_and_then(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    monkeypatch.setattr(slices, "PARTS_PER_MERGE", 2)
+    table, n_parts = SnapshotTable(spark, str(tmp_path), SCHEMA, F.col("key"), add_up), []
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        table.merge(table_of(spark, ("a", 1.0)), batch_id)
+        n_parts.append(len(table.version().folders["a"]))
+    assert n_parts == [1, 1, 2, 2, 1, 2] and len(table.superseded_paths()) == 3
+    assert_same_rows(table.read(), [("a", 5.0)])
+
+
+def test_a_batch_in_order_reads_no_more_as_the_journal_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(slices, "PARTS_PER_MERGE", 3)
+    monkeypatch.setattr(journal, "MAX_MERGED_ROWS", 60)
+    log = Journal(spark, str(tmp_path), SCHEMA, F.col("key"), F.col("value"))
+
+    def rows_read(batch_id, values):
+        batch = table_of(spark, *[("a", float(value)) for value in values])
+        return rows_moved(spark, lambda: log.append_unseen(batch, batch_id)).read
+
+    read = [rows_read(batch_id, range(10 * batch_id, 10 * batch_id + 10)) for batch_id in range(13)]
+    assert read[1] == read[12] == 0 and max(read) <= 60
+    assert len({Path(path).parent for path in log.read().inputFiles()}) == 4
+    assert 0 < rows_read(13, [3, 130]) <= 60
+    assert_same_rows(log.read(), [("a", float(value)) for value in range(131)])
+    assert spark.read.parquet(str(tmp_path)).count() == 131
 
 
 def test_a_snapshot_table_takes_a_batch_once_and_can_empty_a_slice(spark, tmp_path):
@@ -81,9 +113,9 @@ def test_a_journal_recognises_copies_and_survives_a_repeated_batch(spark, tmp_pa
 def test_a_late_row_in_a_large_batch_leaves_the_rest_of_its_slice_behind(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_FINGERPRINTS", 2)
     log = Journal(spark, str(tmp_path), SCHEMA, F.col("key"))
-    log.append(table_of(spark, ("old", 1.0), ("old", 2.0), ("new", 1.0), ("new", 2.0)), 0)
+    log.append_unseen(table_of(spark, ("old", 1.0), ("old", 2.0), ("new", 1.0), ("new", 2.0)), 0)
     batch = table_of(spark, ("old", 1.0), ("new", 1.0), ("new", 3.0)).withColumn("slice", F.col("key"))
-    assert_same_rows(log.look_up(batch, {"old": 1, "new": 2}, 1), [("old", 1.0), ("new", 1.0), ("new", 2.0)])
+    assert_same_rows(log.look_up(batch, {"old", "new"}, 1), [("old", 1.0), ("new", 1.0), ("new", 2.0)])
 
 
 def test_a_table_replaces_an_earlier_run_but_no_other_data(spark, tmp_path):
@@ -104,7 +136,8 @@ def test_a_scope_removes_its_own_intermediate_tables_and_nothing_else(spark, tmp
             with scratch_scope(spark):
                 run_concurrently(spark, lambda label: materialize(spark.range(3), label), ["first", "second"])
                 assert len(list(tmp_path.glob("scratch-*/*"))) == 2
-    assert [path.name.split("-")[0] for path in tmp_path.iterdir()] == ["outside"]
+    left = [*tmp_path.glob("*"), *tmp_path.glob("*/*")]
+    assert [path.name.split("-")[0] for path in left] == ["application", "outside"]
     assert outside.count() == 3
 
 

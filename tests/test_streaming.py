@@ -109,7 +109,7 @@ def test_a_running_job_picks_up_a_released_scorecard(spark, tmp_path, payments,
 
 def test_an_older_verdict_never_replaces_a_newer_one(spark, verdicts, verdict_stream, root):
     verdicts.deliver(verdict(5, 1, blocked=True), verdict(6, 2, blocked=True), verdict(7, None))
-    with interrupted(SnapshotTable, "replace", after_it=True):
+    with interrupted(SnapshotTable, "merge", after_it=True):
         publishing.publish_verdicts(verdict_stream, root).awaitTermination()
     verdicts.deliver(verdict(5, 1, blocked=True), verdict(4, 1), verdict(8, 2, blocked=None, score=None))
     publishing.publish_verdicts(verdict_stream, root).awaitTermination()
@@ -123,7 +123,7 @@ def test_a_peak_second_adds_up_over_batches(spark, payments, payment_stream, roo
         load_monitor.monitor_load(payment_stream, root, state_partitions=1).awaitTermination()
 
     payments.deliver(*[payment(1)] * 300, *[payment(2, tx_datetime=at(days=90))] * 400, payment(3, tx_datetime=None))
-    with interrupted(SnapshotTable, "replace", after_it=True):
+    with interrupted(SnapshotTable, "merge", after_it=True):
         catch_up()
     payments.deliver(*[payment(4, tx_datetime=at(seconds=0.999))] * 101, payment(5, tx_datetime=at(seconds=3599.9)))
     catch_up()
@@ -142,7 +142,7 @@ def test_payments_and_verdicts_meet_in_either_order(spark, payments, verdicts, p
     on_the_hour, too_late = verdict(1, 1, received_at=at(minutes=30)), verdict(2, 1, received_at=at(minutes=30.001))
     verdicts.deliver(on_the_hour, too_late)
     payments.deliver(payment(2), payment(2, tx_amount=11.0))
-    with interrupted(SnapshotTable, "replace"):
+    with interrupted(SnapshotTable, "merge"):
         catch_up()
     verdicts.deliver(on_the_hour, verdict(3, 2, blocked=True), verdict(4, 2), verdict(5, 2, blocked=None))
     payments.deliver(before_midnight, payment(2))
