@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardsieve.functions.slices import PERIODS
-from cardsieve.jobs import clean_files, import_files, quality_study, training
+from cardsieve.jobs import clean_files, import_files, lineage, quality_study, score_files, training
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.operators import audit
 from cardsieve.operators.parsing import count_line_kinds
@@ -21,7 +21,7 @@ from cardsieve.sources.cleaned_store import CleanedStore
 from cardsieve.sources.feeds import transaction_feed, verdict_feed
 from cardsieve.sources.scratch import scratch_scope
 from cardsieve.sources.snapshots import SnapshotTable
-from cardsieve.sources.tables import read_listing, save_table, write_table
+from cardsieve.sources.tables import read_listing, read_transactions, save_table, write_table
 from cardsieve.streaming import burst_alerts, decision_monitor, intake, load_monitor, publishing, scoring
 from cardsieve.streaming.service import AntifraudService
 
@@ -153,6 +153,28 @@ def _retrain(spark: SparkSession, args: Arguments) -> str:
     return training.retrain_and_release(stored, args.cutoff, registry)
 
 
+def _score_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Clean newly delivered text files, decide their payments, and show F1 and the limits by month."""
+    history, registry = read_transactions(spark, args.data_dir), ModelRegistry(spark, args.registry)
+    run = score_files.score_new_files(args.input_folder, history, registry, args.output_root)
+    return run.report.orderBy("tx_month")
+
+
+def _train_on_store(spark: SparkSession, args: Arguments) -> str:
+    """Save the state of a cleaned store as a data version, and a classifier trained on it."""
+    return lineage.train_on_store(CleanedStore(spark, args.output_root), ModelRegistry(spark, args.registry))
+
+
+def _trace(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the files that each classifier learned from, and which of them have changed since."""
+    return lineage.trace_models(ModelRegistry(spark, args.registry)).orderBy("model_version", "source_file")
+
+
+def _latency(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Report how long the service has taken to answer, from its own log."""
+    return AntifraudService(spark, args.root, ModelRegistry(spark, args.registry)).report_latency()
+
+
 def _release(spark: SparkSession, args: Arguments) -> str:
     """List the stored classifiers; with a version, first make that the one in service."""
     registry = ModelRegistry(spark, args.registry)
@@ -249,6 +271,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream("publish-verdicts", _publish_verdicts, "verdict_feed", "root", sliced_by_time=False)
     stream("serve", _serve, "transaction_feed", "registry", "root")
     batch("retrain", _retrain, "root", "registry").add_argument("cutoff", type=dt.date.fromisoformat)
+    batch("latency", _latency, "root", "registry")
+    batch("score-files", _score_files, "input_folder", "data_dir", "registry", "output_root")
+    batch("train-on-store", _train_on_store, "output_root", "registry")
+    batch("trace", _trace, "registry")
     batch("release", _release, "registry").add_argument("version", nargs="?")
     batch("superseded", _superseded, "table")
     return parser

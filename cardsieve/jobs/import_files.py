@@ -24,5 +24,9 @@ def archive_lines(spark: SparkSession, input_folder: str, data_dir: str, table:
 
 def load_transactions(spark: SparkSession, input_folder: str, data_dir: str) -> DataFrame:
     """Write the parsed rows of the inputs as the table of loaded payments. They stay in order of arrival."""
-    rows = read_transaction_folder(spark, input_folder).withColumn("tx_datetime", utc_reading(F.col("tx_datetime")))
-    return save_table(rows.to(LOADED_SCHEMA), f"{data_dir}/card_tx.parquet")
+    return save_table(as_loaded(read_transaction_folder(spark, input_folder)), f"{data_dir}/card_tx.parquet")
+
+
+def as_loaded(parsed: DataFrame) -> DataFrame:
+    """Rows of text files with the columns and types of loaded payments."""
+    return parsed.withColumn("tx_datetime", utc_reading(F.col("tx_datetime"))).to(LOADED_SCHEMA)

@@ -17,7 +17,7 @@ from cardsieve.models.classifier import DEFAULT_RECIPE, UNTRAINED, FraudClassifi
 from cardsieve.models.features import FEATURES, feature_table
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.operators.decisions import monthly_quality, sum_label_weights, with_label_weights
-from cardsieve.operators.thresholds import MERITS, best_operating_point
+from cardsieve.operators.thresholds import best_operating_point, overall_quality
 from cardsieve.session import run_concurrently
 from cardsieve.sources.scratch import materialize, scratch_scope
 from cardsieve.sources.tables import local_table, save_table
@@ -41,6 +41,8 @@ TRIAL_SCHEMA = T.StructType(
         T.StructField("settings", T.StringType()),
         T.StructField("n_training", T.LongType()),
         T.StructField("threshold", T.DoubleType()),
+        T.StructField("choice_f1", T.DoubleType()),
+        *[T.StructField(check, T.BooleanType()) for check in ("choice_accepted", "chosen")],
         *[T.StructField(outcome, T.LongType()) for outcome in OUTCOMES],
         T.StructField("worst_monthly_loss", T.DoubleType()),
         T.StructField("f1", T.DoubleType()),
@@ -72,20 +74,20 @@ def train_and_decide(
         is_earlier = F.col("tx_datetime") < midnight(cutoff)
         version = registry.save(train(with_label_weights(features.where(is_earlier)), recipe), f"until-{cutoff}")
         decided = registry.load(version).decide(features.where(~is_earlier))
-        return _evaluate([version], decided.select(*_DECISION_COLUMNS), output)
+        return evaluate([version], decided.select(*_DECISION_COLUMNS), output)
 
 
 def retrain_and_release(
-    transactions: DataFrame, cutoff: dt.date, registry: ModelRegistry, recipe: Recipe = DEFAULT_RECIPE
+    transactions: DataFrame, cutoff: dt.date | None, registry: ModelRegistry, recipe: Recipe = DEFAULT_RECIPE
 ) -> str:
-    """Train a proven recipe on all payments before ``cutoff`` and hand it to the service. Returns the version.
+    """Train a proven recipe on all payments before any ``cutoff`` and hand it to the service. Returns the version.
 
     A history without both labels teaches nothing; the service then keeps the model that it has.
     """
     with scratch_scope(transactions.sparkSession):
-        features = feature_table(transactions).where(F.col("tx_datetime") < midnight(cutoff))
-        classifier = train(with_label_weights(features), recipe)
-    version = registry.save(classifier, f"until-{cutoff}")
+        earlier = transactions.where(F.col("tx_datetime") < midnight(cutoff)) if cutoff else transactions
+        classifier = train(with_label_weights(feature_table(earlier)), recipe)
+    version = registry.save(classifier, f"until-{cutoff}" if cutoff else "whole-history")
     if classifier.model is None:
         log.warning("%s is not released: its history lacks frauds or legitimate payments", version)
     else:
@@ -115,17 +117,18 @@ def backtest_monthly(
 
         retrained = dict(run_concurrently(spark, retrain, months))
         nothing = _with_training_size(UNTRAINED.decide(tested.limit(0)), 0)
-        return _evaluate(list(retrained), reduce(DataFrame.unionByName, retrained.values(), nothing), output)
+        return evaluate(list(retrained), reduce(DataFrame.unionByName, retrained.values(), nothing), output)
 
 
 def _with_training_size(decided: DataFrame, n_training: int) -> DataFrame:
     return decided.select(*_DECISION_COLUMNS, "tx_month", F.lit(n_training).cast("long").alias("n_training"))
 
 
-def _evaluate(versions: list[str], decided: DataFrame, output: str) -> Evaluation:
+def evaluate(versions: list[str], decided: DataFrame, output: str) -> Evaluation:
+    """Write the tables ``decisions`` and ``report`` below ``output``, in place of those of an earlier run."""
     decisions = save_table(decided, f"{output}/decisions")
     report = save_table(monthly_quality(with_label_weights(decisions)), f"{output}/report")
-    log.info("stored %s; F1 and limits by month are in %s/report", ", ".join(versions), output)
+    log.info("decided with %s; F1 and limits by month are in %s/report", ", ".join(versions), output)
     return Evaluation(versions, decisions, report)
 
 
@@ -136,34 +139,48 @@ def tune(
     output: str,
     recipes: Sequence[Recipe] = SEARCH_SPACE,
     limits: Limits = DEFAULT_LIMITS,
+    choice_months: int = 1,
 ) -> DataFrame:
-    """Train every recipe before ``cutoff``, try it from then on at every threshold, and release the winner.
+    """Train every recipe before ``cutoff``, choose among them on the next months, and test the choice on the rest.
 
-    The winner has the highest F1 among the trials that keep all three limits. If none does, the limits are
-    given up one by one, first that on losses and last that on false blocks, and ``accepted`` shows it. A
-    trial that caught no fraud is never released. Returns the table ``trials``, written below ``output``.
+    In the first ``choice_months`` each trial gets its threshold, and of those that keep all three limits there the
+    one with the highest F1 is ``chosen``. The other figures come from the later months, which played no part in
+    that. The chosen trial is ``released`` only if it is ``accepted`` there as well; otherwise the service keeps
+    the model that it has. Returns the table ``trials``, written below ``output``.
     """
-    spark = transactions.sparkSession
+    spark, month = transactions.sparkSession, F.col("tx_month")
+    test_start = F.add_months(F.trunc(F.lit(cutoff), "month"), choice_months)
     with scratch_scope(spark):
         labelled = with_label_weights(feature_table(transactions, labels_before=cutoff))
         held_out_month = F.when(F.col("tx_datetime") >= midnight(cutoff), month_of("tx_datetime"))
         cells = materialize(sum_label_weights(labelled, held_out_month.alias("tx_month"), *FEATURES), "cells")
-        is_held_out = F.col("tx_month").isNotNull()
 
         def run_trial(recipe: Recipe) -> tuple[FraudClassifier, dict[str, object]]:
-            fitted = fit(cells.where(~is_held_out), recipe)
-            described = {"kind": recipe.kind, "settings": json.dumps(recipe.settings), "n_training": fitted.n_training}
-            return fitted, described | best_operating_point(fitted.decide(cells.where(is_held_out)), limits)
+            fitted = fit(cells.where(month.isNull()), recipe)
+            choice = best_operating_point(fitted.decide(cells.where(month < test_start)), limits)
+            tuned = replace(fitted, threshold=choice.get("threshold", fitted.threshold))
+            return tuned, {
+                "kind": recipe.kind,
+                "settings": json.dumps(recipe.settings),
+                "n_training": tuned.n_training,
+                "threshold": tuned.threshold,
+                "choice_f1": choice.get("f1"),
+                "choice_accepted": bool(choice.get("accepted")),
+                **overall_quality(tuned.decide(cells.where(month >= test_start)), limits),
+            }
 
         classifiers, trials = zip(*run_concurrently(spark, run_trial, recipes))
 
-    useful = [number for number, trial in enumerate(trials) if trial.get("tp")]
-    winner = max(useful, key=lambda number: [trials[number][name] for name in MERITS], default=None)
-    records = [{"trial_no": n + 1, **trial, "released": n == winner} for n, trial in enumerate(trials)]
+    eligible = [number for number, trial in enumerate(trials) if trial["choice_accepted"] and trial["choice_f1"]]
+    chosen = max(eligible, key=lambda number: trials[number]["choice_f1"], default=None)
+    released = chosen if chosen is not None and trials[chosen]["accepted"] else None
+    records = [
+        {"trial_no": number + 1, **trial, "chosen": number == chosen, "released": number == released}
+        for number, trial in enumerate(trials)
+    ]
     recorded = save_table(local_table(spark, records, TRIAL_SCHEMA), f"{output}/trials")
-    if winner is not None:
-        tuned = replace(classifiers[winner], threshold=trials[winner]["threshold"])
-        registry.release(registry.save(tuned, f"tuned-until-{cutoff}"))
-        if not trials[winner]["accepted"]:
-            log.warning("no trial keeps all limits; released trial %d, which comes closest", winner + 1)
+    if released is None:
+        log.warning("no trial was accepted; the service keeps %s", registry.released_version() or "running unscored")
+    else:
+        registry.release(registry.save(classifiers[released], f"tuned-until-{cutoff}"))
     return recorded

@@ -3,18 +3,20 @@
 Layout below the root::
 
     VERSION/model/       the MLlib model
-    VERSION/card.json    recipe, threshold and training counts; written last, it completes the version
+    VERSION/card.json    recipe, threshold, training counts and data; written last, it completes the version
     _releases/N.json     names the version that was released as the N-th
 """
 
 import datetime as dt
 import itertools
 import json
+from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
 from cardsieve.models.classifier import KINDS, FraudClassifier, Recipe
 from cardsieve.models.features import FEATURES
+from cardsieve.sources.cleaned_store import DataVersion
 from cardsieve.sources.filesystem import Folder
 
 
@@ -25,8 +27,8 @@ class ModelRegistry:
         self.root = Folder(spark, root)
         self._releases = self.root.child("_releases")
 
-    def save(self, classifier: FraudClassifier, label: str) -> str:
-        """Store a classifier as the next free ``label-vN``, and return that version."""
+    def save(self, classifier: FraudClassifier, label: str, data: DataVersion | None = None) -> str:
+        """Store a classifier, with the ``data`` that it learned from, as the next free ``label-vN``; return that."""
         candidates = (f"{label}-v{number}" for number in itertools.count(1))
         version = next(name for name in candidates if not self.root.exists(name))
         if classifier.model is not None:
@@ -40,6 +42,7 @@ class ModelRegistry:
             "threshold": classifier.threshold,
             "n_training": classifier.n_training,
             "fraud_share": classifier.fraud_share,
+            "data": asdict(data) if data else None,
         }
         self.root.write_note(f"{version}/card.json", json.dumps(card, indent=2))
         return version
@@ -54,6 +57,11 @@ class ModelRegistry:
         recipe = Recipe(card["kind"], card["settings"])
         return FraudClassifier(recipe, model, card["threshold"], card["n_training"], card["fraud_share"])
 
+    def data_of(self, version: str) -> DataVersion | None:
+        """The version of a cleaned store that a model learned from, if it names one."""
+        data = json.loads(self.root.read_note(f"{version}/card.json")).get("data")
+        return DataVersion(**data) if data else None
+
     def versions(self) -> list[str]:
         """The complete versions, in order of name."""
         return [e.name for e in self.root.entries() if e.is_folder and self.root.exists(f"{e.name}/card.json")]

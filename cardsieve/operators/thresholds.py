@@ -48,18 +48,27 @@ def best_whole_percent(scored: DataFrame, within_limits: Column) -> float:
 def best_operating_point(scored: DataFrame, limits: Limits) -> dict[str, object]:
     """The whole-percent ``threshold`` with the best ``MERITS``, and its figures; nothing if there are no rows.
 
-    The limit on losses has to hold in each ``tx_month``, the other two over all rows.
+    The limit on losses has to hold in each ``tx_month``, the other two over all rows. Of equally good
+    thresholds the one nearest to a half is taken, which leaves the most room for scores not seen yet.
     """
-    points = (
-        sweep_thresholds(scored, by=["tx_month"])
-        .groupBy((F.col("threshold_percent") / 100).alias("threshold"))
-        .agg(*[F.sum(name).alias(name) for name in OUTCOMES], F.max("missed_amount").alias("worst_monthly_loss"))
-        .withColumns({"f1": f_score(), **limits.checks("worst_monthly_loss")})
-    )
-    best = points.orderBy(*map(F.desc, (*MERITS, "threshold"))).first()
+    months = sweep_thresholds(scored, by=["tx_month"])
+    points = _over_all_months(months, limits, (F.col("threshold_percent") / 100).alias("threshold"))
+    best = points.orderBy(*map(F.desc, MERITS), F.abs(F.col("threshold") - 0.5), "threshold").first()
     return best.asDict() if best else {}
 
 
+def overall_quality(decided: DataFrame, limits: Limits) -> dict[str, object]:
+    """The figures of :func:`best_operating_point` for decisions already made. Without rows nothing is accepted."""
+    figures = _over_all_months(count_outcomes(decided, "tx_month"), limits)
+    return figures.fillna({"accepted": False}).first().asDict()
+
+
+def _over_all_months(months: DataFrame, limits: Limits, *by: Column) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in OUTCOMES]
+    summed = months.groupBy(*by).agg(*sums, F.max("missed_amount").alias("worst_monthly_loss"))
+    return summed.withColumns({"f1": f_score(), **limits.checks("worst_monthly_loss")})
+
+
 def cheapest_whole_percent(scored: DataFrame, by: Sequence[str], false_block_cost: float, limits: Limits) -> DataFrame:
     """For each group, the threshold of the sweep at which false blocks and missed frauds cost the least money.
 

@@ -82,7 +82,7 @@ def monthly_retrain_backtest(
 def tune_fraud_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: dt.date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Try several kinds of classifier, record every trial's held-out quality, and release the best."""
+    """Try several kinds of classifier, record every trial's held-out quality, and release the best if accepted."""
     return training.tune(read_transactions(spark, data_dir), cutoff, *_workplace(spark, output, "tuning"))
 
 

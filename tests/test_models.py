@@ -8,25 +8,29 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardsieve.functions.metrics import Limits
+from cardsieve.functions.rules import is_scorable
 from cardsieve.functions.times import midnight
 from cardsieve.jobs import training
 from cardsieve.models import scorecards
 from cardsieve.models.classifier import UNTRAINED, Recipe
-from cardsieve.models.features import FEATURES, feature_table
+from cardsieve.models.features import FEATURES, feature_table, with_features
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.models.scenarios import predict_scenarios
 from cardsieve.operators.cleaning import settle
 from cardsieve.plans import models
 from cardsieve.plans.models import TRAINING_CUTOFF
 from cardsieve.plans.shared_sql import SETTLED
-from cardsieve.schema import SCORECARD_SCHEMA
+from cardsieve.schema import SCORECARD_SCHEMA, TRANSACTION_SCHEMA
 from cardsieve.sources.feeds import transaction_feed
-from cardsieve.sources.journal import Journal
+from cardsieve.sources.filesystem import TemporaryFolder
+from cardsieve.sources.snapshots import SnapshotTable
 from cardsieve.sources.tables import read_parquet, read_transactions
-from cardsieve.streaming.service import AntifraudService
-from tests.builders import at, payment, transactions
+from cardsieve.streaming.service import REQUEST_COLUMNS, AntifraudService
+from tests.builders import at, payment, transactions, write_parquet
 from tests.compare import assert_same_rows, connect, rows_of
 from tests.interruptions import interrupted
+from tests.traffic import RowsMoved, rows_moved
 
 
 @pytest.fixture(scope="module")
@@ -74,19 +78,34 @@ def test_the_backtest_trains_each_month_on_all_before_it(spark, sample_dir, sett
     assert len(ModelRegistry(spark, str(tmp_path / "models")).versions()) == decisions.tx_month.nunique() == 5
 
 
-def test_tuning_records_every_trial_and_releases_the_best(spark, sample_dir, tmp_path):
+def test_tuning_records_every_trial_and_releases_the_best(spark, sample_dir, settled, tmp_path):
     recipes = [Recipe("tree", {"maxDepth": 0}), Recipe("logistic", {"maxIter": 15}), Recipe("boosting", {"maxIter": 2})]
-    registry = ModelRegistry(spark, str(tmp_path / "models"))
+    registry, limits = ModelRegistry(spark, str(tmp_path / "models")), Limits(missed_fraud_percent=3)
     history = read_transactions(spark, sample_dir)
-    trials = training.tune(history, TRAINING_CUTOFF, registry, str(tmp_path), recipes).collect()
+    trials = training.tune(history, TRAINING_CUTOFF, registry, str(tmp_path), recipes, limits).collect()
 
     assert sorted(trial.kind for trial in trials) == ["boosting", "logistic", "tree"]
     (winner,) = [trial for trial in trials if trial.released]
-    assert winner == max(trials, key=lambda trial: (trial.fp_ok + trial.fn_ok + trial.loss_ok, trial.f1))
+    assert winner.accepted and winner == max(trials, key=lambda trial: (trial.choice_accepted, trial.choice_f1))
+    reported_on = since(settled, dt.date(2023, 12, 1)).tx_is_fraud.isin([0, 1]).sum()
+    assert winner.tp + winner.fp + winner.fn + winner.tn == reported_on
     released = registry.load(registry.released_version())
     assert (released.recipe.kind, released.threshold) == (winner.kind, winner.threshold)
 
 
+@pytest.mark.parametrize("missed_on_day", [250, 280], ids=["while choosing", "afterwards"])
+def test_a_trial_that_breaks_a_limit_leaves_the_model_in_service(spark, tmp_path, missed_on_day):
+    rows = [payment(day, tx_datetime=at(days=day)) for day in range(300)]
+    rows += [payment(-day, tx_datetime=at(days=day), tx_amount=1e5, tx_is_fraud=1) for day in range(5, 300, 10)]
+    rows.append(payment(1_000, tx_datetime=at(days=missed_on_day), tx_is_fraud=1))
+    registry = ModelRegistry(spark, str(tmp_path / "models"))
+    registry.release(present := registry.save(UNTRAINED, "present"))
+    recipes, limits = [Recipe("tree", {"maxDepth": 1})], Limits(missed_fraud_percent=50, monthly_loss=5)
+    trials = training.tune(transactions(spark, rows), TRAINING_CUTOFF, registry, str(tmp_path), recipes, limits)
+    assert_same_rows(trials.select("chosen", "released"), [(missed_on_day == 280, False)])
+    assert registry.versions() == [present] == [registry.released_version()]
+
+
 def test_scenarios_of_later_frauds_are_mostly_right(spark, sample_dir, settled):
     predicted = models.classify_fraud_scenario(spark, sample_dir).toPandas().set_index("tx_id").predicted_scenario
     frauds = since(settled, TRAINING_CUTOFF).query("tx_is_fraud == 1")
@@ -173,26 +192,53 @@ def test_versions_are_never_replaced_and_a_release_can_be_rolled_back(spark, tmp
         registry.release("model-v3")
 
 
-def test_the_service_answers_each_row_once_and_scores_as_the_batch_job_does(spark, data_root, tmp_path):
-    payments = settle(read_transactions(spark, str(data_root / "sf0.001")))
-    is_early = F.col("tx_datetime") < midnight(dt.date(2023, 12, 10))
+def test_the_service_answers_each_request_once_and_scores_as_the_batch_job_does(spark, data_root, tmp_path):
+    rows = read_transactions(spark, str(data_root / "sf0.001")).drop("source_file")
+    is_early = (F.col("tx_datetime") < midnight(dt.date(2023, 12, 10))).eqNullSafe(True)
     registry = ModelRegistry(spark, str(tmp_path / "models"))
     service = AntifraudService(spark, str(tmp_path / "service"), registry, period="month")
 
-    def deliver(rows):
-        rows.write.parquet(str(tmp_path / "feed"), mode="append")
+    def deliver(delivery):
+        delivery.write.parquet(str(tmp_path / "feed"), mode="append")
         service.start(transaction_feed(spark, str(tmp_path / "feed"))).awaitTermination()
 
-    deliver(payments.where(is_early))
+    deliver(rows.where(is_early))
     version = training.retrain_and_release(service.transactions.read(), TRAINING_CUTOFF, registry)
-    with interrupted(Journal, "append", after_it=True):
-        deliver(payments)
-    deliver(transactions(spark, [payment(1, tx_amount=0.0), payment(2, tx_datetime=None)]))
-
-    answers = service.answers.read()
-    in_batch = registry.load(version).decide(feature_table(payments).where(~is_early))
-    columns = ["tx_id", "score", "blocked"]
+    with interrupted(SnapshotTable, "merge", after_it=True):
+        deliver(rows.unionByName(rows.withColumn("tx_is_fraud", F.lit(None).cast("tinyint"))))
+    with interrupted(TemporaryFolder, "remove", after_it=True):
+        deliver(rows.limit(0))
+    logged = rows_of(service.verdicts())
+    deliver(rows.limit(0))
+    assert_same_rows(service.verdicts(), logged)
+
+    answers, requests = service.answers(), rows.select(*REQUEST_COLUMNS).distinct()
+    assert_same_rows(answers.select(*REQUEST_COLUMNS), requests)
+    features = with_features(requests.where(is_scorable()), confirmed=rows.where(is_scorable()).distinct())
+    in_batch, columns = registry.load(version).decide(features.where(~is_early)), ["tx_id", "score", "blocked"]
     assert_same_rows(answers.where(F.col("model_version") == version).select(columns), in_batch.select(columns))
-    unscored = answers.where("status != 'scored'").groupBy("status", "blocked").count()
-    assert_same_rows(unscored, [("no_model", False, payments.where(is_early).count()), ("invalid", False, 2)])
+    assert answers.where("status != 'scored' AND blocked").isEmpty()
     assert service.throughput().agg(F.sum("n_answers")).first()[0] == answers.count()
+
+    service.start_publishing().awaitTermination()
+    per_payment = service.verdicts().groupBy("tx_id").agg(F.max("verdict_id"), F.count_distinct("verdict_id"))
+    assert_same_rows(service.published().select("tx_id", "verdict_id", "n_verdicts"), per_payment)
+    assert service.report_latency().where("mean_decision_ms > 0").agg(F.sum("n_verdicts")).first()[0] == len(logged)
+
+
+def test_what_a_batch_of_the_service_moves_does_not_grow_with_the_history(spark, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "models"))
+    registry.release(registry.save(UNTRAINED, "model"))
+
+    def moved_by_a_batch(payments_per_day: int) -> RowsMoved:
+        feed = tmp_path / f"feed{payments_per_day}"
+        service = AntifraudService(spark, str(tmp_path / f"service{payments_per_day}"), registry, period="month")
+
+        def deliver(name: str, times: list[dt.datetime]) -> None:
+            write_parquet(feed / name, [payment(1, tx_datetime=time) for time in times], TRANSACTION_SCHEMA)
+            service.start(transaction_feed(spark, str(feed))).awaitTermination()
+
+        deliver("history.parquet", [at(days=day, minutes=n) for day in range(30) for n in range(payments_per_day)])
+        return rows_moved(spark, lambda: deliver("batch.parquet", [at(days=35, minutes=n) for n in range(5)]))
+
+    assert moved_by_a_batch(1) == moved_by_a_batch(100)
