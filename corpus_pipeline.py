@@ -5,6 +5,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the d
 included. Each reads whole texts, and gives an empty result for an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cardsieve.llm.line_dedup import deduplicate_lines
 from cardsieve.llm.queries import PIECE_MODEL, fit_toxicity
 from cardsieve.llm.sentence_pieces import encode_pieces
 from cardsieve.llm.simhash_dedup import drop_near_duplicates
+from cardsieve.session import build_session
 from cardsieve.sources.scratch import materialize
 
 
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the Parquet table of token ids")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
