@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.corpus import DOCUMENT_KEY, broadcast_if_light, document_key, unused_name, with_findings
-from cardsieve.llm.words import bit_mask, bit_ranges, once, plain_words, simhash, within_word_edits
+from cardsieve.llm.words import bit_mask, bit_ranges, has_words, once, plain_words, simhash, within_word_edits
 from cardsieve.operators.graph import connected_components
-from cardsieve.operators.joins import HotKeys
+from cardsieve.operators.joins import HotKeys, sieve
 from cardsieve.sources.scratch import materialize
 
 # A bucket counts as crowded from about this many lines. Larger ones are cut into pieces of the second size.
@@ -97,12 +97,13 @@ def _without_lines(numbers: Column) -> Column:
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
     """One narrow row for each line that has words: where it stands, its length, its exact hash and its SimHash."""
-    lines = F.posexplode(F.transform(F.split("text", "\n"), plain_words)).alias("line_no", "words")
+    lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     votes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
     hashed = (
         docs.select(*document_key(), "text")
         .select(*DOCUMENT_KEY, lines)
-        .where(F.size("words") > 0)
+        .where(has_words(F.col("line")))
+        .select(*DOCUMENT_KEY, "line_no", plain_words(F.col("line")).alias("words"))
         .withColumns({"n_words": F.size("words"), "words_hash": F.xxhash64("words"), "votes": votes})
     )
     keys = [*DOCUMENT_KEY, "line_no", "n_words", "words_hash"]
@@ -129,9 +130,10 @@ def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
         repeated.groupBy("component").agg(F.min("first").alias("keeper"), F.count("*").alias("size")), "line-groups"
     )
     keepers = HotKeys.from_sizes(groups, ["component"], "size").join(repeated, groups, spread_by="words_hash")
+    places = sieve(occurrences, repeated.select(_SAME_WORDS)).select(*_SAME_WORDS, position.alias("at"))
     return (
         HotKeys.from_sizes(repeated, _SAME_WORDS, "n_copies")
-        .join(occurrences.select(*_SAME_WORDS, position.alias("at")), keepers.select(*_SAME_WORDS, "keeper"), "at")
+        .join(places, keepers.select(*_SAME_WORDS, "keeper"), spread_by="at")
         .where(F.col("at") != F.col("keeper"))
         .groupBy("at.doc_id", "at.text_hash")
         .agg(F.sort_array(F.collect_set("at.line_no")).alias("line_numbers"))
@@ -230,7 +232,7 @@ def _with_group(rows: DataFrame, labels: DataFrame, node: str, name: str) -> Dat
 
 
 def _fetch_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``words`` of just these lines, from the documents in which they first occur."""
+    """The ``words`` of just these lines, joined by spaces, from the documents in which they first occur."""
     wanted = lines.groupBy("first.doc_id", "first.text_hash").agg(
         F.collect_list(F.struct("node", "first.line_no")).alias("lines")
     )
@@ -242,7 +244,7 @@ def _fetch_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
         with_findings(docs.select("doc_id", "text"), wanted, "inner", "wanted", 32 * F.size("lines"))
         .select(F.inline(once(F.split("text", "\n"), picked)))
         .dropDuplicates(["node", "text"])
-        .select("node", plain_words(F.col("text")).alias("words"))
+        .select("node", F.array_join(plain_words(F.col("text")), " ").alias("words"))
     )
 
 
@@ -251,5 +253,9 @@ def _verify(pairs: DataFrame, words: DataFrame, similarity: LineSimilarity) -> D
     pairs = materialize(pairs.distinct(), "candidates")
     with_words = HotKeys.of(pairs, ["node"]).join(pairs, words, spread_by="other")
     with_both = HotKeys.of(pairs, ["other"]).join(with_words, words.toDF("other", "other_words"), spread_by="node")
-    max_edits = similarity.max_edits(F.greatest(F.size("words"), F.size("other_words")))
-    return with_both.where(within_word_edits(F.col("words"), F.col("other_words"), max_edits)).select(pairs.columns)
+
+    def are_similar(both: Column) -> Column:
+        return within_word_edits(both[0], both[1], similarity.max_edits(F.greatest(F.size(both[0]), F.size(both[1]))))
+
+    is_link = once(F.array(F.split("words", " "), F.split("other_words", " ")), are_similar)
+    return with_both.where(is_link).select(pairs.columns)

@@ -10,14 +10,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+_IN_WORDS = r"\p{L}\p{M}\p{N}"
 _FIRST_SYMBOL, _N_SYMBOLS = 0x10000, 0x100000
 _RUN, _GUARD = 7, 1 << 31
 
 
 def plain_words(text: Column) -> Column:
     """The runs of letters, marks and digits in lower case, so that case, spacing and punctuation do not count."""
-    return F.array_remove(F.split(F.lower(text), _BETWEEN_WORDS), "")
+    return F.array_remove(F.split(F.lower(text), f"[^{_IN_WORDS}]+"), "")
+
+
+def has_words(text: Column) -> Column:
+    """Whether :func:`plain_words` finds any, without splitting the text."""
+    return text.rlike(f"[{_IN_WORDS}]")
 
 
 def shingle_at(words: Column, start: Column, width: int) -> Column:
