@@ -21,6 +21,7 @@ ITEMS_PER_VERIFICATION = 1_000
 # An index that is too large to broadcast is joined in this many copies, so that a frequent shingle is spread out.
 INDEX_COPIES = 16
 MAX_BROADCAST_INDEX_ROWS = 1_000_000
+_LEAST_HASH = -(1 << 63)
 
 
 def find_contamination(
@@ -102,20 +103,21 @@ def _sketch_items(benchmark: DataFrame, shingle_words: int, min_containment: flo
 def _sketch_documents(docs: DataFrame, partitions: list[Row], widths: list[int]) -> DataFrame:
     """One row for each occurrence of a value in each document's sketch.
 
-    The value is exploded from an array of one, or the filter and the join would each compute it anew.
+    The value is exploded from an array of one, or the filter and the join would each compute it anew. Nothing
+    here is ever null, or Spark would split each text once more just to test for that.
     """
     words = F.col("words")
 
     def ceiling(width: int) -> Column:
         own = [partition for partition in partitions if partition.width == width]
         fitting = [F.when(F.size(words) - width + 1 >= partition.needed, partition.ceiling) for partition in own]
-        return F.greatest(*fitting, *[F.lit(None).cast("long")] * 2)
+        return reduce(F.greatest, fitting, F.lit(_LEAST_HASH))
 
     def sketch(width: int) -> DataFrame:
         starts = F.explode(F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width)))
         value = F.explode(F.array(F.xxhash64(shingle_at(words, F.col("start"), width)))).alias("value")
         return (
-            docs.select(*document_key(), plain_words(F.col("text")).alias("words"))
+            docs.select(*document_key(), plain_words(F.coalesce("text", F.lit(""))).alias("words"))
             .withColumns({"n_words": F.size(words), "ceiling": ceiling(width)})
             .withColumn("start", starts)
             .select(*DOCUMENT_KEY, "n_words", "ceiling", value)
