@@ -11,14 +11,16 @@ any amount of harmless text around it.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.llm.batches import SPACE, LetterFolder, slices
+from cardsieve.llm.batches import SPACE, LetterFolder, slices, starts_of
 from cardsieve.llm.corpus import DOCUMENT_KEY, document_key, whole_text, with_findings
+from cardsieve.sources.scratch import materialize
 
 FEATURE_BITS = 24
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -29,6 +31,29 @@ _SHORT_TEXT_TERMS = 50
 _WORD_PENALTY, _RIDGE_PENALTY = 0.3, 0.05
 _STEPS, _LEARNING_RATE = 150, 0.3
 _HASH_BASE = 0x9E3779B97F4A7C15
+_REPEATED = 0x555555
+
+Counts = TypeVar("Counts", Column, np.ndarray)
+
+
+@dataclass(frozen=True)
+class Texts:
+    """Texts as hashed ``terms``, each with the row of its text, and how many terms each whole text has."""
+
+    terms: np.ndarray
+    rows: np.ndarray
+    n_terms: np.ndarray
+
+    def having(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in the sorted array ``known`` of those terms that are in it, and their rows."""
+        table = np.zeros(1 << FEATURE_BITS, bool)
+        table[known] = True
+        is_known = table[self.terms]
+        return np.searchsorted(known, self.terms[is_known]), self.rows[is_known]
+
+    def lengths(self) -> np.ndarray:
+        """The lengths on a log scale that does not spread out the very short texts."""
+        return np.log(self.n_terms + _SHORT_TEXT_TERMS)
 
 
 @dataclass(frozen=True)
@@ -40,10 +65,10 @@ class Link:
     chain_weights: np.ndarray
     common_lengths: np.ndarray
 
-    def probabilities(self, terms: np.ndarray, rows: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        """For texts given as ``terms`` with their ``rows``, and the [text, category] probabilities so far."""
-        dense = _dense_inputs(_lengths(rows, len(earlier)), self.common_lengths, earlier)
-        slots, rows = _look_up(self.terms, terms, rows)
+    def probabilities(self, texts: Texts, earlier: np.ndarray) -> np.ndarray:
+        """The category's probability for each text, given the [text, category] probabilities so far."""
+        slots, rows = texts.having(self.terms)
+        dense = _dense_inputs(texts, self.common_lengths, earlier)
         return _sigmoid(np.bincount(rows, self.term_weights[slots], len(earlier)) + dense @ self.chain_weights)
 
 
@@ -59,11 +84,10 @@ class ToxicityChain:
         fold = LetterFolder()
 
         def score_slice(texts: pa.Array) -> np.ndarray:
-            terms, rows = _terms(texts, fold)
-            found = np.empty((len(texts), 0))
+            hashed, found = _hashed(texts, fold), np.empty((len(texts), 0))
             for link in self.links:
-                found = np.column_stack([found, link.probabilities(terms, rows, found)])
-            return found * (np.bincount(rows, minlength=len(texts)) > 0)[:, None]
+                found = np.column_stack([found, link.probabilities(hashed, found)])
+            return found * (hashed.n_terms > 0)[:, None]
 
         @F.arrow_udf("array<double>")
         def chain_probabilities(texts: pa.Array) -> pa.Array:
@@ -102,27 +126,31 @@ def fit_toxicity_chain(
     """Fit a chain to ``labels``, which has ``doc_id`` and a column of 0 or 1 for each of the ``categories``.
 
     The models are fitted on a sample of at most ``max_rows`` different labelled texts with at most
-    ``max_text_bytes`` together, chosen by their hash. Equal texts count once, and so lie in one of the ``folds``;
-    where their labels disagree, 1 wins. A null label leaves a text out for that category alone. Rows without an
-    id or a text teach nothing. A category without a positive example gets probabilities near 0.
+    ``max_text_bytes`` together, chosen by their hash. Spark counts their terms, and only the few that tell
+    something are collected.
+
+    Equal texts count once, and so lie in one of the ``folds``; where their labels disagree, 1 wins. A null label
+    leaves a text out for that category alone. Rows without an id or a text teach nothing. A category without a
+    positive example gets probabilities near 0.
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs a category and at least two folds")
-    sample = _training_sample(docs, labels, categories, max_rows, max_text_bytes).toArrow().sort_by("text_hash")
-    lists = sample["terms"].combine_chunks()
-    terms = lists.flatten().to_numpy()
-    rows = np.repeat(np.arange(len(sample), dtype=np.int32), lists.value_lengths().to_numpy())
-    targets = sample["targets"].combine_chunks().flatten().fill_null(-1).to_numpy().reshape(-1, len(categories))
-    fold_of = sample["text_hash"].to_numpy() % folds
-
-    links, earlier = [], np.empty((len(sample), 0))
+    sample = materialize(_training_sample(docs, labels, categories, max_rows, max_text_bytes), "toxicity-sample")
+    sample = sample.withColumn("fold", F.pmod("text_hash", F.lit(folds)))
+    table = _with_telling_terms_only(sample, len(categories), folds).toArrow().sort_by("text_hash")
+    lists, fold_of = table["terms"].combine_chunks(), table["fold"].to_numpy()
+    rows = np.repeat(np.arange(len(table)), lists.value_lengths().to_numpy())
+    texts = Texts(lists.flatten().to_numpy(), rows, table["n_terms"].to_numpy())
+    targets = table["targets"].combine_chunks().flatten().fill_null(-1).to_numpy().reshape(-1, len(categories))
+
+    links, earlier = [], np.empty((len(table), 0))
     for target in targets.T:
-        links.append(_fit_link(terms, rows, earlier, target))
+        links.append(_fit_link(texts, earlier, target))
         if len(links) < len(categories):
-            unseen = np.zeros(len(sample))
+            unseen = np.zeros(len(table))
             for fold in range(folds):
-                link = _fit_link(terms, rows, earlier, np.where(fold_of == fold, -1, target))
-                unseen[fold_of == fold] = link.probabilities(terms, rows, earlier)[fold_of == fold]
+                link = _fit_link(texts, earlier, np.where(fold_of == fold, -1, target))
+                unseen[fold_of == fold] = link.probabilities(texts, earlier)[fold_of == fold]
             earlier = np.column_stack([earlier, unseen])
     return ToxicityChain(tuple(categories), tuple(links))
 
@@ -149,11 +177,8 @@ def _training_sample(
 
     @F.arrow_udf("array<int>")
     def hashed_terms(texts: pa.Array) -> pa.Array:
-        def of_slice(some: pa.Array) -> pa.Array:
-            terms, rows = _terms(some, fold)
-            return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(some) + 1)).astype(np.int32), terms)
-
-        return pa.concat_arrays([of_slice(some) for some in slices(texts)])
+        hashed = (_hashed(some, fold) for some in slices(texts))
+        return pa.concat_arrays([_as_lists(some.terms, some.n_terms) for some in hashed])
 
     return (
         with_findings(docs.select("doc_id", "text"), chosen, "inner", "chosen")
@@ -162,8 +187,42 @@ def _training_sample(
     )
 
 
-def _terms(texts: pa.Array, fold: LetterFolder) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's distinct words and word stems, and the row of the text that each belongs to."""
+def _with_telling_terms_only(sample: DataFrame, n_categories: int, folds: int) -> DataFrame:
+    """Keep the terms that any of the fits could choose, each going by its own rows, and note ``n_terms``."""
+    fits = [(place, left_out) for place in range(n_categories) for left_out in range(-1, folds)]
+    counts = [
+        F.count_if((F.col("targets")[place] == label) & (F.col("fold") != left_out))
+        for place, left_out in fits[:-folds]
+        for label in (1, 0)
+    ]
+    totals = sample.agg(*counts).first()
+    z_scores = [_z_score(*counts[first : first + 2], *totals[first : first + 2]) for first in range(0, len(counts), 2)]
+    best = (
+        sample.select("targets", "fold", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.array_max(F.array(*z_scores)).alias("z_score"))
+        .where(F.col("z_score") >= _MIN_Z_SCORE)
+        .orderBy(F.desc("z_score"), "term")
+        .limit(MAX_TERMS * len(z_scores))
+    )
+    known = np.sort(best.toArrow()["term"].to_numpy())
+
+    @F.arrow_udf("array<int>")
+    def known_terms(lists: pa.Array) -> pa.Array:
+        n_terms = lists.value_lengths().to_numpy()
+        texts = Texts(lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), n_terms), n_terms)
+        slots, rows = texts.having(known)
+        return _as_lists(known[slots], np.bincount(rows, minlength=len(lists)))
+
+    return sample.withColumns({"n_terms": F.size("terms"), "terms": known_terms("terms")})
+
+
+def _as_lists(terms: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(starts_of(lengths).astype(np.int32), terms)
+
+
+def _hashed(texts: pa.Array, fold: LetterFolder) -> Texts:
+    """The hashes of each text's distinct words and word stems, and another for each that occurs more than once."""
     units, bounds = fold(texts)
     edges = np.flatnonzero(np.diff(units != SPACE)) + 1
     starts, ends = edges[::2], edges[1::2]
@@ -181,53 +240,49 @@ def _terms(texts: pa.Array, fold: LetterFolder) -> tuple[np.ndarray, np.ndarray]
         long_enough = np.flatnonzero(ends - starts >= length)
         found.append(hashed(long_enough, starts[long_enough] + length - 1))
     found = np.sort(np.concatenate(found))
+    found[np.diff(found, prepend=-1) == 0] ^= _REPEATED
+    found.sort()
     found = found[np.diff(found, prepend=-1) != 0]
-    return (found & ((1 << FEATURE_BITS) - 1)).astype(np.int32), found >> FEATURE_BITS
+    terms, rows = (found & ((1 << FEATURE_BITS) - 1)).astype(np.int32), found >> FEATURE_BITS
+    return Texts(terms, rows, np.bincount(rows, minlength=len(texts)))
 
 
-def _look_up(known: np.ndarray, terms: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in the sorted array ``known`` of those ``terms`` that are in it, and their rows."""
-    table = np.zeros(1 << FEATURE_BITS, bool)
-    table[known] = True
-    is_known = table[terms]
-    return np.searchsorted(known, terms[is_known]), rows[is_known].astype(np.intp)
+def _dense_inputs(texts: Texts, common_lengths: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    shortest, middle, longest = common_lengths
+    return np.column_stack([np.ones(len(earlier)), np.clip(texts.lengths(), shortest, longest) - middle, earlier])
 
 
-def _lengths(rows: np.ndarray, n_texts: int) -> np.ndarray:
-    """The number of each text's terms, on a log scale that does not spread out the very short ones."""
-    return np.log(np.diff(np.searchsorted(rows, np.arange(n_texts + 1, dtype=rows.dtype))) + _SHORT_TEXT_TERMS)
+def _positive_share(n_positive: int, n_negative: int) -> float:
+    return (n_positive + 1) / (n_positive + n_negative + 2)
 
 
-def _dense_inputs(lengths: np.ndarray, common: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    shortest, middle, longest = common
-    return np.column_stack([np.ones(len(lengths)), np.clip(lengths, shortest, longest) - middle, earlier])
+def _z_score(positive: Counts, negative: Counts, n_positive: int, n_negative: int) -> Counts:
+    """How far the positive texts with a term exceed their share of all texts with it."""
+    share = _positive_share(n_positive, n_negative)
+    return (positive - (positive + negative) * share) / ((positive + negative + 1) * share * (1 - share)) ** 0.5
 
 
-def _telling_terms(terms: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _telling_terms(texts: Texts, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The terms that are clearly more frequent in positive texts, and the log of how much more."""
-    n_positive, n_negative = (target == 1).sum(), (target == 0).sum()
-    known, positive = np.unique(terms[(target == 1)[rows]], return_counts=True)
-    others = terms[(target == 0)[rows]]
-    others.sort()
-    negative = np.searchsorted(others, known, "right") - np.searchsorted(others, known)
-    share = (n_positive + 1) / (n_positive + n_negative + 2)
-    z_score = (positive - share * (positive + negative)) / np.sqrt(share * (1 - share) * (positive + negative + 1))
+    known, slots = np.unique(texts.terms, return_inverse=True)
+    positive, negative = (np.bincount(slots[(target == label)[texts.rows]], minlength=len(known)) for label in (1, 0))
+    totals = (target == 1).sum(), (target == 0).sum()
+    z_score, share = _z_score(positive, negative, *totals), _positive_share(*totals)
     best = np.sort(np.argsort(-z_score, kind="stable")[: min(MAX_TERMS, (z_score >= _MIN_Z_SCORE).sum())])
     lift = (positive[best] + share) / (negative[best] + 1 - share) * (1 - share) / share
     return known[best], np.log(lift)
 
 
-def _fit_link(terms: np.ndarray, rows: np.ndarray, earlier: np.ndarray, target: np.ndarray) -> Link:
+def _fit_link(texts: Texts, earlier: np.ndarray, target: np.ndarray) -> Link:
     """Penalised logistic regression on the rows whose ``target`` is not -1, by projected Adam steps.
 
     A term pays for its weight in inverse proportion to its lift, which favours the words that set a category apart
     over those that merely come along with them. The rarer positives are, the more each of them weighs.
     """
-    known, lift = _telling_terms(terms, rows, target)
-    lengths = _lengths(rows, len(target))
-    common_lengths = np.quantile(lengths, [0.01, 0.5, 0.99]) if len(target) else np.zeros(3)
-    dense = _dense_inputs(lengths, common_lengths, earlier)
-    slots, rows = _look_up(known, terms, rows)
+    known, lift = _telling_terms(texts, target)
+    common_lengths = np.quantile(texts.lengths(), [0.01, 0.5, 0.99]) if len(target) else np.zeros(3)
+    dense = _dense_inputs(texts, common_lengths, earlier)
+    slots, rows = texts.having(known)
     weights = np.zeros(len(known) + dense.shape[1])
     term_weights, chain_weights = weights[: len(known)], weights[len(known) :]
     chain_weights[0] = np.log(((target == 1).sum() + 1e-6) / ((target == 0).sum() + 1))

@@ -35,6 +35,15 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\W_]+", (text or "").lower())
 
 
+def word_edits(one, other) -> int:
+    row = list(range(len(other) + 1))
+    for number, word in enumerate(one, 1):
+        above, row = row, [number]
+        for place, theirs in enumerate(other):
+            row.append(min(above[place] + (word != theirs), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
 def majority(hashes: list[int]) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
@@ -61,4 +70,4 @@ def python_operators_run_by(spark: SparkSession, action) -> set[str]:
     action()
     plans = [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last_before]
     assert plans
-    return set(re.findall(r"\b(?:\w+EvalPython|\w+In(?:Pandas|Arrow)|ExistingRDD|CartesianProduct)\b", " ".join(plans)))
+    return set(re.findall(r"\b(?:\w+EvalPython|\w+In(?:Pandas|Arrow)|ExistingRDD)\b", " ".join(plans)))

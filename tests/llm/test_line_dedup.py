@@ -16,19 +16,11 @@ from tests.llm.corpora import (
     prose,
     python_operators_run_by,
     with_word,
+    word_edits,
     words_of,
 )
 
 
-def word_edits(one, other) -> int:
-    row = list(range(len(other) + 1))
-    for number, word in enumerate(one, 1):
-        above, row = row, [number]
-        for place, theirs in enumerate(other):
-            row.append(min(above[place] + (word != theirs), above[place + 1] + 1, row[-1] + 1))
-    return row[-1]
-
-
 def brute_force(rows: list[tuple], rule: LineSimilarity = LineSimilarity()) -> list[tuple]:
     first, masks = {}, rule.masks()
     for doc_id, text in sorted(rows):
@@ -121,5 +113,5 @@ def test_too_few_blocks_are_refused():
 
 def test_the_query_equals_brute_force(spark, data_root):
     data_dir = str(data_root / "sf0.001")
-    rows = [tuple(row) for row in spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()]
+    rows = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()
     assert_same_rows(queries.line_dedup(spark, data_dir).drop("n_removed"), brute_force(rows))

@@ -51,17 +51,17 @@ def test_a_later_category_draws_on_the_earlier_ones(chain):
 def test_later_models_learn_from_out_of_fold_probabilities(spark, monkeypatch):
     fits, fit_link = [], toxicity._fit_link
 
-    def recorded(terms, rows, earlier, target):
-        fits.append((fit_link(terms, rows, earlier, target), terms, rows, earlier, target))
+    def recorded(hashed, earlier, target):
+        fits.append((fit_link(hashed, earlier, target), hashed, earlier, target))
         return fits[-1][0]
 
     monkeypatch.setattr(toxicity, "_fit_link", recorded)
     texts, labels = labelled_rows(range(300))
     fit_toxicity_chain(documents(spark, texts), documents(spark, labels, LABEL_SCHEMA), CATEGORIES[:2], max_rows=200)
-    fed = fits[-1][3][:, 0]
+    fed = fits[-1][2][:, 0]
     assert len(fed) == 200 and (sum(target < 0 for *_, target in fits[1:-1]) == 1).all()
-    for link, terms, rows, earlier, target in fits[1:-1]:
-        assert (fed == link.probabilities(terms, rows, earlier))[target < 0].all()
+    for link, hashed, earlier, target in fits[1:-1]:
+        assert (fed == link.probabilities(hashed, earlier))[target < 0].all()
 
 
 def test_odd_rows(spark, chain):

@@ -3,8 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from cardsieve.llm.words import plain_words, shingles, simhash, within_word_edits
-from tests.llm.corpora import majority
-from tests.llm.test_line_dedup import word_edits
+from tests.llm.corpora import majority, word_edits
 
 
 def test_the_vote_is_exact_at_the_limits_of_each_counter_width(spark):
