@@ -3,6 +3,7 @@
 import pytest
 
 from cardsieve.cli import main
+from cardsieve.functions import slices
 from cardsieve.models.classifier import UNTRAINED
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.schema import TRANSACTION_SCHEMA, VERDICT_SCHEMA
@@ -39,7 +40,8 @@ def test_text_files_can_be_previewed_imported_and_reported_on(run, tmp_path):
     assert "|a.txt|3|nonpositive_amount|11|7|4|" in run("run", "loaded_cleaning_audit", tmp_path / "research")
 
 
-def test_a_plan_takes_options_and_an_updated_table_names_its_leftovers(run, awkward_dir, tmp_path):
+def test_a_plan_takes_options_and_an_updated_table_names_its_leftovers(run, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(slices, "PARTS_PER_MERGE", 3)
     run("run", "upsert_transaction_store", awkward_dir, "--output", tmp_path, "--set", "loads=3")
     leftovers = run("superseded", tmp_path)
     assert "/update-2-" in leftovers and "/update-3-" not in leftovers
