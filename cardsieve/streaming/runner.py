@@ -10,6 +10,8 @@ from cardsieve.sources.filesystem import Folder
 
 _CHECKPOINT = "_checkpoint"
 _SETTINGS_NOTE = "_settings.json"
+# Tables of an earlier layout lack the lists of their parts, and a job would take them for empty.
+_LAYOUT = 2
 
 
 def start_job(
@@ -37,7 +39,7 @@ def start_job(
     if not adopts_tables and _CHECKPOINT not in found and any(not name.startswith("_") for name in found):
         raise FileExistsError(f"{folder.path} holds data but no checkpoint; give the job a new root")
     if fixed_settings:
-        _hold_to(folder, dict(fixed_settings))
+        _hold_to(folder, {"layout": _LAYOUT, **fixed_settings})
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
