@@ -124,8 +124,9 @@ class LanguageIdentifier:
         score = F.when(is_known, _posterior(entropy, self.sharpness)).otherwise(0.0)
         usual = F.get(F.lit(list(self.usual_entropies)).cast("array<double>"), best)
         is_strange = F.coalesce(_surprise(entropy, usual, length) > F.lit(self.max_surprise), F.lit(False))
+        measured = self.models.measure(whole_text()).alias("measured")
         return (
-            docs.select("doc_id", _has_letter().alias("has_letter"), self.models.measure(whole_text()).alias("measured"))
+            docs.select("doc_id", _has_letter().alias("has_letter"), measured)
             .select(
                 "doc_id",
                 F.when(is_known, F.get(names, best)).otherwise(UNDETERMINED).alias("best_language"),
@@ -275,8 +276,8 @@ def _smooth(counts: DataFrame, max_grams: int) -> CharacterModels:
     entries = grams.join(F.broadcast(levels), ["lang", "order"])
     if grams.count() > max_grams:
         entries = entries.orderBy(F.desc(F.col("n") / F.col("size")), "order", "lang", "gram").limit(max_grams)
-    table = entries.select("lang", "gram", ((F.col("weight") - F.col("discount")) / F.col("total")).alias("p")).toArrow()
-    table = table.sort_by("gram")
+    share = (F.col("weight") - F.col("discount")) / F.col("total")
+    table = entries.select("lang", "gram", share.alias("p")).toArrow().sort_by("gram")
     languages = sorted(pc.unique(table["lang"]).to_pylist())
     own, contexts = [], []
     for language in languages:

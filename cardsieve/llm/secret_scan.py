@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cardsieve.llm.corpus import whole_text
 from cardsieve.operators.joins import HotKeys
@@ -62,7 +63,6 @@ _CANDIDATE = pa.struct(
         "looks_live": pa.bool_(),
     }
 )
-_CANDIDATES = "array<struct<start long, detector int, end long, value_start long, secret_hash string, looks_live boolean>>"
 
 
 def scan_secrets(
@@ -156,7 +156,7 @@ def _candidates(detectors: tuple[Detector, ...]) -> Column:
                     is_taken[start:end] = b"\1" * (end - start)
         return found
 
-    @F.arrow_udf(_CANDIDATES)
+    @F.arrow_udf(from_arrow_type(pa.list_(_CANDIDATE)))
     def find_candidates(texts: pa.Array) -> pa.Array:
         found = [[]] * len(texts)
         for row in np.flatnonzero(pc.match_substring_regex(texts, anything)):

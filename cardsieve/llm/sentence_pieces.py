@@ -227,8 +227,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
                 numbers, bounds = encoder(codec.normalize(texts))
                 ids = pa.ListArray.from_arrays(bounds.astype(np.int32), numbers)
                 is_same = pc.equal(codec.decode(ids), texts.cast(pa.binary()))
-                doc_ids = batch["doc_id"].slice(done, len(texts))
-                yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "n_tokens": np.diff(bounds), "round_trip": is_same})
+                columns = [batch["doc_id"].slice(done, len(texts)), ids, np.diff(bounds), is_same]
+                yield pa.record_batch(columns, ["doc_id", "ids", "n_tokens", "round_trip"])
                 done += len(texts)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))

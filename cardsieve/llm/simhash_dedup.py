@@ -113,10 +113,8 @@ def _link_within_tiles(batch: pa.Table, max_distance: int) -> pa.Table:
     return pa.table({"node": forest.nodes[is_linked], "other": forest.roots()[is_linked]})
 
 
-def _group(
-    docs: DataFrame, shingle_words: int, max_distance: int, segments: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """Every row's fingerprint, and every distinct fingerprint with the ``keeper`` of its group."""
+def _group(docs: DataFrame, shingle_words: int, max_distance: int, segments: int | None) -> DataFrame:
+    """Every row's key, its ``fingerprint``, its ``rank``, and the least rank in its group, the ``keeper``."""
     rows = materialize(fingerprint_documents(docs, shingle_words), "fingerprints")
     rank = F.struct(F.col("doc_id").isNull().alias("has_no_id"), *DOCUMENT_KEY)
     nodes = materialize(
@@ -131,8 +129,10 @@ def _group(
         linked.groupBy("component").agg(F.min("first").alias("keeper"), F.count("*").alias("size")), "groups"
     )
     linked = HotKeys.from_sizes(groups, ["component"], "size").join(linked, groups, spread_by="node")
-    columns = [F.col("node").alias("fingerprint"), "n_rows", "first", "keeper"]
-    return rows, linked.select(columns).unionByName(alone.withColumn("keeper", F.col("first")).select(columns))
+    columns = [F.col("node").alias("fingerprint"), "keeper"]
+    keepers = linked.select(columns).unionByName(alone.withColumn("keeper", F.col("first")).select(columns))
+    copies = HotKeys.from_sizes(nodes, ["node"], "n_rows").renamed("fingerprint")
+    return copies.join(rows.withColumn("rank", rank), keepers, spread_by="doc_id")
 
 
 def group_near_duplicates(
@@ -147,10 +147,8 @@ def group_near_duplicates(
     row is repeated in the result. A row without an id links too, but names no group: ``component_id`` is null if
     no member has one. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows, nodes = _group(docs, shingle_words, max_distance, segments)
-    nodes = materialize(nodes.select("fingerprint", "n_rows", F.col("keeper.doc_id").alias("component_id")), "named")
-    copies = HotKeys.from_sizes(nodes, ["fingerprint"], "n_rows")
-    return copies.join(rows, nodes, spread_by="doc_id").select("doc_id", "fingerprint", "component_id")
+    rows = _group(docs, shingle_words, max_distance, segments)
+    return rows.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -161,8 +159,9 @@ def drop_near_duplicates(
     It is the one with the smallest id; a missing id counts as the greatest. Texts that share the id are ranked
     by their hash, and of rows that share both id and text, any one stays.
     """
-    rows, nodes = _group(docs, shingle_words, max_distance, segments)
-    keepers = nodes.where(F.col("first") == F.col("keeper")).select("keeper.doc_id", "keeper.text_hash")
-    kept = with_findings(docs, keepers, "left_semi")
-    has_repeats = not rows.groupBy(*DOCUMENT_KEY).count().where(F.col("count") > 1).isEmpty()
-    return kept.dropDuplicates(["doc_id", "text"]) if has_repeats else kept
+    rows = _group(docs, shingle_words, max_distance, segments)
+    stays = F.col("stays")
+    judged = rows.groupBy(*DOCUMENT_KEY, (F.col("rank") == F.col("keeper")).alias("stays")).count()
+    surplus = materialize(judged.where(~stays | (F.col("count") > 1)), "surplus-documents")
+    kept = with_findings(docs, surplus.where(~stays).select(*DOCUMENT_KEY), "left_anti")
+    return kept if surplus.where(stays).isEmpty() else kept.dropDuplicates(["doc_id", "text"])

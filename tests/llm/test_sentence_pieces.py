@@ -33,7 +33,7 @@ def test_streaming_loses_nothing_against_the_whole_lattice(pieces, text):
 @given(vocabularies, short_texts)
 def test_ranked_pieces_give_what_merging_gives(pieces, text):
     scores, symbols = {"a": -20.0, "b": -20.0, "c": -20.0, **pieces}, list(text)
-    while ranked := [(-scores[a + b], place) for place, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in scores]:
+    while ranked := [(-scores[a + b], n) for n, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in scores]:
         place = min(ranked)[1]
         symbols[place : place + 2] = ["".join(symbols[place : place + 2])]
     assert list(StreamingViterbi(scores, MergeOrder(scores)).segment(text)) == symbols
