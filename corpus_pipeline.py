@@ -17,7 +17,9 @@ from cardsieve.llm.queries import PIECE_MODEL, fit_toxicity
 from cardsieve.llm.sentence_pieces import encode_pieces
 from cardsieve.llm.simhash_dedup import drop_near_duplicates
 from cardsieve.session import build_session
-from cardsieve.sources.scratch import materialize
+from cardsieve.sources.filesystem import TemporaryFolder
+from cardsieve.sources.scratch import scratch_path, scratch_scope
+from cardsieve.sources.tables import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,10 +69,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is stored in the shared folder until the next stage is done."""
+    docs, work, earlier = read_table(spark, sf_dir, "documents"), scratch_path(spark, "pipeline"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = TemporaryFolder(spark, work, name)
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), result.path)
+        if earlier:
+            earlier.remove()
+        earlier = result
     return docs
 
 
