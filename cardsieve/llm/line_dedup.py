@@ -10,6 +10,7 @@ from cardsieve.llm.corpus import DOCUMENT_KEY, broadcast_if_light, document_key,
 from cardsieve.llm.words import bit_mask, bit_ranges, has_words, once, plain_words, simhash, within_word_edits
 from cardsieve.operators.graph import connected_components
 from cardsieve.operators.joins import HotKeys, sieve
+from cardsieve.session import session_settings
 from cardsieve.sources.scratch import materialize
 
 # A bucket counts as crowded from about this many lines. Larger ones are cut into pieces of the second size.
@@ -18,6 +19,8 @@ LINES_PER_PIECE = 500
 
 _LINES_PER_ESTIMATE = 3
 _SAME_WORDS = ["words_hash", "fingerprint"]
+# Every step of the search ends in a stored table, so its shuffle files can go at once.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,8 @@ def deduplicate_lines(
     """
     name = unused_name(docs, f"{removed_column.lower()}_found")
     removed = F.col(name)["line_numbers"]
-    marked = with_findings(docs, find_repeated_lines(docs, similarity), "left", name, 4 * F.size("line_numbers"))
+    with session_settings(docs.sparkSession, _DROP_SHUFFLE_FILES):
+        marked = with_findings(docs, find_repeated_lines(docs, similarity), "left", name, 4 * F.size("line_numbers"))
     cleaned = marked.withColumn("text", F.when(removed.isNull(), F.col("text")).otherwise(_without_lines(removed)))
     if drop_emptied:
         cleaned = cleaned.where(removed.isNull() | F.col("text").rlike(r"\S"))
