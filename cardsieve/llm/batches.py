@@ -8,7 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
-MAX_REMEMBERED_BYTES = 96 << 20
 SPACE = ord(" ")
 _BYTES_PER_ENTRY = 140
 
@@ -67,7 +66,7 @@ class SegmentEncoder:
 
     ``may_cut`` gets the code points before and after each position, and tells where the tokens on either side
     cannot depend on the other. ``encode`` gives the ids of each segment as the bytes of ``id_type`` integers.
-    Beyond :data:`MAX_REMEMBERED_BYTES` the newest segments are forgotten, since frequent ones turn up early.
+    Beyond ``max_bytes`` the newest segments are forgotten, since frequent ones turn up early.
     """
 
     def __init__(
@@ -75,8 +74,9 @@ class SegmentEncoder:
         may_cut: Callable[[np.ndarray, np.ndarray], np.ndarray],
         encode: Callable[[list[str]], list[bytes]],
         id_type: np.dtype,
+        max_bytes: int,
     ) -> None:
-        self._may_cut, self._encode, self._id_type = may_cut, encode, id_type
+        self._may_cut, self._encode, self._id_type, self._max_bytes = may_cut, encode, id_type, max_bytes
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -98,8 +98,8 @@ class SegmentEncoder:
         return ids.view(self._id_type), id_bounds[np.searchsorted(bounds, text_bounds)] // self._id_type.itemsize
 
     def _look_up(self, segments: list[str]) -> list[bytes]:
-        if self._known_bytes > MAX_REMEMBERED_BYTES:
-            while self._known_bytes > MAX_REMEMBERED_BYTES * 3 // 4:
+        if self._known_bytes > self._max_bytes:
+            while self._known_bytes > self._max_bytes * 3 // 4:
                 self._known_bytes -= _BYTES_PER_ENTRY + sum(map(len, self._known.popitem()))
         found = list(map(self._known.get, segments))
         missing = [place for place, ids in enumerate(found) if ids is None]

@@ -19,7 +19,8 @@ from cardsieve.llm.batches import SegmentEncoder, end_to_end, slices, starts_of,
 from cardsieve.llm.corpus import whole_text
 
 WORD_START = "▁"
-MAX_REMEMBERED_PAIRS = 400_000
+MAX_REMEMBERED_PAIRS = 200_000
+MAX_REMEMBERED_BYTES = 40 << 20
 
 _UNKNOWN_PENALTY = 10.0
 
@@ -174,6 +175,7 @@ class _Codec:
             lambda before, after: ~self._is_joined.take(self._pair_slots(before, after)),
             lambda segments: list(map(self._encode_segment, segments)),
             np.dtype(np.intc),
+            MAX_REMEMBERED_BYTES,
         )
 
     def normalize(self, texts: pa.Array) -> pa.Array:

@@ -37,6 +37,7 @@ from cardsieve.sources.tables import write_table
 
 TEXT_BYTES_PER_PART = 128 << 20
 TOKENS_PER_BATCH = 1 << 20
+MAX_REMEMBERED_BYTES = 96 << 20
 
 _PART_SCHEMA = "part int, name string, id_bytes int, n_docs long, n_without_id long, n_tokens long"
 _SEGMENTS_AT_ONCE = 256
@@ -144,7 +145,7 @@ def _encoder(tokenizer: Tokenizer, id_type: np.dtype, by_word: bool) -> SegmentE
         runs = (segments[start : start + _SEGMENTS_AT_ONCE] for start in range(0, len(segments), _SEGMENTS_AT_ONCE))
         return list(chain.from_iterable(map(encode_run, runs)))
 
-    return SegmentEncoder(ends_word, encode, id_type)
+    return SegmentEncoder(ends_word, encode, id_type, MAX_REMEMBERED_BYTES)
 
 
 def _file_system(location: str) -> tuple[fs.FileSystem, str]:

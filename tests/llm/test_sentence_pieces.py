@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from cardsieve.llm import batches, queries
+from cardsieve.llm import batches, queries, sentence_pieces
 from cardsieve.llm.corpus import tokenizer_file
 from cardsieve.llm.sentence_pieces import MergeOrder, StreamingViterbi, decode_pieces, encode_pieces
 from tests.compare import assert_same_rows
@@ -55,7 +55,7 @@ def test_pieces_are_committed_while_the_text_is_still_coming():
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model_path, monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 5_000)
-    monkeypatch.setattr(batches, "MAX_REMEMBERED_BYTES", 100_000)
+    monkeypatch.setattr(sentence_pieces, "MAX_REMEMBERED_BYTES", 100_000)
     chance, library = random.Random(0), SentencePieceProcessor(model_file=model_path)
     texts = ["".join(chance.choice(FRAGMENTS) * chance.choice([1, 1, 2, 19]) for _ in range(20)) for _ in range(2_000)]
     rows = list(enumerate([*texts, None, "", " ", prose(1, 50_000), "inter" * 20_000, " " * 5_001]))
