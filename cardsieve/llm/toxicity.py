@@ -26,9 +26,9 @@ FEATURE_BITS = 24
 STEM_LENGTHS = (4, 5, 6, 7)
 MAX_TERMS = 5_000
 
-_MIN_Z_SCORE = 5.0
+_MIN_Z_SCORE = 2.9
 _SHORT_TEXT_TERMS = 50
-_WORD_PENALTY, _RIDGE_PENALTY = 0.3, 0.05
+_WORD_PENALTY, _RIDGE_PENALTY = 0.1, 0.3
 _STEPS, _LEARNING_RATE = 150, 0.3
 _HASH_BASE = 0x9E3779B97F4A7C15
 _REPEATED = 0x555555
