@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.aggregates import total, total_if
 from cardsieve.functions.rules import finite_amount
-from cardsieve.operators.joins import HotKeys, broadcast_if_small
+from cardsieve.operators import joins
+from cardsieve.operators.joins import HotKeys
 from cardsieve.schema import LABEL_COLUMNS, TRANSACTION_COLUMNS
 from cardsieve.sources.scratch import materialize
 
@@ -31,9 +32,11 @@ def id_uniqueness(rows: DataFrame) -> DataFrame:
         "id-tallies",
     )
     doubtful = tallies.where(F.col("id").isNotNull())
-    wanted = broadcast_if_small(doubtful.select(keys), doubtful.count())
-    dealt = keyed.withColumn("task", F.spark_partition_id())
-    compared = HotKeys.from_sizes(doubtful, keys, "copies").join(dealt, wanted, spread_by="task").drop("task")
+    if doubtful.count() <= joins.MAX_BROADCAST_ROWS:
+        compared = keyed.join(F.broadcast(doubtful), keys, "left_semi")
+    else:
+        dealt = joins.sieve(keyed, doubtful.select(keys)).withColumn("task", F.spark_partition_id())
+        compared = HotKeys.from_sizes(doubtful, keys, "copies").join(dealt, doubtful.select(keys), "task").drop("task")
     versions = compared.distinct().groupBy(keys).agg(F.count("*").alias("versions"))
     return (
         tallies.unionByName(versions, allowMissingColumns=True)

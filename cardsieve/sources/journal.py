@@ -5,13 +5,14 @@ row for ever on the executors, and sending all copies of a row to one task. Here
 its distinct rows first and then compared with only those parts of the table whose range it falls into::
 
     slice=NAME/batch=N/      the rows of a batch; any Parquet reader can use these as one table
-    _merged/NAME/N/          a copy of several small parts in one, so that a look-up opens few files
+    _merged/NAME/ID/         a copy of several small parts in one, so that a look-up opens few files
     _parts/NAME/K.json       the slice's parts with their ranges, after the K-th batch that added to it
 
 A batch that is run again after a stop overwrites its own folders and nothing else.
 """
 
 import json
+import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
 
@@ -164,7 +165,7 @@ class Journal:
         n_merged, level = parts_to_merge([part.level for part in parts])
         parts.append(new)
         if n_merged:
-            parts[-n_merged - 1 :] = self._merged(parts[-n_merged - 1 :], f"_merged/{name}/{new.last_batch}", level)
+            parts[-n_merged - 1 :] = self._merged(parts[-n_merged - 1 :], f"_merged/{name}/{uuid.uuid4().hex}", level)
         notes.write_note(f"{notes.last_numbered_note() + 1}.json", json.dumps(list(map(asdict, parts))))
 
     def _merged(self, parts: list[_Part], path: str, level: int) -> list[_Part]:
@@ -173,7 +174,7 @@ class Journal:
             full.append(replace(small.pop(0), level=_NEVER_MERGED))
         if len(small) < 2:
             return full + small
-        self._scan([part.path for part in small]).coalesce(1).write.parquet(self.folder.path_of(path), mode="overwrite")
+        self._scan([part.path for part in small]).coalesce(1).write.parquet(self.folder.path_of(path))
         ends = [end for part in small for end in (part.low, part.high) if end is not None]
         extent = sum(part.n_rows for part in small), min(ends, default=None), max(ends, default=None)
         return [*full, _Part(path, small[-1].last_batch, *extent, _NEVER_MERGED if full else level)]

@@ -3,6 +3,7 @@
 import pytest
 
 from cardsieve.cli import PLANS
+from cardsieve.operators import joins
 from cardsieve.plans import cleaning_sql, context_sql, files_sql, models_sql, quality_sql, service_sql
 from tests.compare import assert_matches_sql
 
@@ -31,6 +32,11 @@ def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(PLANS[name](spark, empty_dir), STATEMENTS[name], empty_dir)
 
 
+def test_with_more_repeated_ids_than_can_be_broadcast(spark, awkward_dir, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(PLANS["tx_id_uniqueness"](spark, awkward_dir), STATEMENTS["tx_id_uniqueness"], awkward_dir)
+
+
 def test_only_estimates_and_learned_models_lack_a_statement():
     modules = {PLANS[name].__module__ for name in PLANS.keys() - STATEMENTS.keys()}
     assert modules == {"cardsieve.plans.estimates", "cardsieve.plans.models"}
