@@ -125,7 +125,7 @@ def _alert_bursts(spark: SparkSession, args: Arguments) -> StreamingQuery:
 
 def _monitor_load(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep a table of each hour's mean and peak transaction rate."""
-    return load_monitor.monitor_load(_transactions(spark, args), args.root, every=args.every)
+    return load_monitor.monitor_load(_transactions(spark, args), args.root, every=args.every, period=args.period)
 
 
 def _monitor_decisions(spark: SparkSession, args: Arguments) -> StreamingQuery:
@@ -266,7 +266,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream("clean-feed", _clean_feed, "transaction_feed", "root")
     stream("score-feed", _score_feed, "transaction_feed", "scorecards", "root")
     stream("alert-bursts", _alert_bursts, "transaction_feed", "root")
-    stream("monitor-load", _monitor_load, "transaction_feed", "root", sliced_by_time=False)
+    stream("monitor-load", _monitor_load, "transaction_feed", "root")
     stream("monitor-decisions", _monitor_decisions, "transaction_feed", "verdict_feed", "root")
     stream("publish-verdicts", _publish_verdicts, "verdict_feed", "root", sliced_by_time=False)
     stream("serve", _serve, "transaction_feed", "registry", "root")

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve.functions.metrics import PLANNED_PEAK_RATE
 from cardsieve.functions.slices import time_slice
 from cardsieve.functions.times import SECONDS_PER_HOUR, floor_time
-from cardsieve.session import session_settings
+from cardsieve.operators.joins import broadcast_if_small
+from cardsieve.operators.periods import slices_of
 from cardsieve.sources.scratch import cached
 from cardsieve.sources.snapshots import SnapshotTable
 from cardsieve.streaming.runner import start_job
@@ -22,12 +23,9 @@ HOUR_SCHEMA = (
     .add("over_peak", T.BooleanType())
 )
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_SECOND_SCHEMA = (
+    T.StructType().add("hour_start", T.TimestampNTZType()).add("second", T.TimestampNTZType()).add("rate", T.LongType())
+)
 
 
 def _hours(spark: SparkSession, root: str) -> SnapshotTable:
@@ -44,37 +42,38 @@ def _highest_counts(counts: DataFrame) -> DataFrame:
     )
 
 
+def _add_up(seconds: DataFrame) -> DataFrame:
+    return seconds.groupBy("hour_start", "second").agg(F.sum("rate").alias("rate"))
+
+
 def monitor_load(
-    transactions: DataFrame, root: str, *, every: str | None = None, state_partitions: int = 8
+    transactions: DataFrame, root: str, *, every: str | None = None, period: str = "day"
 ) -> StreamingQuery:
     """Keep a table of each hour's rows and busiest second. Every row with a time counts, however late.
 
-    Spark's state holds a counter for each second and each hour, so it grows with the clock and not with
-    the traffic. Counters only rise: an hour's figures are the highest ever reported for it, which makes
-    a repeated batch harmless.
+    A late row may add to any second, so the counts per second are kept in a table sliced by ``period``, and not
+    in state that the executors would hold for ever. Counts only rise: an hour's figures are the highest ever
+    worked out for it.
     """
     spark = transactions.sparkSession
     hours = _hours(spark, root)
-    is_hour_total = F.col("second").isNull()
-    counters = (
-        transactions.select(floor_time(F.col("tx_datetime"), "1 second").alias("second"))
-        .withColumn("hour_start", floor_time(F.col("second"), "1 hour"))
-        .withColumn("second", F.explode(F.array("second", F.lit(None))))
-        .groupBy("hour_start", "second")
-        .count()
-        .select(
-            "hour_start",
-            F.when(is_hour_total, F.col("count")).alias("n_rows"),
-            F.when(~is_hour_total, F.col("count")).alias("peak_per_second"),
-        )
-    )
+    seconds = SnapshotTable(spark, f"{root}/_seconds", _SECOND_SCHEMA, time_slice(F.col("second"), period), _add_up)
 
-    def update_hours(changed: DataFrame, batch_id: int) -> None:
-        with cached(_highest_counts(changed)) as changed_hours:
-            hours.merge(changed_hours)
+    def update_hours(batch: DataFrame, batch_id: int) -> None:
+        with cached(_add_up(batch)) as counted:
+            sizes = dict(counted.groupBy(seconds.slice_by).count().collect())
+            seconds.merge(counted, batch_id, sizes)
+            touched = broadcast_if_small(counted.select("hour_start"), sum(sizes.values()))
+            figures = (
+                seconds.read(sizes, narrow=lambda stored: stored.join(touched, "hour_start", "left_semi"))
+                .groupBy("hour_start")
+                .agg(F.sum("rate").alias("n_rows"), F.max("rate").alias("peak_per_second"))
+            )
+            hours.merge(figures.to(HOUR_SCHEMA), batch_id, slices_of(counted.select(hours.slice_by.alias("slice"))))
 
-    with session_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_partitions)}):
-        return start_job(counters, update_hours, root, every, output_mode="update")
+    timed = transactions.select(floor_time(F.col("tx_datetime"), "1 second").alias("second"), F.lit(1).alias("rate"))
+    arrivals = timed.withColumn("hour_start", floor_time(F.col("second"), "1 hour"))
+    return start_job(arrivals, update_hours, root, every, fixed_settings={"period": period})
 
 
 def read_hourly_load(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,6 @@ def start_job(
     every: str | None,
     *,
     fixed_settings: Mapping[str, object] | None = None,
-    output_mode: str = "append",
     adopts_tables: bool = False,
 ) -> StreamingQuery:
     """Pass each batch of ``stream`` to ``handle_batch``, resuming where the last run on ``root`` stopped.
@@ -42,8 +41,7 @@ def start_job(
         _hold_to(folder, {"layout": _LAYOUT, **fixed_settings})
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_batch)
+        stream.writeStream.foreachBatch(handle_batch)
         .option("checkpointLocation", folder.path_of(_CHECKPOINT))
         .trigger(**trigger)
         .start()

@@ -120,7 +120,7 @@ def test_an_older_verdict_never_replaces_a_newer_one(spark, verdicts, verdict_st
 
 def test_a_peak_second_adds_up_over_batches(spark, payments, payment_stream, root):
     def catch_up():
-        load_monitor.monitor_load(payment_stream, root, state_partitions=1).awaitTermination()
+        load_monitor.monitor_load(payment_stream, root).awaitTermination()
 
     payments.deliver(*[payment(1)] * 300, *[payment(2, tx_datetime=at(days=90))] * 400, payment(3, tx_datetime=None))
     with interrupted(SnapshotTable, "merge", after_it=True):
