@@ -1,5 +1,7 @@
 """The Parquet tables of a data folder, and plain Parquet outputs."""
 
+import posixpath
+import uuid
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from cardsieve.functions.names import INPUT_SUFFIX
 from cardsieve.schema import LINE_SCHEMA, LISTING_SCHEMA, LOADED_SCHEMA, SCORECARD_SCHEMA, VERDICT_SCHEMA
-from cardsieve.sources.filesystem import Folder, escape_glob
+from cardsieve.sources.filesystem import Folder, TemporaryFolder, escape_glob
 
 MAX_FILES_PER_TASK = 4
 
@@ -77,13 +79,25 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None, mod
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Like :func:`write_table`, in place of the table of an earlier run.
 
-    A path that holds anything else is refused, so that a mistyped argument cannot wipe other data.
+    A replacement is written aside and then swapped in, so one that fails leaves the earlier table readable. That
+    is never deleted: it moves to ``_superseded`` beside ``path``. A path that holds anything else is refused.
     """
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
     own_prefixes = ("_SUCCESS", "_temporary", ".", f"{partition_by}=" if partition_by else "part-")
-    for entry in Folder(rows.sparkSession, path).entries():
+    entries = folder.entries()
+    for entry in entries:
         if not entry.name.startswith(own_prefixes):
             raise FileExistsError(f"{path} holds {entry.name}, which is no part of an earlier output")
-    return write_table(rows, path, partition_by, mode="overwrite")
+    if not entries:
+        return write_table(rows, path, partition_by, mode="append")
+
+    parent_path, name = posixpath.split(folder.path)
+    parent = Folder(spark, parent_path)
+    with TemporaryFolder(spark, parent.path, "_draft") as draft:
+        write_table(rows, draft.path, partition_by)
+        parent.rename(name, f"_superseded/{uuid.uuid4().hex}/{name}")
+        parent.rename(draft.name, name)
+    return read_parquet(spark, rows.schema, path).select(rows.columns)
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str, n_partitions: int | None = None) -> None:

@@ -129,6 +129,19 @@ def test_a_table_replaces_an_earlier_run_but_no_other_data(spark, tmp_path):
     assert (tmp_path / "notes.md").read_text() == "keep"
 
 
+@pytest.mark.parametrize("partition_by", [None, "key"])
+def test_a_replaced_table_is_kept_and_a_failed_replacement_changes_nothing(spark, tmp_path, partition_by):
+    path = str(tmp_path / "table")
+    earlier = save_table(table_of(spark, ("a", 1.0)), path, partition_by)
+    with pytest.raises(Exception, match="unreadable row"):
+        save_table(earlier.withColumn("value", F.raise_error("unreadable row").cast("double")), path, partition_by)
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
+
+    assert_same_rows(save_table(earlier.withColumn("value", F.col("value") + 1), path, partition_by), [("a", 2.0)])
+    (kept,) = tmp_path.glob("_superseded/*/table")
+    assert_same_rows(spark.read.parquet(str(kept)).select("key", "value"), [("a", 1.0)])
+
+
 def test_a_scope_removes_its_own_intermediate_tables_and_nothing_else(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
