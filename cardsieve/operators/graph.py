@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.rules import has_real_terminal, is_fraud, is_labelled
-from cardsieve.operators.joins import HotKeys, broadcast_if_small
+from cardsieve.operators.joins import HotKeys, StoredHotKeys, broadcast_if_small
 from cardsieve.sources.scratch import materialize
 
 # Contraction hands over to a single task once no more than this many edges, 3 MB, are left.
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, contract_fully: bool = False) -> Data
     n_edges = edges.count()
     while n_edges > (MAX_EDGES_IN_ONE_TASK if steps and not contract_fully else 0):
         leaders = materialize(_choose_leaders(edges, seed=len(steps) // STEPS_PER_HASH), "leaders")
-        hubs = HotKeys.from_sizes(leaders, ["node"], "degree", n_rows=n_edges)
+        hubs = StoredHotKeys.from_sizes(leaders, ["node"], "degree", n_rows=n_edges)
         edges = materialize(_contract(edges, broadcast_if_small(leaders, 2 * n_edges), hubs), "edges")
         n_edges = edges.count()
         steps.append((leaders, hubs, n_edges))

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.sources.scratch import materialize
+
 ROWS_PER_PIECE = 500_000
 MAX_HOT_KEYS = 10_000
 MAX_LISTED_VALUES = 1_000
@@ -51,8 +53,7 @@ class HotKeys:
             .limit(MAX_HOT_KEYS)
             .select(*keys, F.ceil(F.col(size) / ROWS_PER_PIECE).cast("int").alias("n_pieces"))
         )
-        found = largest.toArrow()
-        return cls(tuple(keys), sizes.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None)
+        return cls(tuple(keys), cls._fixed(largest))
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> "HotKeys":
@@ -76,12 +77,26 @@ class HotKeys:
         copied = self._with_piece_count(lookup).withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return dealt.drop("n_pieces").join(copied.drop("n_pieces"), [*self.keys, "piece"], how).drop("piece")
 
+    @staticmethod
+    def _fixed(largest: DataFrame) -> DataFrame | None:
+        """The keys, if any, computed for good: both sides of a join must see the same ones."""
+        found = largest.toArrow()
+        return largest.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None
+
     def _with_piece_count(self, rows: DataFrame) -> DataFrame:
         hot_names = [f"hot_{key}" for key in self.keys]
         is_hot = [F.col(key).eqNullSafe(F.col(hot)) for key, hot in zip(self.keys, hot_names)]
         return rows.join(F.broadcast(self.table.toDF(*hot_names, "n_pieces")), is_hot, "left").drop(*hot_names)
 
 
+class StoredHotKeys(HotKeys):
+    """Hot keys that lie in an intermediate table, for operators whose rows must never pass through Python."""
+
+    @staticmethod
+    def _fixed(largest: DataFrame) -> DataFrame | None:
+        return None if largest.isEmpty() else materialize(largest, "hot-keys")
+
+
 def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
     """Mark a narrow table of ``n_rows`` for broadcast if those are few; a larger one is joined by a shuffle."""
     return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
@@ -112,16 +127,24 @@ def prefilter(rows: DataFrame, wanted: DataFrame, max_wanted: int) -> DataFrame:
     return rows.join(fingerprints, fingerprint == F.col("wanted"), "left_semi")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column] = (), held_back: bool = False) -> DataFrame:
     """Like :func:`prefilter` for any number of ``wanted`` rows, with a Bloom filter of at most ``SIEVE_WORDS`` longs.
 
-    With ten million wanted rows, about one other row in a hundred passes.
+    With ten million wanted rows, about one other row in a hundred passes. ``keys`` compute the columns of
+    ``wanted`` where ``rows`` lack them. ``held_back`` gives the rows that do not pass, none of which is wanted.
     """
-    fingerprint = F.xxhash64(*wanted.columns)
-    word = F.pmod(F.shiftright(fingerprint, 12), F.lit(SIEVE_WORDS))
+    word, bits = _sieve_place(wanted.columns)
+    # Names that are longer than all of the rows' own cannot clash with them.
+    word_name, bits_name = (name + "_" * max(map(len, rows.columns)) for name in ("sieve_word", "sieve_bits"))
+    words = wanted.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name))
+    word, bits = _sieve_place(keys or wanted.columns)
+    passes = (word == F.col(word_name)) & (F.col(bits_name).bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_anti" if held_back else "left_semi")
+
+
+def _sieve_place(keys: Sequence[Column | str]) -> tuple[Column, Column]:
+    """The word of the Bloom filter that stands for a row, and the row's two bits in it."""
+    fingerprint = F.xxhash64(*keys)
     places = [F.shiftright(fingerprint, shift).bitwiseAND(63).cast("int") for shift in (0, 6)]
     one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    bits = one.bitwiseOR(other)
-    words = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
-    passes = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return F.pmod(F.shiftright(fingerprint, 12), F.lit(SIEVE_WORDS)), one.bitwiseOR(other)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.operators import amounts, graph, history, identifiers, joins, ordering
-from cardsieve.operators.joins import HotKeys
+from cardsieve.operators.joins import HotKeys, StoredHotKeys
 from cardsieve.schema import LOADED_SCHEMA
 from cardsieve.session import session_settings
 from cardsieve.sources.tables import local_table, read_transactions
@@ -20,11 +20,12 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_join_in_pieces_loses_and_repeats_nothing(spark, how):
+@pytest.mark.parametrize("kind", [HotKeys, StoredHotKeys])
+def test_a_join_in_pieces_loses_and_repeats_nothing(spark, kind, how):
     key = F.when(F.col("id") < 100, 0).when(F.col("id") > 120, F.floor(F.sqrt("id")))
     rows = spark.range(300).withColumn("key", key)
     lookup = spark.range(0, 18, 2).select(F.col("id").alias("key"), (F.col("id") * 10).alias("value"))
-    hot = HotKeys.of(rows, ["key"])
+    hot = kind.of(rows, ["key"])
     assert dict(rows_of(hot.table))[0] == 34
     assert_same_rows(hot.join(rows, lookup, "id", how), rows.join(lookup, "key", how))
 
@@ -39,6 +40,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_many_tasks(spark, monkeyp
     assert sum(per_task) == 90_000 and max(per_task) < 9_000
 
 
+@pytest.mark.parametrize("n_words", [1, 1 << 20])
+def test_a_sieve_parts_the_rows_and_holds_back_no_wanted_one(spark, monkeypatch, n_words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", n_words)
+    rows, wanted, keys = spark.range(500).toDF("word"), spark.range(0, 40, 2), [F.col("word") * 2]
+    passed, held = ([value for (value,) in rows_of(joins.sieve(rows, wanted, keys, back))] for back in (False, True))
+    assert sorted(passed + held) == list(range(500)) and min(held) >= 20
+
+
 def test_running_totals_carry_over_blocks(spark):
     rows = spark.range(200).withColumn("key", (F.col("id") > 180).cast("int"))
     order = [F.desc("id")]
