@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardsieve.llm.corpus import DOCUMENT_KEY, broadcast_if_light, document_key, unused_name, with_findings
 from cardsieve.llm.words import bit_mask, bit_ranges, has_words, once, plain_words, simhash, within_word_edits
 from cardsieve.operators.graph import connected_components
-from cardsieve.operators.joins import HotKeys, sieve
+from cardsieve.operators.joins import StoredHotKeys, sieve
 from cardsieve.session import session_settings
 from cardsieve.sources.scratch import materialize
 
@@ -133,10 +133,10 @@ def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
     groups = materialize(
         repeated.groupBy("component").agg(F.min("first").alias("keeper"), F.count("*").alias("size")), "line-groups"
     )
-    keepers = HotKeys.from_sizes(groups, ["component"], "size").join(repeated, groups, spread_by="words_hash")
+    keepers = StoredHotKeys.from_sizes(groups, ["component"], "size").join(repeated, groups, spread_by="words_hash")
     places = sieve(occurrences, repeated.select(_SAME_WORDS)).select(*_SAME_WORDS, position.alias("at"))
     return (
-        HotKeys.from_sizes(repeated, _SAME_WORDS, "n_copies")
+        StoredHotKeys.from_sizes(repeated, _SAME_WORDS, "n_copies")
         .join(places, keepers.select(*_SAME_WORDS, "keeper"), spread_by="at")
         .where(F.col("at") != F.col("keeper"))
         .groupBy("at.doc_id", "at.text_hash")
@@ -168,7 +168,7 @@ def _group_similar(lines: DataFrame, docs: DataFrame, similarity: LineSimilarity
     )
     bridges = _verify(undecided, words, similarity).select("group", "other_group").toDF("node", "other")
     second = materialize(connected_components(bridges, contract_fully=True), "second-wave")
-    merged = HotKeys.of(first, ["component"]).join(first, second.toDF("component", "merged"), "node", "left")
+    merged = StoredHotKeys.of(first, ["component"]).join(first, second.toDF("component", "merged"), "node", "left")
     relabelled = merged.select("node", F.coalesce("merged", "component").alias("component"))
     return broadcast_if_light(materialize(relabelled.unionByName(second).distinct(), "line-components"))
 
@@ -199,7 +199,7 @@ def _anchor_pairs(crowds: DataFrame, similarity: LineSimilarity) -> DataFrame:
     anchors = materialize(crowds.groupBy("bucket").agg(most_frequent, F.count("*").alias("size")), "anchors")
     members = crowds.select("bucket", "node", F.struct("fingerprint", "n_words").alias("line"))
     return (
-        HotKeys.from_sizes(anchors, ["bucket"], "size")
+        StoredHotKeys.from_sizes(anchors, ["bucket"], "size")
         .join(members, broadcast_if_light(anchors), spread_by="node")
         .where((F.col("node") != F.col("anchor.node")) & similarity.may_link("line", "anchor"))
         .select("node", F.col("anchor.node").alias("other"))
@@ -219,7 +219,7 @@ def _outsider_pairs(crowds: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .agg(F.max_by("group", "count").alias("largest"), F.sum("count").alias("size")),
         "crowd-sizes",
     )
-    members = HotKeys.from_sizes(buckets, ["bucket"], "size").join(crowds, broadcast_if_light(buckets), "node")
+    members = StoredHotKeys.from_sizes(buckets, ["bucket"], "size").join(crowds, broadcast_if_light(buckets), "node")
     n_pieces = F.ceil(F.col("size") / LINES_PER_PIECE)
     outsiders = members.where(F.col("group") != F.col("largest"))
     copied = outsiders.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1))).alias("line")
@@ -255,8 +255,9 @@ def _fetch_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
 def _verify(pairs: DataFrame, words: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Those ``pairs`` whose lines are similar enough, word for word."""
     pairs = materialize(pairs.distinct(), "candidates")
-    with_words = HotKeys.of(pairs, ["node"]).join(pairs, words, spread_by="other")
-    with_both = HotKeys.of(pairs, ["other"]).join(with_words, words.toDF("other", "other_words"), spread_by="node")
+    with_words = StoredHotKeys.of(pairs, ["node"]).join(pairs, words, spread_by="other")
+    other_words = words.toDF("other", "other_words")
+    with_both = StoredHotKeys.of(pairs, ["other"]).join(with_words, other_words, spread_by="node")
 
     def are_similar(both: Column) -> Column:
         return within_word_edits(both[0], both[1], similarity.max_edits(F.greatest(F.size(both[0]), F.size(both[1]))))
