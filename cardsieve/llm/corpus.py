@@ -5,11 +5,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.operators.joins import sieve
 from cardsieve.sources.filesystem import escape_glob
 from cardsieve.sources.scratch import materialize
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
 MAX_BROADCAST_BYTES = 64 << 20
+# With more findings than this, the sieve lets over a quarter of all other documents pass.
+MAX_SIEVED_FINDINGS = 100_000_000
 _BYTES_PER_ROW = 100
 
 
@@ -49,8 +52,12 @@ def broadcast_if_light(stored: DataFrame, extra_bytes: Column | int = 0) -> Data
 
     ``extra_bytes`` is the size of a row's arrays and strings.
     """
+    return F.broadcast(stored) if _is_light(stored, extra_bytes) else stored
+
+
+def _is_light(stored: DataFrame, extra_bytes: Column | int) -> bool:
     (n_bytes,) = stored.agg(F.sum(F.lit(_BYTES_PER_ROW).cast("long") + extra_bytes)).first()
-    return F.broadcast(stored) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else stored
+    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
 def with_findings(
@@ -58,9 +65,21 @@ def with_findings(
 ) -> DataFrame:
     """Join ``docs`` to ``findings`` about them by :data:`DOCUMENT_KEY`; a finding becomes the struct ``name``.
 
-    As long as the findings are small, the texts stay where they are.
+    ``how`` is inner, left, left_semi or left_anti. As long as the findings are small, the texts stay where they
+    are. Beyond that a Bloom filter of fixed size picks the documents that may have a finding, and only those are
+    shuffled. All are shuffled only if the findings would clog that filter. The result is the same in each case.
     """
     name = name or unused_name(docs, "finding")
-    packed = broadcast_if_light(materialize(findings, "findings"), extra_bytes).select(F.struct("*").alias(name))
-    same_id = F.col("doc_id").eqNullSafe(F.col(name)["doc_id"])
-    return docs.join(packed, same_id & (F.xxhash64("text") == F.col(name)["text_hash"]), how)
+    stored = materialize(findings, "findings")
+    packed = stored.select(F.struct("*").alias(name))
+    is_about = F.col("doc_id").eqNullSafe(F.col(name)["doc_id"]) & (F.xxhash64("text") == F.col(name)["text_hash"])
+    if _is_light(stored, extra_bytes):
+        return docs.join(F.broadcast(packed), is_about, how)
+    if stored.count() > MAX_SIEVED_FINDINGS:
+        return docs.join(packed, is_about, how)
+
+    wanted = stored.select(*DOCUMENT_KEY)
+    joined = sieve(docs, wanted, document_key()).join(packed, is_about, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(sieve(docs, wanted, document_key(), held_back=True), allowMissingColumns=True)
