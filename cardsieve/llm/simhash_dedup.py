@@ -163,5 +163,9 @@ def drop_near_duplicates(
     stays = F.col("stays")
     judged = rows.groupBy(*DOCUMENT_KEY, (F.col("rank") == F.col("keeper")).alias("stays")).count()
     surplus = materialize(judged.where(~stays | (F.col("count") > 1)), "surplus-documents")
-    kept = with_findings(docs, surplus.where(~stays).select(*DOCUMENT_KEY), "left_anti")
-    return kept if surplus.where(stays).isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    kept = with_findings(docs, surplus.select(*DOCUMENT_KEY), "left_anti")
+    repeated = surplus.where(stays).select(*DOCUMENT_KEY)
+    if repeated.isEmpty():
+        return kept
+    # Only the texts of repeated rows are shuffled, so that one such row does not move the whole corpus.
+    return kept.union(with_findings(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
