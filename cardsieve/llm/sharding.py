@@ -117,11 +117,25 @@ def write_shards(
 ) -> tuple[DataFrame, DataFrame]:
     """Store each shard as one Parquet file below ``root``/shards, then the directory; return scans of both.
 
-    Every row is stored with all its columns, also repeated rows and those without id or text. ``root`` must not
-    hold an earlier result. The shards are complete once the directory is there.
+    Every row is stored with all its columns, also repeated rows and those without id or text. An oversized shard
+    of several rows overflows into further files, so that no task writes it alone. ``root`` must not hold an earlier
+    result. The shards are complete once the directory is there.
     """
     directory = build_directory(docs, max_bytes)
     assigned = assign_shards(docs, directory, shard_column)
-    assigned.repartition(shard_column).write.partitionBy(shard_column).parquet(f"{root}/shards")
+    _by_file(assigned, directory, max_bytes, shard_column).write.partitionBy(shard_column).parquet(f"{root}/shards")
     shards = read_parquet(docs.sparkSession, assigned.schema, f"{root}/shards")
     return shards, write_table(directory, f"{root}/directory")
+
+
+def _by_file(assigned: DataFrame, directory: DataFrame, max_bytes: int, shard_column: str) -> DataFrame:
+    """Bring the rows of each file together. A task that is run again deals its rows to the same files."""
+    n_files = F.least(F.ceil(F.col("n_bytes") / max_bytes), "n_docs").alias("n_files")
+    overflowing = directory.select("shard_id", n_files).where(F.col("n_files") > 1)
+    if not (n_overflowing := overflowing.count()):
+        return assigned.repartition(shard_column)
+    name = unused_name(assigned, "overflow")
+    packed = broadcast_if_small(overflowing.select(F.struct("*").alias(name)), n_overflowing)
+    marked = assigned.join(packed, F.col(shard_column) == F.col(name)["shard_id"], "left")
+    file_no = F.pmod(F.hash("text", F.spark_partition_id()), F.col(name)["n_files"])
+    return marked.repartition(shard_column, file_no).drop(name)

@@ -81,7 +81,9 @@ def write_token_files(
     n_cores = spark.sparkContext.defaultParallelism
     n_parts = n_cores * max(1, math.ceil(n_bytes / TEXT_BYTES_PER_PART / n_cores))
     order = ["doc_id", F.xxhash64("text")]
-    ordered = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).repartitionByRange(n_parts, *order)
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    # Copies of one row are ranked by the partition that they come from, so that they can fill several parts.
+    ordered = texts.repartitionByRange(n_parts, *order, F.spark_partition_id())
     parts = materialize(ordered.sortWithinPartitions(*order).mapInArrow(write_part, _PART_SCHEMA), "token-parts")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     manifest = parts.withColumn("base", F.zeroifnull(F.sum("n_tokens").over(earlier)))

@@ -31,6 +31,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id
     return table.withColumns({name: F.lit("other") for name in CLASHING_NAMES})
 
 
+def with_hot_row(spark: SparkSession, n_rows: int) -> DataFrame:
+    """Short documents in a dozen partitions, of which every third is one and the same row."""
+    doc_id = F.when(F.col("id") % 3 == 0, 300).otherwise(F.col("id"))
+    return spark.range(0, n_rows, 1, 12).select(doc_id.alias("doc_id"), F.concat(F.lit("text "), doc_id).alias("text"))
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\W_]+", (text or "").lower())
 

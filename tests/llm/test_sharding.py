@@ -6,7 +6,7 @@ from cardsieve.llm import queries, sharding
 from cardsieve.llm.sharding import assign_shards, build_directory, write_shards
 from cardsieve.operators import joins
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, with_hot_row
 
 ROWS = [(number, "é" * (number * 37 % 200)) for number in range(300)]
 ROWS += [(1_000, "x" * 50_000), (1_001, "y" * 1_900), (1_002, None), (None, "no id"), *[(1_003, "z" * 100)] * 150]
@@ -60,6 +60,15 @@ def test_every_row_is_stored_in_the_one_file_of_its_shard(spark, tmp_path):
     assert {len(list(shard.glob("*.parquet"))) for shard in tmp_path.glob("shards/shard_id=*")} == {1}
 
 
+def test_a_row_that_is_a_third_of_the_table_is_written_by_several_tasks(spark, as_on_a_cluster, tmp_path):
+    docs = with_hot_row(spark, 3_000)
+    shards, directory = write_shards(docs, str(tmp_path), 1_000)
+    assert_same_rows(shards.drop("shard_id"), docs)
+    for shard in directory.where("n_docs > 0").collect():
+        assert (len(list(tmp_path.glob(f"shards/shard_id={shard.shard_id}/*.parquet"))) > 1) == shard.oversized
+    assert_same_rows(directory.where("oversized").select("n_docs"), [(1_000,)])
+
+
 def test_an_empty_table_has_one_empty_shard(spark, tmp_path):
     shards, directory = write_shards(documents(spark, []), str(tmp_path), 100)
     assert shards.count() == 0

@@ -10,7 +10,7 @@ from cardsieve.llm import queries, token_files
 from cardsieve.llm.corpus import tokenizer_file
 from cardsieve.llm.token_files import read_token_files, write_token_files
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, with_hot_row
 
 FRAGMENTS = [*"a b s t É ß Σ İ 7 . , ' ! 日 \U0001f600 ́ \x00".split(" "), *" \n\t\r\xa0 \x1c\x85", " ", " "]
 FRAGMENTS += ["'ll", "word", "<|endoftext|>"]
@@ -61,6 +61,13 @@ def test_a_trainer_can_map_the_files_and_leftovers_are_ignored(spark, tmp_path,
         write_token_files(documents(spark, rows), str(tmp_path), path, 1)
 
 
+def test_a_row_that_is_a_third_of_the_table_fills_several_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "TEXT_BYTES_PER_PART", 3_500)
+    docs, path = with_hot_row(spark, 3_000), tokenizer_file("word_bpe_49k.json")
+    assert max(part.n_docs for part in write_token_files(docs, str(tmp_path), path, 1).collect()) < 700
+    assert_same_rows(read_token_files(spark, str(tmp_path)), expected_rows(docs.collect(), path, 1))
+
+
 def test_a_tokenizer_whose_tokens_span_words_cannot_encode_by_word(spark, tmp_path):
     path = str(tmp_path / "spanning.json")
     Tokenizer(models.BPE({"s": 0, " ": 1, "s ": 2}, [("s", " ")])).save(path)
