@@ -157,7 +157,8 @@ def tune(
 
         def run_trial(recipe: Recipe) -> tuple[FraudClassifier, dict[str, object]]:
             fitted = fit(cells.where(month.isNull()), recipe)
-            choice = best_operating_point(fitted.decide(cells.where(month < test_start)), limits)
+            # A threshold near a half leaves the most room for the scores of the later months.
+            choice = best_operating_point(fitted.decide(cells.where(month < test_start)), limits, ties_towards=0.5)
             tuned = replace(fitted, threshold=choice.get("threshold", fitted.threshold))
             return tuned, {
                 "kind": recipe.kind,

@@ -45,15 +45,15 @@ def best_whole_percent(scored: DataFrame, within_limits: Column) -> float:
     return sweep_thresholds(scored, by=[]).orderBy(merit.desc()).first().threshold_percent / 100
 
 
-def best_operating_point(scored: DataFrame, limits: Limits) -> dict[str, object]:
+def best_operating_point(scored: DataFrame, limits: Limits, ties_towards: float = 1.0) -> dict[str, object]:
     """The whole-percent ``threshold`` with the best ``MERITS``, and its figures; nothing if there are no rows.
 
     The limit on losses has to hold in each ``tx_month``, the other two over all rows. Of equally good
-    thresholds the one nearest to a half is taken, which leaves the most room for scores not seen yet.
+    thresholds the one nearest to ``ties_towards`` is taken: by default the highest, which blocks the least.
     """
     months = sweep_thresholds(scored, by=["tx_month"])
     points = _over_all_months(months, limits, (F.col("threshold_percent") / 100).alias("threshold"))
-    best = points.orderBy(*map(F.desc, MERITS), F.abs(F.col("threshold") - 0.5), "threshold").first()
+    best = points.orderBy(*map(F.desc, MERITS), F.abs(F.col("threshold") - ties_towards), "threshold").first()
     return best.asDict() if best else {}
 
 

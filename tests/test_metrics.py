@@ -54,3 +54,12 @@ def test_the_operating_point_gives_up_f1_for_the_loss_limit_but_never_blocks_too
     )
     point = best_operating_point(cells, metrics.Limits(monthly_loss=monthly_loss))
     assert (point["threshold"], point["accepted"]) == (threshold, accepted)
+
+
+@pytest.mark.parametrize(("ties_towards", "threshold"), [(1.0, 0.9), (0.5, 0.5), (0.0, 0.11)])
+def test_equally_good_operating_points_are_decided_by_the_preferred_threshold(spark, ties_towards, threshold):
+    cells = spark.sql(
+        """FROM VALUES (1, 0.9D, 20, 0, 50D), (1, 0.1D, 0, 980, 0D)
+        AS cells(tx_month, score, n_fraud, n_legitimate, fraud_amount)"""
+    )
+    assert best_operating_point(cells, DEFAULT_LIMITS, ties_towards)["threshold"] == threshold
