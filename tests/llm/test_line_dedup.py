@@ -79,8 +79,9 @@ def test_crowded_buckets_lose_no_link(spark, as_on_a_cluster, monkeypatch, crowd
     monkeypatch.setattr(line_dedup, "LINES_PER_PIECE", 7)
     monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
     docs = documents(spark, drifting_rows())
-    monkeypatch.setattr(type(docs), "toArrow", lambda rows: pytest.fail("rows were fetched through Arrow"))
-    found = deduplicate_lines(docs, rule)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "toArrow", lambda rows: pytest.fail("rows were fetched through Arrow"))
+        found = deduplicate_lines(docs, rule)
     assert_same_rows(found.select("doc_id", "text", "removed_lines"), brute_force(drifting_rows(), rule))
 
 
