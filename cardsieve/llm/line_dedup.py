@@ -1,24 +1,30 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Only built-in functions run on the rows."""
 
 from dataclasses import dataclass
-from itertools import chain, combinations
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.corpus import DOCUMENT_KEY, broadcast_if_light, document_key, unused_name, with_findings
-from cardsieve.llm.words import bit_mask, bit_ranges, has_words, once, plain_words, simhash, within_word_edits
+from cardsieve.llm.words import has_words, once, plain_words, within_word_edits
 from cardsieve.operators.graph import connected_components
 from cardsieve.operators.joins import StoredHotKeys, sieve
 from cardsieve.session import session_settings
 from cardsieve.sources.scratch import materialize
 
-# A bucket counts as crowded from about this many lines. Larger ones are cut into pieces of the second size.
+# A bucket counts as crowded from this many entries. Larger ones are cut into pieces of the second size.
 CROWDED_FROM = 24
 LINES_PER_PIECE = 500
 
-_LINES_PER_ESTIMATE = 3
-_SAME_WORDS = ["words_hash", "fingerprint"]
+# These decide what the search costs, and never what it finds.
+_MAX_RUN_WORDS = 4
+_WORD_CODES = 1 << 16
+_BITMAP_LONGS = 6
+_BITS_PER_REPEATED_WORD = 16
+_COUNTING_PASSES = 6
+
+_SAME_WORDS = ["words_hash", "codes_hash"]
 # Every step of the search ends in a stored table, so its shuffle files can go at once.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -27,41 +33,56 @@ _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class LineSimilarity:
     """When two lines count as versions of each other.
 
-    A line is normalised to its lower-case words, and its distinct words vote for a 64-bit SimHash. That is cut
-    into ``blocks``. Lines are candidates if all but ``sure_distance`` of their blocks are equal, as they must be
-    if no more than that many bits differ, and if at most ``max_distance`` bits differ in all. Candidates are
-    linked if their edit similarity, 1 - word edits / words of the longer line, reaches ``min_similarity``.
+    A line is normalised to its lower-case words. Two lines are linked exactly if their edit similarity,
+    1 - word edits / words of the longer line, reaches ``min_similarity``.
 
-    More blocks make longer join keys and more of them: 5 suit up to about a billion distinct lines, 6 a hundred
-    times as many.
+    A line that allows k edits is given k + 1 segments that do not overlap. The edits cannot touch them all, so every
+    similar line that is no longer holds one of them as a run of words, at about the same place (Li, Deng, Wang and
+    Feng, "Pass-Join", 2011). Only such lines are compared, and no link is missed.
     """
 
     min_similarity: float = 0.8
-    blocks: int = 5
-    sure_distance: int = 3
-    max_distance: int = 10
 
     def __post_init__(self) -> None:
         if not 0 < self.min_similarity <= 1:
             raise ValueError("min_similarity must be above 0 and at most 1")
-        if not 0 <= self.sure_distance < self.blocks <= 64 or self.max_distance < self.sure_distance:
-            raise ValueError("sure_distance must be below blocks and must not exceed max_distance")
-
-    def masks(self) -> list[int]:
-        """The bits of each choice of blocks on which candidates may agree."""
-        choices = combinations(bit_ranges(self.blocks), self.blocks - self.sure_distance)
-        return [bit_mask(chain(*chosen)) for chosen in choices]
 
     def max_edits(self, n_words: Column) -> Column:
         """The edits that a line of ``n_words`` allows."""
         return F.floor(n_words * (1 - self.min_similarity) + 1e-9)
 
+    def segment_width(self, n_words: Column) -> Column:
+        """The words in each segment of a line of ``n_words``."""
+        return F.least(F.floor(n_words / (self.max_edits(n_words) + 1)), F.lit(_MAX_RUN_WORDS)).cast("int")
+
+    def run_widths(self, n_words: Column) -> Column:
+        """The segment widths of the lines, no shorter than ``n_words``, that a different line of so many can match."""
+
+        def is_in_reach(longer: Column) -> Column:
+            return self.max_edits(longer) >= F.greatest(longer - n_words, F.lit(1))
+
+        lengths = F.sequence(n_words, F.ceil(n_words / self.min_similarity).cast("int"))
+        return F.array_distinct(F.transform(F.filter(lengths, is_in_reach), self.segment_width))
+
+    def may_align(self, line: str, other: str) -> Column:
+        """Whether the allowed edits can even out the lengths before and after a run that two bucket entries share."""
+        allowed, excess = self._allowed(line, other), F.col(f"{line}.n_words") - F.col(f"{other}.n_words")
+        least_shift = F.col(f"{line}.first_place") - F.col(f"{other}.last_place")
+        most_shift = F.col(f"{line}.last_place") - F.col(f"{other}.first_place")
+        return (F.abs(excess) <= allowed) & (2 * least_shift <= excess + allowed) & (2 * most_shift >= excess - allowed)
+
     def may_link(self, line: str, other: str) -> Column:
-        """Whether fingerprints and lengths leave it possible that the lines of two tables or structs are linked."""
-        distance = F.bit_count(F.col(f"{line}.fingerprint").bitwiseXOR(F.col(f"{other}.fingerprint")))
-        lengths = F.col(f"{line}.n_words"), F.col(f"{other}.n_words")
-        is_about_as_long = F.abs(lengths[0] - lengths[1]) <= self.max_edits(F.greatest(*lengths))
-        return (distance <= self.max_distance) & is_about_as_long
+        """:meth:`may_align` for entries with a ``bitmap`` of their words. A bit that the other lacks costs an edit."""
+
+        def n_lacking(one: str, two: str) -> Column:
+            own, theirs = F.col(f"{one}.bitmap"), F.col(f"{two}.bitmap")
+            return sum(F.bit_count(own[part].bitwiseAND(F.bitwise_not(theirs[part]))) for part in range(_BITMAP_LONGS))
+
+        least_edits = F.greatest(n_lacking(line, other), n_lacking(other, line))
+        return self.may_align(line, other) & (least_edits <= self._allowed(line, other))
+
+    def _allowed(self, line: str, other: str) -> Column:
+        return self.max_edits(F.greatest(f"{line}.n_words", f"{other}.n_words"))
 
 
 def deduplicate_lines(
@@ -100,18 +121,18 @@ def _without_lines(numbers: Column) -> Column:
 
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """One narrow row for each line that has words: where it stands, its length, its exact hash and its SimHash."""
+    """One row for each line that has words: where it stands, its length, its exact hashes and a short code per word."""
     lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    votes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
-    hashed = (
+    codes = F.transform("words", lambda word: F.hash(word).bitwiseAND(_WORD_CODES - 1))
+    return (
         docs.select(*document_key(), "text")
         .select(*DOCUMENT_KEY, lines)
         .where(has_words(F.col("line")))
         .select(*DOCUMENT_KEY, "line_no", plain_words(F.col("line")).alias("words"))
-        .withColumns({"n_words": F.size("words"), "words_hash": F.xxhash64("words"), "votes": votes})
+        .withColumns({"n_words": F.size("words"), "words_hash": F.xxhash64("words"), "codes": codes})
+        .withColumn("codes_hash", F.xxhash64("codes"))
+        .drop("words")
     )
-    keys = [*DOCUMENT_KEY, "line_no", "n_words", "words_hash"]
-    return simhash(hashed, keys, F.size("votes"), lambda place: F.get("votes", place)).drop("n_copies")
 
 
 def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -120,7 +141,8 @@ def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
     position = F.struct(F.col("doc_id").isNull().alias("has_no_id"), *DOCUMENT_KEY, "line_no")
     lines = materialize(
         occurrences.groupBy(*_SAME_WORDS, "n_words")
-        .agg(F.min(position).alias("first"), F.count("*").alias("n_copies"))
+        .agg(F.min(position).alias("first"), F.count("*").alias("n_copies"), F.first("codes").alias("codes"))
+        .withColumn("widths", similarity.run_widths(F.col("n_words")))
         .withColumn("node", F.monotonically_increasing_id()),
         "distinct-lines",
     )
@@ -150,10 +172,11 @@ def _group_similar(lines: DataFrame, docs: DataFrame, similarity: LineSimilarity
     The first wave tries one likely partner per line and bucket, which joins up most of every group. The second
     tries every pair of candidates that are still in different groups, so that no link is lost.
     """
-    # A line so short that not even one added word is allowed can match only exactly.
-    entries = _bucket_entries(lines.where(similarity.max_edits(F.col("n_words") + 1) > 0), similarity)
-    crowded = broadcast_if_light(materialize(_crowded_buckets(entries), "crowded-buckets"))
-    crowds = materialize(entries.join(crowded, "bucket", "left_semi"), "crowds")
+    runs = _bucket_entries(lines, similarity)
+    shared = _shared_buckets(runs)
+    entries = materialize(sieve(runs, shared.select("bucket")), "bucket-entries")
+    crowded = broadcast_if_light(shared.where(F.col("size") >= CROWDED_FROM).select("bucket"))
+    crowds = materialize(_crowd_members(entries.join(crowded, "bucket", "left_semi"), lines), "crowds")
     pairs = materialize(_pairs_in(entries.join(crowded, "bucket", "left_anti"), similarity), "line-pairs")
     involved = pairs.select(F.explode(F.array("node", "other")).alias("node")).unionByName(crowds.select("node"))
     words = materialize(_fetch_words(lines.join(involved.distinct(), "node", "left_semi"), docs), "line-words")
@@ -174,30 +197,82 @@ def _group_similar(lines: DataFrame, docs: DataFrame, similarity: LineSimilarity
 
 
 def _bucket_entries(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    masked = lines.withColumn("mask", F.explode(F.lit(similarity.masks())))
-    return masked.select(bucket.alias("bucket"), "node", "fingerprint", "n_words", "n_copies")
+    """Each run of words that is a segment of its line, or could be one of a similar line."""
+    n_words, width, place = F.col("n_words"), F.col("width"), F.col("place")
+    run = [F.when(width > step, F.get("codes", place + step)) for step in range(_MAX_RUN_WORDS)]
+    segments_end = F.when(width == similarity.segment_width(n_words), (similarity.max_edits(n_words) + 1) * width)
+    return (
+        lines.withColumn("width", F.explode("widths"))
+        .withColumn("segments_end", segments_end.otherwise(0))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), n_words - width)))
+        .select(
+            F.xxhash64(*run).alias("bucket"),
+            "node",
+            "n_words",
+            place.alias("first_place"),
+            place.alias("last_place"),
+            ((place % width == 0) & (place < F.col("segments_end"))).alias("is_segment"),
+        )
+    )
 
 
-def _crowded_buckets(entries: DataFrame) -> DataFrame:
-    """Estimated from a sample. That decides how a bucket is searched, and never what is found in it."""
-    step = max(1, CROWDED_FROM // _LINES_PER_ESTIMATE)
-    sizes = entries.where(F.pmod(F.hash("node"), F.lit(step)) == 0).groupBy("bucket").count()
-    return sizes.where(F.col("count") * step >= CROWDED_FROM).select("bucket")
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The ``size`` of each bucket that holds a segment and a further entry.
+
+    There is an entry for nearly every word, so the buckets are counted in passes that each shuffle a part of them.
+    """
+
+    def counted(number: int) -> DataFrame:
+        part = entries.where(F.pmod("bucket", F.lit(_COUNTING_PASSES)) == number)
+        sizes = part.groupBy("bucket").agg(F.count("*").alias("size"), F.bool_or("is_segment").alias("has_segment"))
+        return materialize(sizes.where(F.col("has_segment") & (F.col("size") > 1)), "shared-buckets")
+
+    return reduce(DataFrame.unionByName, map(counted, range(_COUNTING_PASSES)))
+
+
+def _crowd_members(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """One entry per bucket and line, however often the line repeats the run, with a ``bitmap`` of the line's words."""
+    members = entries.groupBy("bucket", "node", "n_words").agg(
+        F.min("first_place").alias("first_place"),
+        F.max("last_place").alias("last_place"),
+        F.bool_or("is_segment").alias("is_segment"),
+    )
+    # A word's repeats get bits of their own, or all lines that repeat a few words would look alike.
+    code, place = F.col("code"), F.col("place")
+    is_same = [F.get("codes", place - back).eqNullSafe(code) for back in range(1, _BITS_PER_REPEATED_WORD)]
+    n_before = F.when(is_same[0], sum(same.cast("int") for same in is_same))
+    codes = (
+        sieve(lines, entries.select("node"))
+        .withColumn("codes", F.sort_array("codes"))
+        .select("node", "n_copies", "codes", F.posexplode("codes").alias("place", "code"))
+        .select("node", "n_copies", F.pmod(F.hash(code, n_before), F.lit(64 * _BITMAP_LONGS)).alias("bit"))
+    )
+    part, bit = F.shiftright("bit", 6), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit") % 64)
+    bitmap = F.array(*[F.bit_or(F.when(part == number, bit).otherwise(0)) for number in range(_BITMAP_LONGS)])
+    return members.join(codes.groupBy("node", "n_copies").agg(bitmap.alias("bitmap")), "node")
 
 
 def _pairs_in(entries: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The candidates within buckets that hold only a few lines each."""
-    meet = (F.col("line.bucket") == F.col("peer.bucket")) & (F.col("line.node") > F.col("peer.node"))
-    joined = entries.alias("line").join(entries.alias("peer").hint("merge"), meet & similarity.may_link("line", "peer"))
-    return joined.select("line.node", F.col("peer.node").alias("other")).distinct()
+    meet = (F.col("line.bucket") == F.col("peer.bucket")) & _is_segment_of_longer("line", "peer")
+    segments, nodes = entries.where("is_segment").alias("line"), ("line.node", "peer.node")
+    joined = segments.join(entries.alias("peer").hint("merge"), meet & similarity.may_align("line", "peer"))
+    return joined.select(F.greatest(*nodes).alias("node"), F.least(*nodes).alias("other")).distinct()
+
+
+def _is_segment_of_longer(line: str, other: str) -> Column:
+    """Of two lines of one length, the segments of either suffice, so the greater node counts as the longer."""
+    excess = F.col(f"{line}.n_words") - F.col(f"{other}.n_words")
+    is_longer = (excess > 0) | ((excess == 0) & (F.col(f"{line}.node") > F.col(f"{other}.node")))
+    return F.col(f"{line}.is_segment") & is_longer
 
 
 def _anchor_pairs(crowds: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line of a crowded bucket with the bucket's most frequent line, from which the others likely stem."""
-    most_frequent = F.max(F.struct("n_copies", "node", "fingerprint", "n_words")).alias("anchor")
+    traits = ["n_words", "first_place", "last_place", "bitmap"]
+    most_frequent = F.max(F.struct("n_copies", "node", *traits)).alias("anchor")
     anchors = materialize(crowds.groupBy("bucket").agg(most_frequent, F.count("*").alias("size")), "anchors")
-    members = crowds.select("bucket", "node", F.struct("fingerprint", "n_words").alias("line"))
+    members = crowds.select("bucket", "node", F.struct(*traits).alias("line"))
     return (
         StoredHotKeys.from_sizes(anchors, ["bucket"], "size")
         .join(members, broadcast_if_light(anchors), spread_by="node")
@@ -225,7 +300,8 @@ def _outsider_pairs(crowds: DataFrame, similarity: LineSimilarity) -> DataFrame:
     copied = outsiders.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1))).alias("line")
     dealt = members.withColumn("piece", F.pmod(F.xxhash64("node"), n_pieces)).alias("peer")
     is_new = (F.col("peer.group") == F.col("peer.largest")) | (F.col("line.group") > F.col("peer.group"))
-    joined = copied.join(dealt, ["bucket", "piece"]).where(is_new & similarity.may_link("line", "peer"))
+    has_segment = _is_segment_of_longer("line", "peer") | _is_segment_of_longer("peer", "line")
+    joined = copied.join(dealt, ["bucket", "piece"]).where(is_new & has_segment & similarity.may_link("line", "peer"))
     return joined.select("line.node", "peer.node", "line.group", "peer.group").toDF(
         "node", "other", "group", "other_group"
     )
@@ -260,7 +336,13 @@ def _verify(pairs: DataFrame, words: DataFrame, similarity: LineSimilarity) -> D
     with_both = StoredHotKeys.of(pairs, ["other"]).join(with_words, other_words, spread_by="node")
 
     def are_similar(both: Column) -> Column:
-        return within_word_edits(both[0], both[1], similarity.max_edits(F.greatest(F.size(both[0]), F.size(both[1]))))
+        allowed = similarity.max_edits(F.greatest(F.size(both[0]), F.size(both[1])))
+
+        def are_few(lacking: Column) -> Column:
+            occurrences = F.filter(both[0], lambda word: F.array_contains(lacking, word))
+            return (F.size(lacking) <= allowed) & (F.size(occurrences) <= allowed)
+
+        return once(F.array_except(both[0], both[1]), are_few) & within_word_edits(both[0], both[1], allowed)
 
     is_link = once(F.array(F.split("words", " "), F.split("other_words", " ")), are_similar)
     return with_both.where(is_link).select(pairs.columns)

@@ -1,9 +1,9 @@
 import random
+from collections import Counter
 from functools import cache
 from itertools import combinations
 
 import pytest
-import xxhash
 
 from cardsieve.llm import corpus, line_dedup, queries
 from cardsieve.llm.line_dedup import LineSimilarity, deduplicate_lines
@@ -12,7 +12,6 @@ from tests.llm.corpora import (
     CLASHING_NAMES,
     documents,
     groups_of,
-    majority,
     prose,
     python_operators_run_by,
     with_word,
@@ -22,18 +21,19 @@ from tests.llm.corpora import (
 
 
 def brute_force(rows: list[tuple], rule: LineSimilarity = LineSimilarity()) -> list[tuple]:
-    first, masks = {}, rule.masks()
+    first = {}
     for doc_id, text in sorted(rows):
         for number, line in enumerate(text.split("\n")):
             first.setdefault(tuple(words_of(line)), (doc_id, number))
     first.pop((), None)
-    prints = [(words, majority([xxhash.xxh64_intdigest(word.encode(), 42) for word in set(words)])) for words in first]
+    bags, least = {words: Counter(words) for words in first}, rule.min_similarity - 1e-12
+    # Words that are not edited occur in both lines, which spares most pairs the full comparison.
     links = [
         (one, other)
-        for (one, own), (other, theirs) in combinations(prints, 2)
-        if (own ^ theirs).bit_count() <= rule.max_distance
-        and any(not (own ^ theirs) & mask for mask in masks)
-        and 1 - word_edits(one, other) / max(len(one), len(other)) >= rule.min_similarity - 1e-12
+        for one, other in combinations(sorted(first, key=len), 2)
+        if len(one) / len(other) >= least
+        and (bags[one] & bags[other]).total() / len(other) >= least
+        and 1 - word_edits(one, other) / len(other) >= least
     ]
     keepers = {min(first[words] for words in group) for group in groups_of(first, links).values()}
 
@@ -63,6 +63,7 @@ def drifting_rows() -> list[tuple]:
             family.append(" ".join(words))
         lines += family
     lines += ["All rights reserved.", "ALL RIGHTS  reserved", "", "---"] * 40
+    lines += ["".join(f"{word} " * chance.randint(3, 20) for word in chance.sample("abcd", 3)) for _ in range(40)]
     chance.shuffle(lines)
     return [(start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)]
 
@@ -73,7 +74,7 @@ def test_the_result_equals_brute_force_and_no_python_runs(spark):
     assert sorted((row.doc_id, row.text, row.removed_lines) for row in found) == brute_force(drifting_rows())
 
 
-@pytest.mark.parametrize("crowded_from, rule", [(3, LineSimilarity()), (1, LineSimilarity(0.7, 6, 5, 20))])
+@pytest.mark.parametrize("crowded_from, rule", [(3, LineSimilarity()), (1, LineSimilarity(0.7))])
 def test_crowded_buckets_lose_no_link(spark, as_on_a_cluster, monkeypatch, crowded_from, rule):
     monkeypatch.setattr(line_dedup, "CROWDED_FROM", crowded_from)
     monkeypatch.setattr(line_dedup, "LINES_PER_PIECE", 7)
@@ -85,6 +86,23 @@ def test_crowded_buckets_lose_no_link(spark, as_on_a_cluster, monkeypatch, crowd
     assert_same_rows(found.select("doc_id", "text", "removed_lines"), brute_force(drifting_rows(), rule))
 
 
+def test_every_line_within_the_allowed_edits_goes_and_none_beyond(spark):
+    chance, originals, copies, beyond = random.Random(1), [], [], []
+    for seed, n_words in enumerate(list(range(5, 45)) * 4):
+        original = prose(seed, n_words).split(" ")
+        words, too_far = list(original), list(original)
+        for place in reversed(range(chance.randrange(5), n_words // 5 * 5, 5)):
+            words[place : place + 1] = chance.choice([[], ["changed"], ["added", words[place]]])
+        for place in chance.sample(range(n_words), n_words // 5 + 1):
+            too_far[place] = f"far{seed}"
+        for lines, line in ((originals, original), (copies, words), (beyond, too_far)):
+            lines.append(" ".join(line))
+    rows = list(enumerate("\n".join(lines) for lines in (originals, copies, beyond)))
+    found = sorted(deduplicate_lines(documents(spark, rows)).select("doc_id", "text", "removed_lines").collect())
+    assert found[1].removed_lines == list(range(len(copies)))
+    assert list(map(tuple, found)) == brute_force(rows)
+
+
 def test_odd_rows(spark):
     long_line = prose(1, 100_000)
     reordered = " ".join(reversed(prose(2, 20).split(" ")))
@@ -109,9 +127,10 @@ def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).count() == 0
 
 
-def test_too_few_blocks_are_refused():
+@pytest.mark.parametrize("min_similarity", [0, 1.1])
+def test_an_impossible_similarity_is_refused(min_similarity):
     with pytest.raises(ValueError):
-        LineSimilarity(blocks=3, sure_distance=3)
+        LineSimilarity(min_similarity)
 
 
 def test_the_query_equals_brute_force(spark, data_root):
