@@ -7,7 +7,7 @@ from cardsieve.llm.corpus import tokenizer_file
 from cardsieve.llm.sentence_pieces import decode_pieces
 from cardsieve.sources.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, with_word
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER, ARTICLE, QUESTION = prose(501, 12), prose(502, 400), prose(503, 20)
@@ -60,6 +60,16 @@ def test_the_ids_decode_to_the_cleaned_texts(spark, corpus_dir):
     assert_same_rows(decoded.select("doc_id", "text"), expected.items())
 
 
+def test_no_line_survives_of_a_copy_with_one_word_changed_per_line(spark, corpus_dir):
+    lines = [prose(600 + number, 5 + number) for number in range(40)]
+    edited = [with_word(line, number // 2, "changed") for number, line in enumerate(lines)]
+    texts = {1: "\n".join(lines), 2: "\n".join([*edited, "an ending of its own"])}
+    docs = documents(spark, [(doc_id, text, None, None, len(text)) for doc_id, text in texts.items()], SCHEMA)
+    for name in ("line_dedup", "simhash_dedup"):
+        docs = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir), name)
+    assert_same_rows(docs.select("doc_id", "text"), [(1, texts[1]), (2, "an ending of its own")])
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_an_empty_table_passes_every_stage(spark, corpus_dir, stage):
     assert stage(spark, documents(spark, [], SCHEMA), corpus_dir).collect() == []
