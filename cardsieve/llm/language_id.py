@@ -2,7 +2,7 @@
 
 The smoothing follows Chen and Goodman, "An empirical study of smoothing techniques for language modeling", 1998.
 An n-gram is packed into a long, 16 bits per character with the latest one lowest, so that its context and its
-suffixes are shifts and masks. Spark counts and smooths; only the finished model, whose size is bounded, is collected.
+suffixes are shifts and masks. Spark counts and smooths; a small model is collected, and a large one stays a table.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.batches import LetterFolder, slices
 from cardsieve.llm.corpus import whole_text
+from cardsieve.operators.joins import HotKeys
 from cardsieve.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -95,12 +96,70 @@ class CharacterModels:
 
         return cross_entropies(text)
 
+    def measure_rows(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``measured``, the result of :meth:`measure`, in place of their ``text``."""
+        return rows.withColumn("measured", self.measure(F.col("text"))).drop("text")
+
+
+@dataclass(frozen=True)
+class StoredCharacterModels:
+    """The same models as a table of ``lang``, ``gram`` and discounted probability ``p``, which may have any size."""
+
+    languages: tuple[str, ...]
+    table: DataFrame
+
+    def probabilities(self, grams: DataFrame) -> DataFrame:
+        """For each ``gram`` and ``lang``, the ``probability`` of the n-gram's last character after the others."""
+        own = self.table.select("lang", F.col("gram").alias("suffix"), "p")
+        context = F.shiftrightunsigned("suffix", _UNIT_BITS)
+        contexts = own.groupBy("lang", context.alias("context")).agg(F.sum("p").alias("given"))
+        languages, found = F.explode(F.lit(list(self.languages))), None
+        # Each order is built on the distinct suffixes of the one before, so no key has more than 65,536 rows.
+        for order in range(1, ORDER + 1):
+            level = grams.select(_suffix(F.lit(order))).distinct().withColumn("lang", languages)
+            level = level.select("lang", F.col("gram").alias("suffix"), _suffix(F.lit(max(order - 1, 1))))
+            if found is None:
+                level = level.withColumn("probability", F.lit(1 / (1 << _UNIT_BITS)))
+            else:
+                level = level.join(found, ["lang", "gram"])
+            found = (
+                level.join(own, ["lang", "suffix"], "left")
+                .withColumn("context", context)
+                .join(contexts, ["lang", "context"], "left")
+                .fillna(0.0, ["p", "given"])
+                .select("lang", "suffix", F.col("p") + (1 - F.col("given")) * F.col("probability"))
+                .toDF("lang", "gram", "probability")
+            )
+        return found
+
+    def measure_rows(self, rows: DataFrame) -> DataFrame:
+        """What :meth:`CharacterModels.measure_rows` gives, by joining each text's n-gram counts to the table."""
+        numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+        counts = materialize(_count_grams_per_row(numbered), "text-grams")
+        costs = F.sort_array(F.collect_list(F.struct("lang", (-F.log2("probability")).alias("bits"))))["bits"]
+        bits = self.probabilities(counts).groupBy("gram").agg(costs.alias("bits"))
+        entropy = (F.sum(F.col("n") * F.col("cost")) / F.sum("n")).alias("entropy")
+        entropies = F.sort_array(F.collect_list(F.struct("place", "entropy")))["entropy"]
+        measured = (
+            HotKeys.of(counts, ["gram"])
+            .join(counts, bits, spread_by="row")
+            .select("row", "n", F.posexplode("bits").alias("place", "cost"))
+            .groupBy("row", "place")
+            .agg(F.sum("n").alias("length"), entropy)
+            .groupBy("row")
+            .agg(F.struct(F.max("length").alias("length"), entropies.alias("entropies")).alias("measured"))
+        )
+        zeros = F.array_repeat(F.lit(0.0), len(self.languages))
+        without_grams = F.struct(F.lit(0).cast("long").alias("length"), zeros.alias("entropies"))
+        joined = numbered.drop("text").join(measured, "row", "left")
+        return joined.withColumn("measured", F.coalesce("measured", without_grams)).drop("row")
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """Character models, with what texts that they had not seen tell about trusting them."""
 
-    models: CharacterModels
+    models: CharacterModels | StoredCharacterModels
     usual_entropies: tuple[float | None, ...]
     max_surprise: float | None
     sharpness: float
@@ -124,9 +183,9 @@ class LanguageIdentifier:
         score = F.when(is_known, _posterior(entropy, self.sharpness)).otherwise(0.0)
         usual = F.get(F.lit(list(self.usual_entropies)).cast("array<double>"), best)
         is_strange = F.coalesce(_surprise(entropy, usual, length) > F.lit(self.max_surprise), F.lit(False))
-        measured = self.models.measure(whole_text()).alias("measured")
+        texts = docs.select("doc_id", _has_letter().alias("has_letter"), whole_text().alias("text"))
         return (
-            docs.select("doc_id", _has_letter().alias("has_letter"), measured)
+            self.models.measure_rows(texts)
             .select(
                 "doc_id",
                 F.when(is_known, F.get(names, best)).otherwise(UNDETERMINED).alias("best_language"),
@@ -143,8 +202,8 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang`` and a letter; repeated rows all count.
 
-    The models hold at most ``max_grams`` n-grams. If there are more, those that are rarest within their language
-    hand their probability on to shorter ones.
+    The models hold every n-gram. Up to ``max_grams`` of them are sent to the tasks; more stay in an intermediate
+    table, to which the texts' n-grams are joined. The results are the same either way.
 
     One text in ten, chosen by its hash so that copies stay together, is measured by models fitted without it. That
     fixes the scores' sharpness, and the surprise that only ``rejected_share`` of such texts exceed. With too few
@@ -159,7 +218,7 @@ def fit_language_identifier(
     trial = _smooth(counts.where(~F.col("held_back")), max_grams)
 
     held_back = labelled.where(F.col("held_back") & F.col("lang").isin(list(trial.languages)))
-    measured = materialize(held_back.select("lang", trial.measure(F.col("text")).alias("measured")), "calibration")
+    measured = materialize(trial.measure_rows(held_back.select("lang", "text")), "calibration")
     place = F.array_position(F.lit(list(trial.languages)).cast("array<string>"), F.col("lang")).cast("int") - 1
     own = F.get("measured.entropies", place)
     usual = dict(measured.groupBy("lang").agg(F.percentile_approx(own, 0.5)).collect())
@@ -235,23 +294,40 @@ def _count_grams(labelled: DataFrame) -> DataFrame:
     return partial.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
+def _count_grams_per_row(numbered: DataFrame) -> DataFrame:
+    """How often each n-gram of the full order occurs in the ``text`` of each ``row``."""
+    fold = LetterFolder()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch["row"].to_numpy()
+            for texts in slices(batch["text"]):
+                grams, lengths = _packed_grams(texts, fold)
+                table = pa.table({"row": np.repeat(rows[: len(texts)], lengths), "gram": grams.view(np.int64)})
+                totals = table.group_by(["row", "gram"], use_threads=False).aggregate([([], "count_all")])
+                yield from totals.select(["row", "gram", "count_all"]).rename_columns(["row", "gram", "n"]).to_batches()
+                rows = rows[len(texts) :]
+
+    return numbered.select("row", "text").mapInArrow(count, "row long, gram long, n long")
+
+
+def _suffix(order: Column) -> Column:
+    mask = F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), 64 - _UNIT_BITS * order)
+    return F.col("gram").bitwiseAND(mask).alias("gram")
+
+
 def _kneser_ney_counts(counts: DataFrame) -> DataFrame:
     """The n-grams of every order, with their occurrences ``n`` and the ``weight`` that the model gives them.
 
     At the full order the two are equal. A shorter n-gram weighs as many as the different characters seen before it.
     """
-
-    def suffix(order: Column) -> Column:
-        mask = F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), 64 - _UNIT_BITS * order)
-        return F.col("gram").bitwiseAND(mask).alias("gram")
-
     order = F.col("order")
     seen = (
         counts.withColumn("order", F.explode(F.sequence(F.lit(2), F.lit(ORDER))))
-        .groupBy("lang", "order", suffix(order))
+        .groupBy("lang", "order", _suffix(order))
         .agg(F.sum("n").alias("n"))
     )
-    as_evidence = F.struct((order - 1).alias("order"), suffix(order - 1), F.lit(1).cast("long").alias("weight"))
+    as_evidence = F.struct((order - 1).alias("order"), _suffix(order - 1), F.lit(1).cast("long").alias("weight"))
     as_itself = F.struct("order", "gram", F.col("n").alias("weight"))
     roles = F.when(order == ORDER, F.array(as_evidence, as_itself)).otherwise(F.array(as_evidence))
     return (
@@ -261,7 +337,7 @@ def _kneser_ney_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _smooth(counts: DataFrame, max_grams: int) -> CharacterModels:
+def _smooth(counts: DataFrame, max_grams: int) -> CharacterModels | StoredCharacterModels:
     # A context has at most one row for each of the 65,536 characters.
     same_context = Window.partitionBy("lang", F.shiftrightunsigned("gram", _UNIT_BITS))
     grams = materialize(_kneser_ney_counts(counts).withColumn("total", F.sum("weight").over(same_context)), "grams")
@@ -273,11 +349,12 @@ def _smooth(counts: DataFrame, max_grams: int) -> CharacterModels:
     if levels.count() > MAX_LANGUAGES * ORDER:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
 
-    entries = grams.join(F.broadcast(levels), ["lang", "order"])
-    if grams.count() > max_grams:
-        entries = entries.orderBy(F.desc(F.col("n") / F.col("size")), "order", "lang", "gram").limit(max_grams)
     share = (F.col("weight") - F.col("discount")) / F.col("total")
-    table = entries.select("lang", "gram", share.alias("p")).toArrow().sort_by("gram")
+    entries = grams.join(F.broadcast(levels), ["lang", "order"]).select("lang", "gram", share.alias("p"))
+    if grams.count() > max_grams:
+        languages = sorted(name for (name,) in levels.select("lang").distinct().collect())
+        return StoredCharacterModels(tuple(languages), materialize(entries, "character-models"))
+    table = entries.toArrow().sort_by("gram")
     languages = sorted(pc.unique(table["lang"]).to_pylist())
     own, contexts = [], []
     for language in languages:

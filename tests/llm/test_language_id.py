@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.llm import queries
-from cardsieve.llm.language_id import fit_language_identifier
+from cardsieve.llm.language_id import StoredCharacterModels, fit_language_identifier
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents
 
@@ -67,8 +67,8 @@ def test_cross_entropies_follow_the_textbook_formula(spark, identifier):
             assert entropy == pytest.approx(textbook_cross_entropy(own, text))
 
 
-@pytest.mark.parametrize("max_grams", [300, 10**6])
-def test_probabilities_add_up_to_one_also_after_pruning(spark, max_grams):
+def test_probabilities_add_up_to_one(spark):
+    max_grams = 10**6
     models = fit_language_identifier(documents(spark, TRAINING[:30], SCHEMA), max_grams).models
     assert sum(len(known.hashes) for known in models.grams) <= max_grams
     for context in (" ka", "sch", "qqq"):
@@ -76,6 +76,24 @@ def test_probabilities_add_up_to_one_also_after_pruning(spark, max_grams):
         assert models.probabilities(np.arange(65_536, dtype=np.uint64) + packed).sum(axis=1) == pytest.approx([1] * 3)
 
 
+def test_probabilities_add_up_to_one_also_in_a_model_too_large_to_collect(spark):
+    models = fit_language_identifier(documents(spark, TRAINING[:30], SCHEMA), max_grams=300).models
+    assert isinstance(models, StoredCharacterModels)
+    contexts = [int.from_bytes(context.encode("utf-16-be"), "big") << 16 for context in (" ka", "sch", "qqq")]
+    grams = spark.range(65_536).select(F.explode(F.array(*[F.col("id") + one for one in contexts])).alias("gram"))
+    sums = models.probabilities(grams).groupBy("lang", F.shiftright("gram", 16)).sum("probability").collect()
+    assert [total for *_, total in sums] == pytest.approx([1] * 9)
+
+
+def test_a_model_too_large_to_collect_gives_the_same_results(spark, identifier):
+    rows = [(number, sentence(name, 7_000 + number, 1 + number)) for number, name in enumerate(list(SYLLABLES) * 5)]
+    docs = documents(spark, [*rows, rows[0], (None, "ta"), (20, None), (21, "12 ?"), (22, "한국어 글자")])
+    stored = fit_language_identifier(documents(spark, TRAINING, SCHEMA), max_grams=300)
+    found, expected = (one.identify(docs).orderBy("doc_id").collect() for one in (stored, identifier))
+    assert stored.max_surprise == pytest.approx(identifier.max_surprise, rel=1e-9)
+    assert list(map(tuple, found)) == [pytest.approx(tuple(row), abs=1e-9) for row in expected]
+
+
 def test_known_languages_are_accepted_and_an_unknown_one_is_rejected(spark, identifier):
     names = list(SYLLABLES) * 50
     docs = documents(spark, [(number, sentence(name, 5_000 + number)) for number, name in enumerate(names)])
