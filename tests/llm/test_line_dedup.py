@@ -137,3 +137,17 @@ def test_the_query_equals_brute_force(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     rows = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()
     assert_same_rows(queries.line_dedup(spark, data_dir).drop("n_removed"), brute_force(rows))
+
+
+def test_lines_that_only_share_a_passage_form_no_crowd(spark, monkeypatch):
+    sizes = []
+
+    def no_groups(pairs, crowds, *others):
+        sizes.extend([pairs.count(), crowds.count()])
+        return spark.range(0).selectExpr("id AS node", "id AS component")
+
+    monkeypatch.setattr(line_dedup, "_group_similar", no_groups)
+    can_spare_it = [(number, f"{prose(0, 12)} {prose(number, 100)}") for number in range(2, 52)]
+    cannot = [(number, f"{prose(1, 60)} {prose(number, 20)}") for number in range(52, 82)]
+    line_dedup.find_repeated_lines(documents(spark, can_spare_it + cannot))
+    assert sizes == [0, len(cannot)]
