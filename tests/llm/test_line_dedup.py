@@ -2,11 +2,14 @@ import random
 from collections import Counter
 from functools import cache
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from cardsieve.llm import corpus, line_dedup, queries
 from cardsieve.llm.line_dedup import LineSimilarity, deduplicate_lines
+from cardsieve.sources.scratch import scratch_path, scratch_scope
 from tests.compare import assert_same_rows
 from tests.llm.corpora import (
     CLASHING_NAMES,
@@ -151,3 +154,13 @@ def test_lines_that_only_share_a_passage_form_no_crowd(spark, monkeypatch):
     cannot = [(number, f"{prose(1, 60)} {prose(number, 20)}") for number in range(52, 82)]
     line_dedup.find_repeated_lines(documents(spark, can_spare_it + cannot))
     assert sizes == [0, len(cannot)]
+
+
+def test_pairs_are_compared_in_passes_and_only_the_result_stays_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_MIN_WORDS_PER_PASS", 1)
+    rows = [(number, with_word(prose(number // 2, 20), 3, f"own{number}")) for number in range(12)]
+    with scratch_scope(spark):
+        found = line_dedup.find_repeated_lines(documents(spark, rows))
+        stored = Path(urlparse(scratch_path(spark, "unused")).path).parent
+        assert [table.name.rpartition("-")[0] for table in stored.iterdir()] == ["removed-lines"]
+        assert_same_rows(found.select("doc_id", "line_numbers"), [(number, [0]) for number in range(1, 12, 2)])
