@@ -11,10 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import day_of, is_night, midnight
+from cardsieve.functions.times import day_of, is_night, midnight, month_of
 from cardsieve.models import totals
-from cardsieve.models.totals import CONFIRMED_LABELS, LAST_WEEK, USUAL_SPENDING, YESTERDAY
-from cardsieve.operators.cleaning import settle
+from cardsieve.models.totals import CONFIRMED_LABELS, DAILY_TRAFFIC, WEEKLY_SPENDING
+from cardsieve.operators.cleaning import settle_stored
 from cardsieve.operators.history import with_customer_history
 from cardsieve.operators.joins import HotKeys
 from cardsieve.sources.scratch import materialize
@@ -40,10 +40,29 @@ def _level(value: Column, highest: int) -> Column:
     return F.least(F.greatest(F.floor(value), F.lit(0)), F.lit(highest)).cast("int")
 
 
-def _of_kind(known: DataFrame, kind: str, party: str) -> DataFrame:
-    """The totals of one kind, by ``party`` and ``period``, with their figures in a struct named for the kind."""
-    figures = F.struct(*known.drop(*totals.TOTAL_KEYS).columns).alias(kind)
-    return known.where(F.col("kind") == kind).select(F.col("party").alias(party), "period", figures)
+def _spending_by_customer(known: DataFrame) -> DataFrame:
+    """One row per customer, whose ``weeks`` map a Monday to that week's totals."""
+    weeks = known.where((F.col("kind") == WEEKLY_SPENDING) & F.col("period").isNotNull())
+    entries = F.collect_list(F.struct("period", F.struct("n_rows", "amount")))
+    return weeks.groupBy(F.col("party").alias("customer_id")).agg(F.map_from_entries(entries).alias("weeks"))
+
+
+def _terminals_by_month(known: DataFrame) -> DataFrame:
+    """What a terminal's payments of one ``month`` look up: its ``traffic`` by day, and its ``labels``."""
+    kind, period = F.col("kind"), F.col("period")
+    in_reach = F.array(*[F.trunc(F.date_add(period, days), "month") for days in (1, totals.TRAFFIC_DAYS)])
+    months = F.when(kind == DAILY_TRAFFIC, F.array_distinct(in_reach)).otherwise(F.array(period))
+    days = F.collect_list(F.when(kind == DAILY_TRAFFIC, F.struct(period, "n_rows")))
+    labels = F.when(kind == CONFIRMED_LABELS, F.struct("n_rows", "n_fraud", "first_victim", "last_victim"))
+    return (
+        known.where(kind.isin(DAILY_TRAFFIC, CONFIRMED_LABELS) & period.isNotNull())
+        .withColumn("month", F.explode(months))
+        .withColumnRenamed("party", "terminal_id")
+        # A group has a few dozen rows at most, and they are smaller as rows than as partial lists.
+        .repartition("terminal_id", "month")
+        .groupBy("terminal_id", "month")
+        .agg(F.map_from_entries(days).alias("traffic"), F.first(labels, ignorenulls=True).alias("labels"))
+    )
 
 
 def with_behaviour_features(
@@ -53,9 +72,10 @@ def with_behaviour_features(
 
     What lies over a day back comes from the ``known`` totals, by default those of ``payments`` themselves.
     """
-    known = totals.add_up(totals.customer_totals(payments)) if known is None else known
-    amount, usual = F.col("tx_amount").cast("double"), F.col(USUAL_SPENDING)
-    log_usual = F.log2(usual["amount"] / usual["n_rows"])
+    known = totals.customer_totals(payments) if known is None else known
+    weeks = [F.try_element_at("weeks", week) for week in totals.usual_weeks(day_of("tx_datetime"))]
+    usual = {name: sum(F.zeroifnull(week[name]) for week in weeks) for name in ("n_rows", "amount")}
+    amount, log_usual = F.col("tx_amount").cast("double"), F.log2(F.try_divide("usual_amount", "usual_n_rows"))
     levels = {
         "amount_level": _level(2 * F.log2(amount), 63),
         "night_level": is_night("tx_datetime").cast("int"),
@@ -63,44 +83,43 @@ def with_behaviour_features(
         "recent_over_usual_level": _level(F.log2("mean_1d") - log_usual, 3),
         "haste_level": _level(F.log(5.0, 15_000 / F.col("seconds_since_previous")), 4),
         "recent_rows_level": _level(F.log2(1 + F.col("n_1d")), 4),
-        "usual_rows_level": _level(F.log2(1 + usual["n_rows"]), 7),
+        "usual_rows_level": _level(F.log2(1 + F.col("usual_n_rows")), 7),
     }
-    dated = payments.withColumn("period", totals.looked_up_periods(day_of("tx_datetime"))[USUAL_SPENDING])
+    # The join goes by customer alone, as the window before it does, so that one shuffle serves both.
     return (
-        HotKeys.of(dated, ["customer_id", "period"], n_rows)
-        .join(with_customer_history(dated, (1,)), _of_kind(known, USUAL_SPENDING, "customer_id"), "tx_id", "left")
+        HotKeys.of(payments, ["customer_id"], n_rows)
+        .join(with_customer_history(payments, (1,)), _spending_by_customer(known), "tx_id", "left")
+        .withColumns({f"usual_{name}": value for name, value in usual.items()})
         .withColumns(levels)
         .select(*payments.columns, *levels)
     )
 
 
-def _terminal_levels(days: DataFrame, known: DataFrame) -> DataFrame:
-    """For each terminal and ``day``: did labels point to fraud when the month began, and has its traffic leapt?"""
-    for kind in (CONFIRMED_LABELS, LAST_WEEK, YESTERDAY):
-        dated = days.withColumn("period", totals.looked_up_periods(F.col("day"))[kind])
-        days = dated.join(_of_kind(known, kind, "terminal_id"), ["terminal_id", "period"], "left")
-    labels = F.col(CONFIRMED_LABELS)
+def _terminal_levels() -> dict[str, Column]:
+    """Did the terminal's labels point to fraud when the month began, and has its traffic leapt?"""
+    day, labels = day_of("tx_datetime"), F.col("labels")
     fraud_level = _level(4 * labels["n_fraud"] / labels["n_rows"], 4)
     has_victims = (fraud_level > 0) & (labels["first_victim"] != labels["last_victim"])
-    yesterday, last_week = (F.zeroifnull(F.col(kind)["n_rows"]) for kind in (YESTERDAY, LAST_WEEK))
-    return days.select(
-        "terminal_id",
-        "day",
-        fraud_level.alias("terminal_fraud_level"),
-        has_victims.cast("int").alias("terminal_victims_level"),
-        F.when(fraud_level > 0, _level(F.dayofmonth("day") / 6, 4)).alias("label_age_level"),
-        _level(F.log2(yesterday / (last_week / 7 + 1)), 3).alias("terminal_surge_level"),
-    )
+    yesterday, *last_week = (F.zeroifnull(F.try_element_at("traffic", earlier)) for earlier in totals.traffic_days(day))
+    return {
+        "terminal_fraud_level": fraud_level,
+        "terminal_victims_level": has_victims.cast("int"),
+        "label_age_level": F.when(fraud_level > 0, _level(F.dayofmonth(day) / 6, 4)),
+        "terminal_surge_level": _level(F.log2(yesterday / (sum(last_week) / 7 + 1)), 3),
+    }
 
 
 def with_features_from(payments: DataFrame, known: DataFrame) -> DataFrame:
-    """Add all features to a stored table of payments, which need hold no more than the day before each."""
-    n_rows, keys = payments.count(), ["terminal_id", "day"]
-    dated = payments.withColumn("day", day_of("tx_datetime"))
-    terminals = _terminal_levels(dated.select(*keys).distinct(), known)
+    """Add all features to a stored table of payments, which need hold no more than the day before each.
+
+    ``known`` holds the totals, one row per key.
+    """
+    n_rows, month = payments.count(), month_of("tx_datetime")
+    dated = with_behaviour_features(payments, known, n_rows).withColumn("month", month)
     return (
-        HotKeys.of(dated, keys, n_rows)
-        .join(with_behaviour_features(dated, known, n_rows), terminals, spread_by="tx_id", how="left")
+        HotKeys.of(payments.withColumn("month", month), ["terminal_id", "month"], n_rows)
+        .join(dated, _terminals_by_month(known), spread_by="tx_id", how="left")
+        .withColumns(_terminal_levels())
         .fillna(0, list(TERMINAL_FEATURES))
         .select(*payments.columns, *FEATURES)
     )
@@ -108,13 +127,13 @@ def with_features_from(payments: DataFrame, known: DataFrame) -> DataFrame:
 
 def with_features(payments: DataFrame, confirmed: DataFrame) -> DataFrame:
     """Add all features to a stored history of payments. Only the labels of ``confirmed`` payments are used."""
-    summed = totals.add_up(totals.customer_totals(payments).unionByName(totals.terminal_totals(payments, confirmed)))
-    return with_features_from(payments, materialize(summed, "totals"))
+    known = totals.customer_totals(payments).unionByName(totals.terminal_totals(payments, confirmed))
+    return with_features_from(payments, known)
 
 
 def feature_table(transactions: DataFrame, labels_before: dt.date | None = None) -> DataFrame:
     """The settled payments with all features, stored. No feature uses a label from ``labels_before`` on."""
-    settled = materialize(settle(transactions).drop("tx_time_in_seconds", "tx_time_in_days"), "settled")
+    settled = materialize(settle_stored(transactions).drop("tx_time_in_seconds", "tx_time_in_days"), "settled")
     confirmed = settled.where(F.col("tx_datetime") < midnight(labels_before)) if labels_before else settled
     return materialize(with_features(settled, confirmed), "features")
 

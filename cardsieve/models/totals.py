@@ -1,6 +1,6 @@
 """What the features need to know of all but the last day, as totals that can be added up in any order.
 
-A total is filed under the ``period`` whose payments will look it up, so each look-up finds a single row.
+A payment counts in one total of each kind, and looks up the few periods before it that its features cover.
 Training sums the whole history at once, and the live service adds each batch to a stored table.
 """
 
@@ -15,8 +15,10 @@ from cardsieve.functions.times import day_of, month_of
 USUAL_WEEKS = 8
 # Labels are taken to be confirmed once a month. A terminal is rated by this many days before that.
 TERMINAL_DAYS = 10
+# A day's traffic is looked up until this many days later.
+TRAFFIC_DAYS = 14
 
-USUAL_SPENDING, LAST_WEEK, YESTERDAY, CONFIRMED_LABELS = "spending", "last_week", "yesterday", "labels"
+WEEKLY_SPENDING, DAILY_TRAFFIC, CONFIRMED_LABELS = "spending", "traffic", "labels"
 
 TOTAL_KEYS = ("kind", "party", "period")
 TOTAL_SCHEMA = (
@@ -32,13 +34,21 @@ TOTAL_SCHEMA = (
 )
 
 
-def looked_up_periods(day: Column) -> dict[str, Column]:
-    """For each kind of total, the period that a payment made on ``day`` looks up.
+def _week_start(day: Column) -> Column:
+    return F.trunc(F.date_sub(day, 1), "week")
 
-    The usual amount ends at least a day before, or a thief's first payments would excuse the next.
+
+def usual_weeks(day: Column) -> list[Column]:
+    """The Mondays of the weeks that make up the usual amount on ``day``.
+
+    They end at least a day before, or a thief's first payments would excuse the next.
     """
-    week = F.trunc(F.date_sub(day, 1), "week")
-    return {USUAL_SPENDING: week, LAST_WEEK: week, YESTERDAY: day, CONFIRMED_LABELS: F.trunc(day, "month")}
+    return [F.date_sub(_week_start(day), 7 * weeks) for weeks in range(1, USUAL_WEEKS + 1)]
+
+
+def traffic_days(day: Column) -> list[Column]:
+    """The day before ``day``, and then the days of the last whole week before that."""
+    return [F.date_sub(day, 1), *[F.date_sub(_week_start(day), days) for days in range(1, 8)]]
 
 
 def _key(kind: str, party: str, period: Column) -> list[Column]:
@@ -47,29 +57,25 @@ def _key(kind: str, party: str, period: Column) -> list[Column]:
 
 def looked_up_keys(payments: DataFrame) -> DataFrame:
     """The keys of the totals that the features of ``payments`` need, with repeats."""
+    day = day_of("tx_datetime")
     keys = [
-        _key(kind, "customer_id" if kind == USUAL_SPENDING else "terminal_id", period)
-        for kind, period in looked_up_periods(day_of("tx_datetime")).items()
+        *[_key(WEEKLY_SPENDING, "customer_id", week) for week in usual_weeks(day)],
+        *[_key(DAILY_TRAFFIC, "terminal_id", earlier) for earlier in traffic_days(day)],
+        _key(CONFIRMED_LABELS, "terminal_id", month_of("tx_datetime")),
     ]
     return payments.select(F.inline(F.array(*[F.struct(*key) for key in keys])))
 
 
 def customer_totals(payments: DataFrame) -> DataFrame:
-    """Each customer's payments and money in a week, once for each later week that they are usual for."""
-    weeks = payments.groupBy("customer_id", F.trunc(day_of("tx_datetime"), "week").alias("week")).agg(
-        F.count("*").alias("n_rows"), F.sum("tx_amount").alias("amount")
-    )
-    later = weeks.withColumn("days", F.explode(F.sequence(F.lit(7), F.lit(7 * USUAL_WEEKS), F.lit(7))))
-    key = _key(USUAL_SPENDING, "customer_id", F.date_add("week", "days"))
-    return later.select(*key, "n_rows", "amount").to(TOTAL_SCHEMA)
+    """Each customer's payments and money in a week. No key repeats."""
+    weeks = payments.groupBy(*_key(WEEKLY_SPENDING, "customer_id", F.trunc(day_of("tx_datetime"), "week")))
+    return weeks.agg(F.count("*").alias("n_rows"), F.sum("tx_amount").alias("amount")).to(TOTAL_SCHEMA)
 
 
 def terminal_totals(payments: DataFrame, confirmed: DataFrame) -> DataFrame:
-    """Each terminal's payments of a day for the next day and week, and its ``confirmed`` labels for the next month."""
+    """Each terminal's payments on a day, and its ``confirmed`` labels under the next month. No key repeats."""
     day = day_of("tx_datetime")
-    days = payments.groupBy("terminal_id", day.alias("day")).agg(F.count("*").alias("n_rows"))
-    following = {YESTERDAY: F.date_add("day", 1), LAST_WEEK: F.date_add(F.trunc("day", "week"), 7)}
-    keys = F.array(*[F.struct(*_key(kind, "terminal_id", period)) for kind, period in following.items()])
+    days = payments.groupBy(*_key(DAILY_TRAFFIC, "terminal_id", day)).agg(F.count("*").alias("n_rows"))
 
     victim = F.when(is_fraud(), F.col("customer_id"))
     labels = (
@@ -82,7 +88,7 @@ def terminal_totals(payments: DataFrame, confirmed: DataFrame) -> DataFrame:
             F.max(victim).alias("last_victim"),
         )
     )
-    return days.select(F.inline(keys), "n_rows").to(TOTAL_SCHEMA).unionByName(labels.to(TOTAL_SCHEMA))
+    return days.to(TOTAL_SCHEMA).unionByName(labels.to(TOTAL_SCHEMA))
 
 
 def add_up(totals: DataFrame) -> DataFrame:

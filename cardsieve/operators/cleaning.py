@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions import rules
+from cardsieve.operators.joins import split_off_repeats
 from cardsieve.schema import TRANSACTION_COLUMNS
 
 
@@ -69,3 +70,9 @@ def settle(rows: DataFrame) -> DataFrame:
     whichever files brought them; an id that stands for several different payments is left out.
     """
     return keep_unambiguous(rows.where(rules.is_scorable()).select(*TRANSACTION_COLUMNS), ["tx_id"])
+
+
+def settle_stored(rows: DataFrame) -> DataFrame:
+    """:func:`settle` for a stored table, which is read more than once so that only repeated ids' rows are shuffled."""
+    alone, others = split_off_repeats(rows.where(rules.is_scorable()).select(*TRANSACTION_COLUMNS), ["tx_id"])
+    return alone.unionByName(settle(others))

@@ -1,4 +1,4 @@
-"""Counting the rows that Spark's tasks read from files and write to files."""
+"""Counting the rows that Spark's tasks read from files, write to files and shuffle."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -13,6 +13,21 @@ class RowsMoved(NamedTuple):
 
 def rows_moved(spark: SparkSession, action: Callable[[], object]) -> RowsMoved:
     """The rows read and written by the stages that run during ``action``, by Spark's own task metrics."""
+    stages = _stages_of(spark, action)
+    return RowsMoved(sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages))
+
+
+def largest_shuffle(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that one stage shuffles during ``action``."""
+    return max(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that all stages shuffle during ``action``."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
 
     def next_stage_id() -> int:
@@ -22,5 +37,4 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> RowsMoved:
     action()
     context.listenerBus().waitUntilEmpty()
     known = [n for n in range(first, next_stage_id()) if spark.sparkContext.statusTracker().getStageInfo(n)]
-    stages = [context.statusStore().lastStageAttempt(number) for number in known]
-    return RowsMoved(sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages))
+    return [context.statusStore().lastStageAttempt(number) for number in known]
