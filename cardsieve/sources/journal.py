@@ -29,6 +29,10 @@ from cardsieve.sources.tables import local_table, read_parquet, replace_partitio
 
 # Parts are not merged beyond this size, which bounds what one late row makes a batch read.
 MAX_MERGED_ROWS = 1_000_000
+# From this size on, only the rows of a batch that may be copies are shuffled, if the files of the others then hold
+# the second number of rows on average. For a smaller batch the extra steps cost more than they save.
+BULK_ROWS = 100_000
+MIN_ROWS_PER_FILE = 5_000
 
 # Broadcasting a fingerprint costs about as much as shuffling the rows in this many stored bytes.
 _BYTES_WORTH_A_FINGERPRINT = 200
@@ -38,10 +42,11 @@ _RANGE_SCHEMA = T.StructType().add("slice", "string").add("part", "string").add(
 
 @dataclass(frozen=True)
 class Appended:
-    """The slices that a batch added to, and a scan of those rows."""
+    """The slices that a batch added to, a scan of those rows, and whether they were stored in bulk."""
 
     slices: Collection[str]
     rows: DataFrame
+    is_bulk: bool = False
 
 
 @dataclass(frozen=True)
@@ -126,23 +131,25 @@ class Journal:
 
         Rows are compared on the columns that they have; ``enrich`` adds the rest to those that are new.
         """
-        extents = rows.groupBy(self.slice_by).agg(F.count("*"), F.min(self.position), F.max(self.position)).collect()
-        parts = {name: _Part(f"slice={name}/batch={batch_id}", batch_id, *extent) for name, *extent in extents}
-        earlier = self.look_up(rows.withColumn("slice", self.slice_by), parts, batch_id).select(rows.columns)
-        unseen = (
-            earlier.withColumn("is_new", F.lit(False))
-            .unionByName(rows.withColumn("is_new", F.lit(True)))
-            .groupBy(*rows.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
-            .where("is_new")
+        extents = (
+            rows.select(self.slice_by, self.position, F.spark_partition_id())
+            .toDF("slice", "position", "task")
+            .groupBy("slice")
+            .agg(F.count("*"), F.min("position"), F.max("position"), F.max("task") - F.min("task") + 1)
+            .toDF("slice", "n_rows", "low", "high", "n_tasks")
+            .collect()
         )
+        parts = {name: _Part(f"slice={name}/batch={batch_id}", batch_id, *extent) for name, *extent, _ in extents}
+        n_rows, n_files = sum(extent.n_rows for extent in extents), sum(extent.n_tasks for extent in extents)
+        is_bulk = n_rows >= max(BULK_ROWS, MIN_ROWS_PER_FILE * n_files)
+        earlier = self.look_up(rows.withColumn("slice", self.slice_by), parts, batch_id).select(rows.columns)
         if parts:
             place = [self.slice_by.alias("slice"), F.lit(batch_id).alias("batch")]
-            placed = enrich(unseen.drop("is_new")).select(*self.schema.names, *place)
-            replace_partitions(placed, self.folder.path, "slice", "batch", n_partitions=len(parts))
+            placed = enrich(_unseen(rows, earlier, is_bulk)).select(*self.schema.names, *place)
+            replace_partitions(placed, self.folder.path, "slice", "batch", n_partitions=len(parts), in_place=is_bulk)
         grown = {name: part for name, part in parts.items() if self.folder.exists(part.path)}
         run_concurrently(self.spark, lambda name: self._record(name, grown[name]), grown)
-        return Appended(list(grown), self._scan([part.path for part in grown.values()]))
+        return Appended(list(grown), self._scan([part.path for part in grown.values()]), is_bulk)
 
     def _scan(self, parts: Collection[str]) -> DataFrame:
         if not parts:
@@ -178,3 +185,18 @@ class Journal:
         ends = [end for part in small for end in (part.low, part.high) if end is not None]
         extent = sum(part.n_rows for part in small), min(ends, default=None), max(ends, default=None)
         return [*full, _Part(path, small[-1].last_batch, *extent, _NEVER_MERGED if full else level)]
+
+
+def _unseen(rows: DataFrame, earlier: DataFrame, is_bulk: bool) -> DataFrame:
+    """One of each of ``rows`` that is not among the ``earlier`` ones."""
+
+    def combined(marked: DataFrame) -> DataFrame:
+        return marked.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
+
+    both = earlier.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
+    if not is_bulk:
+        return combined(both).where("is_new").drop("is_new")
+    alone, others = joins.split_off_repeats(both, rows.columns)
+    # Grouping turns a negative zero into zero, and so does adding zero.
+    floats = {name: F.col(name) + F.lit(0).cast(kind) for name, kind in rows.dtypes if kind in ("float", "double")}
+    return alone.withColumns(floats).unionByName(combined(others)).where("is_new").drop("is_new")

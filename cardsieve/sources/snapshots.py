@@ -10,13 +10,14 @@ of each slice of the new version lie::
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardsieve.functions.slices import parts_to_merge
+from cardsieve.operators.joins import split_off_repeats
 from cardsieve.sources.filesystem import Folder
 from cardsieve.sources.tables import clustered, read_parquet
 
@@ -56,22 +57,32 @@ class SnapshotTable:
         return Version(**json.loads(self._notes.read_note(f"{number}.json"))) if number else Version()
 
     def read(
-        self, slices: Collection[str] | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        slices: Collection[str] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        bulk_keys: Sequence[str] = (),
     ) -> DataFrame:
         """The current rows of the given slices, or of all. Later updates do not disturb the scan.
 
-        ``narrow`` may drop whole keys before the parts of a slice are combined.
+        ``narrow`` may drop whole keys before the parts of a slice are combined. For ``bulk_keys`` see :meth:`merge`.
         """
         chosen = {name: parts for name, parts in self.version().folders.items() if slices is None or name in slices}
         in_parts = {name: parts for name, parts in chosen.items() if len(parts) > 1}
         whole = narrow(self._scan({name: chosen[name] for name in chosen.keys() - in_parts.keys()}))
-        return whole.unionByName(self.combine(narrow(self._scan(in_parts)))) if in_parts else whole
-
-    def merge(self, rows: DataFrame, batch_id: int | None = None, slices: Collection[str] | None = None) -> None:
+        return whole.unionByName(self._combined(narrow(self._scan(in_parts)), bulk_keys)) if in_parts else whole
+
+    def merge(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        slices: Collection[str] | None = None,
+        bulk_keys: Sequence[str] = (),
+    ) -> None:
         """Add ``rows`` as a new part of each slice that they fall into, unless stream batch ``batch_id`` is in.
 
         Stored rows are rewritten only when enough parts have gathered. Naming the ``slices``, if they are
-        known, spares a pass over ``rows``.
+        known, spares a pass over ``rows``. For a large stored table that is already filed by slice, name the columns
+        of the key as ``bulk_keys``: then only the rows whose key may repeat are shuffled and combined.
         """
         if slices is None:
             slices = {name for (name,) in rows.select(self.slice_by).distinct().collect()}
@@ -82,7 +93,8 @@ class SnapshotTable:
             n_merged, levels[name] = parts_to_merge([level for _, level in parts])
             if n_merged:
                 kept[name], merged[name] = dict(parts[:-n_merged]), dict(parts[-n_merged:])
-        self._publish(current, kept, self.combine(self._scan(merged).unionByName(rows)), levels, batch_id)
+        combined = self._combined(self._scan(merged).unionByName(rows), bulk_keys)
+        self._publish(current, kept, combined, levels, batch_id, in_place=bool(bulk_keys))
 
     def replace(self, slices: Collection[str], rows: DataFrame, batch_id: int | None = None) -> None:
         """Put ``rows`` in the place of ``slices``, unless stream batch ``batch_id`` is already in.
@@ -104,18 +116,31 @@ class SnapshotTable:
             if part.is_folder and update.name not in current.folders.get(part.name.removeprefix("slice="), {})
         ]
 
+    def _combined(self, rows: DataFrame, bulk_keys: Sequence[str]) -> DataFrame:
+        if not bulk_keys:
+            return self.combine(rows)
+        alone, others = split_off_repeats(rows, bulk_keys)
+        return alone.unionByName(self.combine(others))
+
     def _scan(self, parts: Parts) -> DataFrame:
         paths = [self.folder.path_of(f"{update}/slice={name}") for name in parts for update in parts[name]]
         return read_parquet(self.spark, self.schema, *paths)
 
     def _publish(
-        self, current: Version, kept: Parts, rows: DataFrame, levels: Mapping[str, int], batch_id: int | None
+        self,
+        current: Version,
+        kept: Parts,
+        rows: DataFrame,
+        levels: Mapping[str, int],
+        batch_id: int | None,
+        in_place: bool = False,
     ) -> None:
         if not levels or (batch_id is not None and batch_id <= current.last_batch):
             return
         update = f"update-{current.number + 1}-{uuid.uuid4().hex}"
         placed = rows.select(*self.schema.names, self.slice_by.alias("slice"))
-        clustered(placed, "slice", len(levels)).write.partitionBy("slice").parquet(self.folder.path_of(update))
+        arranged = placed if in_place else clustered(placed, "slice", len(levels))
+        arranged.write.partitionBy("slice").parquet(self.folder.path_of(update))
 
         written = {e.name.removeprefix("slice=") for e in self.folder.child(update).entries() if e.is_folder}
         if stray := written & kept.keys() - levels.keys():

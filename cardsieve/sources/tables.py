@@ -100,7 +100,13 @@ def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> D
     return read_parquet(spark, rows.schema, path).select(rows.columns)
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str, n_partitions: int | None = None) -> None:
-    """Replace those partitions of a Parquet table that ``rows`` has rows for, and leave the others."""
-    writer = clustered(rows, partition_by[0], n_partitions).write.partitionBy(*partition_by)
+def replace_partitions(
+    rows: DataFrame, path: str, *partition_by: str, n_partitions: int | None = None, in_place: bool = False
+) -> None:
+    """Replace those partitions of a Parquet table that ``rows`` has rows for, and leave the others.
+
+    With ``in_place`` each task writes the rows that it has, for callers who know that this gives sizeable files.
+    """
+    arranged = rows if in_place else clustered(rows, partition_by[0], n_partitions)
+    writer = arranged.write.partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")

@@ -37,11 +37,12 @@ def publish_verdicts(verdicts: DataFrame, root: str, *, every: str | None = None
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         unseen = received.append_unseen(batch, batch_id)
-        published.merge(unseen.rows.withColumn("n_verdicts", F.lit(1)), batch_id, unseen.slices)
+        bulk_keys = ["tx_id"] if unseen.is_bulk else []
+        published.merge(unseen.rows.withColumn("n_verdicts", F.lit(1)), batch_id, unseen.slices, bulk_keys)
 
     return start_job(verdicts.where(F.col("tx_id").isNotNull()).select(_RECEIVED_SCHEMA.names), publish, root, every)
 
 
 def read_published_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """The last complete state of the table that :func:`publish_verdicts` keeps."""
-    return _published(spark, root).read()
+    return _published(spark, root).read(bulk_keys=["tx_id"])
