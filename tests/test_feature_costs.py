@@ -2,6 +2,7 @@
 
 import pytest
 
+from cardsieve.models import totals
 from cardsieve.models.features import feature_table
 from cardsieve.sources.scratch import materialize
 from tests.builders import at, payment, transactions
@@ -22,3 +23,8 @@ def sparse(spark):
 
 def test_no_step_of_the_features_multiplies_the_payments(spark, sparse):
     assert largest_shuffle(spark, lambda: feature_table(sparse)) <= 2 * N_PAYMENTS
+
+
+def test_a_payment_adds_one_stored_total_for_its_customer_and_one_for_its_terminal(sparse):
+    assert totals.customer_totals(sparse).count() == N_PAYMENTS
+    assert totals.terminal_totals(sparse, confirmed=sparse.limit(0)).count() == N_PAYMENTS
