@@ -11,7 +11,7 @@ from cardsieve.jobs.import_files import as_loaded
 from cardsieve.jobs.training import Evaluation, evaluate, retrain_and_release
 from cardsieve.models.features import HISTORY_DAYS, with_features
 from cardsieve.models.registry import ModelRegistry
-from cardsieve.operators.cleaning import settle
+from cardsieve.operators.cleaning import settle_stored
 from cardsieve.operators.history import with_customer_history
 from cardsieve.sources.cleaned_store import CleanedStore
 from cardsieve.sources.scratch import materialize, scratch_scope
@@ -39,7 +39,7 @@ def score_new_files(input_folder: str, history: DataFrame, registry: ModelRegist
         )
         is_new = F.col("source_file").isNotNull()
         in_reach = time >= delivered.agg(F.min(time) - dt.timedelta(HISTORY_DAYS)).scalar()
-        settled = settle(history.unionByName(delivered)).where(in_reach).join(new_ids, "tx_id", "left")
+        settled = settle_stored(history.unionByName(delivered)).where(in_reach).join(new_ids, "tx_id", "left")
         counted = with_customer_history(materialize(settled, "settled"), (30,))
         payments = materialize(counted.select(*settled.columns, "n_30d"), "payments")
         decided = registry.load(version).decide(with_features(payments, payments.where(~is_new)).where(is_new))

@@ -4,9 +4,11 @@ import pytest
 
 from cardsieve.models import totals
 from cardsieve.models.features import feature_table
+from cardsieve.operators.cleaning import settle, settle_stored
 from cardsieve.sources.scratch import materialize
 from tests.builders import at, payment, transactions
-from tests.traffic import largest_shuffle
+from tests.compare import assert_same_rows
+from tests.traffic import bytes_shuffled, largest_shuffle
 
 N_PAYMENTS = 2_000
 
@@ -28,3 +30,10 @@ def test_no_step_of_the_features_multiplies_the_payments(spark, sparse):
 def test_a_payment_adds_one_stored_total_for_its_customer_and_one_for_its_terminal(sparse):
     assert totals.customer_totals(sparse).count() == N_PAYMENTS
     assert totals.terminal_totals(sparse, confirmed=sparse.limit(0)).count() == N_PAYMENTS
+
+
+def test_settling_a_stored_table_shuffles_less_for_the_same_rows(spark, sparse):
+    copies, conflicts = sparse.where("tx_id < 5"), transactions(spark, [payment(7), payment(None)])
+    rows = materialize(sparse.unionByName(copies).unionByName(conflicts).coalesce(1), "repeating")
+    assert_same_rows(settle_stored(rows), settle(rows))
+    assert bytes_shuffled(spark, settle_stored(rows).collect) < bytes_shuffled(spark, settle(rows).collect) / 2
