@@ -58,3 +58,10 @@ def test_without_a_broadcast_only_texts_with_a_finding_are_shuffled(spark, as_on
     joined = with_findings(docs, findings_about(spark, FOUND), how)
     joined.collect()
     assert shuffled_texts(joined._jdf.queryExecution().executedPlan()) == len(FOUND)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_shuffled_texts_are_not_sorted(spark, as_on_a_cluster, monkeypatch, how):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
+    joined = with_findings(documents(spark, FOUND + OTHERS), findings_about(spark, FOUND), how)
+    assert "Sort" not in joined._jdf.queryExecution().executedPlan().toString()

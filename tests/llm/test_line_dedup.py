@@ -9,7 +9,7 @@ import pytest
 
 from cardsieve.llm import corpus, line_dedup, queries
 from cardsieve.llm.line_dedup import LineSimilarity, deduplicate_lines
-from cardsieve.sources.scratch import scratch_path, scratch_scope
+from cardsieve.sources.scratch import materialize, scratch_path, scratch_scope
 from tests.compare import assert_same_rows
 from tests.llm.corpora import (
     CLASHING_NAMES,
@@ -21,6 +21,7 @@ from tests.llm.corpora import (
     word_edits,
     words_of,
 )
+from tests.traffic import bytes_shuffled
 
 
 def brute_force(rows: list[tuple], rule: LineSimilarity = LineSimilarity()) -> list[tuple]:
@@ -164,3 +165,14 @@ def test_pairs_are_compared_in_passes_and_only_the_result_stays_on_disk(spark, m
         stored = Path(urlparse(scratch_path(spark, "unused")).path).parent
         assert [table.name.rpartition("-")[0] for table in stored.iterdir()] == ["removed-lines"]
         assert_same_rows(found.select("doc_id", "line_numbers"), [(number, [0]) for number in range(1, 12, 2)])
+
+
+def test_lines_are_fetched_without_shuffling_the_texts_around_them(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
+    rows = [(number or None, f"{prose(number, 2_000)}\nWanted, {number}!") for number in range(10)]
+    docs, found = materialize(documents(spark, rows + rows[:2]).select("doc_id", "text"), "documents"), []
+    second_lines = line_dedup.fingerprint_lines(docs).where("line_no = 1").withColumnRenamed("words_hash", "node")
+    wanted = materialize(second_lines.select("node", line_dedup._position().alias("first")).distinct(), "wanted")
+    n_bytes = bytes_shuffled(spark, lambda: found.extend(line_dedup._fetch_words(wanted, docs).collect()))
+    assert sorted(row.words for row in found) == [f"wanted {number}" for number in range(10)]
+    assert n_bytes < len(rows[0][1])
