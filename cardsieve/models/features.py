@@ -17,6 +17,7 @@ from cardsieve.models.totals import CONFIRMED_LABELS, DAILY_TRAFFIC, WEEKLY_SPEN
 from cardsieve.operators.cleaning import settle_stored
 from cardsieve.operators.history import with_customer_history
 from cardsieve.operators.joins import HotKeys
+from cardsieve.session import bounded_tasks
 from cardsieve.sources.scratch import materialize
 
 # No feature looks further back than this.
@@ -133,9 +134,10 @@ def with_features(payments: DataFrame, confirmed: DataFrame) -> DataFrame:
 
 def feature_table(transactions: DataFrame, labels_before: dt.date | None = None) -> DataFrame:
     """The settled payments with all features, stored. No feature uses a label from ``labels_before`` on."""
-    settled = materialize(settle_stored(transactions).drop("tx_time_in_seconds", "tx_time_in_days"), "settled")
-    confirmed = settled.where(F.col("tx_datetime") < midnight(labels_before)) if labels_before else settled
-    return materialize(with_features(settled, confirmed), "features")
+    with bounded_tasks(transactions.sparkSession, transactions.count()):
+        settled = materialize(settle_stored(transactions).drop("tx_time_in_seconds", "tx_time_in_days"), "settled")
+        confirmed = settled.where(F.col("tx_datetime") < midnight(labels_before)) if labels_before else settled
+        return materialize(with_features(settled, confirmed), "features")
 
 
 def with_feature_vector(rows: DataFrame) -> DataFrame:

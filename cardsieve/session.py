@@ -1,6 +1,7 @@
 """Starting a Spark session and sharing it between concurrent jobs."""
 
 import contextvars
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,6 +25,11 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+ROWS_PER_TASK = 500_000
+# Spark sizes tasks by compressed bytes, and narrow rows take over ten times as much in a hash table.
+_TASK_SIZES = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+_PARTITION_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
 
 def build_session(
     app_name: str = "cardsieve", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -49,6 +55,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Size the jobs inside the block for ``n_rows`` narrow rows, so that more rows make more tasks, not larger ones.
+
+    Task sizes that the session has set are kept, and so is a greater number of partitions.
+    """
+    n_partitions = max(math.ceil(n_rows / ROWS_PER_TASK), *(int(spark.conf.get(key) or 1) for key in _PARTITION_COUNTS))
+    sizes = {key: spark.conf.get(key, None) or size for key, size in _TASK_SIZES.items()}
+    with session_settings(spark, sizes | dict.fromkeys(_PARTITION_COUNTS, str(n_partitions))):
+        yield
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -2,13 +2,14 @@
 
 import pytest
 
+from cardsieve import session
 from cardsieve.models import totals
 from cardsieve.models.features import feature_table
 from cardsieve.operators.cleaning import settle, settle_stored
 from cardsieve.sources.scratch import materialize
 from tests.builders import at, payment, transactions
 from tests.compare import assert_same_rows
-from tests.traffic import bytes_shuffled, largest_shuffle
+from tests.traffic import bytes_shuffled, largest_shuffle, rows_per_task
 
 N_PAYMENTS = 2_000
 
@@ -37,3 +38,12 @@ def test_settling_a_stored_table_shuffles_less_for_the_same_rows(spark, sparse):
     rows = materialize(sparse.unionByName(copies).unionByName(conflicts).coalesce(1), "repeating")
     assert_same_rows(settle_stored(rows), settle(rows))
     assert bytes_shuffled(spark, settle_stored(rows).collect) < bytes_shuffled(spark, settle(rows).collect) / 2
+
+
+def test_more_payments_make_more_tasks_and_the_session_keeps_its_settings(spark, sparse, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", N_PAYMENTS // 10)
+    few_partitions = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session.session_settings(spark, few_partitions):
+        before = spark.conf.getAll
+        assert rows_per_task(spark, lambda: feature_table(sparse)) <= 3 * session.ROWS_PER_TASK
+        assert spark.conf.getAll == before

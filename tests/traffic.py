@@ -22,6 +22,11 @@ def largest_shuffle(spark: SparkSession, action: Callable[[], object]) -> int:
     return max(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
 
 
+def rows_per_task(spark: SparkSession, action: Callable[[], object]) -> float:
+    """The most shuffled rows that the tasks of one stage read on average during ``action``."""
+    return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in _stages_of(spark, action))
+
+
 def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """The bytes that all stages shuffle during ``action``."""
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
