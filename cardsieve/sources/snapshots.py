@@ -77,12 +77,14 @@ class SnapshotTable:
         batch_id: int | None = None,
         slices: Collection[str] | None = None,
         bulk_keys: Sequence[str] = (),
+        is_combined: bool = False,
     ) -> None:
         """Add ``rows`` as a new part of each slice that they fall into, unless stream batch ``batch_id`` is in.
 
         Stored rows are rewritten only when enough parts have gathered. Naming the ``slices``, if they are
         known, spares a pass over ``rows``. For a large stored table that is already filed by slice, name the columns
         of the key as ``bulk_keys``: then only the rows whose key may repeat are shuffled and combined.
+        ``is_combined`` promises that no key repeats within ``rows``, which spares combining them on their own.
         """
         if slices is None:
             slices = {name for (name,) in rows.select(self.slice_by).distinct().collect()}
@@ -93,8 +95,9 @@ class SnapshotTable:
             n_merged, levels[name] = parts_to_merge([level for _, level in parts])
             if n_merged:
                 kept[name], merged[name] = dict(parts[:-n_merged]), dict(parts[-n_merged:])
-        combined = self._combined(self._scan(merged).unionByName(rows), bulk_keys)
-        self._publish(current, kept, combined, levels, batch_id, in_place=bool(bulk_keys))
+        if merged or not is_combined:
+            rows = self._combined(self._scan(merged).unionByName(rows), bulk_keys)
+        self._publish(current, kept, rows, levels, batch_id, in_place=bool(bulk_keys))
 
     def replace(self, slices: Collection[str], rows: DataFrame, batch_id: int | None = None) -> None:
         """Put ``rows`` in the place of ``slices``, unless stream batch ``batch_id`` is already in.
