@@ -9,6 +9,8 @@ import pytest
 
 from cardsieve.llm import corpus, line_dedup, queries
 from cardsieve.llm.line_dedup import LineSimilarity, deduplicate_lines
+from cardsieve.operators import joins
+from cardsieve.sources import scratch
 from cardsieve.sources.scratch import materialize, scratch_path, scratch_scope
 from tests.compare import assert_same_rows
 from tests.llm.corpora import (
@@ -176,3 +178,48 @@ def test_lines_are_fetched_without_shuffling_the_texts_around_them(spark, as_on_
     n_bytes = bytes_shuffled(spark, lambda: found.extend(line_dedup._fetch_words(wanted, docs).collect()))
     assert sorted(row.words for row in found) == [f"wanted {number}" for number in range(10)]
     assert n_bytes < len(rows[0][1])
+
+
+@pytest.fixture
+def search_only(spark, monkeypatch):
+    """Find the candidates, and compare none of them."""
+    no_groups = spark.range(0).selectExpr("id AS node", "id AS component")
+    monkeypatch.setattr(line_dedup, "_group_similar", lambda *arguments: no_groups)
+
+
+def watch_stored_tables(monkeypatch, notice) -> None:
+    write_table = scratch.write_table
+
+    def write_and_notice(rows, path, *options):
+        stored, folder = write_table(rows, path, *options), Path(urlparse(path).path)
+        notice(folder.name.rpartition("-")[0], folder, stored)
+        return stored
+
+    monkeypatch.setattr(scratch, "write_table", write_and_notice)
+
+
+def test_word_codes_are_stored_once_and_go_before_buckets_are_joined(spark, monkeypatch, search_only):
+    coded, still_there = {}, []
+
+    def notice(label, folder, stored):
+        if "codes" in stored.columns:
+            coded[folder] = stored.count()
+        if label == "segments":
+            still_there.append(sum(earlier.exists() for earlier in coded))
+
+    watch_stored_tables(monkeypatch, notice)
+    line_dedup.find_repeated_lines(documents(spark, [(number, prose(number, 30)) for number in range(20)]))
+    assert sum(coded.values()) == 20
+    assert still_there == [0]
+
+
+def test_more_shared_buckets_than_one_sieve_holds_let_few_other_runs_be_stored(spark, monkeypatch, search_only):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 64)
+    monkeypatch.setattr(line_dedup, "_BUCKETS_PER_SIEVE", 128, raising=False)
+    n_rows = Counter()
+    watch_stored_tables(monkeypatch, lambda label, folder, stored: n_rows.update({label: stored.count()}))
+    twins = [(number, f"{prose(number // 2, 40)} own{number}") for number in range(140)]
+    unrelated = [(number, prose(number, 100)) for number in range(1_000, 1_200)]
+    line_dedup.find_repeated_lines(documents(spark, twins + unrelated))
+    assert (n_rows["shared-buckets"], n_rows["line-pairs"]) == (700, 70)
+    assert 0 <= n_rows["bucket-entries"] - 2 * 700 < 300
