@@ -55,14 +55,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def _in_bytes(size: str) -> int:
+    """A size setting such as ``64MB``, ``8m`` or ``4096``."""
+    size = size.strip().lower().removesuffix("b")
+    power = "kmgtp".find(size[-1]) + 1
+    return int(size[:-1] if power else size) * 1024**power
+
+
 @contextmanager
 def bounded_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
     """Size the jobs inside the block for ``n_rows`` narrow rows, so that more rows make more tasks, not larger ones.
 
-    Task sizes that the session has set are kept, and so is a greater number of partitions.
+    Smaller task sizes that the session has set are kept, and so is a greater number of partitions. Larger sizes
+    are not: adaptive execution would merge the partitions again.
     """
     n_partitions = max(math.ceil(n_rows / ROWS_PER_TASK), *(int(spark.conf.get(key) or 1) for key in _PARTITION_COUNTS))
-    sizes = {key: spark.conf.get(key, None) or size for key, size in _TASK_SIZES.items()}
+    sizes = {key: min(spark.conf.get(key, None) or size, size, key=_in_bytes) for key, size in _TASK_SIZES.items()}
     with session_settings(spark, sizes | dict.fromkeys(_PARTITION_COUNTS, str(n_partitions))):
         yield
 

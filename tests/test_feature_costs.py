@@ -3,8 +3,10 @@
 import pytest
 
 from cardsieve import session
+from cardsieve.jobs import training
 from cardsieve.models import totals
 from cardsieve.models.features import feature_table
+from cardsieve.models.registry import ModelRegistry
 from cardsieve.operators.cleaning import settle, settle_stored
 from cardsieve.sources.scratch import materialize
 from tests.builders import at, payment, transactions
@@ -12,6 +14,8 @@ from tests.compare import assert_same_rows
 from tests.traffic import bytes_shuffled, largest_shuffle, rows_per_task
 
 N_PAYMENTS = 2_000
+CUTOFF = at(days=45).date()
+TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +51,32 @@ def test_more_payments_make_more_tasks_and_the_session_keeps_its_settings(spark,
         before = spark.conf.getAll
         assert rows_per_task(spark, lambda: feature_table(sparse)) <= 3 * session.ROWS_PER_TASK
         assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("own, used", [("64MB", "8m"), ("1g", "8m"), ("67108864b", "8m"), ("16k", "16k"), ("99", "99")])
+def test_the_smaller_task_size_holds_inside_the_block(spark, own, used):
+    with session.session_settings(spark, {TASK_SIZE: own}):
+        with session.bounded_tasks(spark, N_PAYMENTS):
+            assert spark.conf.get(TASK_SIZE) == used
+        assert spark.conf.get(TASK_SIZE) == own
+
+
+@pytest.fixture
+def large_tasks(spark, monkeypatch):
+    """A session that asks for tasks large enough to hold every payment."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", N_PAYMENTS // 10)
+    monkeypatch.setitem(session._TASK_SIZES, TASK_SIZE, "1k")
+    settings = {
+        TASK_SIZE: "1g",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session.session_settings(spark, settings):
+        yield
+
+
+def test_tuning_keeps_its_tasks_small(spark, sparse, large_tasks, tmp_path):
+    registry, recipes = ModelRegistry(spark, f"{tmp_path}/models"), training.SEARCH_SPACE[:1]
+    n_rows = rows_per_task(spark, lambda: training.tune(sparse, CUTOFF, registry, str(tmp_path), recipes))
+    assert n_rows <= 3 * session.ROWS_PER_TASK
