@@ -7,6 +7,7 @@ from cardsieve.jobs import training
 from cardsieve.models import totals
 from cardsieve.models.features import feature_table
 from cardsieve.models.registry import ModelRegistry
+from cardsieve.models.scenarios import predict_scenarios
 from cardsieve.operators.cleaning import settle, settle_stored
 from cardsieve.sources.scratch import materialize
 from tests.builders import at, payment, transactions
@@ -80,3 +81,7 @@ def test_tuning_keeps_its_tasks_small(spark, sparse, large_tasks, tmp_path):
     registry, recipes = ModelRegistry(spark, f"{tmp_path}/models"), training.SEARCH_SPACE[:1]
     n_rows = rows_per_task(spark, lambda: training.tune(sparse, CUTOFF, registry, str(tmp_path), recipes))
     assert n_rows <= 3 * session.ROWS_PER_TASK
+
+
+def test_sorting_frauds_keeps_its_tasks_small(spark, sparse, large_tasks):
+    assert rows_per_task(spark, lambda: predict_scenarios(sparse, CUTOFF).collect()) <= 3 * session.ROWS_PER_TASK
