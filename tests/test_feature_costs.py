@@ -5,6 +5,7 @@ import pytest
 from cardsieve import session
 from cardsieve.jobs import training
 from cardsieve.models import totals
+from cardsieve.models.drift import monthly_feature_drift
 from cardsieve.models.features import feature_table
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.models.scenarios import predict_scenarios
@@ -85,3 +86,8 @@ def test_tuning_keeps_its_tasks_small(spark, sparse, large_tasks, tmp_path):
 
 def test_sorting_frauds_keeps_its_tasks_small(spark, sparse, large_tasks):
     assert rows_per_task(spark, lambda: predict_scenarios(sparse, CUTOFF).collect()) <= 3 * session.ROWS_PER_TASK
+
+
+def test_measuring_drift_keeps_its_tasks_small(spark, sparse, large_tasks):
+    n_rows = rows_per_task(spark, lambda: monthly_feature_drift(feature_table(sparse), CUTOFF).collect())
+    assert n_rows <= 3 * session.ROWS_PER_TASK
