@@ -91,3 +91,10 @@ def test_sorting_frauds_keeps_its_tasks_small(spark, sparse, large_tasks):
 def test_measuring_drift_keeps_its_tasks_small(spark, sparse, large_tasks):
     n_rows = rows_per_task(spark, lambda: monthly_feature_drift(feature_table(sparse), CUTOFF).collect())
     assert n_rows <= 3 * session.ROWS_PER_TASK
+
+
+def test_building_features_keeps_its_tasks_small_and_its_rows_the_same(spark, sparse, request):
+    expected, found = feature_table(sparse), []
+    request.getfixturevalue("large_tasks")
+    assert rows_per_task(spark, lambda: found.append(feature_table(sparse))) <= 3 * session.ROWS_PER_TASK
+    assert_same_rows(found[0], expected)
