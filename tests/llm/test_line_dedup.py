@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardsieve.llm import corpus, line_dedup, queries
 from cardsieve.llm.line_dedup import LineSimilarity, deduplicate_lines
@@ -223,3 +224,19 @@ def test_more_shared_buckets_than_one_sieve_holds_let_few_other_runs_be_stored(s
     line_dedup.find_repeated_lines(documents(spark, twins + unrelated))
     assert (n_rows["shared-buckets"], n_rows["line-pairs"]) == (700, 70)
     assert 0 <= n_rows["bucket-entries"] - 2 * 700 < 300
+
+
+@pytest.mark.parametrize("percent", [30, 70, 75, 76, 80, 90, 99, 100])
+def test_run_widths_are_those_of_all_longer_lines_in_reach(spark, percent):
+    def edits(n_words: int) -> int:
+        return n_words * (100 - percent) // 100
+
+    widths = LineSimilarity(percent / 100).run_widths(F.col("id").cast("int"))
+    for n_words, found in spark.range(1, 250).select("id", widths).collect():
+        in_reach = [longer for longer in range(n_words, 4 * n_words) if edits(longer) >= max(longer - n_words, 1)]
+        assert sorted(found) == sorted({min(longer // (edits(longer) + 1), 4) for longer in in_reach})
+
+
+def test_the_lengths_in_reach_of_a_long_line_are_not_listed(spark):
+    widths = LineSimilarity().run_widths(F.col("id").cast("int"))
+    assert spark.range(2_000_000_000, 2_000_000_001).select(widths).first()[0] == [4]
