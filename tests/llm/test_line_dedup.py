@@ -24,7 +24,7 @@ from tests.llm.corpora import (
     word_edits,
     words_of,
 )
-from tests.traffic import bytes_shuffled
+from tests.traffic import bytes_shuffled, largest_shuffle
 
 
 def brute_force(rows: list[tuple], rule: LineSimilarity = LineSimilarity()) -> list[tuple]:
@@ -240,3 +240,36 @@ def test_run_widths_are_those_of_all_longer_lines_in_reach(spark, percent):
 def test_the_lengths_in_reach_of_a_long_line_are_not_listed(spark):
     widths = LineSimilarity().run_widths(F.col("id").cast("int"))
     assert spark.range(2_000_000_000, 2_000_000_001).select(widths).first()[0] == [4]
+
+
+def test_runs_are_counted_without_shuffling_a_row_for_each(spark, search_only):
+    docs = documents(spark, [(number, prose(number, 400)) for number in range(50)])
+    assert largest_shuffle(spark, lambda: line_dedup.find_repeated_lines(docs)) <= 2 * 50
+
+
+def test_buckets_are_counted_exactly_up_to_the_edges_of_their_shelves(spark):
+    chance, span = random.Random(3), 1 << line_dedup._SHELF_BITS
+    buckets = [shelf * span + slot for shelf in range(20) for slot in (0, 1, span // 2 - 1, span // 2, span - 1)]
+    rows = [(bucket, chance.random() < 0.3) for bucket in chance.choices(buckets, k=250)]
+    found = line_dedup._shared_buckets(spark.createDataFrame(rows, "bucket long, is_segment boolean"), n_passes=3)
+    sizes = Counter(bucket for bucket, _ in rows)
+    expected = [(bucket, size) for bucket, size in sizes.items() if size > 1 and (bucket, True) in rows]
+    assert sorted(tuple(row) for part in found for row in part.collect()) == sorted(expected)
+
+
+def test_buckets_too_large_for_a_shelf_and_further_passes_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_RUNS_PER_SHELF", 30)
+    monkeypatch.setattr(line_dedup, "_RUNS_PER_TASK", 1_000)
+    stored = []
+    watch_stored_tables(monkeypatch, lambda label, folder, table: stored.append(label))
+    found = deduplicate_lines(documents(spark, drifting_rows()))
+    assert_same_rows(found.select("doc_id", "text", "removed_lines"), brute_force(drifting_rows()))
+    assert stored.count("shared-buckets") > 3
+
+
+def test_long_lines_that_share_a_passage_are_told_apart_without_comparing_words(spark, monkeypatch):
+    n_rows = Counter()
+    watch_stored_tables(monkeypatch, lambda label, folder, stored: n_rows.update({label: stored.count()}))
+    rows = [(number, f"{prose(0, 210)} {prose(number, 140)}") for number in range(1, 31)]
+    assert line_dedup.find_repeated_lines(documents(spark, rows)).isEmpty()
+    assert (n_rows["crowds"], n_rows["candidates"]) == (30, 0)
